@@ -15,5 +15,5 @@ def code_list(column: str = "mocodes") -> Column:
 
 
 def code_set(column: str = "mocodes") -> Column:
-    """The distinct codes in ascending order, so that equal sets are equal arrays."""
-    return F.sort_array(F.array_distinct(code_list(column)))
+    """The distinct codes in ascending order, so that equal sets are equal arrays. Empty if the field is null."""
+    return F.coalesce(F.sort_array(F.array_distinct(code_list(column))), F.array())

@@ -8,30 +8,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
-_QUOTED = '"(?:[^"]++|"")*+"'
-_FIELD_AND_COMMA = f'({_QUOTED}|[^,"]*+),'
-_QUOTES_WRAP_WHOLE_FIELDS = rf'\A(?:[^"]*+(?<![^,]){_QUOTED}(?![^,]))*+[^"]*+\z'
+_INSIDE_QUOTES = '(?:[^"]++|"")*+'
+_FIELD_AND_COMMA = f'"?+((?<="){_INSIDE_QUOTES}|[^,"]*+)"?+,'
+_QUOTES_WRAP_WHOLE_FIELDS = rf'\A(?:[^"]*+(?<![^,])"{_INSIDE_QUOTES}"(?![^,]))*+[^"]*+\z'
 
 _INTEGER = r"\A-?[0-9]{1,9}\z"
 _DECIMAL = r"\A-?[0-9]{1,9}(?:\.[0-9]+)?\z"
 
 
 def split_fields(line: str) -> Column:
-    """The fields of a line, still in their quotes; null if a quote is lost or stray."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    return F.when(F.expr(f"NOT contains({line}, '\"')"), F.split(line, ",")).when(
-        F.rlike(line, F.lit(_QUOTES_WRAP_WHOLE_FIELDS)), quoted_fields
+    """The fields of a line without their outer quotes; null if a quote is lost or stray."""
+    return F.expr(
+        f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
+                 WHEN {line} RLIKE r'{_QUOTES_WRAP_WHOLE_FIELDS}'
+                 THEN regexp_extract_all(concat({line}, ','), r'{_FIELD_AND_COMMA}') END"""
     )
 
 
 def field_value(fields: str, position: int) -> Column:
-    """One of the `split_fields`, unquoted and untrimmed; null if it is empty or absent."""
-    field = f"get({fields}, {position})"
-    return F.expr(
-        f"""CASE WHEN {field} IN ('', '""') THEN NULL
-                 WHEN startswith({field}, '"') THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
-                 ELSE {field} END"""
-    )
+    """One of the `split_fields` as untrimmed text; null if it is empty or absent."""
+    return F.expr(f"""replace(nullif(get({fields}, {position}), ''), '""', '"')""")
 
 
 def to_integer(column: str) -> Column:
@@ -44,11 +40,6 @@ def to_decimal(column: str) -> Column:
     return F.expr(f"IF({column} RLIKE r'{_DECIMAL}', TRY_CAST({column} AS DOUBLE), NULL)")
 
 
-def quote_field(column: str) -> Column:
-    """Text as a CSV field, quoted only if it holds a comma, a quote or a line break."""
-    return F.expr(rf"""IF({column} RLIKE r'[,"\r\n]', concat('"', replace({column}, '"', '""'), '"'), {column})""")
-
-
 def comma_piece(line: str, position: int) -> Column:
     """The text between two commas, counted from 0 with no regard for quoting; null if the line is too short."""
-    return F.get(F.split(line, ",", position + 2), position)
+    return F.expr(f"get(split({line}, ',', {position + 2}), {position})")

@@ -13,9 +13,10 @@ def date_token(column: str) -> Column:
 
 def parse_day(column: str = "date_occ") -> Column:
     """The date that a text starts with, as month/day/four-digit year; null unless that day exists."""
-    year = F.substring(date_token(column), -4, 4)
-    month_and_day = F.replace(F.substring_index(column, "/", 2), F.lit("/"), F.lit("-"))
-    return F.when(F.rlike(column, F.lit(_MONTH_DAY_YEAR)), F.concat_ws("-", year, month_and_day).try_cast("date"))
+    year = f"right(substring_index({column}, ' ', 1), 4)"
+    month_and_day = f"replace(substring_index({column}, '/', 2), '/', '-')"
+    day = f"TRY_CAST(concat_ws('-', {year}, {month_and_day}) AS DATE)"
+    return F.expr(f"IF({column} RLIKE r'{_MONTH_DAY_YEAR}', {day}, NULL)")
 
 
 def hour_of(column: str = "time_occ") -> Column:
@@ -28,29 +29,29 @@ def has_clock_hour(column: str = "time_occ") -> Column:
     return F.expr(f"{column} BETWEEN 0 AND 2399")
 
 
-def iso_weekday(day: Column | str) -> Column:
+def iso_weekday(day: str = "day") -> Column:
     """Monday 1 to Sunday 7."""
-    return F.weekday(day) + 1
+    return F.expr(f"weekday({day}) + 1")
 
 
-def legacy_weekday(day: Column | str) -> Column:
+def legacy_weekday(day: str = "day") -> Column:
     """The weekday that older charts show: that of the same day number a month later, Sunday 1.
 
     A day number that the next month lacks runs over, so 31 January 2021 is read as 3 March.
     """
-    return F.dayofweek(F.date_add(F.last_day(day), F.dayofmonth(day)))
+    return F.expr(f"dayofweek(date_add(last_day({day}), dayofmonth({day})))")
 
 
-def month_number(day: Column | str) -> Column:
+def month_number(day: str = "day") -> Column:
     """Months since January of year 0, so that month arithmetic is integer arithmetic."""
-    return F.year(day) * 12 + F.month(day) - 1
+    return F.expr(f"year({day}) * 12 + month({day}) - 1")
 
 
-def month_label(year: Column | str, month: Column | str) -> Column:
-    """A label such as ``2020-01``; null without a year."""
-    return F.when(F.isnotnull(year), F.format_string("%04d-%02d", year, month))
+def month_label(year: str = "year", month: str = "month") -> Column:
+    """A label such as ``2020-01``; null if either part is."""
+    return F.expr(f"concat(lpad(CAST({year} AS STRING), 4, '0'), '-', lpad(CAST({month} AS STRING), 2, '0'))")
 
 
-def month_number_label(column: str) -> Column:
+def month_number_label(column: str = "month") -> Column:
     """The label of a column of `month_number` values."""
-    return month_label(F.expr(f"{column} DIV 12"), F.expr(f"{column} % 12 + 1"))
+    return month_label(f"{column} DIV 12", f"{column} % 12 + 1")

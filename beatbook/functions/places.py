@@ -10,8 +10,8 @@ EARTH_RADIUS_METRES = 6_371_000
 def address(column: str = "location") -> Column:
     """One spelling per address: upper case and single spaces; null if nothing is left."""
     # Few locations are padded, and looking for a double space is much cheaper than the replacement.
-    squeezed = F.expr(f"IF(contains({column}, '  '), regexp_replace({column}, '  +', ' '), {column})")
-    return F.when(F.expr(f"trim({column}) <> ''"), F.upper(F.trim(squeezed)))
+    squeezed = f"IF(contains({column}, '  '), regexp_replace({column}, '  +', ' '), {column})"
+    return F.expr(f"IF(trim({column}) <> '', upper(trim({squeezed})), NULL)")
 
 
 def is_located() -> Column:
@@ -27,10 +27,10 @@ def map_cell() -> list[Column]:
     ]
 
 
-def metres_between(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
-    """Great-circle distance by the haversine formula, which stays accurate for nearby points."""
-    haversine = (
-        f"pow(sin(radians({lat_b} - {lat_a}) / 2), 2)"
-        f" + cos(radians({lat_a})) * cos(radians({lat_b})) * pow(sin(radians({lon_b} - {lon_a}) / 2), 2)"
-    )
-    return F.expr(f"2 * {EARTH_RADIUS_METRES} * asin(sqrt(least({haversine}, 1)))")
+def globe_position() -> dict[str, Column]:
+    """``x``, ``y`` and ``z`` in metres from the Earth's centre, where poles and the date line are nothing special."""
+    return {
+        "x": F.expr(f"{EARTH_RADIUS_METRES} * cos(radians(lat)) * cos(radians(lon))"),
+        "y": F.expr(f"{EARTH_RADIUS_METRES} * cos(radians(lat)) * sin(radians(lon))"),
+        "z": F.expr(f"{EARTH_RADIUS_METRES} * sin(radians(lat))"),
+    }

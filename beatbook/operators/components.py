@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.operators.skew import Lookup
+from beatbook.settings import EDGES_PER_TASK
 from beatbook.sources.workspace import checkpoint, checkpoint_and_measure
 
-EDGES_PER_TASK = 500_000
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges ``(a, b)``, each ``node`` with its ``component``: the smallest node that it is connected to."""
@@ -25,8 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _components(edges: DataFrame, depth: int) -> DataFrame:
-    edges, n_edges = checkpoint_and_measure(edges, F.count("*"))
-    tasks = max(1, math.ceil(n_edges / EDGES_PER_TASK))
+    edges, n_edges = checkpoint_and_measure(edges, "count(*)")
+    tasks = max(1, math.ceil(n_edges / EDGES_PER_TASK.of(edges.sparkSession)))
     stars = checkpoint(_stars(_spread(edges, tasks, depth)))
     if tasks == 1:
         return stars
@@ -55,7 +54,7 @@ def _spread(edges: DataFrame, tasks: int, depth: int) -> DataFrame:
         return edges.coalesce(1)
     first = f"xxhash64({depth}, a) < xxhash64({depth}, b)"
     directed = edges.selectExpr(f"IF({first}, a, b) AS a", f"IF({first}, b, a) AS b")
-    hubs = directed.groupBy("a").count().where(f"count > {EDGES_PER_TASK}")
+    hubs = directed.groupBy("a").count().where(f"count > {EDGES_PER_TASK.of(edges.sparkSession)}")
     flagged = Lookup(hubs, ["a"]).join(directed)
     return flagged.repartition(tasks, F.expr(f"xxhash64(IF(count IS NULL, a, b), {depth})")).select("a", "b")
 

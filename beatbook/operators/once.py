@@ -8,7 +8,9 @@ Filters are not moved below a generator, so a generator of exactly one row per r
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beatbook.functions.codes import code_set
 from beatbook.functions.dates import parse_day
+from beatbook.functions.places import address
 
 
 def derive(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -25,3 +27,13 @@ def shared(summary: DataFrame) -> DataFrame:
 def dated(incidents: DataFrame) -> DataFrame:
     """The reports whose date of occurrence is readable, with that date as ``day``."""
     return derive(incidents, day=parse_day()).where("day IS NOT NULL")
+
+
+def addressed(incidents: DataFrame) -> DataFrame:
+    """The reports that name a location, with its standard spelling as ``address``."""
+    return derive(incidents, address=address()).where("address IS NOT NULL")
+
+
+def coded(incidents: DataFrame, at_least: int = 1) -> DataFrame:
+    """The reports with at least that many different modus operandi codes, with those in order as ``codes``."""
+    return derive(incidents.where("mocodes IS NOT NULL"), codes=code_set()).where(f"size(codes) >= {at_least}")

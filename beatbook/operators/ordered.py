@@ -12,27 +12,26 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from beatbook.operators.skew import HeavyKeys
+from beatbook.operators.skew import Lookup, find_heavy_keys
 from beatbook.sources.workspace import checkpoint_and_measure
 
 
 @dataclass(frozen=True)
 class Measure(ABC):
-    """A window function that can be assembled from slices."""
+    """A window function of one SQL expression that can be assembled from slices."""
 
-    value: Column | str
-    looks_ahead = False
+    value: str
 
     @abstractmethod
-    def over(self, value: Column | str, window: WindowSpec) -> Column:
-        """The function over the rows before the current one; it serves for rows and for slices alike."""
+    def over(self, value: str, window: WindowSpec) -> Column:
+        """The function itself; it serves for the rows of a slice and for the slices of a key alike."""
 
     @abstractmethod
-    def summary(self, position: Column) -> Column:
+    def summary(self, position: str) -> str:
         """The aggregate that stands for a whole slice."""
 
     def combine(self, local: Column, carried: str) -> Column:
-        """The result for a row from that within its slice and that over the other slices."""
+        """The result for a row from that within its slice and that over the slices."""
         return F.coalesce(local, carried)
 
 
@@ -44,66 +43,77 @@ class SumBefore(Measure):
     """The sum over all earlier rows, 0 for the first."""
 
     def over(self, value, window):
-        return F.coalesce(F.sum(value).over(_before(window)), F.lit(0))
+        return F.coalesce(F.expr(f"sum({value})").over(_before(window)), F.lit(0))
 
     def summary(self, position):
-        return F.sum(self.value)
+        return f"sum({self.value})"
 
     def combine(self, local, carried):
         return local + F.col(carried)
 
 
+class Total(Measure):
+    """The sum over the whole sequence."""
+
+    def over(self, value, window):
+        return F.expr(f"sum({value})").over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+
+    def summary(self, position):
+        return f"sum({self.value})"
+
+    def combine(self, local, carried):
+        return F.col(carried)
+
+
 class MaxBefore(Measure):
     """The greatest value of any earlier row."""
 
     def over(self, value, window):
-        return F.max(value).over(_before(window))
+        return F.expr(f"max({value})").over(_before(window))
 
     def summary(self, position):
-        return F.max(self.value)
+        return f"max({self.value})"
 
     def combine(self, local, carried):
         return F.greatest(local, carried)
 
 
-class MinAfter(Measure):
-    """The least value of any later row."""
-
-    looks_ahead = True
+class MinBefore(Measure):
+    """The least value of any earlier row."""
 
     def over(self, value, window):
-        return F.min(value).over(_before(window))
+        return F.expr(f"min({value})").over(_before(window))
 
     def summary(self, position):
-        return F.min(self.value)
+        return f"min({self.value})"
 
     def combine(self, local, carried):
         return F.least(local, carried)
 
 
 class Previous(Measure):
-    """The value of the row before. Null means that there is no such row, so wrap a nullable value in a struct."""
+    """The nearest earlier value that is not null. Wrap a value in a struct for its nulls to count."""
 
     def over(self, value, window):
-        return F.lag(value).over(window)
+        return F.expr(f"lag({value}) IGNORE NULLS").over(window)
 
     def summary(self, position):
-        return F.max_by(self.value, position)
+        return f"max_by({self.value}, {position}) FILTER (WHERE {self.value} IS NOT NULL)"
 
 
 class Next(Measure):
-    """The value of the row after. Null means that there is no such row, so wrap a nullable value in a struct."""
+    """The nearest later value that is not null. Wrap a value in a struct for its nulls to count."""
 
     def over(self, value, window):
-        return F.lead(value).over(window)
+        return F.expr(f"lead({value}) IGNORE NULLS").over(window)
 
     def summary(self, position):
-        return F.min_by(self.value, position)
+        return f"min_by({self.value}, {position}) FILTER (WHERE {self.value} IS NOT NULL)"
 
 
 @dataclass(frozen=True)
 class Ordered:
-    """Rows in ascending `order` within each key. Keys must not be null, and the order must have no ties."""
+    """Rows in ascending `order` within each key. Distinct rows of a key must not tie in that order."""
 
     keys: Sequence[str]
     order: Sequence[str]
@@ -113,38 +123,48 @@ class Ordered:
     @classmethod
     def globally(cls, rows: DataFrame, order: Sequence[str]) -> "Ordered":
         """One sequence of all rows."""
-        return cls.of_parts(None, rows, [], order)
+        return cls._slicing([], order, None, rows)
 
     @classmethod
-    def per_key(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], heavy: HeavyKeys | None) -> "Ordered":
-        """One sequence per key. Only the `heavy` keys are sliced; the others take a plain window."""
+    def per_key(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordered":
+        """One sequence per key, of its distinct rows.
+
+        Only heavy keys are sliced. The others are shuffled once, to drop copies and to sort alike.
+        """
+        heavy = find_heavy_keys(rows, keys)
+        light = rows if heavy is None else heavy.without(rows)
+        whole = light.repartition(*keys).distinct().withColumn("_slice", F.lit(0))
         if heavy is None:
-            return cls.of_parts(rows, None, keys, order)
-        return cls.of_parts(heavy.without(rows), heavy.only(rows), keys, order)
+            return cls(keys, order, whole, None)
+        return cls._slicing(keys, order, whole, heavy.only(rows).distinct())
 
     @classmethod
-    def of_parts(
-        cls, short: DataFrame | None, long: DataFrame | None, keys: Sequence[str], order: Sequence[str]
-    ) -> "Ordered":
-        """Sequences that the caller has already divided into short and long ones."""
-        whole = None if short is None else short.withColumn("_slice", F.lit(0))
-        if long is None:
-            return cls(keys, order, whole, None)
+    def _slicing(cls, keys: Sequence[str], order: Sequence[str], whole: DataFrame | None, long: DataFrame) -> "Ordered":
         # Range bounds come from a sample, so the checkpoint is what makes every reader see the same slices.
         numbered = long.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-        sliced, several = checkpoint_and_measure(numbered, F.expr("min(_slice) < max(_slice)"))
-        return cls(keys, order, whole, sliced) if several else cls(keys, order, _union(whole, sliced), None)
+        sliced, several = checkpoint_and_measure(numbered, "min(_slice) < max(_slice)")
+        return cls(keys, order, whole, sliced) if several or whole is not None else cls(keys, order, sliced, None)
 
     def add(self, **measures: Measure) -> "Ordered":
         """Append a column for each measure."""
-        local = {
-            name: measure.over(measure.value, _window([*self.keys, "_slice"], self.order, measure))
-            for name, measure in measures.items()
-        }
+        in_slice = Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
+        local = {name: measure.over(measure.value, in_slice) for name, measure in measures.items()}
         whole = None if self.whole is None else self.whole.withColumns(local)
         sliced = None if self.sliced is None else self._add_across_slices(measures, local)
         return replace(self, whole=whole, sliced=sliced)
 
+    def add_recent_count(self, name: str, span: int) -> "Ordered":
+        """Count the key's rows whose first order column, an integer such as a day, is 1 to `span` lower."""
+        time = self.order[0]
+        whole, sliced = self.whole, self.sliced
+        if whole is not None:
+            whole = whole.withColumn(name, _recent_sum("1", [*self.keys, "_slice"], time, span))
+        if sliced is not None:
+            counts = sliced.groupBy(self._key(), time).count().withColumn(name, _recent_sum("count", ["_key"], time, span))
+            recent = Lookup(counts.drop("count"), ["_key", time])
+            sliced = recent.join(sliced.select("*", self._key()), "inner").drop("_key")
+        return replace(self, whole=whole, sliced=sliced)
+
     def where(self, condition: Column | str) -> "Ordered":
         """Drop rows from the sequences; later measures do not see them."""
         whole, sliced = (None if part is None else part.where(condition) for part in (self.whole, self.sliced))
@@ -152,34 +172,39 @@ class Ordered:
 
     def rows(self) -> DataFrame:
         """The rows with their measures."""
-        return _union(self.whole, self.sliced).drop("_slice")
+        first, *rest = (part.drop("_slice") for part in (self.whole, self.sliced) if part is not None)
+        return first.unionByName(rest[0]) if rest else first
+
+    def _key(self) -> Column:
+        """The keys as one value, in which null equals null."""
+        return F.expr(f"struct({', '.join(self.keys) or 0}) AS _key")
 
     def _add_across_slices(self, measures: dict[str, Measure], local: dict[str, Column]) -> DataFrame:
-        slice_keys = [*self.keys, "_slice"]
+        keyed = self.sliced.select("*", self._key())
+        position = f"struct({', '.join(self.order)})"
         carried = {f"_carried_{name}": measure for name, measure in measures.items()}
-        summaries = self.sliced.groupBy(*slice_keys).agg(
-            *(measure.summary(F.struct(*self.order)).alias(name) for name, measure in carried.items())
-        )
-        carry = summaries.withColumns(
-            {name: measure.over(name, _window(self.keys, ["_slice"], measure)) for name, measure in carried.items()}
+        across_slices = Window.partitionBy("_key").orderBy("_slice")
+        carry = (
+            keyed.groupBy("_key", "_slice")
+            .agg(*(F.expr(f"{measure.summary(position)} AS {name}") for name, measure in carried.items()))
+            .withColumns({name: measure.over(name, across_slices) for name, measure in carried.items()})
         )
         # A slice boundary cuts one key at most, so `carry` has no more rows than slices plus heavy keys.
         return (
-            self.sliced.join(F.broadcast(carry), slice_keys)
+            keyed.join(F.broadcast(carry), ["_key", "_slice"])
             .withColumns({name: measure.combine(local[name], f"_carried_{name}") for name, measure in measures.items()})
-            .drop(*carried)
+            .drop("_key", *carried)
         )
 
 
-def _window(keys: Sequence[str], order: Sequence[str], measure: Measure) -> WindowSpec:
-    # Spark evaluates a frame that runs to the end in quadratic time, so looking ahead sorts backwards instead.
-    return Window.partitionBy(*keys).orderBy(*(map(F.desc, order) if measure.looks_ahead else order))
-
-
-def _union(first: DataFrame | None, second: DataFrame | None) -> DataFrame:
-    if first is None or second is None:
-        return second if first is None else first
-    return first.unionByName(second)
+def _recent_sum(value: str, keys: Sequence[str], time: str, span: int) -> Column:
+    # Spark adds a sliding frame up anew whenever it moves; two running sums take one pass.
+    in_time = Window.partitionBy(*keys).orderBy(time)
+    earlier, too_early = (
+        F.coalesce(F.expr(f"sum({value})").over(in_time.rangeBetween(Window.unboundedPreceding, -gap)), F.lit(0))
+        for gap in (1, span + 1)
+    )
+    return earlier - too_early
 
 
 def rank_all(counts: DataFrame, key: str, fewest: bool = False) -> DataFrame:
@@ -188,5 +213,5 @@ def rank_all(counts: DataFrame, key: str, fewest: bool = False) -> DataFrame:
     Adds ``rank``, from 1, and ``n_through``, the sum of ``n`` up to and including that rank.
     """
     ordered = Ordered.globally(counts.withColumn("_size", F.expr("n" if fewest else "-n")), ["_size", key])
-    ranked = ordered.add(_ahead=SumBefore(F.lit(1)), _n_ahead=SumBefore("n")).rows()
+    ranked = ordered.add(_ahead=SumBefore("1"), _n_ahead=SumBefore("n")).rows()
     return ranked.selectExpr("_ahead + 1 AS rank", *counts.columns, "_n_ahead + n AS n_through")

@@ -6,17 +6,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.sources.workspace import checkpoint_and_measure
+from beatbook.settings import BROADCAST_BYTES, HEAVY_KEY_ROWS
+from beatbook.sources.workspace import checkpoint, checkpoint_and_measure, observed
 
-HEAVY_ROWS = 50_000
-MAX_HEAVY_KEYS = 100_000
-PROBE_FRACTION = 0.01
-BROADCAST_BYTES = 64 * 1024 * 1024
+# How often the probe meets the lightest heavy key, which puts its error at about 5%.
+_SIGHTINGS = 500
+_BYTES_PER_FIELD = 16
 
 
 @dataclass(frozen=True)
 class HeavyKeys:
-    """At most `MAX_HEAVY_KEYS` key values, which is what makes them safe to broadcast. Null is a value."""
+    """At most two key values per shuffle partition, which is what makes them safe to broadcast. Null is a value."""
 
     columns: Sequence[str]
     values: DataFrame
@@ -30,29 +30,29 @@ class HeavyKeys:
         return self._filter(rows, "left_anti")
 
     def _filter(self, rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(F.broadcast(self.values), F.struct(*self.columns) == F.col("_heavy"), how)
+        return rows.join(F.broadcast(self.values), F.expr(f"struct({', '.join(self.columns)}) = _heavy"), how)
 
 
 def find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys | None:
-    """The keys with about `HEAVY_ROWS` rows or more, or None if there are none.
+    """The keys that would fill half a shuffle partition and have `HEAVY_KEY_ROWS` rows; None if there are none.
 
-    The estimate only decides which way a row takes through a job, so it cannot change a result.
+    Sizes are estimated. That only decides which way a row takes through a job, so it cannot change a result.
     """
-    heaviest = (
-        rows.select(*keys)
-        .sample(PROBE_FRACTION, seed=0)
-        .groupBy(*keys)
-        .count()
-        .where(f"count >= {HEAVY_ROWS * PROBE_FRACTION}")
-        .orderBy(F.desc("count"))
-        .limit(MAX_HEAVY_KEYS)
-    )
-    values, found = checkpoint_and_measure(heaviest.select(F.struct(*keys).alias("_heavy")), F.count("*"))
-    return HeavyKeys(keys, values) if found else None
+    spark = rows.sparkSession
+    least_rows = HEAVY_KEY_ROWS.of(spark)
+    least_seen = min(least_rows, _SIGHTINGS)
+    sizes = rows.selectExpr(*keys).sample(least_seen / least_rows, seed=0).groupBy(*keys).agg(F.expr("count(*) AS _n"))
+    sizes, seen = observed(sizes, total="coalesce(sum(_n), 0)", largest="coalesce(max(_n), 0)")
+    candidates = checkpoint(sizes.where(f"_n >= {least_seen}"))
+
+    threshold = max(least_seen, seen.get["total"] / (2 * int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    if seen.get["largest"] < threshold:
+        return None
+    return HeavyKeys(keys, candidates.where(f"_n >= {threshold}").selectExpr(f"struct({', '.join(keys)}) AS _heavy"))
 
 
 class Lookup:
-    """A computed table with one row per key, kept and measured so that it can be joined to skewed rows.
+    """A computed table with one row, or a few, per key; kept and measured so that it can be joined to skewed rows.
 
     Up to `BROADCAST_BYTES` it is broadcast. Beyond that only the entries of the heavy keys are, so
     that their rows stay where they lie, and all other rows meet the table in a shuffle join.
@@ -60,12 +60,15 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
-        row_bytes = f"octet_length(CAST(struct({', '.join(table.columns)}) AS STRING)) + {16 * len(table.columns)}"
-        self.table, self.size = checkpoint_and_measure(table, F.expr(f"coalesce(sum({row_bytes}), 0)"))
+        self.table, self.size = checkpoint_and_measure(table, f"coalesce(sum({_row_bytes(table)}), 0)")
+
+    def is_empty(self) -> bool:
+        """Whether the table has no rows."""
+        return self.size == 0
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """``rows.join(table, keys, how)``, for an inner, left, semi or anti join."""
-        if self.size <= BROADCAST_BYTES:
+        if self.size <= BROADCAST_BYTES.of(rows.sparkSession):
             return rows.join(F.broadcast(self.table), self.keys, how)
         shuffled = self.table.hint("merge")
         heavy = find_heavy_keys(rows, self.keys)
@@ -73,3 +76,10 @@ class Lookup:
             return rows.join(shuffled, self.keys, how)
         in_place = heavy.only(rows).join(F.broadcast(heavy.only(self.table)), self.keys, how)
         return heavy.without(rows).join(shuffled, self.keys, how).unionByName(in_place)
+
+
+def _row_bytes(table: DataFrame) -> str:
+    """About what a row takes in a hash table: a fixed amount per field, and the text of those that vary in length."""
+    varying = [name for name, kind in table.dtypes if kind.startswith(("string", "binary", "array", "map", "struct"))]
+    lengths = (f"coalesce(octet_length(string({name})), 0)" for name in varying)
+    return " + ".join([str(_BYTES_PER_FIELD * len(table.columns)), *lengths])

@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     ArrayType,
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -62,6 +63,7 @@ def _struct(**fields: DataType) -> StructType:
 _REPORT_FIELDS = {name: kind for name, _, kind in _LAYOUT}
 
 INCIDENTS = _struct(**_REPORT_FIELDS)
+LOADED_INCIDENTS = _struct(**_REPORT_FIELDS | dict.fromkeys(DATE_COLUMNS, DateType()))
 UPDATES = _struct(update_id=LongType(), changed_at=TimestampNTZType(), change_type=TEXT, **_REPORT_FIELDS)
 LINES = _struct(file_name=TEXT, line_no=LongType(), raw_line=TEXT)
 DISTRICTS = _struct(

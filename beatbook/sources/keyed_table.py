@@ -1,95 +1,107 @@
 """A Parquet table that takes upserts without being rewritten."""
 
 import functools
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from beatbook.sources.outputs import Output, Version
+from beatbook.operators.skew import Lookup
+from beatbook.sources.outputs import Output
+from beatbook.sources.tables import literal_table
 
-# What a version holds: the whole table, all changes since the last snapshot, or one upsert.
-_SNAPSHOT, _FOLDED, _CHANGES = "snapshot", "folded", "changes"
+PARTS_PER_TIER = 4
 
-MAX_PENDING_CHANGES = 8
+_LABEL = re.compile(r"tier(\d+)(?:_batch(\d+))?")
+_SNAPSHOT_TIER = 99
+
+
+class _Part(NamedTuple):
+    path: str
+    tier: int
+    batch_id: int
 
 
 class KeyedTable:
-    """An upsert is stored as a version of its own, and its rows replace all older rows of their keys.
+    """An upsert is stored as a part of its own, and its rows replace all older rows of their keys.
 
-    Writing costs the size of the change. Once `MAX_PENDING_CHANGES` upserts have piled up they are
-    folded into one, so that reading stays cheap; only `compact` rewrites the snapshot under them.
+    Every `PARTS_PER_TIER` parts of one tier are folded into a part of the next. So the parts to read,
+    and the times that a row is rewritten, grow with the logarithm of the number of upserts. A key may
+    have several rows but no null in it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType | str, keys: Sequence[str]):
         self.spark = spark
         self.output = Output(spark, root)
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
 
     def exists(self) -> bool:
         """Whether anything has been stored."""
         return self.output.current() is not None
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        parts = self._live_versions()
-        return self._merge(parts) if parts else self.spark.createDataFrame([], self.schema)
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether that micro-batch of a stream, or a later one, has been upserted."""
+        return any(part.batch_id >= batch_id for part in self._parts())
 
-    def upsert(self, rows: DataFrame) -> None:
+    def read(self, only: Lookup | None = None) -> DataFrame:
+        """The current rows, or `only` those matching a lookup on columns that never change within a key."""
+        parts = [self._rows(part) for part in self._live_parts()]
+        if not parts:
+            return literal_table(self.spark, [], self.schema)
+        return self._merge(parts if only is None else [only.join(part, "left_semi") for part in parts])
+
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Replace the stored rows of every key in `rows`. Doing so twice changes nothing."""
-        with self.upserting(rows):
+        with self.upserting(rows, batch_id):
             pass
 
     @contextmanager
-    def upserting(self, rows: DataFrame) -> Iterator[str]:
+    def upserting(self, rows: DataFrame, batch_id: int | None = None) -> Iterator[str]:
         """Upsert, yielding the version's folder so that other results can become current in the same step."""
-        parts = self._live_versions()
-        rows = rows.selectExpr(*self.schema.names)
-        label = _CHANGES if parts else _SNAPSHOT
-        if len(parts) > MAX_PENDING_CHANGES:
-            rows, label = self._newest([*map(self._rows, parts[1:]), rows]), _FOLDED
-        with self.output.publish(label) as folder:
-            rows.write.parquet(f"{folder}/rows")
+        older, folded, tier = self._live_parts(), [rows.selectExpr(*self.schema.names)], 0
+        while len(peers := [part for part in older if part.tier == tier]) == PARTS_PER_TIER - 1:
+            folded, tier = [*map(self._rows, peers), *folded], tier + 1
+        with self.output.publish(f"tier{tier}" if batch_id is None else f"tier{tier}_batch{batch_id}") as folder:
+            self._merge(folded).write.parquet(f"{folder}/rows")
             yield folder
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        with self.output.publish(_SNAPSHOT) as folder:
+        with self.output.publish(f"tier{_SNAPSHOT_TIER}") as folder:
             rows.selectExpr(*self.schema.names).write.parquet(f"{folder}/rows")
 
     def compact(self) -> None:
         """Rewrite the table as one snapshot, after which no earlier version is read."""
         self.replace(self.read())
 
-    def _live_versions(self) -> list[Version]:
-        """The last snapshot, followed by the changes that apply to it."""
-        live: list[Version] = []
+    def _parts(self) -> Iterator[_Part]:
         for version in self.output.versions():
-            still_needed = {_SNAPSHOT: [], _FOLDED: live[:1], _CHANGES: live}[version.label]
-            live = [*still_needed, version]
+            tier, batch_id = _LABEL.fullmatch(version.label).groups(default="-1")
+            yield _Part(version.path, int(tier), int(batch_id))
+
+    def _live_parts(self) -> list[_Part]:
+        """The parts that no later one has absorbed, oldest first."""
+        live: list[_Part] = []
+        for part in self._parts():
+            kept = [] if part.tier == _SNAPSHOT_TIER else [older for older in live if older.tier >= part.tier]
+            live = [*kept, part]
         return live
 
-    def _rows(self, version: Version) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{version.path}/rows")
-
-    def _merge(self, parts: list[Version]) -> DataFrame:
-        snapshot, *changes = map(self._rows, parts)
-        if not changes:
-            return snapshot
-        # With plain scans on both sides, Spark broadcasts a small change and splits a skewed partition of a large one.
-        changed_keys = functools.reduce(DataFrame.union, (change.select(*self.keys) for change in changes))
-        untouched = snapshot.join(changed_keys, self.keys, "left_anti")
-        return untouched.unionByName(self._newest(changes)).selectExpr(*self.schema.names)
-
-    def _newest(self, changes: list[DataFrame]) -> DataFrame:
-        """Each key's rows from the last change that has the key."""
-        if len(changes) == 1:
-            return changes[0]
+    def _rows(self, part: _Part) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{part.path}/rows")
+
+    def _merge(self, parts: list[DataFrame]) -> DataFrame:
+        """Each key's rows from the last part that has the key. The oldest and largest part is only filtered."""
+        if len(parts) == 1:
+            return parts[0]
         numbered = functools.reduce(
-            DataFrame.union, (change.withColumn("_change", F.lit(number)) for number, change in enumerate(changes))
+            DataFrame.unionByName, (part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts))
         )
-        last = numbered.groupBy(*self.keys).agg(F.max("_change").alias("_change"))
-        return numbered.join(last, [*self.keys, "_change"], "left_semi").selectExpr(*self.schema.names)
+        last = numbered.where("_part > 0").groupBy(*self.keys).agg(F.expr("max(_part) AS _last"))
+        current = Lookup(last, self.keys).join(numbered).where("_part = coalesce(_last, 0)")
+        return current.selectExpr(*self.schema.names)

@@ -17,9 +17,23 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beatbook.sources import files
+
 _FOLDER = re.compile(r"version=(\d+)")
 _MARKER = re.compile(r"_(\d+)\.(\w+)")
 
+# RFC 4180 with every value in full. The writer also quotes a first field that starts with its comment
+# character; naming the quote as that character leaves ``#`` alone.
+_CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "comment": '"',
+    "emptyValue": "",
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 class Version(NamedTuple):
     """A finished write, with the label that its writer gave it."""
@@ -28,21 +42,6 @@ class Version(NamedTuple):
     label: str
 
 
-def _locate(spark: SparkSession, path: str):
-    """The Hadoop file system that holds a path, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
-
-
-def _write_file(spark: SparkSession, path: str, content: bytes) -> None:
-    file_system, location = _locate(spark, path)
-    stream = file_system.create(location, False)
-    try:
-        stream.write(content)
-    finally:
-        stream.close()
-
-
 class Output:
     """The versions of one result."""
 
@@ -63,22 +62,20 @@ class Output:
     @contextmanager
     def publish(self, label: str = "complete") -> Iterator[str]:
         """Yield a new folder to write into. It becomes current if the block ends without an error."""
-        number = f"{max((int(folder[1]) for folder in self._entries(_FOLDER)), default=0) + 1:06d}"
+        number = f"{max((int(entry[1]) for entry in self._entries(_FOLDER, _MARKER)), default=0) + 1:06d}"
         yield f"{self.root}/version={number}"
-        _write_file(self.spark, f"{self.root}/_{number}.{label}", b"")
+        files.write_file(self.spark, f"{self.root}/_{number}.{label}")
 
-    def _entries(self, pattern: re.Pattern) -> list[re.Match]:
-        file_system, location = _locate(self.spark, self.root)
-        if not file_system.exists(location):
-            return []
-        names = (status.getPath().getName() for status in file_system.listStatus(location))
-        return [match for match in map(pattern.fullmatch, names) if match]
+    def _entries(self, *patterns: re.Pattern) -> list[re.Match]:
+        names = files.list_names(self.spark, self.root)
+        return [match for pattern in patterns for match in map(pattern.fullmatch, names) if match]
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write Parquet to a new folder and return the stored rows, so that later steps do not recompute them."""
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.selectExpr(*rows.columns) if partition_by else stored
 
 
 def publish_table(rows: DataFrame, output: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -88,17 +85,20 @@ def publish_table(rows: DataFrame, output: str, partition_by: Sequence[str] = ()
 
 
 def write_text(lines: DataFrame, path: str, order: Sequence[str]) -> None:
-    """Write the ``line`` column of a short report as one text file."""
-    lines.repartition(1).sortWithinPartitions(*order).select("line").write.text(path)
+    """Write the ``line`` column of a report of a few lines as one text file."""
+    lines.coalesce(1).sortWithinPartitions(*order).select("line").write.text(path)
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write headed RFC 4180 files for spreadsheets and charting tools, with every value in full."""
-    rows.write.partitionBy(*partition_by).csv(
-        path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    """Write headed UTF-8 CSV files."""
+    rows.write.partitionBy(*partition_by).options(**_CSV_OPTIONS).csv(path)
+
+
+def write_figures(spark: SparkSession, path: str, figures: dict) -> None:
+    """Write a few totals as JSON."""
+    files.write_file(spark, path, json.dumps(figures) + "\n")
 
 
-def write_figures(spark: SparkSession, path: str, figures: Sequence[dict]) -> None:
-    """Write a few totals as JSON, one object per line."""
-    _write_file(spark, path, "".join(json.dumps(entry) + "\n" for entry in figures).encode())
+def read_figures(spark: SparkSession, path: str) -> dict:
+    """The totals that `write_figures` wrote."""
+    return json.loads(files.read_file(spark, path))

@@ -1,24 +1,41 @@
-"""The Parquet tables of a data folder, each a file or a folder named ``<table>.parquet``."""
+"""The tables of a data folder, each a file or a folder named ``<table>.parquet``.
+
+The reports and their exports may be given as headed CSV instead, named ``<table>.csv``.
+"""
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from beatbook.schema import TABLES
+from beatbook.sources import files
+from beatbook.sources.csv_export import read_csv_incidents, read_lines
+
+EXPORT = "incident_lines"
+BIG_EXPORT = "incident_lines_big"
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where a table lies."""
+    """Where a Parquet table lies."""
     return f"{data_dir}/{name}.parquet"
 
 
+def table_or_csv_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The Parquet table of that name if there is one, otherwise the CSV files."""
+    path = table_path(data_dir, name)
+    return path if files.exists(spark, path) else f"{data_dir}/{name}.csv"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table under its declared schema, which saves Spark the job of inferring one."""
+    """A Parquet table under its declared schema, which saves Spark the job of inferring one."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def read_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored reports."""
-    return read_table(spark, data_dir, "incidents")
+    path = table_or_csv_path(spark, data_dir, "incidents")
+    return read_csv_incidents(spark, path) if path.endswith(".csv") else read_table(spark, data_dir, "incidents")
 
 
 def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +43,12 @@ def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "incident_updates")
 
 
-def literal_table(spark: SparkSession, rows: list[dict]) -> DataFrame:
+def read_export(spark: SparkSession, data_dir: str, name: str = EXPORT) -> DataFrame:
+    """The lines of the regular export or of the later, bigger one."""
+    return read_lines(spark, table_or_csv_path(spark, data_dir, name))
+
+
+def literal_table(spark: SparkSession, rows: list[dict], schema: StructType | str) -> DataFrame:
     """A few rows of settings or totals as a table that is part of the plan and needs no Python worker."""
-    return spark.createDataFrame(pa.Table.from_pylist(rows))
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)

@@ -6,9 +6,14 @@ Whatever is kept there outlives the executor that computed it.
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from beatbook.sources import files
 
 
 @functools.cache
@@ -31,6 +36,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/beatbook/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a folder of this run's own in the shared folder, and remove it when the block ends."""
+    folder = new_folder(spark, purpose)
+    file_system, location = files.locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage."""
     spark = rows.sparkSession
@@ -39,16 +56,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
-    """Checkpoint the rows and evaluate one aggregate over them in the same pass."""
+def observed(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:
+    """The rows, and aggregates over them that are filled in as a by-product of the first action on them."""
     observation = Observation()
-    kept = checkpoint(rows.observe(observation, aggregate.alias("value")))
-    return kept, observation.get["value"]
+    return rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())), observation
 
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    """Keep the rows as Parquet. Unlike a checkpoint, that lets each later reader pick its own columns."""
-    spark = rows.sparkSession
-    path = new_folder(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+def checkpoint_and_measure(rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
+    """Checkpoint the rows and evaluate one aggregate over them in the same pass."""
+    rows, observation = observed(rows, value=aggregate)
+    return checkpoint(rows), observation.get["value"]
