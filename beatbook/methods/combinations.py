@@ -12,19 +12,24 @@ from beatbook.operators.skew import Lookup
 from beatbook.sources.workspace import checkpoint_and_measure
 
 
-def mo_code_pairs(incidents: DataFrame) -> DataFrame:
-    """Reports per two codes, with the confidence of each code implying the other, and their lift.
+def pair_counts(incidents: DataFrame) -> DataFrame:
+    """Reports per ``code_a`` <= ``code_b``; ``n_first`` counts those in which ``code_a`` is the lowest code.
 
     Combinations are formed within a report and counted before any shuffle. A code's combination
     with itself gives its own count in the same pass, and first codes give the number of reports.
     """
-    counts = shared(
+    return shared(
         coded(incidents)
         .selectExpr("codes", "posexplode(codes) AS (index, code_a)")
         .selectExpr("index", "code_a", "explode(slice(codes, index + 1, size(codes))) AS code_b")
         .groupBy("code_a", "code_b")
         .agg(F.expr("count(*) AS n"), F.expr("count_if(index = 0) AS n_first"))
     )
+
+
+def mo_code_pairs(incidents: DataFrame) -> DataFrame:
+    """Reports per two different codes, with the confidence of each code implying the other, and their lift."""
+    counts = pair_counts(incidents)
     singles = counts.where("code_a = code_b")
     return (
         counts.where("code_a < code_b")
