@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.operators.skew import Lookup
 from beatbook.sources.keyed_table import KeyedTable
-from beatbook.sources.workspace import checkpoint
 
 IS_WITHDRAWAL = "change_type <=> 'WITHDRAWN'"
 
@@ -25,9 +23,8 @@ def newer_than_stored(updates: DataFrame, table: KeyedTable) -> DataFrame:
 
     That update's row comes along as ``replaced``, null if the table holds none.
     """
-    winners = checkpoint(latest_updates(updates))
-    stored = table.read(only=Lookup(winners.select("dr_no"), ["dr_no"])).where("update_id IS NOT NULL")
-    return winners.join(stored.selectExpr("dr_no", "struct(*) AS replaced").hint("merge"), "dr_no", "left").where(
-        """replaced.update_id IS NULL OR changed_at > replaced.changed_at
-           OR (changed_at = replaced.changed_at AND update_id > replaced.update_id)"""
-    )
+    stored = table.read(matching=updates.select("dr_no")).where("update_id IS NOT NULL")
+    stored = stored.selectExpr("dr_no", "struct(*) AS replaced").hint("merge")
+    is_newer = """replaced.update_id IS NULL OR changed_at > replaced.changed_at
+                  OR (changed_at = replaced.changed_at AND update_id > replaced.update_id)"""
+    return latest_updates(updates).join(stored, "dr_no", "left").where(is_newer)

@@ -1,23 +1,26 @@
 """Writing the incident table as a CSV export that the reports can read."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from beatbook.schema import COLUMNS, DECIMAL_COLUMNS, HEADERS, TEXT_COLUMNS
-from beatbook.sources.outputs import Output, write_csv
+from beatbook.schema import COLUMNS, DECIMAL_COLUMNS, HEADERS
+from beatbook.sources.outputs import CSV_OPTIONS, Output, write_csv
 
 
 def export_csv(incidents: DataFrame, output: str) -> str:
     """Publish the reports as headed CSV files, one per task, in place of any earlier export. Returns their folder."""
-    fields = incidents.selectExpr(*(f"{_formatted(name)} AS `{header}`" for name, header in zip(COLUMNS, HEADERS)))
     with Output(incidents.sparkSession, output).publish() as folder:
-        write_csv(fields, folder)
+        write_csv(_fields(incidents), folder)
     return folder
 
 
 def csv_lines(incidents: DataFrame) -> DataFrame:
     """Each report's number and the ``line`` that `export_csv` writes for it."""
-    fields = ", ".join(_quoted(name) if name in TEXT_COLUMNS else _formatted(name) for name in COLUMNS)
-    return incidents.selectExpr("dr_no", f"array_join(array({fields}), ',', '') AS line")
+    return _fields(incidents).select(F.col(HEADERS[0]).alias("dr_no"), F.to_csv(F.struct("*"), CSV_OPTIONS).alias("line"))
+
+
+def _fields(incidents: DataFrame) -> DataFrame:
+    return incidents.selectExpr(*(f"{_formatted(name)} AS `{header}`" for name, header in zip(COLUMNS, HEADERS)))
 
 
 def _formatted(column: str) -> str:
@@ -29,8 +32,3 @@ def _formatted(column: str) -> str:
         return f"""CASE WHEN abs({column}) < 1e13 THEN string(CAST({column} AS DECIMAL(18, 4)))
                         WHEN abs({column}) < double('inf') THEN format_string('%.4f', {column}) END"""
     return f"string({column})"
-
-
-def _quoted(column: str) -> str:
-    """Text in quotes if it holds a comma, a quote or a line break."""
-    return rf"""IF({column} RLIKE r'[,"\r\n]', concat('"', replace({column}, '"', '""'), '"'), {column})"""

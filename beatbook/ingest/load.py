@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from beatbook.functions.csv_fields import to_decimal, to_integer
 from beatbook.functions.dates import parse_day
 from beatbook.operators.counting import count_all
-from beatbook.operators.once import derive
+from beatbook.operators.once import derive, shared
 from beatbook.operators.skew import Lookup
 from beatbook.schema import COLUMNS, DATE_COLUMNS, DECIMAL_COLUMNS, INTEGER_COLUMNS, LOADED_INCIDENTS
 from beatbook.sources import files
@@ -34,7 +34,9 @@ def check_lines(lines: DataFrame) -> DataFrame:
     The reasons are ``blank``, ``quoting``, ``field_count``, ``missing`` (a required field is empty),
     ``number`` and ``date``. A header has none.
     """
-    read = cut_lines(lines, COLUMNS).withColumns({f"_{name}": reader(name) for name, reader in _READERS.items()})
+    # Cutting and converting in one step would generate a method too long for the JVM to compile.
+    text = shared(cut_lines(lines, COLUMNS).drop("fields"))
+    read = text.withColumns({f"_{name}": reader(name) for name, reader in _READERS.items()})
     missing = " OR ".join(f"{name} IS NULL" for name in REQUIRED_COLUMNS)
     reason = f"""CASE WHEN kind <> 'record' THEN nullif(kind, 'header')
                       WHEN {missing} THEN 'missing'

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from beatbook.operators.components import connected_components
 from beatbook.operators.counting import count_all
-from beatbook.operators.once import coded, dated
+from beatbook.operators.once import coded, dated, derive
 from beatbook.operators.similar_sets import similarity, spanning_links
-from beatbook.operators.skew import Lookup
+from beatbook.operators.skew import Lookup, spread
 from beatbook.sources.workspace import checkpoint
 
 
@@ -19,7 +19,7 @@ def link_crime_series(incidents: DataFrame, min_codes: int = 4, max_days: int =
     """
     comparable = dated(coded(incidents.where("crm_cd IS NOT NULL AND rpt_dist_no IS NOT NULL"), min_codes))
     sets = comparable.selectExpr("dr_no AS node", "(crm_cd, rpt_dist_no) AS block", "unix_date(day) AS day", "codes")
-    members = connected_components(spanning_links(checkpoint(sets.distinct()), min_codes, max_days))
+    members = connected_components(spanning_links(spread(checkpoint(sets.distinct())), min_codes, max_days))
     sizes = Lookup(count_all(members, "component"), ["component"])
     return sizes.join(members, "inner").selectExpr("node AS dr_no", "component AS series_id", "n AS series_size")
 
@@ -30,7 +30,8 @@ def similar_mo_patterns(incidents: DataFrame, min_codes: int = 5) -> DataFrame:
     No pattern with a partner is missed, but the partner given need not be its closest.
     """
     patterns = checkpoint(count_all(coded(incidents, min_codes), F.expr("concat_ws(' ', codes) AS pattern")))
-    sets = patterns.selectExpr("pattern AS node", "0 AS block", "0 AS day", "split(pattern, ' ') AS codes")
+    sets = spread(patterns).selectExpr("pattern AS node", "0 AS block", "0 AS day")
+    sets = derive(sets, codes=F.split("node", " "))
     partners = (
         spanning_links(sets, min_codes, max_gap=0)
         .selectExpr("*", "split(a, ' ') AS codes_a", "split(b, ' ') AS codes_b")

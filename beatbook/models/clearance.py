@@ -1,6 +1,6 @@
 """How likely a case is to be cleared: logistic regression on what is known when it is reported."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from beatbook.functions.cases import age_band, is_cleared
 from beatbook.functions.codes import code_set
 from beatbook.functions.dates import parse_day
-from beatbook.models.features import TEST_YEAR, hasher, save_and_load, tokens
-from beatbook.operators.once import dated
+from beatbook.models.features import TEST_YEAR, hasher, save_and_load, split_by_year, tokens
 from beatbook.sources.outputs import Output, write_figures, write_table
+from beatbook.sources.workspace import checkpoint_and_measure
 
+_INPUTS = ("date_rptd", "mocodes", "crm_cd", "area", "premis_cd", "weapon_used_cd", "vict_age")
 _FEATURE_BITS = 14
 # The ridge penalty in reports: a value seen about this often is trusted half-way.
 _PENALTY = 5
@@ -25,14 +26,14 @@ def predict_clearance(incidents: DataFrame, output: str, test_year: int = TEST_Y
     Publishes the ``model``, the ``scores`` and ``quality.json``. The victim's descent is deliberately
     no input. Without earlier cases there is no model, and every probability is one half.
     """
-    cases = dated(incidents.where("status IS NOT NULL")).select(
-        "dr_no", "day", is_cleared().alias("cleared"), _case_tokens().alias("tokens")
-    )
-    earlier, later = cases.where(f"year(day) < {test_year}"), cases.where(f"year(day) >= {test_year}")
-    n_training = earlier.count()
+    earlier, later = split_by_year(incidents, test_year, "status", _INPUTS)
+    earlier, later = (cases.withColumns({"cleared": is_cleared(), "tokens": _case_tokens()}) for cases in (earlier, later))
+    features = hasher(_FEATURE_BITS)
+    examples = features.transform(earlier).selectExpr("features", "double(cleared) AS label")
+    examples, n_training = checkpoint_and_measure(examples, "count(*)")
     with Output(incidents.sparkSession, output).publish() as folder:
         if n_training:
-            model = save_and_load(_fit(earlier, n_training), f"{folder}/model")
+            model = save_and_load([features, _fit(examples, n_training)], f"{folder}/model")
             scored = model.transform(later).withColumn("probability", vector_to_array(F.col("probability"))[1])
         else:
             scored = later.withColumn("probability", F.lit(0.5))
@@ -54,10 +55,9 @@ def _case_tokens() -> Column:
     )
 
 
-def _fit(cases: DataFrame, n_cases: int) -> list:
-    features = hasher(_FEATURE_BITS)
-    regression = LogisticRegression(family="binomial", regParam=_PENALTY / n_cases, standardization=False, maxIter=25)
-    return [features, regression.fit(features.transform(cases).selectExpr("features", "double(cleared) AS label"))]
+def _fit(examples: DataFrame, n_examples: int) -> LogisticRegressionModel:
+    penalty = _PENALTY / n_examples
+    return LogisticRegression(family="binomial", regParam=penalty, standardization=False, maxIter=20).fit(examples)
 
 
 def _quality(scores: DataFrame) -> dict:

@@ -1,14 +1,25 @@
 """What the models share: the split into earlier and later reports, categorical features and bounded parameters."""
 
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from beatbook.operators.once import dated
+from beatbook.operators.skew import spread
+
 # Reports that occurred before this year train a model, and the later ones test it.
 TEST_YEAR = 2023
 
 
+def split_by_year(incidents: DataFrame, test_year: int, target: str, inputs: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The dated reports with a known `target`, before `test_year` and from then on. No other `inputs` get through."""
+    reports = dated(spread(incidents.where(f"{target} IS NOT NULL").select("dr_no", "date_occ", target, *inputs)))
+    return reports.where(f"year(day) < {test_year}"), reports.where(f"year(day) >= {test_year}")
+
+
 def tokens(*lists: Column, **categories: Column | str) -> Column:
     """A report as words: ``name=value`` for each category, null being a value too, followed by the given lists."""
     return F.concat(F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in categories.items())), *lists)

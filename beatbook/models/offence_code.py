@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from beatbook.functions.cases import age_band
 from beatbook.functions.codes import code_set
 from beatbook.functions.dates import hour_of
-from beatbook.models.features import TEST_YEAR, hasher, save_and_load, tokens
-from beatbook.operators.once import dated
+from beatbook.models.features import TEST_YEAR, hasher, save_and_load, split_by_year, tokens
 from beatbook.plans.rankings import top_values
 from beatbook.sources.outputs import Output, write_table
 
 # The model has a weight per code and feature. It chooses among this many codes, the commonest.
 MAX_SUGGESTED_CODES = 1_000
+_INPUTS = ("mocodes", "weapon_used_cd", "premis_cd", "time_occ", "vict_age", "vict_sex")
 _FEATURE_BITS = 12
 _SMOOTHING = 0.02
 
@@ -27,9 +27,8 @@ def suggest_crime_code(incidents: DataFrame, output: str, test_year: int = TEST_
     ``model``, the ``suggestions`` and their ``accuracy`` per recorded code. Without earlier reports
     there is no model, and the suggestions are null.
     """
-    reports = dated(incidents.where("crm_cd IS NOT NULL"))
-    reports = reports.select("dr_no", "day", "crm_cd", _circumstances().alias("tokens"))
-    earlier, later = reports.where(f"year(day) < {test_year}"), reports.where(f"year(day) >= {test_year}")
+    earlier, later = split_by_year(incidents, test_year, "crm_cd", _INPUTS)
+    earlier, later = (reports.withColumn("tokens", _circumstances()) for reports in (earlier, later))
     codes = [row.crm_cd for row in top_values(earlier, "crm_cd", MAX_SUGGESTED_CODES).collect()]
     with Output(incidents.sparkSession, output).publish() as folder:
         if codes:

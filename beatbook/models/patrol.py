@@ -1,5 +1,9 @@
 """Placing patrol bases by k-medians, which shrinks distances along a street grid."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,13 +53,20 @@ def patrol_centres(incidents: DataFrame, iterations: int = 10) -> DataFrame:
 
 
 def _assigned(points: DataFrame, centres: list[Point]) -> DataFrame:
-    """The points with the ``number`` of their nearest centre and the ``distance`` to it."""
-    listed = f"CAST(array({', '.join(f'array({y}, {x})' for y, x in centres)}) AS ARRAY<ARRAY<BIGINT>>)"
-    # Distance and number share one integer, whose minimum settles ties as well.
-    ranked = f"transform({listed}, (centre, i) -> (abs(y - centre[0]) + abs(x - centre[1])) * {MAX_CENTRES} + i)"
-    return points.selectExpr("*", f"array_min({ranked}) AS nearest").selectExpr(
-        "y", "x", "n", f"nearest % {MAX_CENTRES} AS number", f"nearest DIV {MAX_CENTRES} AS distance"
-    )
+    """The points with the ``number`` of their nearest centre, the lowest among equals, and the ``distance`` to it."""
+
+    # Nested so that it is pickled by value and executors need not have this package installed.
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ys, xs = batch["y"].to_numpy(), batch["x"].to_numpy()
+            numbers, distances = np.zeros(len(batch), np.int64), np.full(len(batch), np.iinfo(np.int64).max)
+            for number, (y, x) in enumerate(centres):
+                distance = np.abs(ys - y) + np.abs(xs - x)
+                numbers[distance < distances] = number
+                distances = np.minimum(distances, distance)
+            yield batch.append_column("number", pa.array(numbers)).append_column("distance", pa.array(distances))
+
+    return points.select("y", "x", "n").mapInArrow(assign, "y int, x int, n bigint, number bigint, distance bigint")
 
 
 def _medians(points: DataFrame, key: str) -> dict[str | int, Point]:

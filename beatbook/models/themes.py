@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from beatbook.functions.codes import code_set
 from beatbook.methods.combinations import pair_counts
 from beatbook.models.features import collect_at_most
+from beatbook.operators.skew import spread
 from beatbook.sources.outputs import publish_table
 from beatbook.sources.tables import literal_table
 
 MAX_LISTED_CODES = 2_000
 
 _FITTING_STEPS = 150
-_MIXING_STEPS = 10
+_MIXING_STEPS = 5
 # How many codes' worth of evidence a report's mix takes from the overall one.
 _PRIOR_WEIGHT = 0.5
 _CODES_IN_LABEL = 3
@@ -114,4 +115,5 @@ def theme_mixes(incidents: DataFrame, themes: Themes) -> DataFrame:
             as_lists = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * len(shares), mixes.ravel())
             yield pa.record_batch([batch["dr_no"], pa.array(n_codes, pa.int32()), as_lists], ["dr_no", "n_codes", "mix"])
 
-    return incidents.select("dr_no", code_set().alias("codes")).mapInArrow(mix, "dr_no string, n_codes int, mix array<double>")
+    reports = spread(incidents.select("dr_no", "mocodes")).select("dr_no", code_set().alias("codes"))
+    return reports.mapInArrow(mix, "dr_no string, n_codes int, mix array<double>")

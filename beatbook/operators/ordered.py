@@ -8,11 +8,12 @@ the other slices carry into it, which is one row per slice.
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from beatbook.operators.skew import Lookup, find_heavy_keys
+from beatbook.operators.skew import Lookup, Step, find_heavy_keys
 from beatbook.sources.workspace import checkpoint_and_measure
 
 
@@ -121,51 +122,53 @@ class Ordered:
     sliced: DataFrame | None
 
     @classmethod
-    def globally(cls, rows: DataFrame, order: Sequence[str]) -> "Ordered":
+    def globally(cls, rows: DataFrame, order: Sequence[str]) -> Self:
         """One sequence of all rows."""
         return cls._slicing([], order, None, rows)
 
     @classmethod
-    def per_key(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordered":
-        """One sequence per key, of its distinct rows.
+    def per_key(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], prepare: Step | None = None) -> Self:
+        """One sequence per key, of its distinct rows; or of those that the row-by-row step `prepare` makes of them.
 
         Only heavy keys are sliced. The others are shuffled once, to drop copies and to sort alike.
         """
-        heavy = find_heavy_keys(rows, keys)
+        heavy = find_heavy_keys(rows, keys, prepare)
+        rows = prepare(rows) if prepare else rows
         light = rows if heavy is None else heavy.without(rows)
-        whole = light.repartition(*keys).distinct().withColumn("_slice", F.lit(0))
+        # Such a key is a single slice. Numbering it by a hash lets the sort compare integers rather than text.
+        whole = light.withColumn("_slice", F.xxhash64(*keys)).repartition("_slice").distinct()
         if heavy is None:
             return cls(keys, order, whole, None)
         return cls._slicing(keys, order, whole, heavy.only(rows).distinct())
 
     @classmethod
-    def _slicing(cls, keys: Sequence[str], order: Sequence[str], whole: DataFrame | None, long: DataFrame) -> "Ordered":
+    def _slicing(cls, keys: Sequence[str], order: Sequence[str], whole: DataFrame | None, long: DataFrame) -> Self:
         # Range bounds come from a sample, so the checkpoint is what makes every reader see the same slices.
         numbered = long.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
         sliced, several = checkpoint_and_measure(numbered, "min(_slice) < max(_slice)")
         return cls(keys, order, whole, sliced) if several or whole is not None else cls(keys, order, sliced, None)
 
-    def add(self, **measures: Measure) -> "Ordered":
+    def add(self, **measures: Measure) -> Self:
         """Append a column for each measure."""
-        in_slice = Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
+        in_slice = Window.partitionBy("_slice", *self.keys).orderBy(*self.order)
         local = {name: measure.over(measure.value, in_slice) for name, measure in measures.items()}
         whole = None if self.whole is None else self.whole.withColumns(local)
         sliced = None if self.sliced is None else self._add_across_slices(measures, local)
         return replace(self, whole=whole, sliced=sliced)
 
-    def add_recent_count(self, name: str, span: int) -> "Ordered":
+    def add_recent_count(self, name: str, span: int) -> Self:
         """Count the key's rows whose first order column, an integer such as a day, is 1 to `span` lower."""
         time = self.order[0]
         whole, sliced = self.whole, self.sliced
         if whole is not None:
-            whole = whole.withColumn(name, _recent_sum("1", [*self.keys, "_slice"], time, span))
+            whole = whole.withColumn(name, _recent_sum("1", ["_slice", *self.keys], time, span))
         if sliced is not None:
             counts = sliced.groupBy(self._key(), time).count().withColumn(name, _recent_sum("count", ["_key"], time, span))
             recent = Lookup(counts.drop("count"), ["_key", time])
             sliced = recent.join(sliced.select("*", self._key()), "inner").drop("_key")
         return replace(self, whole=whole, sliced=sliced)
 
-    def where(self, condition: Column | str) -> "Ordered":
+    def where(self, condition: Column | str) -> Self:
         """Drop rows from the sequences; later measures do not see them."""
         whole, sliced = (None if part is None else part.where(condition) for part in (self.whole, self.sliced))
         return replace(self, whole=whole, sliced=sliced)

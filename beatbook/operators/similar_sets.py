@@ -10,12 +10,14 @@ well. `spanning_links` finds such links exactly, in one of two ways:
   without false negatives", 2016), of which similar sets are sure to share one and others rarely do.
 """
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.operators.once import derive
-from beatbook.operators.ordered import Next, Ordered, Previous
-from beatbook.operators.skew import Lookup
+from beatbook.operators.ordered import Next, Ordered, Previous, Total
+from beatbook.operators.skew import Lookup, spread
 from beatbook.sources.workspace import checkpoint
 
 # A short set drops two codes at most. Only sets of three quarters this size can be similar to a long one.
@@ -45,27 +47,6 @@ def spanning_links(sets: DataFrame, smallest: int, max_gap: int) -> DataFrame:
 
 
 def _links_by_core(sets: DataFrame, smallest: int, max_gap: int) -> DataFrame:
-    """Sets that drop a and b codes to reach a core of c are similar if c >= 3 (a + b). ``slack`` is the greatest b."""
-    cores = (
-        sets.withColumn("droppable", F.expr(f"IF(size(codes) < {_LONG}, size(codes) DIV 4, 0)"))
-        .selectExpr("*", "posexplode(IF(droppable > 0, array_prepend(codes, ''), array(''))) AS (place, first)")
-        .selectExpr(
-            "*",
-            "explode(IF(droppable > 1 AND place > 0, array_prepend(slice(codes, place + 1, size(codes)), ''), array('')))"
-            " AS second",
-        )
-        .withColumn("dropped", F.expr("int(first <> '') + int(second <> '')"))
-        .withColumn("slack", F.expr("(size(codes) - dropped) DIV 3 - dropped"))
-        .where(f"size(codes) - dropped + slack >= {smallest}")
-        .selectExpr(
-            "concat_ws(' ', array_remove(array_remove(codes, first), second)) AS core",
-            "block",
-            "day",
-            "node",
-            "dropped",
-            f"int(least(slack, {_MAX_DROPPED})) AS slack",
-        )
-    )
     slacks = range(_MAX_DROPPED + 1)
     neighbours = {
         f"{side}_{slack}": measure(f"IF(dropped <= {slack}, struct(day, node), NULL)")
@@ -74,7 +55,9 @@ def _links_by_core(sets: DataFrame, smallest: int, max_gap: int) -> DataFrame:
     }
     within_slack = " ".join(f"WHEN {slack} THEN array(before_{slack}, after_{slack})" for slack in slacks)
     return (
-        Ordered.per_key(cores, ["core", "block"], ["day", "node", "dropped"])
+        Ordered.per_key(sets, ["core", "block"], ["day", "node", "dropped"], functools.partial(_cores, smallest))
+        .add(n_sharing=Total("1"))
+        .where("n_sharing > 1")
         .add(**neighbours)
         .rows()
         .selectExpr("node", "day", f"explode(CASE slack {within_slack} END) AS other")
@@ -83,6 +66,31 @@ def _links_by_core(sets: DataFrame, smallest: int, max_gap: int) -> DataFrame:
     )
 
 
+def _cores(smallest: int, sets: DataFrame) -> DataFrame:
+    """Each set under each of its cores, where ``''`` stands for no code dropped.
+
+    Sets that drop a and b codes to reach a core of c are similar if c >= 3 (a + b). ``slack`` is the greatest b.
+    """
+    first_choices = "IF(droppable > 0, codes, array())"
+    second_choices = "IF(droppable > 1 AND place > 0, slice(codes, place + 1, size(codes)), array())"
+    return (
+        sets.withColumn("droppable", F.expr(f"IF(size(codes) < {_LONG}, size(codes) DIV 4, 0)"))
+        .selectExpr("*", f"posexplode(array_prepend({first_choices}, '')) AS (place, first)")
+        .selectExpr("*", f"explode(array_prepend({second_choices}, '')) AS second")
+        .withColumn("dropped", F.expr("int(first <> '') + int(second <> '')"))
+        .withColumn("slack", F.expr("(size(codes) - dropped) DIV 3 - dropped"))
+        .where(f"size(codes) - dropped + slack >= {smallest}")
+        .selectExpr(
+            "concat_ws(' ', array_remove(array_remove(codes, first), second)) AS core",
+            "block",
+            "day",
+            "node",
+            "dropped",
+            f"int(least(slack, {_MAX_DROPPED})) AS slack",
+        )
+    )
+
+
 def _links_by_signature(sets: DataFrame, max_gap: int) -> DataFrame:
     """The links that involve a long set. Equal sets share a core, so one of them stands for all here.
 
@@ -93,10 +101,10 @@ def _links_by_signature(sets: DataFrame, max_gap: int) -> DataFrame:
         sets.where(f"4 * size(codes) >= 3 * {_LONG}")
         .groupBy("block", "day", "codes")
         .agg(F.expr("min(node) AS node"))
-        .selectExpr("monotonically_increasing_id() AS id", "struct(*) AS entry"),
+        .withColumn("id", F.monotonically_increasing_id()),
         ["id"],
     )
-    signed = _signatures(candidates.table, max_gap)
+    signed = _signatures(spread(candidates.table), max_gap)
     pivots = Lookup(
         signed.groupBy("signature")
         .agg(F.expr("IF(count(*) > 1, min(IF(is_long, id, NULL)), NULL) AS pivot"))
@@ -128,9 +136,9 @@ def _signatures(candidates: DataFrame, max_gap: int) -> DataFrame:
     own, of_largest_partner = (f"2 * {size} DIV {7 * _BITS} + 1" for size in ("size(hashes)", "(4 * size(hashes) DIV 3)"))
     rounded_up = f"int(pow({_PARTS_STEP}, ceil(log({_PARTS_STEP}, parts))))"
     # Days within the gap lie in the same period or in neighbouring ones.
-    period = f"floor(entry.day / {max_gap + 1})"
+    period = f"floor(day / {max_gap + 1})"
     parts = (
-        derive(candidates, hashes=F.expr("transform(entry.codes, code -> xxhash64(code))"))
+        derive(candidates, hashes=F.expr("transform(codes, code -> xxhash64(code))"))
         .selectExpr(
             "*",
             f"explode(array_distinct(transform(sequence({own}, {of_largest_partner}), parts -> {rounded_up}))) AS parts",
@@ -145,17 +153,18 @@ def _signatures(candidates: DataFrame, max_gap: int) -> DataFrame:
         .selectExpr(
             "id",
             f"size(hashes) >= {_LONG} AS is_long",
-            "xxhash64(entry.block, period, parts, part, mask, selected) AS signature",
+            "xxhash64(block, period, parts, part, mask, selected) AS signature",
         )
     )
 
 
 def _similar_pairs(pairs: DataFrame, candidates: Lookup, max_gap: int) -> DataFrame:
     """The pairs ``(id, other)`` of candidates that really are similar, with their nodes as ``a`` and ``b``."""
-    with_one = candidates.join(checkpoint(pairs.select("id", "other").distinct()), "inner")
-    with_both = candidates.join(with_one.selectExpr("id AS one", "entry AS first", "other AS id"), "inner")
+    with_one = candidates.join(checkpoint(pairs.select("id", "other").distinct()), "inner").selectExpr(
+        "other AS id", *(f"{name} AS one_{name}" for name in candidates.table.columns)
+    )
     return (
-        with_both.where(f"first.block = entry.block AND abs(first.day - entry.day) <= {max_gap}")
-        .where(f"{similarity('first.codes', 'entry.codes')} >= 0.75")
-        .selectExpr("one AS id", "id AS other", "first.node AS a", "entry.node AS b")
+        candidates.join(with_one, "inner")
+        .where(f"one_block = block AND abs(one_day - day) <= {max_gap} AND {similarity('one_codes', 'codes')} >= 0.75")
+        .selectExpr("one_id AS id", "id AS other", "one_node AS a", "node AS b")
     )

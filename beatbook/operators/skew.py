@@ -1,6 +1,7 @@
 """Finding the keys that hold too many rows for one task, and joining in spite of them."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,15 @@ from beatbook.sources.workspace import checkpoint, checkpoint_and_measure, obser
 # How often the probe meets the lightest heavy key, which puts its error at about 5%.
 _SIGHTINGS = 500
 _BYTES_PER_FIELD = 16
+_LOOKUP_BYTES_PER_TASK = 32 * 1024 * 1024
+
+Step = Callable[[DataFrame], DataFrame]
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Stored rows in at least one partition per core, ahead of a costly step. Large inputs are left as they are."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
 @dataclass(frozen=True)
@@ -33,19 +43,20 @@ class HeavyKeys:
         return rows.join(F.broadcast(self.values), F.expr(f"struct({', '.join(self.columns)}) = _heavy"), how)
 
 
-def find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys | None:
+def find_heavy_keys(rows: DataFrame, keys: Sequence[str], prepare: Step | None = None) -> HeavyKeys | None:
     """The keys that would fill half a shuffle partition and have `HEAVY_KEY_ROWS` rows; None if there are none.
 
-    Sizes are estimated. That only decides which way a row takes through a job, so it cannot change a result.
+    Sizes are estimated from a probe. That only decides which way a row takes through a job, so it
+    cannot change a result. If the keys come from a row-by-row step, `prepare`, it runs on the probe alone.
     """
-    spark = rows.sparkSession
-    least_rows = HEAVY_KEY_ROWS.of(spark)
+    least_rows = HEAVY_KEY_ROWS.of(rows.sparkSession)
     least_seen = min(least_rows, _SIGHTINGS)
-    sizes = rows.selectExpr(*keys).sample(least_seen / least_rows, seed=0).groupBy(*keys).agg(F.expr("count(*) AS _n"))
+    probe = rows.sample(least_seen / least_rows, seed=0)
+    sizes = (prepare(probe) if prepare else probe).groupBy(*keys).agg(F.expr("count(*) AS _n"))
     sizes, seen = observed(sizes, total="coalesce(sum(_n), 0)", largest="coalesce(max(_n), 0)")
     candidates = checkpoint(sizes.where(f"_n >= {least_seen}"))
 
-    threshold = max(least_seen, seen.get["total"] / (2 * int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    threshold = max(least_seen, seen.get["total"] / (2 * _shuffle_partitions(rows)))
     if seen.get["largest"] < threshold:
         return None
     return HeavyKeys(keys, candidates.where(f"_n >= {threshold}").selectExpr(f"struct({', '.join(keys)}) AS _heavy"))
@@ -55,7 +66,8 @@ class Lookup:
     """A computed table with one row, or a few, per key; kept and measured so that it can be joined to skewed rows.
 
     Up to `BROADCAST_BYTES` it is broadcast. Beyond that only the entries of the heavy keys are, so
-    that their rows stay where they lie, and all other rows meet the table in a shuffle join.
+    that their rows stay where they lie. All other rows meet the table in a shuffle, cut so finely that
+    each task can hash its share of the table and need not sort the rows.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
@@ -70,7 +82,8 @@ class Lookup:
         """``rows.join(table, keys, how)``, for an inner, left, semi or anti join."""
         if self.size <= BROADCAST_BYTES.of(rows.sparkSession):
             return rows.join(F.broadcast(self.table), self.keys, how)
-        shuffled = self.table.hint("merge")
+        tasks = max(_shuffle_partitions(rows), math.ceil(self.size / _LOOKUP_BYTES_PER_TASK))
+        shuffled = self.table.repartition(tasks, *self.keys).hint("shuffle_hash")
         heavy = find_heavy_keys(rows, self.keys)
         if heavy is None:
             return rows.join(shuffled, self.keys, how)
@@ -78,6 +91,10 @@ class Lookup:
         return heavy.without(rows).join(shuffled, self.keys, how).unionByName(in_place)
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _row_bytes(table: DataFrame) -> str:
     """About what a row takes in a hash table: a fixed amount per field, and the text of those that vary in length."""
     varying = [name for name, kind in table.dtypes if kind.startswith(("string", "binary", "array", "map", "struct"))]

@@ -33,9 +33,8 @@ def repeat_incident_gaps(incidents: DataFrame, lookback_days: int = 365) -> Data
     Reports of one day follow each other by number, with a gap of 0. ``n_past_year`` counts the
     address's reports 1 to `lookback_days` days earlier.
     """
-    events = addressed(dated(incidents)).selectExpr("address", "unix_date(day) AS day_no", "dr_no")
     return (
-        Ordered.per_key(events, ["address"], ["day_no", "dr_no"])
+        Ordered.per_key(incidents, ["address"], ["day_no", "dr_no"], prepare=_events)
         .add_recent_count("n_past_year", lookback_days)
         .add(previous=Previous("struct(day_no, dr_no)"))
         .rows()
@@ -50,6 +49,10 @@ def repeat_incident_gaps(incidents: DataFrame, lookback_days: int = 365) -> Data
     )
 
 
+def _events(incidents: DataFrame) -> DataFrame:
+    return addressed(dated(incidents)).selectExpr("address", "unix_date(day) AS day_no", "dr_no")
+
+
 def fill_missing_coordinates(incidents: DataFrame) -> DataFrame:
     """For each report that is not located, the point most often given for its address and cross street.
 

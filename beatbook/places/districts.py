@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.places import is_located
-from beatbook.operators.skew import Lookup
+from beatbook.operators.skew import Lookup, spread
 from beatbook.sources.workspace import observed
 
 # Grids have a power of four cells per degree. With outlines from the whole globe down to
@@ -30,7 +30,8 @@ def assign_districts(incidents: DataFrame, districts: DataFrame) -> DataFrame:
     """
     cells, seen = observed(_outlines_by_cell(districts), scales="collect_set(scale)")
     grids = Lookup(cells, ["scale", "row", "column"])
-    reports = incidents.where(is_located()).selectExpr("dr_no", "rpt_dist_no", "lat", "lon", "string(NULL) AS found")
+    located = spread(incidents.where(is_located()).select("dr_no", "rpt_dist_no", "lat", "lon"))
+    reports = located.withColumn("found", F.expr("string(NULL)"))
     for scale in sorted(seen.get["scales"]):
         in_cell = reports.selectExpr(
             "*", f"{scale!r}D AS scale", f"floor(lat * {scale!r}D) AS row", f"floor(lon * {scale!r}D) AS column"

@@ -44,7 +44,9 @@ def frequent_addresses(incidents: DataFrame, share: float = 0.001) -> DataFrame:
         .withColumn("merge_group", F.expr(f"spark_partition_id() % {_MERGE_GROUPS}"))
         .groupBy("merge_group")
         .agg(F.expr("count(*) AS n"), F.expr(f"approx_top_k_accumulate(address, {counters}) AS sketch"))
-        .selectExpr("sum(n) AS n_total", f"approx_top_k_combine(sketch, {counters}) AS sketch")
+        # Spark cannot merge no summaries at all, and a constant key gives no group for an empty table.
+        .groupBy(F.lit("all"))
+        .agg(F.expr("sum(n) AS n_total"), F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"))
         .selectExpr("n_total", f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))")
         .where(f"count >= 0.75 * {share} * n_total")
         .selectExpr("item AS address", "count AS n_estimate", "n_total")

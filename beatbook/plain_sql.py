@@ -4,6 +4,7 @@ A job's statement lies beside its code, as ``sql/<job>.sql``. It reads the table
 their names, and may build on the views in ``sources/sql``. The tests hold each job to its statement.
 """
 
+import functools
 import re
 from importlib.resources import files
 
@@ -13,19 +14,23 @@ _VIEWS = ("reports", "lines", "records", "updates")
 
 def statements() -> dict[str, str]:
     """A self-contained statement for each job that has one."""
-    texts = {
-        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
-        for package in files("beatbook").iterdir()
-        if (package / "sql").is_dir()
-        for file in (package / "sql").iterdir()
-    }
-    views = {name: texts.pop(name) for name in _VIEWS}
-    return {name: _with_views(texts[name], views) for name in sorted(texts)}
+    return {name: with_views(text) for name, text in sorted(_texts().items()) if name not in _VIEWS}
 
 
-def _with_views(query: str, views: dict[str, str]) -> str:
+def with_views(query: str) -> str:
+    """A query preceded by the views that it uses."""
     needed: list[str] = []
-    for name in reversed(views):
+    for name in reversed(_VIEWS):
         if re.search(rf"\b(FROM|JOIN) {name}\b", " ".join([query, *needed])):
-            needed.insert(0, f"{name} AS (\n{views[name]})")
+            needed.insert(0, f"{name} AS (\n{_texts()[name]})")
     return f"WITH {', '.join(needed)}\nSELECT * FROM (\n{query})" if needed else query
+
+
+@functools.cache
+def _texts() -> dict[str, str]:
+    return {
+        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
+        for package in files("beatbook").iterdir()
+        if (package / "sql").is_dir()
+        for file in (package / "sql").iterdir()
+    }

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.dates import parse_day
+from beatbook.operators.counting import count_all
 from beatbook.operators.once import addressed, dated
 from beatbook.operators.ordered import MinBefore, Ordered
+from beatbook.operators.skew import Lookup
 from beatbook.schema import COLUMNS
 
 # What two filings of the same incident agree in.
@@ -16,8 +18,14 @@ def deduplicate_reports(incidents: DataFrame) -> DataFrame:
     """One unchanged row per report number, with the number's ``n_rows`` and distinct ``n_versions``.
 
     The row with the latest readable report date is kept; among equals the greatest, column by column.
-    Copies and then versions are folded within each task before they are shuffled.
+    The numbers alone show which few reports are repeated, and only those have their rows compared.
     """
+    repeated = Lookup(count_all(incidents, "dr_no").where("n > 1").select("dr_no"), ["dr_no"])
+    single = repeated.join(incidents, "left_anti").selectExpr("*", "1L AS n_rows", "1L AS n_versions")
+    return single.union(_latest_versions(repeated.join(incidents, "left_semi")))
+
+
+def _latest_versions(incidents: DataFrame) -> DataFrame:
     content = ", ".join(name for name in COLUMNS if name != "dr_no")
     return (
         incidents.groupBy(*COLUMNS)
@@ -40,7 +48,11 @@ def probable_duplicate_reports(incidents: DataFrame) -> DataFrame:
     The victim's age and sex may be unknown in both; the other traits must be known. A group gives
     one row per member rather than per pair.
     """
+    groups = Ordered.per_key(incidents, INCIDENT_TRAITS, ["dr_no"], prepare=_traits)
+    later_filings = groups.add(first_dr_no=MinBefore("dr_no")).where("first_dr_no IS NOT NULL")
+    return later_filings.rows().select("dr_no", "first_dr_no").distinct()
+
+
+def _traits(incidents: DataFrame) -> DataFrame:
     comparable = addressed(dated(incidents.where("time_occ IS NOT NULL AND crm_cd IS NOT NULL")))
-    filings = comparable.select(*INCIDENT_TRAITS, "dr_no")
-    in_groups = Ordered.per_key(filings, INCIDENT_TRAITS, ["dr_no"]).add(first_dr_no=MinBefore("dr_no"))
-    return in_groups.where("first_dr_no IS NOT NULL").rows().select("dr_no", "first_dr_no").distinct()
+    return comparable.select(*INCIDENT_TRAITS, "dr_no")

@@ -48,12 +48,15 @@ class KeyedTable:
         """Whether that micro-batch of a stream, or a later one, has been upserted."""
         return any(part.batch_id >= batch_id for part in self._parts())
 
-    def read(self, only: Lookup | None = None) -> DataFrame:
-        """The current rows, or `only` those matching a lookup on columns that never change within a key."""
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or just those `matching` a table of keys."""
         parts = [self._rows(part) for part in self._live_parts()]
         if not parts:
             return literal_table(self.spark, [], self.schema)
-        return self._merge(parts if only is None else [only.join(part, "left_semi") for part in parts])
+        if matching is not None:
+            wanted = Lookup(matching.distinct(), matching.columns)
+            parts = [wanted.join(part, "left_semi") for part in parts]
+        return self._merge(parts)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Replace the stored rows of every key in `rows`. Doing so twice changes nothing."""

@@ -24,7 +24,7 @@ _MARKER = re.compile(r"_(\d+)\.(\w+)")
 
 # RFC 4180 with every value in full. The writer also quotes a first field that starts with its comment
 # character; naming the quote as that character leaves ``#`` alone.
-_CSV_OPTIONS = {
+CSV_OPTIONS = {
     "header": True,
     "escape": '"',
     "comment": '"',
@@ -91,7 +91,7 @@ def write_text(lines: DataFrame, path: str, order: Sequence[str]) -> None:
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write headed UTF-8 CSV files."""
-    rows.write.partitionBy(*partition_by).options(**_CSV_OPTIONS).csv(path)
+    rows.write.partitionBy(*partition_by).options(**CSV_OPTIONS).csv(path)
 
 
 def write_figures(spark: SparkSession, path: str, figures: dict) -> None:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from beatbook.operators.once import addressed
-from beatbook.operators.skew import Lookup
 from beatbook.streaming.live import FilingsTable
 
 QUIET_HOURS = 48
@@ -34,8 +33,7 @@ class AddressBursts(FilingsTable):
         # address with one row per slot.
         slot = F.window("changed_at", f"{QUIET_HOURS} hours")
         runs = _united(filings.selectExpr("*", "changed_at AS first_at", "changed_at AS last_at", "1 AS n"), slot)
-        if self.table.exists():
-            runs = runs.unionByName(self.table.read(only=Lookup(filings.select("address").distinct(), self.keys)))
+        runs = runs.unionByName(self.table.read(matching=filings.select("address")))
 
         in_time = Window.partitionBy("address").orderBy("first_at", "last_at")
         busy_until = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))

@@ -6,7 +6,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from beatbook.functions.cases import is_cleared
 from beatbook.operators.ordered import Next, Ordered
-from beatbook.operators.skew import Lookup
 from beatbook.sources.keyed_table import KeyedTable
 from beatbook.streaming.live import LiveTable
 
@@ -40,9 +39,7 @@ class QuickClearances(LiveTable):
         return events.writeStream.foreachBatch(self._apply)
 
     def _apply(self, events: DataFrame, batch_id: int) -> None:
-        if self.table.exists():
-            stored = self.table.read(only=Lookup(events.select("dr_no").distinct(), ["dr_no"]))
-            events = events.union(stored.select(*_EVENT))
+        events = events.union(self.table.read(matching=events.select("dr_no")).select(*_EVENT))
         # A clearance sorts after a filing of the same moment, and so counts for it.
         in_order = Ordered.per_key(events, ["dr_no"], ["changed_at", "is_clearance", "update_id"])
         followed = in_order.add(next_at=Next("IF(is_clearance, changed_at, NULL)")).rows()

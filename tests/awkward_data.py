@@ -59,6 +59,7 @@ def write_awkward_data(data_dir: Path, seed: int = 0) -> None:
     rng = random.Random(seed)
     incidents = [_report(rng) for _ in range(700)]
     incidents += rng.choices(incidents, k=50)
+    incidents += [row | {"dr_no": str(rng.randrange(600))} for row in rng.choices(incidents[:12], k=80)]
     updates = [_update(rng, 3 * number) for number in range(450)]
     updates += rng.choices(updates, k=60)
     rng.shuffle(updates)

@@ -5,7 +5,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from beatbook import settings
-from tests.helpers import configured
+from beatbook.schema import TABLES
+from tests.awkward_data import write_awkward_data
+from tests.helpers import add_file, configured
 
 
 @pytest.fixture(scope="session")
@@ -14,7 +16,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "6g")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         # A zone far from UTC and with summer time shows up anything that depends on it.
@@ -36,6 +38,26 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_data(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for table in TABLES:
+        add_file(folder, table, [])
+    return str(folder)
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir", "empty_dir"])
+def any_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Makes a few rows take the ways meant for billions: no broadcasts, heavy keys, slices and divided cells."""

@@ -7,11 +7,13 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from beatbook.plain_sql import with_views
 from beatbook.schema import COLUMNS, HEADERS, INCIDENTS, LINES, TABLES, UPDATES
 from beatbook.sources.tables import literal_table
 
@@ -86,6 +88,11 @@ def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def plain_reports(data_dir: str | Path) -> pd.DataFrame:
+    """The incidents of a data folder with their days, addresses and codes, as the plain SQL reads them."""
+    return run_sql(data_dir, with_views("SELECT * FROM reports")).to_pandas(date_as_object=False)
+
+
 def tuples(rows: DataFrame) -> list[tuple]:
     return [tuple(row) for row in rows.collect()]
 

@@ -4,30 +4,13 @@ import pytest
 
 from beatbook.catalog import JOBS
 from beatbook.plain_sql import statements
-from beatbook.schema import TABLES
-from tests.awkward_data import write_awkward_data
-from tests.helpers import add_file, assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, run_sql
 
 STATEMENTS = statements()
 
 pytestmark = pytest.mark.parametrize("name", STATEMENTS)
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("awkward")
-    write_awkward_data(folder)
-    return str(folder)
-
-
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
-    for table in TABLES:
-        add_file(folder, table, [])
-    return str(folder)
-
-
 def compare(spark, name, folder) -> int:
     expected = run_sql(folder, STATEMENTS[name])
     assert_same_rows(JOBS[name](spark, folder), expected)
