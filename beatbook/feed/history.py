@@ -1,8 +1,11 @@
 """The course of each case through its statuses."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from beatbook.feed.versions import IS_WITHDRAWAL
+from beatbook.functions.cases import is_cleared
+from beatbook.operators.counting import overall, total_per
 from beatbook.operators.ordered import Next, Ordered, Previous, SumBefore, Total
 
 
@@ -12,7 +15,8 @@ def status_history(updates: DataFrame) -> DataFrame:
     ``version`` numbers a report's runs. A run is valid from its first update until the next run
     begins, so the periods neither overlap nor leave gaps; the last one has no end.
     """
-    states = updates.selectExpr("dr_no", "changed_at", "update_id", f"IF({IS_WITHDRAWAL}, change_type, status) AS state")
+    state = f"IF({IS_WITHDRAWAL}, change_type, status) AS state"
+    states = updates.selectExpr("dr_no", "changed_at", "update_id", state)
     run_starts = (
         Ordered.per_key(states, ["dr_no"], ["changed_at", "update_id"])
         .add(before=Previous("struct(state)"), position=SumBefore("1"), n_all=Total("1"))
@@ -27,3 +31,30 @@ def status_history(updates: DataFrame) -> DataFrame:
         "following.changed_at AS valid_to",
         "coalesce(following.position, n_all) - position AS n_updates",
     )
+
+
+def time_to_clearance(updates: DataFrame) -> DataFrame:
+    """Per area and whole day since filing, the Kaplan-Meier estimate of the share of cases cleared by then.
+
+    A plain clearance rate blames an area for cases filed yesterday. Here a case that is never cleared
+    counts as open only for as long as the feed has followed it. A case belongs to the area of its first
+    filing, and the days on which cases were cleared are listed.
+    """
+    cases = updates.groupBy("dr_no").agg(
+        F.expr("min(IF(change_type = 'NEW', struct(changed_at, update_id, area), NULL)) AS filing"),
+        F.min(F.when(is_cleared(), F.col("changed_at"))).alias("cleared_at"),
+    )
+    endings = (
+        cases.where("filing.area IS NOT NULL")
+        .withColumn("followed_until", F.coalesce("cleared_at", overall(updates, "max(changed_at)")))
+        .withColumn("days", F.expr("int(greatest(timestampdiff(DAY, filing.changed_at, followed_until), 0))"))
+        .groupBy("filing.area", "days")
+        .agg(F.expr("count(*) AS n"), F.expr("count(cleared_at) AS n_cleared"))
+    )
+    so_far = Window.partitionBy("area").orderBy("days")
+    return (
+        endings.withColumn("n_open", total_per("area") - F.sum("n").over(so_far) + F.col("n"))
+        .withColumn("cleared_share", 1 - F.product(F.expr("1 - n_cleared / n_open")).over(so_far))
+        .where("n_cleared > 0")
+        .select("area", "days", "n_open", "n_cleared", "cleared_share")
+    )

@@ -29,6 +29,11 @@ def status_history(spark: SparkSession, data_dir: str, output: str | None = None
     return publish_table(periods, output or new_folder(spark, "status-history"))
 
 
+def time_to_clearance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each area clears its cases, allowing for those too recent to have been cleared."""
+    return history.time_to_clearance(read_updates(spark, data_dir))
+
+
 def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late and repeated deliveries per day, to judge how long live figures keep moving."""
     return lateness.feed_lateness(read_updates(spark, data_dir))

@@ -23,7 +23,7 @@ def newer_than_stored(updates: DataFrame, table: KeyedTable) -> DataFrame:
 
     That update's row comes along as ``replaced``, null if the table holds none.
     """
-    stored = table.read(matching=updates.select("dr_no")).where("update_id IS NOT NULL")
+    stored = table.read(matching=updates.select("dr_no"), where="update_id IS NOT NULL")
     stored = stored.selectExpr("dr_no", "struct(*) AS replaced").hint("merge")
     is_newer = """replaced.update_id IS NULL OR changed_at > replaced.changed_at
                   OR (changed_at = replaced.changed_at AND update_id > replaced.update_id)"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.schema import COLUMNS, DECIMAL_COLUMNS, HEADERS
+from beatbook.schema import COLUMNS, DECIMAL_COLUMNS, HEADERS, TEXT_COLUMNS
 from beatbook.sources.outputs import CSV_OPTIONS, Output, write_csv
 
 
@@ -16,7 +16,29 @@ def export_csv(incidents: DataFrame, output: str) -> str:
 
 def csv_lines(incidents: DataFrame) -> DataFrame:
     """Each report's number and the ``line`` that `export_csv` writes for it."""
-    return _fields(incidents).select(F.col(HEADERS[0]).alias("dr_no"), F.to_csv(F.struct("*"), CSV_OPTIONS).alias("line"))
+    line = F.to_csv(F.struct("*"), CSV_OPTIONS)
+    return _fields(incidents).select(F.col(HEADERS[0]).alias("dr_no"), line.alias("line"))
+
+
+def reconcile(incidents: DataFrame, read_back: DataFrame) -> DataFrame:
+    """Whether an export holds the table: its ``intact`` rows in total, and those ``lost`` or ``unexpected`` per report.
+
+    CSV cannot tell empty text from null, so that is no loss. A line break in a field is one, and so is
+    a coordinate that had to be rounded.
+    """
+    exported = incidents.replace("", None, list(TEXT_COLUMNS)).withColumn("stored", F.lit(True))
+    copies = (
+        exported.unionByName(read_back.withColumn("stored", F.lit(False)))
+        .groupBy(*COLUMNS)
+        .agg(F.expr("count_if(stored) AS stored"), F.expr("count_if(NOT stored) AS found"))
+    )
+    outcomes = "stack(3, 'intact', least(stored, found), 'lost', stored - found, 'unexpected', found - stored)"
+    return (
+        copies.selectExpr("dr_no", f"{outcomes} AS (outcome, n)")
+        .where("n > 0")
+        .groupBy("outcome", F.expr("IF(outcome = 'intact', NULL, dr_no) AS dr_no"))
+        .agg(F.expr("sum(n) AS n"))
+    )
 
 
 def _fields(incidents: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.ingest import compare, export, inference, load, normalize
+from beatbook.sources.csv_export import read_csv_incidents
 from beatbook.sources.tables import BIG_EXPORT, read_export, read_incidents
 from beatbook.sources.workspace import new_folder
 
@@ -39,3 +40,10 @@ def export_incident_csv(spark: SparkSession, data_dir: str, output: str | None =
     incidents = read_incidents(spark, data_dir)
     export.export_csv(incidents, output or new_folder(spark, "export"))
     return export.csv_lines(incidents)
+
+
+def reconcile_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write an export, read its CSV files back, and name the reports that did not survive."""
+    incidents = read_incidents(spark, data_dir)
+    folder = export.export_csv(incidents, output or new_folder(spark, "export"))
+    return export.reconcile(incidents, read_csv_incidents(spark, folder))

@@ -1,5 +1,6 @@
 SELECT dr_no, array_to_string(list_transform([*COLUMNS(*)], lambda field:
-    CASE WHEN regexp_matches(field, '[,"\r\n]') THEN '"' || replace(field, '"', '""') || '"' ELSE coalesce(field, '') END
+    CASE WHEN regexp_matches(field, '[,"\r\n]') THEN '"' || replace(field, '"', '""') || '"'
+        ELSE coalesce(field, '') END
 ), ',') AS line
 FROM (
     SELECT * REPLACE (

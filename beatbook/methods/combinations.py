@@ -59,12 +59,16 @@ def frequent_mo_sets(incidents: DataFrame, max_size: int = 5, min_count: int = 1
     growing = patterns.selectExpr("n", "codes AS pattern", "posexplode(codes) AS (last, codes)")
     found = []
     for size in range(2, max_size + 1):
-        grown = growing.selectExpr("*", "posexplode(slice(pattern, last + 2, size(pattern))) AS (step, code)").selectExpr(
-            "n", "pattern", "last + step + 1 AS last", "concat(codes, ' ', code) AS codes"
-        )
+        grown = _with_one_more_code(growing)
         frequent = Lookup(add_up(grown, "codes").where(f"n >= {needed}"), ["codes"])
         found.append(frequent.table.selectExpr("codes", f"{size} AS size", "n", f"try_divide(n, {n_all}) AS support"))
         if frequent.is_empty():
             break
         growing = frequent.join(grown, "left_semi")
     return functools.reduce(DataFrame.union, found)
+
+
+def _with_one_more_code(sets: DataFrame) -> DataFrame:
+    """Each set of ``codes`` extended by each code of its ``pattern`` after the ``last`` one that it took."""
+    choices = sets.selectExpr("*", "posexplode(slice(pattern, last + 2, size(pattern))) AS (step, code)")
+    return choices.selectExpr("n", "pattern", "last + step + 1 AS last", "concat(codes, ' ', code) AS codes")

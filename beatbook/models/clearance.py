@@ -2,7 +2,7 @@
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatbook.functions.cases import age_band, is_cleared
@@ -26,8 +26,7 @@ def predict_clearance(incidents: DataFrame, output: str, test_year: int = TEST_Y
     Publishes the ``model``, the ``scores`` and ``quality.json``. The victim's descent is deliberately
     no input. Without earlier cases there is no model, and every probability is one half.
     """
-    earlier, later = split_by_year(incidents, test_year, "status", _INPUTS)
-    earlier, later = (cases.withColumns({"cleared": is_cleared(), "tokens": _case_tokens()}) for cases in (earlier, later))
+    earlier, later = map(_described, split_by_year(incidents, test_year, "status", _INPUTS))
     features = hasher(_FEATURE_BITS)
     examples = features.transform(earlier).selectExpr("features", "double(cleared) AS label")
     examples, n_training = checkpoint_and_measure(examples, "count(*)")
@@ -42,9 +41,9 @@ def predict_clearance(incidents: DataFrame, output: str, test_year: int = TEST_Y
     return scores
 
 
-def _case_tokens() -> Column:
+def _described(cases: DataFrame) -> DataFrame:
     delay = F.greatest(F.datediff(parse_day("date_rptd"), "day"), F.lit(0))
-    return tokens(
+    words = tokens(
         code_set(),
         offence="crm_cd",
         area="area",
@@ -53,6 +52,7 @@ def _case_tokens() -> Column:
         age=age_band(),
         delay=F.floor(F.log2(delay + 1)),
     )
+    return cases.select("dr_no", is_cleared().alias("cleared"), words.alias("tokens"))
 
 
 def _fit(examples: DataFrame, n_examples: int) -> LogisticRegressionModel:

@@ -58,21 +58,26 @@ def _forecast(history: DataFrame, today: int, horizon: int) -> DataFrame:
     if start is None:
         return literal_table(history.sparkSession, [], "area string, day_no int, forecast double")
     pattern = _city_pattern(history, max(start, today - _HISTORY_DAYS), today, horizon)
+    return (
+        _area_shares(history, pattern, today)
+        .selectExpr("*", f"explode(sequence({today + 1}, {today + horizon})) AS day_no")
+        .join(F.broadcast(pattern), "day_no")
+        .selectExpr("area", "day_no", "share * expected AS forecast")
+    )
+
 
-    past = pattern.where(f"day_no <= {today}").selectExpr("*", f"pow(2, (day_no - {today}) / {_HALF_LIFE_DAYS}) AS weight")
+def _area_shares(history: DataFrame, pattern: DataFrame, today: int) -> DataFrame:
+    """Each area's ``share`` of the pattern, with recent days weighing most. A rough share tells its outliers."""
+    weight = F.expr(f"pow(2, (day_no - {today}) / {_HALF_LIFE_DAYS})")
+    past = pattern.where(f"day_no <= {today}").withColumn("weight", weight)
     city_total = overall(past, "sum(weight * expected)")
-    shares = (
+    return (
         history.join(F.broadcast(past), "day_no", "left")
         .withColumn("rough", F.expr("sum(weight * n)").over(Window.partitionBy("area")) / city_total)
         .groupBy("area")
         .agg(F.expr(f"coalesce(sum(weight * least(n, {_OUTLIER_FACTOR} * (rough * expected + 1))), 0) AS total"))
         .select("area", (F.col("total") / city_total).alias("share"))
     )
-    return (
-        shares.selectExpr("*", f"explode(sequence({today + 1}, {today + horizon})) AS day_no")
-        .join(F.broadcast(pattern), "day_no")
-        .selectExpr("area", "day_no", "share * expected AS forecast")
-    )
 
 
 def _city_pattern(history: DataFrame, start: int, today: int, horizon: int) -> DataFrame:

@@ -14,7 +14,9 @@ from beatbook.operators.skew import spread
 TEST_YEAR = 2023
 
 
-def split_by_year(incidents: DataFrame, test_year: int, target: str, inputs: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def split_by_year(
+    incidents: DataFrame, test_year: int, target: str, inputs: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
     """The dated reports with a known `target`, before `test_year` and from then on. No other `inputs` get through."""
     reports = dated(spread(incidents.where(f"{target} IS NOT NULL").select("dr_no", "date_occ", target, *inputs)))
     return reports.where(f"year(day) < {test_year}"), reports.where(f"year(day) >= {test_year}")
@@ -37,7 +39,7 @@ def save_and_load(stages: list[Transformer], path: str) -> PipelineModel:
 
 
 def collect_at_most(parameters: DataFrame, limit: int, what: str) -> list[Row]:
-    """All rows of a table that sets the size of a model. More than `limit` means that the input is not what it seems."""
+    """All rows of a table that sets the size of a model. More than `limit` points to damaged input."""
     rows = parameters.take(limit + 1)
     if len(rows) > limit:
         raise ValueError(f"Found more than {limit:,} {what}, which is too many for this model.")

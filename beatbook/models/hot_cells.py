@@ -30,8 +30,7 @@ def forecast_hot_cells(incidents: DataFrame, output: str, horizon: int = 90, one
         n_held_out="sum(actual)",
         n_recent="sum(recent)",
         **{f"faded_{days}": f"sum(faded_{days})" for days in HALF_LIVES},
-        # The Bhattacharyya overlap of two distributions, in which one huge cell cannot outvote the others.
-        **{f"fit_{days}": f"try_divide(sum(sqrt(recent * trial_{days})), sqrt(sum(trial_{days})))" for days in HALF_LIVES},
+        **{f"fit_{days}": _overlap("recent", f"trial_{days}") for days in HALF_LIVES},
     )
     cells = checkpoint(cells.where("known"))
     seen = {name: value or 0 for name, value in totals.get.items()}
@@ -39,10 +38,9 @@ def forecast_hot_cells(incidents: DataFrame, output: str, horizon: int = 90, one
 
     # The next period is expected to bring as many reports as the last one.
     scale = max(seen["n_recent"], 1) / (seen[f"faded_{half_life}"] or 1)
-    risks = cells.selectExpr("cell_y", "cell_x", "actual", f"faded_{half_life} * {scale!r}D AS risk", "-risk AS safety")
-    ranked = Ordered.globally(risks, ["safety", "cell_y", "cell_x"]).add(ahead=SumBefore("1")).rows()
+    risks = cells.select("cell_y", "cell_x", "actual", (F.col(f"faded_{half_life}") * scale).alias("risk"))
     flagged, quality = observed(
-        ranked.selectExpr("cell_y", "cell_x", "actual", "risk", f"ahead < {math.ceil(seen['n_cells'] / one_in)} AS flagged"),
+        _flag_riskiest(risks, math.ceil(seen["n_cells"] / one_in)),
         share_in_flagged_cells=f"try_divide(sum(IF(flagged, actual, 0)), {seen['n_held_out']})",
     )
     with Output(incidents.sparkSession, output).publish() as folder:
@@ -51,8 +49,21 @@ def forecast_hot_cells(incidents: DataFrame, output: str, horizon: int = 90, one
     return stored
 
 
+def _overlap(actual: str, forecast: str) -> str:
+    """The Bhattacharyya coefficient up to a constant. Unlike a squared error, it is not decided by one huge cell."""
+    return f"try_divide(sum(sqrt(double({actual}) * {forecast})), sqrt(sum({forecast})))"
+
+
+def _flag_riskiest(risks: DataFrame, count: int) -> DataFrame:
+    by_risk = Ordered.globally(risks.withColumn("safety", -F.col("risk")), ["safety", "cell_y", "cell_x"])
+    return by_risk.add(ahead=SumBefore("1")).rows().selectExpr(*risks.columns, f"ahead < {count} AS flagged")
+
+
 def _cell_histories(located: DataFrame, horizon: int) -> DataFrame:
-    """Per cell, the counts of the last two periods, and per half-life its faded reports before each of them."""
+    """Per cell, its reports in the held-out period (``actual``) and in the one before (``recent``).
+
+    For each half-life, ``faded`` weighs the reports before the first of these and ``trial`` those before the second.
+    """
     (last_day,) = dated(located.select("date_occ").distinct()).selectExpr("coalesce(max(unix_date(day)), 0)").first()
     # Whole-number weights add up the same in any order, so equal histories tie exactly.
     weights = {days: f"ceil(1e6 * pow(2, -greatest(age, 0) / {days}))" for days in HALF_LIVES}

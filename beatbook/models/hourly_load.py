@@ -9,6 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from beatbook.plans.areas import weekly_counts
 from beatbook.sources.workspace import checkpoint
@@ -17,10 +18,10 @@ _WEEK = (7, 24)
 
 
 def expected_hourly_load(incidents: DataFrame, iterations: int = 10) -> DataFrame:
-    """Per district, weekday (Monday is 1) and hour: the count ``n`` and the ``expected`` one after that many iterations.
+    """Per district, weekday (Monday is 1) and hour: the count ``n`` and the smoothed, ``expected`` one.
 
     Starting from 1, an iteration rescales to the totals per district and weekday, per district and
-    hour, and per weekday and hour. Only the last step spans districts, and takes 168 sums per task.
+    hour, and per weekday and hour. Only the last step spans districts, and takes 168 sums per batch of them.
     """
     districts = checkpoint(weekly_counts(incidents, "rpt_dist_no"))
     city_factors: list[np.ndarray] = []
@@ -31,12 +32,13 @@ def expected_hourly_load(incidents: DataFrame, iterations: int = 10) -> DataFram
     return (
         _fitted(districts, city_factors, add_up=False)
         .selectExpr("rpt_dist_no", "week", "posexplode(expected) AS (slot, expected)")
-        .selectExpr("rpt_dist_no", "int(slot DIV 24 + 1) AS weekday", "slot % 24 AS hour", "week[slot] AS n", "expected")
+        .withColumns({"weekday": F.expr("int(slot DIV 24) + 1"), "hour": F.expr("slot % 24")})
+        .selectExpr("rpt_dist_no", "weekday", "hour", "week[slot] AS n", "expected")
     )
 
 
 def _fitted(districts: DataFrame, city_factors: list[np.ndarray], add_up: bool) -> DataFrame:
-    """The districts with their ``expected`` week after one iteration per city factor; or each task's sum of them."""
+    """The districts with their ``expected`` week after one iteration per city factor; or each batch's sum."""
 
     # Nested so that it is pickled by value and executors need not have this package installed.
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

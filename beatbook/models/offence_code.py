@@ -36,7 +36,8 @@ def suggest_crime_code(incidents: DataFrame, output: str, test_year: int = TEST_
             scored = model.transform(later).withColumn("confidence", F.array_max(vector_to_array(F.col("probability"))))
         else:
             scored = later.selectExpr("*", "string(NULL) AS suggested_cd", "double(NULL) AS confidence")
-        suggestions = write_table(scored.select("dr_no", "crm_cd", "suggested_cd", "confidence"), f"{folder}/suggestions")
+        scored = scored.select("dr_no", "crm_cd", "suggested_cd", "confidence")
+        suggestions = write_table(scored, f"{folder}/suggestions")
         suggestions.groupBy("crm_cd").agg(
             F.expr("count(*) AS n"), F.expr("avg(int(suggested_cd <=> crm_cd)) AS accuracy")
         ).write.parquet(f"{folder}/accuracy")

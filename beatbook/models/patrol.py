@@ -72,6 +72,7 @@ def _assigned(points: DataFrame, centres: list[Point]) -> DataFrame:
 def _medians(points: DataFrame, key: str) -> dict[str | int, Point]:
     """Each key's lower median on both axes, from counts per coordinate."""
     histogram = add_up(points.selectExpr(key, "n", "stack(2, 'y', y, 'x', x) AS (axis, value)"), key, "axis", "value")
-    rows = collect_at_most(quantiles(histogram, [key, "axis"], "value", median=50), 2 * MAX_CENTRES, "coordinates of centres")
+    medians = quantiles(histogram, [key, "axis"], "value", median=50)
+    rows = collect_at_most(medians, 2 * MAX_CENTRES, "coordinates of centres")
     found = {(name, axis): median for name, axis, median in rows}
     return {name: (found[name, "y"], found[name, "x"]) for name, _ in found}

@@ -33,8 +33,11 @@ def cluster_district_profiles(
     named_shares = F.map_from_arrays(F.lit(categories).cast("array<string>"), "mean")
     publish_table(means.select("cluster", F.explode(named_shares).alias("category", "share")), output)
 
-    distance = "sqrt(aggregate(zip_with(profile, mean, (a, b) -> pow(a - b, 2)), 0D, (total, square) -> total + square))"
-    return clustered.join(F.broadcast(means), "cluster").selectExpr("rpt_dist_no", "n", "cluster", f"{distance} AS distance")
+    return (
+        clustered.join(F.broadcast(means), "cluster")
+        .withColumn("gaps", F.expr("zip_with(profile, mean, (own, usual) -> own - usual)"))
+        .selectExpr("rpt_dist_no", "n", "cluster", "sqrt(aggregate(gaps, 0D, (s, gap) -> s + gap * gap)) AS distance")
+    )
 
 
 def _profiles(incidents: DataFrame, categorised: DataFrame, categories: list[str]) -> DataFrame:
@@ -57,9 +60,9 @@ def _clustered(districts: DataFrame, k: int) -> DataFrame:
 
 def _fit(profiles: DataFrame, k: int) -> KMeansModel:
     """K-means can end with an empty cluster, in which case it starts again from other profiles."""
+    k_means = KMeans(k=k, maxIter=100, weightCol="n", predictionCol="cluster")
     for attempt in range(_ATTEMPTS):
-        start = "random" if attempt else "k-means||"
-        model = KMeans(k=k, seed=attempt, initMode=start, maxIter=100, weightCol="n", predictionCol="cluster").fit(profiles)
+        model = k_means.setSeed(attempt).setInitMode("random" if attempt else "k-means||").fit(profiles)
         if sum(size > 0 for size in model.summary.clusterSizes) == k:
             break
     return model

@@ -59,11 +59,12 @@ def mo_themes(incidents: DataFrame, mo_codes: DataFrame, output: str, k: int = 1
 
     leading = np.argsort(-themes.probabilities, axis=0)[:_CODES_IN_LABEL].T
     labels = ["; ".join(texts[themes.codes[index]] for index in indices) for indices in leading]
+    shares = (f"mix[{theme}] AS share_{theme}" for theme in range(k))
     return (
         theme_mixes(incidents, themes)
         .withColumn("theme", F.expr("IF(n_codes > 0, int(array_position(mix, array_max(mix))) - 1, NULL)"))
         .withColumn("theme_label", F.get(F.lit(labels), "theme"))
-        .selectExpr("dr_no", "n_codes", "theme", "theme_label", *(f"mix[{theme}] AS share_{theme}" for theme in range(k)))
+        .selectExpr("dr_no", "n_codes", "theme", "theme_label", *shares)
     )
 
 
@@ -113,7 +114,7 @@ def theme_mixes(incidents: DataFrame, themes: Themes) -> DataFrame:
                 credit = np.add.reduceat(credit / credit.sum(axis=1, keepdims=True), firsts)
                 mixes[with_codes] = (credit + _PRIOR_WEIGHT * shares) / (n_codes[with_codes, None] + _PRIOR_WEIGHT)
             as_lists = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * len(shares), mixes.ravel())
-            yield pa.record_batch([batch["dr_no"], pa.array(n_codes, pa.int32()), as_lists], ["dr_no", "n_codes", "mix"])
+            yield pa.record_batch({"dr_no": batch["dr_no"], "n_codes": n_codes.astype(np.int32), "mix": as_lists})
 
     reports = spread(incidents.select("dr_no", "mocodes")).select("dr_no", code_set().alias("codes"))
     return reports.mapInArrow(mix, "dr_no string, n_codes int, mix array<double>")

@@ -44,7 +44,9 @@ def score_reports(incidents: DataFrame, surprises: DataFrame) -> DataFrame:
     An ordinary report scores about 0, and each further bit halves the odds of such a report.
     """
     known = Lookup(surprises.drop("n"), ["given", "aspect", "value"]).join(_observations(incidents))
-    by_aspect = (f"coalesce(avg(IF(aspect = {number}, surprise, NULL)), 0) AS {name}" for number, name in enumerate(ASPECTS))
+    by_aspect = (
+        f"coalesce(avg(IF(aspect = {number}, surprise, NULL)), 0) AS {name}" for number, name in enumerate(ASPECTS)
+    )
     named = ", ".join(f"named_struct('bits', {name}, 'aspect', '{name}')" for name in ASPECTS)
     return (
         known.groupBy("dr_no")
@@ -62,8 +64,8 @@ def _observations(incidents: DataFrame) -> DataFrame:
         "weapon_used_cd",
         F.concat_ws(" ", "vict_sex", age_band()),
     )
-    values = incidents.select("dr_no", "crm_cd", F.posexplode(F.concat(single_values, code_set())).alias("place", "value"))
-    return values.selectExpr(
+    values = F.posexplode(F.concat(single_values, code_set())).alias("place", "value")
+    return incidents.select("dr_no", "crm_cd", values).selectExpr(
         "dr_no",
         "IF(place = 0, '', coalesce(crm_cd, '')) AS given",
         f"least(place, {len(ASPECTS) - 1}) AS aspect",

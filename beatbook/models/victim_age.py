@@ -40,8 +40,9 @@ def impute_victim_age(incidents: DataFrame, output: str, test_year: int = TEST_Y
     for effect in effects:
         others = effect.join(others)
     total = " + ".join(["mean_age", *(f"coalesce({name}_effect, 0)" for name in _EFFECTS)])
+    plausible = f"least(greatest({total}, {YOUNGEST}), {OLDEST})"
     estimates, errors = observed(
-        others.selectExpr("*", f"nvl2(mean_age, least(greatest({total}, {YOUNGEST}), {OLDEST}), NULL) AS estimated_age"),
+        others.withColumn("estimated_age", F.expr(f"IF(mean_age IS NULL, NULL, {plausible})")),
         n_known="count(known_age)",
         mean_absolute_error="avg(abs(estimated_age - known_age))",
         mean_absolute_error_of_mean_age="avg(abs(mean_age - known_age))",

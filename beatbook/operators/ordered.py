@@ -163,7 +163,8 @@ class Ordered:
         if whole is not None:
             whole = whole.withColumn(name, _recent_sum("1", ["_slice", *self.keys], time, span))
         if sliced is not None:
-            counts = sliced.groupBy(self._key(), time).count().withColumn(name, _recent_sum("count", ["_key"], time, span))
+            counts = sliced.groupBy(self._key(), time).count()
+            counts = counts.withColumn(name, _recent_sum("count", ["_key"], time, span))
             recent = Lookup(counts.drop("count"), ["_key", time])
             sliced = recent.join(sliced.select("*", self._key()), "inner").drop("_key")
         return replace(self, whole=whole, sliced=sliced)

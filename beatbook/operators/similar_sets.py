@@ -133,16 +133,14 @@ def _signatures(candidates: DataFrame, max_gap: int) -> DataFrame:
     that one part must hold fewer than `_BITS` of the differences. Each non-zero mask then selects the
     codes of a part whose hash has odd parity under it, and some mask selects none of the differences.
     """
-    own, of_largest_partner = (f"2 * {size} DIV {7 * _BITS} + 1" for size in ("size(hashes)", "(4 * size(hashes) DIV 3)"))
-    rounded_up = f"int(pow({_PARTS_STEP}, ceil(log({_PARTS_STEP}, parts))))"
+    own_size, largest_partner = "size(hashes)", "(4 * size(hashes) DIV 3)"
+    fewest, most = (f"2 * {size} DIV {7 * _BITS} + 1" for size in (own_size, largest_partner))
+    rounded_up = f"transform(sequence({fewest}, {most}), n -> int(pow({_PARTS_STEP}, ceil(log({_PARTS_STEP}, n)))))"
     # Days within the gap lie in the same period or in neighbouring ones.
     period = f"floor(day / {max_gap + 1})"
     parts = (
         derive(candidates, hashes=F.expr("transform(codes, code -> xxhash64(code))"))
-        .selectExpr(
-            "*",
-            f"explode(array_distinct(transform(sequence({own}, {of_largest_partner}), parts -> {rounded_up}))) AS parts",
-        )
+        .selectExpr("*", f"explode(array_distinct({rounded_up})) AS parts")
         .selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
     )
     return (

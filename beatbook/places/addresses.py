@@ -1,6 +1,6 @@
 """Addresses with a history. One address may hold a large share of all reports, and none is left to one task."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatbook.functions.places import address, is_located
@@ -27,6 +27,29 @@ def repeat_addresses(incidents: DataFrame) -> DataFrame:
     return ranked.selectExpr("rank", *addresses.columns, f"try_divide(n_through, {n_all}) AS cumulative_share")
 
 
+def crime_concentration(incidents: DataFrame) -> DataFrame:
+    """Per area and year, how unevenly the reports fall on the addresses that have any.
+
+    ``n_for_half`` is the fewest addresses that hold half of the reports, and ``gini`` runs from 0 for
+    an even spread towards 1. Both follow from how many addresses have each count, so none are sorted.
+    """
+    placed = addressed(dated(incidents.where("area IS NOT NULL")))
+    addresses = count_all(placed, "area", F.expr("year(day) AS year"), "address")
+    histogram = count_all(addresses, "area", "year", F.expr("n AS each")).withColumn("reports", F.expr("n * each"))
+    in_period = Window.partitionBy("area", "year")
+    at_busier = F.sum("reports").over(in_period.orderBy(F.desc("each"))) - F.col("reports")
+    return (
+        histogram.withColumns({"at_busier": at_busier, "total": F.sum("reports").over(in_period)})
+        .groupBy("area", "year")
+        .agg(
+            F.expr("sum(reports) AS n"),
+            F.expr("sum(n) AS n_addresses"),
+            F.expr("sum(least(n, greatest(ceil((total / 2 - at_busier) / each), 0))) AS n_for_half"),
+            F.expr("sum(n * ((2 * at_busier + reports) / total)) / sum(n) - 1 AS gini"),
+        )
+    )
+
+
 def repeat_incident_gaps(incidents: DataFrame, lookback_days: int = 365) -> DataFrame:
     """Per distinct address, day and report number: the report before it there, and that address's recent past.
 

@@ -38,14 +38,16 @@ def assign_districts(incidents: DataFrame, districts: DataFrame) -> DataFrame:
         )
         containing = f"array_min(filter(outlines, outline -> {_CONTAINS_POINT}).district)"
         reports = grids.join(in_cell).withColumn("found", F.expr(f"least(found, {containing})")).select(reports.columns)
-    return reports.selectExpr("dr_no", "rpt_dist_no", "found AS found_district", "(rpt_dist_no = found) IS TRUE AS agrees")
+    agrees = "(rpt_dist_no = found) IS TRUE AS agrees"
+    return reports.selectExpr("dr_no", "rpt_dist_no", "found AS found_district", agrees)
 
 
 def _outlines_by_cell(districts: DataFrame) -> DataFrame:
     """Per grid cell, the districts whose bounding box touches it, with just the edges at the cell's latitudes."""
     finite = "(abs(corner.lat) < double('inf') AND abs(corner.lon) < double('inf')) IS TRUE"
-    edges = """zip_with(boundary, concat(slice(boundary, 2, size(boundary)), slice(boundary, 1, 1)), (a, b) ->
-        struct(a.lat AS lat, a.lon AS lon, b.lat AS next_lat, try_divide(b.lon - a.lon, b.lat - a.lat) AS lon_per_lat))"""
+    next_corners = "concat(slice(boundary, 2, size(boundary)), slice(boundary, 1, 1))"
+    edges = f"""zip_with(boundary, {next_corners}, (a, b) -> struct(
+        a.lat AS lat, a.lon AS lon, b.lat AS next_lat, try_divide(b.lon - a.lon, b.lat - a.lat) AS lon_per_lat))"""
     extent = f"greatest(north - south, east - west, {_SMALLEST_EXTENT})"
     spans_row = "greatest(edge.lat, edge.next_lat) * scale >= row AND least(edge.lat, edge.next_lat) * scale < row + 1"
     return (

@@ -13,6 +13,11 @@ def repeat_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return addresses.repeat_addresses(read_incidents(spark, data_dir))
 
 
+def crime_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How few addresses hold half of each area's yearly crime, which shows where targeting places can pay."""
+    return addresses.crime_concentration(read_incidents(spark, data_dir))
+
+
 def repeat_incident_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat victimisation: each report's predecessor at its address, and that address's past year."""
     return addresses.repeat_incident_gaps(read_incidents(spark, data_dir))

@@ -27,6 +27,11 @@ def code_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.code_label_conflicts(read_incidents(spark, data_dir))
 
 
+def standardize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports with one text per code, so that spelling no longer splits the rankings."""
+    return labels.standardize_labels(read_incidents(spark, data_dir))
+
+
 def deduplicate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recently reported row of each report number."""
     return duplicates.deduplicate_reports(read_incidents(spark, data_dir))

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatbook.operators.counting import count_all
+from beatbook.operators.skew import Lookup
+from beatbook.sources.workspace import checkpoint
 
 # Each code column and the column that spells it out.
 LABEL_COLUMNS = {
@@ -20,11 +22,27 @@ def code_label_conflicts(incidents: DataFrame) -> DataFrame:
 
     Rankings count by text, so each of these variants takes rows away from the main label.
     """
+    return _labels_in_use(incidents).where("label <> main_label")
+
+
+def standardize_labels(incidents: DataFrame) -> DataFrame:
+    """The reports with every label, missing ones too, set to the main label of its code.
+
+    A label without a code stays as it is. Rankings over the result are no longer split by spelling.
+    """
+    main_labels = checkpoint(_labels_in_use(incidents).where("label = main_label"))
+    for code, label in LABEL_COLUMNS.items():
+        of_field = Lookup(main_labels.where(f"field = '{code}'").selectExpr(f"code AS {code}", "main_label"), [code])
+        relabelled = of_field.join(incidents).withColumn(label, F.coalesce("main_label", label))
+        incidents = relabelled.selectExpr(*incidents.columns)
+    return incidents
+
+
+def _labels_in_use(incidents: DataFrame) -> DataFrame:
+    """Rows per code column, code and label, beside the code's most frequent label; ties go to the smaller text."""
     pairs = ", ".join(f"'{code}', {code}, {label}" for code, label in LABEL_COLUMNS.items())
     stacked = incidents.selectExpr(f"stack({len(LABEL_COLUMNS)}, {pairs}) AS (field, code, label)").dropna()
     most_used_first = Window.partitionBy("field", "code").orderBy(F.desc("n"), "label")
-    return (
-        count_all(stacked, *stacked.columns)
-        .withColumns({"main_label": F.first("label").over(most_used_first), "n_main": F.max("n").over(most_used_first)})
-        .where("label <> main_label")
+    return count_all(stacked, *stacked.columns).withColumns(
+        {"main_label": F.first("label").over(most_used_first), "n_main": F.max("n").over(most_used_first)}
     )

@@ -6,13 +6,14 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from beatbook.operators.skew import Lookup
 from beatbook.sources.outputs import Output
 from beatbook.sources.tables import literal_table
+from beatbook.sources.workspace import checkpoint
 
 PARTS_PER_TIER = 4
 
@@ -48,9 +49,13 @@ class KeyedTable:
         """Whether that micro-batch of a stream, or a later one, has been upserted."""
         return any(part.batch_id >= batch_id for part in self._parts())
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those `matching` a table of keys."""
-        parts = [self._rows(part) for part in self._live_parts()]
+    def read(self, matching: DataFrame | None = None, where: Column | str = "true") -> DataFrame:
+        """The current rows, or just those `matching` a row of another table and a condition.
+
+        Both are applied to every part before the parts are merged, so they must not reject a row
+        while they accept one that it replaced.
+        """
+        parts = [self._rows(part).where(where) for part in self._live_parts()]
         if not parts:
             return literal_table(self.spark, [], self.schema)
         if matching is not None:
@@ -66,11 +71,14 @@ class KeyedTable:
     @contextmanager
     def upserting(self, rows: DataFrame, batch_id: int | None = None) -> Iterator[str]:
         """Upsert, yielding the version's folder so that other results can become current in the same step."""
-        older, folded, tier = self._live_parts(), [rows.selectExpr(*self.schema.names)], 0
-        while len(peers := [part for part in older if part.tier == tier]) == PARTS_PER_TIER - 1:
-            folded, tier = [*map(self._rows, peers), *folded], tier + 1
+        live, absorbed, tier = self._live_parts(), [], 0
+        while len(peers := [part for part in live if part.tier == tier]) == PARTS_PER_TIER - 1:
+            absorbed, tier = peers + absorbed, tier + 1
+        rows = rows.selectExpr(*self.schema.names)
+        if absorbed:
+            rows = self._merge([*map(self._rows, absorbed), checkpoint(rows)])
         with self.output.publish(f"tier{tier}" if batch_id is None else f"tier{tier}_batch{batch_id}") as folder:
-            self._merge(folded).write.parquet(f"{folder}/rows")
+            rows.write.parquet(f"{folder}/rows")
             yield folder
 
     def replace(self, rows: DataFrame) -> None:

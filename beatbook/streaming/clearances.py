@@ -7,9 +7,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from beatbook.functions.cases import is_cleared
 from beatbook.operators.ordered import Next, Ordered
 from beatbook.sources.keyed_table import KeyedTable
+from beatbook.sources.workspace import checkpoint_and_measure
 from beatbook.streaming.live import LiveTable
 
-DEADLINE_HOURS = 168
+DEADLINE = "INTERVAL 168 HOURS"
 
 _EVENT = ("update_id", "dr_no", "area", "changed_at", "is_clearance")
 _LAYOUT = """update_id bigint, dr_no string, area string, changed_at timestamp_ntz, is_clearance boolean,
@@ -19,14 +20,15 @@ _LAYOUT = """update_id bigint, dr_no string, area string, changed_at timestamp_n
 class QuickClearances(LiveTable):
     """Each filing of an open case, with the first clearance of its report from then until the deadline.
 
-    Either may arrive first, and any time later, so filings and clearances are both stored by report.
-    A batch sorts the events of its own reports anew; a join would pair every filing of a report with
-    every clearance. Redelivered and replayed events fall together with their stored copies.
+    Either may arrive first, and any time later, so filings and clearances are both stored. A batch is
+    sorted in among the stored events of its own reports, going back one deadline from its earliest
+    event; a join would pair every filing of a report with every clearance. Redelivered and replayed
+    events fall together with their stored copies.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.table = KeyedTable(spark, f"{root}/table", _LAYOUT, ["dr_no"])
+        self.table = KeyedTable(spark, f"{root}/table", _LAYOUT, ["update_id"])
 
     def read(self) -> DataFrame:
         """The filings; ``cleared_at`` is null if no clearance in time is known so far."""
@@ -39,9 +41,11 @@ class QuickClearances(LiveTable):
         return events.writeStream.foreachBatch(self._apply)
 
     def _apply(self, events: DataFrame, batch_id: int) -> None:
-        events = events.union(self.table.read(matching=events.select("dr_no")).select(*_EVENT))
+        events, earliest = checkpoint_and_measure(events, "string(min(changed_at))")
+        affected = F.col("changed_at") >= F.lit(earliest).cast("timestamp_ntz") - F.expr(DEADLINE)
+        events = events.union(self.table.read(matching=events.select("dr_no"), where=affected).select(*_EVENT))
         # A clearance sorts after a filing of the same moment, and so counts for it.
         in_order = Ordered.per_key(events, ["dr_no"], ["changed_at", "is_clearance", "update_id"])
         followed = in_order.add(next_at=Next("IF(is_clearance, changed_at, NULL)")).rows()
-        in_time = F.expr(f"IF(next_at <= changed_at + INTERVAL {DEADLINE_HOURS} HOURS, next_at, NULL)")
+        in_time = F.expr(f"IF(next_at <= changed_at + {DEADLINE}, next_at, NULL)")
         self.table.upsert(followed.withColumn("cleared_at", in_time), batch_id)

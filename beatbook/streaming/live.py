@@ -16,14 +16,20 @@ from beatbook.sources.tables import table_path
 from beatbook.sources.workspace import checkpoint
 
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+# Spark would otherwise skip a file that lands with a timestamp a week behind the newest.
+_ANY_AGE = "36500d"
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The files of a table as they land. A backlog is worked off in batches that suit the size of the cluster."""
     # The file source takes a folder or a pattern, but not a plain file. A pattern for the exact name serves for both.
     pattern = re.sub(r"(.)$", r"[\1]", table_path(data_dir, name))
-    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    return (
+        spark.readStream.schema(TABLES[name])
+        .option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+        .option("maxFileAge", _ANY_AGE)
+        .parquet(pattern)
+    )
 
 
 class LiveTable(ABC):

@@ -1,4 +1,5 @@
-SELECT filing.update_id, filing.dr_no, filing.area, filing.changed_at AS filed_at, min(clearance.changed_at) AS cleared_at
+SELECT filing.update_id, filing.dr_no, filing.area, filing.changed_at AS filed_at,
+    min(clearance.changed_at) AS cleared_at
 FROM updates AS filing
 LEFT JOIN (SELECT * FROM updates WHERE status IN ('CA', 'CO')) AS clearance
     ON clearance.dr_no = filing.dr_no

@@ -11,7 +11,7 @@ import math
 import random
 from pathlib import Path
 
-from beatbook.schema import COLUMNS
+from beatbook.schema import COLUMNS, TABLES
 from tests.helpers import FEED_START, HEADER_LINE, add_file, numbered
 
 _ODD_DATES = [None, "", " 1/5/2021", "02/30/2021", "2021-03-04", "3/4/21", "UNKNOWN", "13/01/2021", "2/29/2020 x"]
@@ -74,9 +74,10 @@ def write_awkward_data(data_dir: Path, seed: int = 0) -> None:
             add_file(data_dir, table, numbered(texts, f"{part}.csv"))
     add_file(data_dir, "districts", _districts())
     categories = {"310": "THEFT", "210": "VIOLENCE", "740": None, "111": "UNUSED"}
-    add_file(data_dir, "crime_codes", [{"crm_cd": c, "crm_cd_desc": f"#{c}", "category": v} for c, v in categories.items()])
     groups = {f"{code:04d}": ["ENTRY", "FORCE", None][code % 3] for code in [*range(2, 30), 900]}
-    add_file(data_dir, "mo_codes", [{"mo_code": c, "mo_desc": f"#{c}", "mo_group": v} for c, v in groups.items()])
+    for table, listed in (("crime_codes", categories), ("mo_codes", groups)):
+        entries = ((code, f"Text of {code}", group) for code, group in listed.items())
+        add_file(data_dir, table, [dict(zip(TABLES[table].names, entry)) for entry in entries])
 
 
 def _report(rng: random.Random) -> dict:
@@ -101,14 +102,16 @@ def _report(rng: random.Random) -> dict:
 def _date_text(rng: random.Random, day: datetime.date) -> str | None:
     if rng.random() < 0.1:
         return rng.choice(_ODD_DATES)
-    return rng.choice([f"{day:%m/%d/%Y} 12:00:00 AM", f"{day:%m/%d/%Y} 12:00:00 AM", f"{day.month}/{day.day}/{day.year}"])
+    padded = f"{day:%m/%d/%Y} 12:00:00 AM"
+    return rng.choice([padded, padded, f"{day.month}/{day.day}/{day.year}"])
 
 
 def _codes(rng: random.Random) -> str | None:
     short = rng.sample(range(10), rng.randint(1, 9))
     long = rng.sample(range(20), rng.randint(9, 18))
     codes = [f"{code:04d}" for code in rng.choice([range(5), range(5), short, short, short, long])]
-    return rng.choice([" ".join(codes)] * 8 + ["  ".join(codes) + " ", " ".join([*codes, codes[0], "7"]), "", " ", None])
+    untidy = ["  ".join(codes) + " ", " ".join([*codes, codes[0], "7"]), "", " ", None]
+    return rng.choice([" ".join(codes)] * 8 + untidy)
 
 
 def _update(rng: random.Random, update_id: int) -> dict:
@@ -152,6 +155,6 @@ def _districts() -> list[dict]:
         return {"lat": 31.5000137 + north / 1e4, "lon": None if east is None else -141.5000291 + east / 1e4}
 
     return [
-        {"rpt_dist_no": code, "area": area, "residents": residents, "boundary": outline and [corner(*c) for c in outline]}
-        for (code, area, residents), outline in outlines.items()
+        {"rpt_dist_no": code, "area": area, "residents": residents, "boundary": ring and [corner(*at) for at in ring]}
+        for (code, area, residents), ring in outlines.items()
     ]

@@ -105,7 +105,7 @@ def text_in(folder: Path) -> list[str]:
 def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
     """The same columns, types and rows in any order; fractions may differ by rounding."""
     found = actual.toArrow()
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
     found_rows, expected_rows = _sorted_rows(found), _sorted_rows(expected)
     for row, wanted in zip(found_rows, expected_rows):
         assert row == wanted or all(map(_close, row, wanted)), f"{row} should be {wanted}"

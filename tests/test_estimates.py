@@ -30,7 +30,8 @@ def test_sketches_combine_beyond_their_size(spark):
     incidents = spark.range(300_000).selectExpr(
         "'01' AS area", "concat(id % 7 + 1, '/1/2021') AS date_occ", "concat(id % 100000, ' A ST') AS location"
     )
-    (overall,) = sketches.distinct_addresses(sketches.monthly_address_sketches(incidents)).where("period = 'all'").collect()
+    periods = sketches.distinct_addresses(sketches.monthly_address_sketches(incidents))
+    (overall,) = periods.where("period = 'all'").collect()
     assert overall.n_addresses == pytest.approx(100_000, rel=0.05)
 
 
@@ -44,7 +45,8 @@ def assert_frequent(found, counts: Counter) -> None:
 
 
 def test_frequent_addresses(spark, any_dir):
-    assert_frequent(approx_frequent_addresses(spark, any_dir).collect(), Counter(plain_reports(any_dir).address.dropna()))
+    counts = Counter(plain_reports(any_dir).address.dropna())
+    assert_frequent(approx_frequent_addresses(spark, any_dir).collect(), counts)
 
 
 def test_frequent_addresses_survive_a_flood_of_rare_ones(spark):
@@ -81,7 +83,8 @@ def test_audit_sample_has_the_exact_size_and_no_bias(spark, any_dir):
 def test_audit_sample_is_the_lowest_lots_whatever_the_row_order(spark, awkward_dir, as_if_large):
     incidents = read_incidents(spark, awkward_dir)
     lots = defaultdict(set)
-    for area, number, lot in tuples(incidents.dropna(subset="area").selectExpr("area", "dr_no", "xxhash64(7, area, dr_no)")):
+    with_lots = incidents.dropna(subset="area").selectExpr("area", "dr_no", "xxhash64(7, area, dr_no)")
+    for area, number, lot in tuples(with_lots):
         lots[area].add((lot, number))
     expected = {(area, number) for area, own in lots.items() for _, number in sorted(own)[: math.ceil(len(own) / 3)]}
     sample = audit.audit_sample_by_area(incidents.union(incidents).repartition(5), one_in=3, seed=7)

@@ -4,11 +4,11 @@ import math
 from collections import Counter
 from pathlib import Path
 
-from beatbook.ingest import export, load, normalize
+from beatbook.ingest import export, jobs, load, normalize
 from beatbook.schema import TEXT_COLUMNS
 from beatbook.sources.csv_export import read_csv_incidents, read_lines
 from beatbook.sources.tables import read_incidents
-from tests.helpers import HEADER_LINE, configured, csv_line, incidents_of, lines_of, report, tuples
+from tests.helpers import HEADER_LINE, add_file, configured, csv_line, incidents_of, lines_of, report, tuples
 
 # Made-up damaged lines, by the first reason to reject each.
 REJECTS = {
@@ -71,6 +71,17 @@ def test_an_export_reads_back_as_the_same_table(spark, data_dir, tmp_path):
     assert Counter(tuples(read_csv_incidents(spark, folder))) == Counter(tuples(expected))
 
 
+def test_reconciling_names_the_reports_that_an_export_cannot_carry(spark, tmp_path):
+    harmless = [report(), report(), report(cross_street="")]
+    add_file(tmp_path, "incidents", [*harmless, report(dr_no="2", location="a\nb"), report(dr_no="3", lat=1e-5)])
+    assert sorted(tuples(jobs.reconcile_export(spark, str(tmp_path)))) == [
+        ("intact", None, 3),
+        ("lost", "2", 1),
+        ("lost", "3", 1),
+        ("unexpected", "3", 1),
+    ]
+
+
 def test_exported_fields_are_quoted_only_where_they_must_be(spark, tmp_path):
     given_and_written = [
         ("dr_no", "#1", "#1"),

@@ -15,7 +15,7 @@ from beatbook.models import clearance, daily_forecast, hot_cells, jobs, offence_
 from beatbook.models.features import collect_at_most
 from beatbook.schema import MO_CODES
 from beatbook.sources.tables import literal_table, read_incidents
-from tests.helpers import incidents_of, plain_reports, report, run_sql, tuples
+from tests.helpers import assert_same_rows, incidents_of, plain_reports, report, run_sql, tuples
 
 
 def figures(output: Path, name: str) -> dict:
@@ -81,7 +81,8 @@ def test_flagged_cells_catch_as_much_as_last_years_busiest(spark, data_root, tmp
     reports = plain_reports(data_root / scale).dropna(subset="day").query("located")
     reports = reports.assign(cell_y=np.floor(256 * reports.lat), cell_x=np.floor(256 * reports.lon))
     age = (reports.day.max() - reports.day).dt.days
-    held_out, last_year = (reports[when].groupby(["cell_y", "cell_x"]).size() for when in (age < 90, age.between(90, 454)))
+    held_out = reports[age < 90].groupby(["cell_y", "cell_x"]).size()
+    last_year = reports[age.between(90, 454)].groupby(["cell_y", "cell_x"]).size()
 
     found = jobs.forecast_hot_cells(spark, str(data_root / scale), str(tmp_path)).toPandas()
     found = found.sort_values(["risk", "cell_y", "cell_x"], ascending=[False, True, True])
@@ -113,7 +114,8 @@ def test_scores_do_not_depend_on_the_answers(spark, awkward_dir, tmp_path, model
 
 
 @pytest.mark.parametrize(
-    ("model", "estimate"), [(daily_forecast.forecast_daily_area_counts, "forecast"), (hot_cells.forecast_hot_cells, "risk")]
+    ("model", "estimate"),
+    [(daily_forecast.forecast_daily_area_counts, "forecast"), (hot_cells.forecast_hot_cells, "risk")],
 )
 def test_forecasts_do_not_depend_on_the_held_out_days(spark, awkward_dir, tmp_path, model, estimate):
     def estimates(latest: list[dict]) -> list[float]:
@@ -122,7 +124,8 @@ def test_forecasts_do_not_depend_on_the_held_out_days(spark, awkward_dir, tmp_pa
 
     quiet = estimates([report(date_occ="6/1/2023")])
     assert min(quiet) >= 0
-    assert estimates([report(date_occ="6/1/2023"), report(date_occ="5/20/2023", area="99", lat=5)] * 99) == pytest.approx(quiet)
+    busy = estimates([report(date_occ="6/1/2023"), report(date_occ="5/20/2023", area="99", lat=5)] * 99)
+    assert busy == pytest.approx(quiet)
 
 
 @pytest.mark.parametrize("earlier", [[], [report()]], ids=["no training rows", "one training row"])
@@ -232,6 +235,13 @@ def test_every_report_gets_themes_and_a_score(spark, any_dir):
     assert np.isfinite(scores.score).all()
 
 
+@pytest.mark.parametrize("job", [jobs.impute_victim_age, jobs.unusual_reports, jobs.forecast_hot_cells])
+def test_the_ways_for_large_data_give_the_same_estimates(spark, awkward_dir, request, job):
+    expected = job(spark, awkward_dir).toArrow()
+    request.getfixturevalue("as_if_large")
+    assert_same_rows(job(spark, awkward_dir), expected)
+
+
 def test_an_oversized_model_is_refused(spark):
     with pytest.raises(ValueError, match="more than 3 areas"):
         collect_at_most(spark.range(4), 3, "areas")

@@ -43,7 +43,8 @@ def test_measures_match_a_walk_through_each_sequence(spark, any_size):
     rng = random.Random(1)
     keys = ["hot"] * 150 + [None] * 100 + [f"key {n}" for n in range(20)] * 3
     rows = [(key, rng.randrange(40), serial, rng.choice([None] * 9 + [serial % 17])) for serial, key in enumerate(keys)]
-    ordered = Ordered.per_key(table(spark, rows * 2, "key string, day int, serial int, v int"), ["key"], ["day", "serial"])
+    doubled = table(spark, rows * 2, "key string, day int, serial int, v int")
+    ordered = Ordered.per_key(doubled, ["key"], ["day", "serial"])
     measures = [SumBefore("v"), Total("1"), MaxBefore("v"), MinBefore("v"), Previous("v"), Next("v")]
     found = ordered.add(**{f"m{n}": measure for n, measure in enumerate(measures)}).add_recent_count("recent", 5).rows()
 
@@ -81,7 +82,8 @@ def test_ranking_spans_slices_and_breaks_ties_by_key(spark, as_if_large):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, any_size, how):
-    rows = spark.range(600).selectExpr("CASE id % 4 WHEN 0 THEN 1 WHEN 1 THEN NULL WHEN 2 THEN -1 ELSE id END AS key", "id")
+    # Three heavy keys: one with an entry, one without, and null.
+    rows = spark.range(600).selectExpr("array(1, -1, NULL, id)[int(id % 4)] AS key", "id")
     entries = spark.range(300).selectExpr("id AS key", "string(id) AS label")
     assert Counter(tuples(Lookup(entries, ["key"]).join(rows, how))) == Counter(tuples(rows.join(entries, "key", how)))
 
@@ -92,7 +94,8 @@ def test_components_of_a_chain_a_star_and_a_tangle(spark, any_size):
     star = [(1000, 1000 + n) for n in range(150)]
     tangle = [(2000 + rng.randrange(100), 2000 + rng.randrange(100)) for _ in range(60)]
     edges = chain + star + tangle
-    assert sorted(tuples(connected_components(table(spark, edges, "a int, b int")))) == sorted(components_of(edges).items())
+    found = connected_components(table(spark, edges, "a int, b int"))
+    assert sorted(tuples(found)) == sorted(components_of(edges).items())
 
 
 def is_similar(a, b) -> bool:
@@ -116,7 +119,8 @@ def test_spanning_links_connect_what_all_similar_pairs_do(spark, any_size, max_g
         for (a, block_a, day_a, codes_a), (b, block_b, day_b, codes_b) in itertools.combinations(sets, 2)
         if block_a == block_b and abs(day_a - day_b) <= max_gap and is_similar(codes_a, codes_b)
     }
-    links = tuples(spanning_links(table(spark, sets, "node int, block string, day int, codes array<string>"), 4, max_gap))
+    stored = table(spark, sets, "node int, block string, day int, codes array<string>")
+    links = tuples(spanning_links(stored, smallest=4, max_gap=max_gap))
     assert set(links) <= pairs
     assert components_of(links) == components_of(pairs)
 
@@ -132,7 +136,8 @@ def test_a_crowd_of_near_copies_needs_few_links(spark, shared_codes):
 
 def metres_between(a, b) -> float:
     (lat_a, lon_a), (lat_b, lon_b) = (map(math.radians, point) for point in (a, b))
-    haversine = math.sin((lat_b - lat_a) / 2) ** 2 + math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_b - lon_a) / 2) ** 2
+    north, east = math.sin((lat_b - lat_a) / 2), math.sin((lon_b - lon_a) / 2)
+    haversine = north**2 + math.cos(lat_a) * math.cos(lat_b) * east**2
     return 2 * 6_371_000 * math.asin(math.sqrt(haversine))
 
 
@@ -144,7 +149,9 @@ def test_followers_in_a_crowd_at_a_pole_and_across_the_date_line(spark, any_size
     weights = {(rng.choice("aab"), rng.randrange(-12, 12), *point): rng.randint(1, 3) for point in points}
     expected = Counter()
     for source, (target, weight) in itertools.product(weights, weights.items()):
-        if source[0] == target[0] and 1 <= target[1] - source[1] <= 10 and metres_between(source[2:], target[2:]) <= 150:
+        follows = source[0] == target[0] and 1 <= target[1] - source[1] <= 10
+        if follows and metres_between(source[2:], target[2:]) <= 150:
             expected[source] += weight
-    entries = table(spark, [(*key, n) for key, n in weights.items()], "kind string, day int, lat double, lon double, n int")
+    layout = "kind string, day int, lat double, lon double, n int"
+    entries = table(spark, [(*key, n) for key, n in weights.items()], layout)
     assert {row[:4]: row[4] for row in tuples(count_following(entries, metres=150, days=10))} == expected

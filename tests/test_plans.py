@@ -10,7 +10,9 @@ from beatbook.plans import jobs
 from tests.helpers import csv_line, lines_of
 
 # The descriptive analyses that are a single query. Ranking all areas stores its counts in between.
-SINGLE_QUERIES = [name for name, job in JOBS.items() if job.__module__ == jobs.__name__ and job is not jobs.area_ranking]
+SINGLE_QUERIES = [
+    name for name, job in JOBS.items() if job.__module__ == jobs.__name__ and job is not jobs.area_ranking
+]
 
 
 @pytest.fixture

@@ -84,7 +84,8 @@ def test_area_text_and_chart(written):
 
 def test_weapon_text_keeps_the_two_exports_apart(written):
     folder = written["weapon_rankings_report"]
-    assert text_in(folder / "text") == ["CLUB, 4", "KNIFE, 3", "HANDGUN, 2", "None, 1", "", "200, 3", "100, 2", "999, 1"]
+    descriptions, codes = ["CLUB, 4", "KNIFE, 3", "HANDGUN, 2", "None, 1"], ["200, 3", "100, 2", "999, 1"]
+    assert text_in(folder / "text") == [*descriptions, "", *codes]
     assert [point["x"] for point in chart(folder, "description")] == ["CLUB", "KNIFE", "HANDGUN", "None"]
 
 

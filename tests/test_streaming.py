@@ -7,6 +7,7 @@ import pytest
 
 from beatbook.catalog import JOBS
 from beatbook.plain_sql import statements
+from beatbook.schema import UPDATES
 from beatbook.streaming import jobs
 from beatbook.streaming.counts import DailyAreaCounts
 from beatbook.streaming.csv_load import NormalizedLoad
@@ -37,6 +38,16 @@ def test_restarts_and_replays_change_nothing(spark, awkward_dir, tmp_path, name)
     assert_same_rows(result, run_sql(awkward_dir, statements()[name]))
 
 
+def test_many_batches_leave_the_same_counts_in_fewer_parts(spark, tmp_path):
+    for number in range(5):
+        add_file(tmp_path, "incident_updates", [update(number, hours=0), update(0, hours=0)])
+    one_file_at_a_time = spark.readStream.schema(UPDATES).option("maxFilesPerTrigger", 1)
+    table = DailyAreaCounts(spark, str(tmp_path / "output"))
+    counts = table.catch_up(one_file_at_a_time.parquet(str(tmp_path / "incident_updates.parquet")))
+    assert [row.n for row in counts.collect()] == [5]
+    assert len({Path(file).parent for file in counts.inputFiles()}) == 2
+
+
 def test_a_late_filing_unites_two_bursts(spark, tmp_path):
     def sizes() -> list[int]:
         return [row.n for row in jobs.stream_address_bursts(spark, str(tmp_path), str(tmp_path / "output")).collect()]
