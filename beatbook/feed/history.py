@@ -47,7 +47,7 @@ def time_to_clearance(updates: DataFrame) -> DataFrame:
     endings = (
         cases.where("filing.area IS NOT NULL")
         .withColumn("followed_until", F.coalesce("cleared_at", overall(updates, "max(changed_at)")))
-        .withColumn("days", F.expr("int(greatest(timestampdiff(DAY, filing.changed_at, followed_until), 0))"))
+        .withColumn("days", F.expr("int(greatest((followed_until - filing.changed_at) DIV INTERVAL 1 DAY, 0))"))
         .groupBy("filing.area", "days")
         .agg(F.expr("count(*) AS n"), F.expr("count(cleared_at) AS n_cleared"))
     )

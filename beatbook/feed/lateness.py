@@ -17,7 +17,7 @@ def feed_lateness(updates: DataFrame) -> DataFrame:
     return (
         sent.add(latest=MaxBefore("changed_at"))
         .rows()
-        .withColumn("late", F.expr("greatest(timestampdiff(SECOND, changed_at, latest), 0)"))
+        .withColumn("late", F.expr("greatest((latest - changed_at) DIV INTERVAL 1 SECOND, 0)"))
         .groupBy(F.expr("date(changed_at) AS day"))
         .agg(
             F.expr("count(*) AS n_updates"),

@@ -27,7 +27,7 @@ def split_fields(line: str) -> Column:
 
 def field_value(fields: str, position: int) -> Column:
     """One of the `split_fields` as untrimmed text; null if it is empty or absent."""
-    return F.expr(f"""replace(nullif(get({fields}, {position}), ''), '""', '"')""")
+    return F.expr(f"""nullif(replace(get({fields}, {position}), '""', '"'), '')""")
 
 
 def to_integer(column: str) -> Column:

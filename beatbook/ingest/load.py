@@ -110,7 +110,8 @@ class LoadedTable:
     def _read(self, part: str, schema: StructType | str) -> DataFrame:
         folders = (f"{version.path}/part={part}" for version in self.output.versions())
         present = [folder for folder in folders if files.exists(self.spark, folder)]
+        empty = literal_table(self.spark, [], schema)
         if not present:
-            return literal_table(self.spark, [], schema)
+            return empty
         stored = self.spark.read.schema(schema).option("basePath", self.output.root).parquet(*present)
-        return stored.drop("version", "part") if part == "accepted" else stored.drop("version", "part", "year")
+        return stored.selectExpr(*empty.columns)

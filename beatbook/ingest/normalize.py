@@ -14,14 +14,16 @@ def normalize(incidents: DataFrame, *keep: str) -> DataFrame:
     """One row per report: ``id, year, month, day, hour, crime_type, age, sex, weapon``, after any columns to `keep`.
 
     A report is dated by its occurrence. A bad date or a missing time gives nulls and never drops
-    the row; a missing sex becomes ``X`` and a missing weapon ``None``.
+    the row; a missing sex becomes ``X`` and a missing weapon ``None``. Reports that are already
+    `dated` are not parsed again.
     """
-    return incidents.withColumns({"_occurred": parse_day(), "hour": hour_of()}).selectExpr(
+    with_day = incidents if "day" in incidents.columns else incidents.withColumn("day", parse_day())
+    return with_day.withColumn("hour", hour_of()).selectExpr(
         *keep,
         "dr_no AS id",
-        "year(_occurred) AS year",
-        "month(_occurred) AS month",
-        "day(_occurred) AS day",
+        "year(day) AS year",
+        "month(day) AS month",
+        "dayofmonth(day) AS day",
         "hour",
         "crm_cd_desc AS crime_type",
         "vict_age AS age",

@@ -127,16 +127,25 @@ class Ordered:
         return cls._slicing([], order, None, rows)
 
     @classmethod
-    def per_key(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], prepare: Step | None = None) -> Self:
+    def per_key(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        prepare: Step | None = None,
+        copies_harmless: bool = False,
+    ) -> Self:
         """One sequence per key, of its distinct rows; or of those that the row-by-row step `prepare` makes of them.
 
-        Only heavy keys are sliced. The others are shuffled once, to drop copies and to sort alike.
+        Only heavy keys are sliced. The others are shuffled once, to drop copies and to sort alike, and
+        keep their copies if those are harmless.
         """
         heavy = find_heavy_keys(rows, keys, prepare)
         rows = prepare(rows) if prepare else rows
         light = rows if heavy is None else heavy.without(rows)
         # Such a key is a single slice. Numbering it by a hash lets the sort compare integers rather than text.
-        whole = light.withColumn("_slice", F.xxhash64(*keys)).repartition("_slice").distinct()
+        gathered = light.withColumn("_slice", F.xxhash64(*keys)).repartition("_slice")
+        whole = gathered if copies_harmless else gathered.distinct()
         if heavy is None:
             return cls(keys, order, whole, None)
         return cls._slicing(keys, order, whole, heavy.only(rows).distinct())

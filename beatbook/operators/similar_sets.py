@@ -54,8 +54,9 @@ def _links_by_core(sets: DataFrame, smallest: int, max_gap: int) -> DataFrame:
         for slack in slacks
     }
     within_slack = " ".join(f"WHEN {slack} THEN array(before_{slack}, after_{slack})" for slack in slacks)
+    cores = functools.partial(_cores, smallest)
     return (
-        Ordered.per_key(sets, ["core", "block"], ["day", "node", "dropped"], functools.partial(_cores, smallest))
+        Ordered.per_key(sets, ["core", "block"], ["day", "node", "dropped"], cores, copies_harmless=True)
         .add(n_sharing=Total("1"))
         .where("n_sharing > 1")
         .add(**neighbours)

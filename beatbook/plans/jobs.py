@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.ingest.normalize import normalize
+from beatbook.operators.once import dated
 from beatbook.plans import areas, daily, delays, monthly, offences, rankings, trends, victims
 from beatbook.sources.tables import read_incidents, read_table
 
@@ -11,6 +12,10 @@ def _normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize(read_incidents(spark, data_dir))
 
 
+def _normalized_if_dated(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalize(dated(read_incidents(spark, data_dir)))
+
+
 def top_crime_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent crime types."""
     return rankings.top_crime_types(_normalized(spark, data_dir))
@@ -58,7 +63,7 @@ def incidents_by_weekday_legacy(spark: SparkSession, data_dir: str) -> DataFrame
 
 def incidents_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per month before 2022."""
-    return trends.incidents_by_month(_normalized(spark, data_dir))
+    return trends.incidents_by_month(_normalized_if_dated(spark, data_dir))
 
 
 def top_crime_types_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,12 +88,12 @@ def top_weapons_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def age_bands_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Victims per age band, month by month before 2022."""
-    return trends.age_bands_by_month(_normalized(spark, data_dir))
+    return trends.age_bands_by_month(_normalized_if_dated(spark, data_dir))
 
 
 def victim_sex_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Female and male victims, month by month before 2022."""
-    return trends.victim_sex_by_month(_normalized(spark, data_dir))
+    return trends.victim_sex_by_month(_normalized_if_dated(spark, data_dir))
 
 
 def victim_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ def incidents_by_weekday(normalized: DataFrame, legacy: bool = False) -> DataFra
 
 def incidents_by_month(normalized: DataFrame, before_year: int = BEFORE_YEAR) -> DataFrame:
     """Incidents per month of occurrence."""
-    return _monthly(count_all(normalized, "year", "month"), before_year)
+    return _monthly(count_all(_before(normalized, before_year), "year", "month"))
 
 
 def top_crime_types_by_hour(normalized: DataFrame, k: int = 10) -> DataFrame:
@@ -38,7 +38,8 @@ def top_crime_types_by_hour(normalized: DataFrame, k: int = 10) -> DataFrame:
 
 def top_crime_types_by_month(normalized: DataFrame, k: int = 10, before_year: int = BEFORE_YEAR) -> DataFrame:
     """Monthly counts for the crime types that lead over all years, including the years not shown."""
-    return _monthly(_counts_of_leaders(normalized, "crime_type", k, "year", "month"), before_year, "crime_type")
+    counts = _counts_of_leaders(normalized, "crime_type", k, "year", "month")
+    return _monthly(_before(counts, before_year), "crime_type")
 
 
 def top_weapons_by_hour(normalized: DataFrame, k: int = 10) -> DataFrame:
@@ -49,18 +50,19 @@ def top_weapons_by_hour(normalized: DataFrame, k: int = 10) -> DataFrame:
 def top_weapons_by_month(normalized: DataFrame, k: int = 10, before_year: int = BEFORE_YEAR) -> DataFrame:
     """Monthly counts for the weapons that lead over all years, including the years not shown."""
     counts = _counts_of_leaders(normalized.where(is_armed("weapon")), "weapon", k, "year", "month")
-    return _monthly(counts, before_year, "weapon")
+    return _monthly(_before(counts, before_year), "weapon")
 
 
 def age_bands_by_month(normalized: DataFrame, before_year: int = BEFORE_YEAR) -> DataFrame:
     """Monthly counts per victim age band, for ages above 0."""
-    counts = count_all(normalized.where("age > 0"), "year", "month", age_band("age").alias("age_band"))
-    return _monthly(counts, before_year, "age_band")
+    victims = _before(normalized, before_year).where("age > 0")
+    return _monthly(count_all(victims, "year", "month", age_band("age").alias("age_band")), "age_band")
 
 
 def victim_sex_by_month(normalized: DataFrame, before_year: int = BEFORE_YEAR) -> DataFrame:
     """Monthly counts of female and male victims."""
-    return _monthly(count_all(normalized.where(has_known_sex("sex")), "year", "month", "sex"), before_year, "sex")
+    victims = _before(normalized, before_year).where(has_known_sex("sex"))
+    return _monthly(count_all(victims, "year", "month", "sex"), "sex")
 
 
 def _counts_of_leaders(rows: DataFrame, series: str, k: int, *periods: str) -> DataFrame:
@@ -73,6 +75,9 @@ def _hourly(counts: DataFrame, series: str) -> DataFrame:
     return counts.where("hour IS NOT NULL").orderBy("hour", series)
 
 
-def _monthly(counts: DataFrame, before_year: int, *series: str) -> DataFrame:
-    shown = counts.where(f"year < {before_year}")
-    return shown.select(month_label().alias("year_month"), *series, "n").orderBy("year_month", *series)
+def _before(rows: DataFrame, year: int) -> DataFrame:
+    return rows.where(f"year < {year}")
+
+
+def _monthly(counts: DataFrame, *series: str) -> DataFrame:
+    return counts.select(month_label().alias("year_month"), *series, "n").orderBy("year_month", *series)

@@ -1,5 +1,6 @@
 """Chart tables: the points of a chart in drawing order, with all that a plotting tool needs to label them."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, fields
 
@@ -7,14 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.sources.outputs import write_csv
-from beatbook.sources.tables import literal_table
 
 
 @dataclass(frozen=True)
 class Chart:
     """How one table of points is to be drawn."""
 
-    chart: str
+    name: str
     title: str
     x_label: str
     series_label: str = ""
@@ -25,14 +25,15 @@ class Chart:
 
 def write_charts(points: DataFrame, charts: Sequence[Chart], folder: str, order: Sequence[Column | str]) -> None:
     """Write the points (``chart, x, series, n``) as one CSV file per chart, under ``charts/chart=<name>``."""
-    names = [field.name for field in fields(Chart)]
-    layout = ", ".join(f"{name} string" for name in names)
-    labels = literal_table(points.sparkSession, [asdict(chart) for chart in charts], layout)
-    labelled = points.join(F.broadcast(labels), "chart").repartition("chart").sortWithinPartitions("chart", *order)
-    write_csv(labelled.select("x", "series", "n", *names), f"{folder}/charts", partition_by=["chart"])
+    layout = ", ".join(f"{field.name}: string" for field in fields(Chart) if field.name != "name")
+    by_name = json.dumps({chart.name: asdict(chart) for chart in charts})
+    labels = F.from_json(F.lit(by_name), f"map<string, struct<{layout}>>")[F.col("chart")]
+    in_order = points.repartition("chart").sortWithinPartitions("chart", *order)
+    labelled = in_order.withColumn("labels", labels).select("chart", "x", "series", "n", "labels.*")
+    write_csv(labelled, f"{folder}/charts", partition_by=["chart"])
 
 
 def write_ranking_chart(ranking: DataFrame, x: str, chart: Chart, folder: str) -> None:
     """Write a ranking as a chart of one series, in rank order."""
-    points = ranking.selectExpr(f"'{chart.chart}' AS chart", f"{x} AS x", "'' AS series", "n", "rank")
+    points = ranking.selectExpr(f"'{chart.name}' AS chart", f"{x} AS x", "'' AS series", "n", "rank")
     write_charts(points, [chart], folder, ["rank"])

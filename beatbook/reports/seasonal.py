@@ -17,7 +17,8 @@ from beatbook.sources.outputs import write_csv
 from beatbook.sources.tables import EXPORT, literal_table
 from beatbook.sources.workspace import checkpoint
 
-# A chart is named for its x dimension, or for its series and then its x dimension.
+# The charts with the axis labels that their readers know. Each is named for its x dimension, or for
+# its series and then its x dimension.
 CHARTS = (
     Chart("type", "Leading crime types", "Type", mark="bar"),
     Chart("weapon", "Leading weapons", "Weapon", mark="bar"),
@@ -50,7 +51,7 @@ def chart_points(normalized: DataFrame, k: int = 10, before_year: int = BEFORE_Y
         age_band("age").alias("age"),
         F.when(has_known_sex("sex"), F.col("sex")).alias("sex"),
     )
-    cells = ", ".join(_chart_cell(chart.chart) for chart in CHARTS)
+    cells = ", ".join(_chart_cell(chart.name) for chart in CHARTS)
     stacked = dimensions.selectExpr(f"stack({len(CHARTS)}, {cells}) AS (chart, x, series)")
     shown = points = count_all(stacked.dropna(), *stacked.columns)
     for dimension in _RANKED:

@@ -5,8 +5,9 @@ import re
 import pytest
 
 from beatbook.catalog import JOBS
+from beatbook.ingest.jobs import normalize_incidents
 from beatbook.ingest.load import LoadedTable
-from beatbook.plans import jobs
+from beatbook.plans import jobs, trends
 from tests.helpers import csv_line, lines_of
 
 # The descriptive analyses that are a single query. Ranking all areas stores its counts in between.
@@ -51,3 +52,8 @@ def test_a_filter_on_the_year_skips_the_other_years(spark, tmp_path, plan_of):
     table = LoadedTable(spark, str(tmp_path))
     table.load(lines_of(spark, [csv_line(), csv_line(date_occ="1/1/2020")]))
     assert re.search(r"PartitionFilters: .*year#\d+ = 2020", plan_of(table.accepted().where("year = 2020")))
+
+
+def test_monthly_trends_skip_the_later_years_of_the_stored_table(spark, data_dir, plan_of):
+    plan = plan_of(trends.incidents_by_month(normalize_incidents(spark, data_dir)))
+    assert re.search(r"PartitionFilters: .*year#\d+ < 2022", plan)

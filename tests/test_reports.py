@@ -90,7 +90,7 @@ def test_weapon_text_keeps_the_two_exports_apart(written):
 
 
 def test_seasonal_charts_are_labelled_and_in_drawing_order(written):
-    charts = {entry.chart: chart(written["seasonal_trends_report"], entry.chart) for entry in CHARTS}
+    charts = {entry.name: chart(written["seasonal_trends_report"], entry.name) for entry in CHARTS}
     assert [points[0]["title"] for points in charts.values()] == [entry.title for entry in CHARTS]
     xs = {name: [point["x"] for point in points] for name, points in charts.items()}
     assert xs["type"] == ["ROBBERY", "THEFT", "VANDALISM", "ASSAULT, AGGRAVATED"]
