@@ -19,9 +19,9 @@ def count_known(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return counts.where(" AND ".join(f"{key} IS NOT NULL" for key in counts.columns))
 
 
-def add_up(counts: DataFrame, *keys: Column | str, name: str = "n") -> DataFrame:
+def add_up(counts: DataFrame, *keys: Column | str) -> DataFrame:
     """Roll counts up to coarser keys."""
-    return counts.groupBy(*keys).agg(F.expr(f"sum(n) AS {name}"))
+    return counts.groupBy(*keys).agg(F.expr("sum(n) AS n"))
 
 
 def overall(summary: DataFrame, aggregate: str = "sum(n)") -> Column:

@@ -1,5 +1,6 @@
 """Finding the keys that hold too many rows for one task, and joining in spite of them."""
 
+import logging
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from beatbook.settings import BROADCAST_BYTES, HEAVY_KEY_ROWS
 from beatbook.sources.workspace import checkpoint, checkpoint_and_measure, observed
 
+_log = logging.getLogger(__name__)
+
 # How often the probe meets the lightest heavy key, which puts its error at about 5%.
 _SIGHTINGS = 500
 _BYTES_PER_FIELD = 16
@@ -56,9 +59,11 @@ def find_heavy_keys(rows: DataFrame, keys: Sequence[str], prepare: Step | None =
     sizes, seen = observed(sizes, total="coalesce(sum(_n), 0)", largest="coalesce(max(_n), 0)")
     candidates = checkpoint(sizes.where(f"_n >= {least_seen}"))
 
-    threshold = max(least_seen, seen.get["total"] / (2 * _shuffle_partitions(rows)))
-    if seen.get["largest"] < threshold:
+    total, largest = seen.get["total"], seen.get["largest"]
+    threshold = max(least_seen, total / (2 * _shuffle_partitions(rows)))
+    if largest < threshold:
         return None
+    _log.info("Splitting heavy values of %s; the largest has %.0f%% of the rows", keys, 100 * largest / total)
     return HeavyKeys(keys, candidates.where(f"_n >= {threshold}").selectExpr(f"struct({', '.join(keys)}) AS _heavy"))
 
 
@@ -83,6 +88,7 @@ class Lookup:
         if self.size <= BROADCAST_BYTES.of(rows.sparkSession):
             return rows.join(F.broadcast(self.table), self.keys, how)
         tasks = max(_shuffle_partitions(rows), math.ceil(self.size / _LOOKUP_BYTES_PER_TASK))
+        _log.info("Shuffling a lookup on %s of %d bytes over %d tasks", self.keys, self.size, tasks)
         shuffled = self.table.repartition(tasks, *self.keys).hint("shuffle_hash")
         heavy = find_heavy_keys(rows, self.keys)
         if heavy is None:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.dates import parse_day
 from beatbook.functions.places import is_located
+from beatbook.operators.skew import Lookup
 from beatbook.sources.outputs import Output, write_figures, write_table
 from beatbook.sources.workspace import observed
 
@@ -29,10 +30,11 @@ def violations(incidents: DataFrame, crime_codes: DataFrame, districts: DataFram
     Besides the rules on single rows there is ``repeated``, which all rows of a number break if it has several.
     """
     broken = _breaks_rule()
-    checked = (
-        incidents.join(crime_codes.selectExpr("crm_cd", "true AS code_listed"), "crm_cd", "left")
-        .join(districts.selectExpr("rpt_dist_no", "area", "true AS district_listed"), ["rpt_dist_no", "area"], "left")
-        .withColumns({"occurred": parse_day("date_occ"), "reported": parse_day("date_rptd")})
+    listed_codes = Lookup(crime_codes.selectExpr("crm_cd", "true AS code_listed"), ["crm_cd"])
+    district = ["rpt_dist_no", "area"]
+    listed_districts = Lookup(districts.selectExpr(*district, "true AS district_listed"), district)
+    checked = listed_districts.join(listed_codes.join(incidents)).withColumns(
+        {"occurred": parse_day("date_occ"), "reported": parse_day("date_rptd")}
     )
     per_report = checked.groupBy("dr_no").agg(
         *(F.count_if(condition).alias(rule) for rule, condition in broken.items()),

@@ -10,6 +10,7 @@ Nothing is renamed or deleted, so this holds on object stores too. An output has
 """
 
 import json
+import logging
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -19,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.sources import files
 
+_log = logging.getLogger(__name__)
+
 _FOLDER = re.compile(r"version=(\d+)")
 _MARKER = re.compile(r"_(\d+)\.(\w+)")
 
@@ -63,8 +66,10 @@ class Output:
     def publish(self, label: str = "complete") -> Iterator[str]:
         """Yield a new folder to write into. It becomes current if the block ends without an error."""
         number = f"{max((int(entry[1]) for entry in self._entries(_FOLDER, _MARKER)), default=0) + 1:06d}"
-        yield f"{self.root}/version={number}"
+        folder = f"{self.root}/version={number}"
+        yield folder
         files.write_file(self.spark, f"{self.root}/_{number}.{label}")
+        _log.info("Published %s", folder)
 
     def _entries(self, *patterns: re.Pattern) -> list[re.Match]:
         names = files.list_names(self.spark, self.root)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from beatbook.functions.cases import is_armed, or_unknown
 from beatbook.functions.codes import code_list
+from beatbook.operators.skew import Lookup
 from beatbook.streaming.live import FilingsTable
 
 
@@ -65,9 +66,10 @@ class WeeklyMoGroupCounts(FilingsTable):
 
     def _added_to_stored(self, filings: DataFrame) -> DataFrame:
         week_start = F.expr("date_sub(date(changed_at), weekday(changed_at)) AS week_start")
+        occurrences = filings.select("update_id", week_start, F.explode(code_list()).alias("mo_code"))
         added = (
-            filings.select("update_id", week_start, F.explode(code_list()).alias("mo_code"))
-            .join(self.groups, "mo_code", "left")
+            Lookup(self.groups, ["mo_code"])
+            .join(occurrences)
             .groupBy("week_start", or_unknown("mo_group").alias("mo_group"))
             .agg(F.expr("count(*) AS n_occurrences"), F.expr("count(DISTINCT update_id) AS n_filings"))
         )
