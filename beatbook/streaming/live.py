@@ -1,6 +1,7 @@
 """What the live tables have in common: their source, their settings and the way they are started."""
 
 import re
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -19,6 +20,9 @@ _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 # Spark would otherwise skip a file that lands with a timestamp a week behind the newest.
 _ANY_AGE = "36500d"
 
+# Starting a query changes session settings for a moment, so queries start one at a time.
+_STARTING = threading.Lock()
+
 
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The files of a table as they land. A backlog is worked off in batches that suit the size of the cluster."""
@@ -50,7 +54,7 @@ class LiveTable(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Follow the stream, resuming where an earlier run stopped. `trigger` is as for `DataStreamWriter.trigger`."""
         writer = self._writer(stream).option("checkpointLocation", f"{self.root}/checkpoint")
-        with _state_defaults(self.spark):
+        with _STARTING, _state_defaults(self.spark):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

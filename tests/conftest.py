@@ -4,10 +4,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from beatbook import settings
 from beatbook.schema import TABLES
 from tests.awkward_data import write_awkward_data
-from tests.helpers import add_file, configured
+from tests.helpers import AS_IF_LARGE, add_file, configured
 
 
 @pytest.fixture(scope="session")
@@ -16,9 +15,8 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "4g")
-        # Tests run thousands of short queries, which the optimising compiler would only slow down.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         # A zone far from UTC and with summer time shows up anything that depends on it.
@@ -62,14 +60,5 @@ def any_dir(request) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Makes a few rows take the ways meant for billions: no broadcasts, heavy keys, slices and divided cells."""
-    thresholds = {
-        settings.HEAVY_KEY_ROWS.key: 5,
-        settings.BROADCAST_BYTES.key: 0,
-        settings.EDGES_PER_TASK.key: 50,
-        settings.CROWDED_CELL_ROWS.key: 4,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-    }
-    with configured(spark, thresholds):
+    with configured(spark, AS_IF_LARGE):
         yield

@@ -2,7 +2,8 @@
 
 import datetime
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -10,9 +11,11 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from beatbook import settings
 from beatbook.plain_sql import with_views
 from beatbook.schema import COLUMNS, HEADERS, INCIDENTS, LINES, TABLES, UPDATES
 from beatbook.sources.tables import literal_table
@@ -20,6 +23,16 @@ from beatbook.sources.tables import literal_table
 HEADER_LINE = ",".join(HEADERS)
 FEED_START = datetime.datetime(2024, 1, 1)
 
+# Makes a few rows take the ways meant for billions: no broadcasts, heavy keys, slices and divided cells.
+AS_IF_LARGE = {
+    settings.HEAVY_KEY_ROWS.key: 5,
+    settings.BROADCAST_BYTES.key: 0,
+    settings.EDGES_PER_TASK.key: 50,
+    settings.CROWDED_CELL_ROWS.key: 4,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
+
 # A made-up report that keeps every rule.
 PLAIN_REPORT = dict.fromkeys(COLUMNS) | {
     "dr_no": "1",
@@ -138,3 +151,14 @@ def configured(spark: SparkSession, values: dict) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def side_by_side(request: pytest.FixtureRequest, run: Callable[[str], object]) -> Iterator[dict[str, Future]]:
+    """Start `run` for the ``name`` of each selected test of a fixture, since one small job leaves most cores idle."""
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    pool = ThreadPoolExecutor(max_workers=6)
+    try:
+        yield {name: pool.submit(run, name) for name in dict.fromkeys(test.callspec.params["name"] for test in tests)}
+    finally:
+        pool.shutdown(cancel_futures=True)

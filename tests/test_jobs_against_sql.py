@@ -4,26 +4,27 @@ import pytest
 
 from beatbook.catalog import JOBS
 from beatbook.plain_sql import statements
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import AS_IF_LARGE, assert_same_rows, configured, run_sql, side_by_side
 
 STATEMENTS = statements()
 
-pytestmark = pytest.mark.parametrize("name", STATEMENTS)
+# The fixture that names each data folder, and the settings to run it with.
+CIRCUMSTANCES = {"data_dir": {}, "awkward_dir": AS_IF_LARGE, "empty_dir": {}}
 
 
-def compare(spark, name, folder) -> int:
-    expected = run_sql(folder, STATEMENTS[name])
-    assert_same_rows(JOBS[name](spark, folder), expected)
-    return len(expected)
+@pytest.fixture(scope="module", params=CIRCUMSTANCES)
+def comparisons(request, spark):
+    folder = request.getfixturevalue(request.param)
 
+    def compare(name: str) -> None:
+        expected = run_sql(folder, STATEMENTS[name])
+        assert len(expected) > 0 or request.param == "empty_dir"
+        assert_same_rows(JOBS[name](spark, folder), expected)
 
-def test_on_sample_data(spark, data_dir, name):
-    assert compare(spark, name, data_dir) > 0
+    with configured(spark, CIRCUMSTANCES[request.param]), side_by_side(request, compare) as running:
+        yield running
 
 
-def test_on_awkward_data_as_if_it_were_large(spark, awkward_dir, as_if_large, name):
-    assert compare(spark, name, awkward_dir) > 0
-
-
-def test_on_empty_tables(spark, empty_dir, name):
-    compare(spark, name, empty_dir)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_matches_its_statement(comparisons, name):
+    comparisons[name].result()

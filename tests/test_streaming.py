@@ -4,6 +4,7 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from beatbook.catalog import JOBS
 from beatbook.plain_sql import statements
@@ -12,7 +13,17 @@ from beatbook.streaming import jobs
 from beatbook.streaming.counts import DailyAreaCounts
 from beatbook.streaming.csv_load import NormalizedLoad
 from beatbook.streaming.live import read_stream
-from tests.helpers import HEADER_LINE, add_file, assert_same_rows, csv_line, numbered, run_sql, tuples, update
+from tests.helpers import (
+    HEADER_LINE,
+    add_file,
+    assert_same_rows,
+    csv_line,
+    numbered,
+    run_sql,
+    side_by_side,
+    tuples,
+    update,
+)
 
 STREAMED = ("incident_updates.parquet", "incident_lines_big.parquet")
 
@@ -25,17 +36,30 @@ def forget_last_commit(output: Path) -> None:
         (commits / name).unlink(missing_ok=True)
 
 
+@pytest.fixture(scope="class")
+def interrupted_runs(request, spark, awkward_dir, tmp_path_factory):
+    """Each job run anew as each of three files lands, with the second batch replayed."""
+    root = tmp_path_factory.mktemp("interrupted")
+
+    def run(name: str) -> DataFrame:
+        landing, output = root / name / "landing", root / name / "output"
+        shutil.copytree(awkward_dir, landing, ignore=lambda path, names: names if Path(path).name in STREAMED else [])
+        for part in range(3):
+            for table in STREAMED:
+                shutil.copy(Path(awkward_dir, table, f"part-{part}.parquet"), landing / table)
+            result = JOBS[name](spark, str(landing), str(output))
+            if part == 1:
+                forget_last_commit(output)
+        return result
+
+    with side_by_side(request, run) as running:
+        yield running
+
+
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if job.__module__ == jobs.__name__])
-def test_restarts_and_replays_change_nothing(spark, awkward_dir, tmp_path, name):
-    landing, output = tmp_path / "landing", tmp_path / "output"
-    shutil.copytree(awkward_dir, landing, ignore=lambda folder, names: names if Path(folder).name in STREAMED else [])
-    for part in range(3):
-        for table in STREAMED:
-            shutil.copy(Path(awkward_dir, table, f"part-{part}.parquet"), landing / table)
-        result = JOBS[name](spark, str(landing), str(output))
-        if part == 1:
-            forget_last_commit(output)
-    assert_same_rows(result, run_sql(awkward_dir, statements()[name]))
+class TestInterruptedRuns:
+    def test_restarts_and_replays_change_nothing(self, interrupted_runs, awkward_dir, name):
+        assert_same_rows(interrupted_runs[name].result(), run_sql(awkward_dir, statements()[name]))
 
 
 def test_many_batches_leave_the_same_counts_in_fewer_parts(spark, tmp_path):
