@@ -13,9 +13,10 @@ from beatbook.operators.once import derive, shared
 from beatbook.operators.skew import Lookup
 from beatbook.schema import COLUMNS, DATE_COLUMNS, DECIMAL_COLUMNS, INTEGER_COLUMNS, LOADED_INCIDENTS
 from beatbook.sources import files
-from beatbook.sources.csv_export import cut_lines
+from beatbook.sources.csv_export import cut_lines, failed_lines, place_columns
 from beatbook.sources.outputs import Output, write_table
 from beatbook.sources.tables import literal_table
+from beatbook.sources.workspace import scratch_folder
 
 REQUIRED_COLUMNS = ("dr_no", "date_rptd", "date_occ", "crm_cd_desc", "vict_age")
 
@@ -29,10 +30,10 @@ _TOTALS = "file_name string, n_headers bigint, n_accepted bigint, n_rejected big
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Append the 28 typed columns, the line's ``kind`` and the first ``reason``, if any, not to load it.
+    """Each line's place, its ``kind``, the first ``reason``, if any, not to load it, and its 28 typed columns.
 
     The reasons are ``blank``, ``quoting``, ``field_count``, ``missing`` (a required field is empty),
-    ``number`` and ``date``. A header has none.
+    ``number`` and ``date``. A header has none. Only a line with a reason keeps its ``raw_line``.
     """
     # Cutting and converting in one step would generate a method too long for the JVM to compile.
     text = shared(cut_lines(lines, COLUMNS).drop("fields"))
@@ -43,22 +44,21 @@ def check_lines(lines: DataFrame) -> DataFrame:
                       WHEN {_any_unreadable(INTEGER_COLUMNS + DECIMAL_COLUMNS)} THEN 'number'
                       WHEN {_any_unreadable(DATE_COLUMNS)} THEN 'date' END"""
     values = (f"_{name} AS {name}" if name in _READERS else name for name in COLUMNS)
-    return derive(read, reason=F.expr(reason)).selectExpr(*lines.columns, "kind", "reason", *values)
+    return derive(read, reason=F.expr(reason)).selectExpr(
+        *place_columns(lines), "kind", "reason", "IF(reason IS NULL, NULL, raw_line) AS raw_line", *values
+    )
 
 
 def _any_unreadable(columns: Sequence[str]) -> str:
     return " OR ".join(f"({name} IS NOT NULL AND _{name} IS NULL)" for name in columns)
 
 
-def bad_lines(lines: DataFrame) -> DataFrame:
-    """The lines that cannot be loaded, unchanged, each with its place and reason."""
-    return check_lines(lines).where("reason IS NOT NULL").select("file_name", "line_no", "reason", "raw_line")
-
-
 def quarantine(lines: DataFrame, output: str) -> DataFrame:
-    """Publish the `bad_lines` for their sender to repair, with ``counts`` per file and reason."""
-    with Output(lines.sparkSession, output).publish() as folder:
-        quarantined = write_table(bad_lines(lines), f"{folder}/lines")
+    """Publish the ``lines`` that cannot be loaded, each with its reason, and ``counts`` per file and reason."""
+    spark = lines.sparkSession
+    with scratch_folder(spark, "checked") as scratch, Output(spark, output).publish() as folder:
+        checked = write_table(check_lines(lines).drop(*COLUMNS), f"{scratch}/lines")
+        quarantined = write_table(failed_lines(checked), f"{folder}/lines")
         count_all(quarantined, "file_name", "reason").write.parquet(f"{folder}/counts")
     return quarantined
 
@@ -67,7 +67,7 @@ class LoadedTable:
     """Everything loaded into one folder so far.
 
     A load is one pass over its lines and one version of the output, holding the ``accepted`` rows by
-    year of occurrence, the ``rejected`` lines and ``totals`` per file. A file is known by its name
+    year of occurrence, the ``quarantine`` and ``totals`` per file. A file is known by its name
     and is loaded once, so a load can be repeated, or pointed at a growing folder, without harm.
     """
 
@@ -82,14 +82,12 @@ class LoadedTable:
         sorted_out = check_lines(lines).selectExpr(
             "CASE WHEN kind = 'header' THEN 'header' WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS part",
             "IF(reason IS NULL, year(date_occ), NULL) AS year",
-            "file_name",
-            "line_no",
-            "reason",
-            "IF(reason IS NULL, NULL, raw_line) AS raw_line",
-            *COLUMNS,
+            "* EXCEPT (kind)",
         )
         with self.output.publish() as folder:
-            write_table(sorted_out, folder, partition_by=["part", "year"]).groupBy("file_name").agg(
+            stored = write_table(sorted_out, folder, partition_by=["part", "year"])
+            failed_lines(stored).write.parquet(f"{folder}/part=quarantine")
+            stored.groupBy("file_name").agg(
                 F.expr("count_if(part = 'header') AS n_headers"),
                 F.expr("count_if(part = 'accepted') AS n_accepted"),
                 F.expr("count_if(part = 'rejected') AS n_rejected"),
@@ -101,7 +99,7 @@ class LoadedTable:
 
     def rejected(self) -> DataFrame:
         """The quarantined lines."""
-        return self._read("rejected", _REJECTED)
+        return self._read("quarantine", _REJECTED)
 
     def totals(self) -> DataFrame:
         """Per file, its headers, accepted and rejected lines, which add up to all its lines."""

@@ -8,9 +8,12 @@ from beatbook.sources.tables import BIG_EXPORT, EXPORT, read_export, table_or_cs
 from beatbook.sources.workspace import new_folder
 
 
+def _exports(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    return {source: table_or_csv_path(spark, data_dir, source) for source in (EXPORT, BIG_EXPORT)}
+
+
 def _run(report: Report, spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
-    lines = {source: read_export(spark, data_dir, source) for source in report.columns}
-    return report.run(spark, lines, output or new_folder(spark, report.name))
+    return report.run(spark, _exports(spark, data_dir), output or new_folder(spark, report.name))
 
 
 def seasonal_trends_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -40,8 +43,7 @@ def mo_code_report(spark: SparkSession, data_dir: str, output: str | None = None
 
 def run_all_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write whichever of the five reports are not complete yet, and account for every input line."""
-    inputs = {source: table_or_csv_path(spark, data_dir, source) for source in (EXPORT, BIG_EXPORT)}
-    return runner.run_reports(spark, inputs, output or new_folder(spark, "reports"))
+    return runner.run_reports(spark, _exports(spark, data_dir), output or new_folder(spark, "reports"))
 
 
 def safest_areas_legacy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """What the reports have in common: parsing an export once, accounting for its lines, and publishing."""
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatbook.schema import COLUMNS
-from beatbook.sources.csv_export import cut_lines
+from beatbook.sources.csv_export import cut_lines, failed_lines, place_columns, read_lines
 from beatbook.sources.outputs import Output, write_figures, write_table
 from beatbook.sources.workspace import observed, scratch_folder
 
@@ -32,10 +32,10 @@ class Report:
     columns: Mapping[str, Sequence[str]]
     write: Callable[[Mapping[str, ParsedExport], str], DataFrame]
 
-    def run(self, spark: SparkSession, lines: Mapping[str, DataFrame], output: str) -> DataFrame:
-        """Publish this report alone, from the lines of its exports, and return its figures."""
+    def run(self, spark: SparkSession, inputs: Mapping[str, str], output: str) -> DataFrame:
+        """Publish this report alone, from the paths of its exports, and return its figures."""
         with scratch_folder(spark, "records") as scratch:
-            return self.publish(parse_exports(lines, [self], scratch), Output(spark, output))
+            return self.publish(parse_exports(spark, inputs, [self], scratch), Output(spark, output))
 
     def publish(self, exports: Mapping[str, ParsedExport], output: Output, label: str = "complete") -> DataFrame:
         """Write the report with the lines that it set aside and its line counts, as one version of `output`."""
@@ -48,28 +48,35 @@ class Report:
         return figures
 
 
-def parse_exports(lines: Mapping[str, DataFrame], reports: Sequence[Report], folder: str) -> dict[str, ParsedExport]:
-    """Read each export once, keeping in `folder` just the columns that the reports need and the damaged lines."""
-    needed = {(source, name) for report in reports for source, names in report.columns.items() for name in names}
-    return {
-        source: _parse(rows, [name for name in COLUMNS if (source, name) in needed], f"{folder}/{source}")
-        for source, rows in lines.items()
+def parse_exports(
+    spark: SparkSession, inputs: Mapping[str, str], reports: Sequence[Report], folder: str
+) -> dict[str, ParsedExport]:
+    """Read each input path once, keeping in `folder` just the columns that the reports need and the damaged lines."""
+    needed: dict[str, set[str]] = defaultdict(set)
+    for report in reports:
+        for source, columns in report.columns.items():
+            needed[inputs[source]].update(columns)
+    parsed = {
+        path: _parse(read_lines(spark, path), sorted(columns), f"{folder}/{number}")
+        for number, (path, columns) in enumerate(needed.items())
     }
+    return {source: parsed[path] for source, path in inputs.items() if path in parsed}
 
 
 def _parse(lines: DataFrame, columns: Sequence[str], path: str) -> ParsedExport:
-    damaged = "IF(kind IN ('record', 'header'), NULL, struct(file_name, line_no, kind AS reason, raw_line))"
     parsed, line_counts = observed(
-        cut_lines(lines, columns).selectExpr("kind", f"{damaged} AS damaged", *columns),
+        cut_lines(lines, columns).selectExpr(
+            *place_columns(lines),
+            "kind",
+            "IF(kind IN ('record', 'header'), NULL, kind) AS reason",
+            "IF(reason IS NULL, NULL, raw_line) AS raw_line",
+            *columns,
+        ),
         n_lines="count(*)",
         n_headers="count_if(kind = 'header')",
         n_records="count_if(kind = 'record')",
-        n_set_aside="count(damaged)",
+        n_set_aside="count(reason)",
     )
     stored = write_table(parsed, path)
-    return ParsedExport(
-        lines,
-        records=stored.where("kind = 'record'").selectExpr(*columns),
-        set_aside=stored.where("damaged IS NOT NULL").select("damaged.*"),
-        line_counts=line_counts.get,
-    )
+    records = stored.where("kind = 'record'").selectExpr(*columns)
+    return ParsedExport(lines, records, failed_lines(stored), line_counts.get)

@@ -11,7 +11,6 @@ from beatbook.reports.rankings import MO_CODES, SAFEST_AREAS, WEAPON_RANKINGS
 from beatbook.reports.report import LINE_COUNTS_FILE, Report, parse_exports
 from beatbook.reports.seasonal import SEASONAL_TRENDS
 from beatbook.reports.victims import VICTIM_SUMMARY
-from beatbook.sources.csv_export import read_lines
 from beatbook.sources.outputs import Output, read_figures
 from beatbook.sources.tables import literal_table
 from beatbook.sources.workspace import scratch_folder
@@ -32,7 +31,8 @@ def run_reports(
     row per report and export that accounts for every line.
     """
     reports = [REPORTS[name] for name in dict.fromkeys(names)]
-    stamps = {source: _stamp(spark, inputs[source]) for source in _sources(reports)}
+    sources = {source for report in reports for source in report.columns}
+    stamps = {source: _stamp(spark, inputs[source]) for source in sources}
     runs = [_Run(report, Output(spark, f"{output}/{report.name}"), stamps) for report in reports]
     if unfinished := [run for run in runs if not run.is_finished()]:
         _finish(spark, inputs, unfinished)
@@ -66,11 +66,9 @@ class _Run:
 
 
 def _finish(spark: SparkSession, inputs: Mapping[str, str], runs: Sequence[_Run]) -> None:
-    reports = [run.report for run in runs]
-    lines = {source: read_lines(spark, inputs[source]) for source in _sources(reports)}
     # Side by side, one report's small final steps overlap with another's aggregation.
     with scratch_folder(spark, "records") as scratch, ThreadPoolExecutor(len(runs)) as pool:
-        exports = parse_exports(lines, reports, scratch)
+        exports = parse_exports(spark, inputs, [run.report for run in runs], scratch)
         pending = [
             pool.submit(inheritable_thread_target(spark)(run.report.publish), exports, run.output, run.label)
             for run in runs
@@ -79,10 +77,6 @@ def _finish(spark: SparkSession, inputs: Mapping[str, str], runs: Sequence[_Run]
             result.result()
 
 
-def _sources(reports: Sequence[Report]) -> list[str]:
-    return sorted({source for report in reports for source in report.columns})
-
-
 def _stamp(spark: SparkSession, path: str) -> str:
     """Text that changes when a file under the path is added, removed or rewritten. No content is read."""
     listing = spark.read.format("binaryFile").load(path)

@@ -14,8 +14,6 @@ from beatbook.functions.csv_fields import field_value, split_fields, to_decimal,
 from beatbook.operators.once import derive
 from beatbook.operators.skew import Lookup
 from beatbook.schema import COLUMNS, DECIMAL_COLUMNS, HEADERS, INTEGER_COLUMNS, LINES
-from beatbook.sources.outputs import write_table
-from beatbook.sources.workspace import new_folder
 
 _KIND = f"""CASE WHEN startswith(raw_line, '{HEADERS[0]},') THEN 'header'
                  WHEN raw_line = '' THEN 'blank'
@@ -25,37 +23,45 @@ _KIND = f"""CASE WHEN startswith(raw_line, '{HEADERS[0]},') THEN 'header'
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered lines of an export. A path that ends in ``.parquet`` is a table of lines; any other is CSV."""
+    """The lines of an export. A path that ends in ``.parquet`` is a table of lines; any other is CSV.
+
+    A task cannot know how many lines precede its split of a CSV file. So such lines come with their
+    ``split`` and a ``serial`` in place of ``line_no``, which `with_line_numbers` supplies later.
+    """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(LINES).parquet(path)
-    return _number_lines(spark.read.text(path))
+    return spark.read.text(path).selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS serial",
+        "value AS raw_line",
+    )
+
+
+def place_columns(lines: DataFrame) -> list[str]:
+    """The columns that say where each line stands."""
+    return ["file_name", "line_no"] if "line_no" in lines.columns else ["file_name", "split", "serial"]
 
 
-def _number_lines(text: DataFrame) -> DataFrame:
-    """Number each line within its split, then add the lines of the file's earlier splits.
+def with_line_numbers(stored: DataFrame) -> DataFrame:
+    """Give ``line_no`` to a table that has the `place_columns` of every line of its files.
 
-    The lines are stored first, because two scans of the same files need not cut them at the same places.
+    The table must be a stored one, because two scans of the same files need not split them alike.
     """
-    stored = write_table(
-        text.selectExpr(
-            "_metadata.file_path AS file_name",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS serial",
-            "value AS raw_line",
-        ),
-        new_folder(text.sparkSession, "lines"),
-    )
+    if "line_no" in stored.columns:
+        return stored
     through_split = F.sum("n").over(Window.partitionBy("file_name").orderBy("split"))
     shifts = (
         stored.groupBy("file_name", "split")
         .agg(F.expr("count(*) AS n"), F.expr("max(serial) AS last_serial"))
         .select("file_name", "split", (through_split - F.col("last_serial")).alias("shift"))
     )
-    return (
-        Lookup(shifts, ["file_name", "split"])
-        .join(stored, "inner")
-        .selectExpr("file_name", "serial + shift AS line_no", "raw_line")
-    )
+    return Lookup(shifts, ["file_name", "split"]).join(stored, "inner").withColumn("line_no", F.expr("serial + shift"))
+
+
+def failed_lines(stored: DataFrame) -> DataFrame:
+    """The lines of such a table that have a ``reason`` against them, as their sender needs them for a repair."""
+    return with_line_numbers(stored).where("reason IS NOT NULL").select("file_name", "line_no", "reason", "raw_line")
 
 
 def cut_lines(lines: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
@@ -79,5 +85,5 @@ def typed(records: DataFrame) -> DataFrame:
 
 
 def read_csv_incidents(spark: SparkSession, path: str) -> DataFrame:
-    """The records of CSV files as an incident table, straight from the files and without line numbers."""
-    return typed(text_records(spark.read.text(path).toDF("raw_line")))
+    """The records of CSV files as an incident table."""
+    return typed(text_records(read_lines(spark, path)))

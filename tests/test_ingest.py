@@ -22,13 +22,17 @@ REJECTS = {
 
 
 def test_lines_are_numbered_across_the_splits_of_their_file(spark, tmp_path):
-    texts = {f"{name}.csv": [f"{name} {n}" if n % 7 else "" for n in range(1, 900)] for name in ("a", "b")}
+    texts = {f"{name}.csv": [f"{name} {n}" if n % 7 else csv_line() for n in range(1, 200)] for name in ("a", "b")}
     for name, lines in texts.items():
         (tmp_path / name).write_text("\n".join(lines) + "\n")
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": 1000, "spark.sql.files.openCostInBytes": 0}):
-        found = tuples(read_lines(spark, str(tmp_path)))
-    expected = [(name, number, line) for name, lines in texts.items() for number, line in enumerate(lines, 1)]
-    assert sorted((Path(path).name, number, line) for path, number, line in found) == expected
+    expected = [(name, n, line) for name, lines in texts.items() for n, line in enumerate(lines, 1) if n % 7]
+
+    lines, table = read_lines(spark, str(tmp_path / "*.csv")), load.LoadedTable(spark, str(tmp_path / "table"))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 1500, "spark.sql.files.openCostInBytes": 0}):
+        table.load(lines)
+        quarantined = load.quarantine(lines, str(tmp_path / "quarantine"))
+    for found in (table.rejected().collect(), quarantined.collect()):
+        assert sorted((Path(row.file_name).name, row.line_no, row.raw_line) for row in found) == expected
 
 
 def test_quarantine_gives_the_first_reason_and_counts_it(spark, tmp_path):
