@@ -2,10 +2,9 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from beatbook.operators.once import addressed
-from beatbook.streaming.live import FilingsTable
+from beatbook.streaming.filings import FilingsTable
 
 QUIET_HOURS = 48
 MIN_FILINGS = 3
@@ -25,21 +24,19 @@ class AddressBursts(FilingsTable):
         """The bursts of at least `MIN_FILINGS`, including those that may still grow."""
         return self.table.read().where(f"n >= {MIN_FILINGS}")
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self._folding(self._filings(addressed(stream), "address"), self._merged_with_stored)
+    def _relevant(self, filings: DataFrame) -> DataFrame:
+        return addressed(filings).select("update_id", "changed_at", "address")
 
-    def _merged_with_stored(self, filings: DataFrame) -> DataFrame:
-        # The filings of one slot are all in one burst. Counting them first leaves even the busiest
-        # address with one row per slot.
-        slot = F.window("changed_at", f"{QUIET_HOURS} hours")
-        runs = _united(filings.selectExpr("*", "changed_at AS first_at", "changed_at AS last_at", "1 AS n"), slot)
-        runs = runs.unionByName(self.table.read(matching=filings.select("address")))
+    def _summary(self, filings: DataFrame) -> DataFrame:
+        """The filings of one slot of `QUIET_HOURS` are all in one burst, so even the busiest address has few rows."""
+        runs_of_one = filings.selectExpr("*", "changed_at AS first_at", "changed_at AS last_at", "1 AS n")
+        return _united(runs_of_one, F.window("changed_at", f"{QUIET_HOURS} hours"))
 
+    def _combined(self, rows: DataFrame) -> DataFrame:
         in_time = Window.partitionBy("address").orderBy("first_at", "last_at")
         busy_until = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        after_a_lull = f"count_if(first_at >= busy_until + INTERVAL {QUIET_HOURS} HOURS)"
-        numbered = runs.withColumn("busy_until", busy_until).withColumn("burst", F.expr(after_a_lull).over(in_time))
-        return _united(numbered, F.col("burst"))
+        lulls_so_far = F.expr(f"count_if(first_at >= busy_until + INTERVAL {QUIET_HOURS} HOURS)").over(in_time)
+        return _united(rows.withColumn("busy_until", busy_until).withColumn("burst", lulls_so_far), F.col("burst"))
 
 
 def _united(runs: DataFrame, group: Column) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from beatbook.functions.cases import is_armed, or_unknown
 from beatbook.functions.codes import code_list
 from beatbook.operators.skew import Lookup
-from beatbook.streaming.live import FilingsTable
+from beatbook.sources.workspace import checkpoint
+from beatbook.streaming.filings import FilingsTable
 
 
 class DailyAreaCounts(FilingsTable):
@@ -16,18 +16,18 @@ class DailyAreaCounts(FilingsTable):
     layout = "day date, area string, n bigint, n_armed bigint"
     keys = ("day", "area")
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self._storing(
-            self._filings(stream.where("area IS NOT NULL"), "area", "weapon_desc")
-            .groupBy(F.expr("date(changed_at) AS day"), "area")
-            .agg(F.expr("count(*) AS n"), F.count_if(is_armed()).alias("n_armed"))
-        )
+    def _relevant(self, filings: DataFrame) -> DataFrame:
+        columns = ("update_id", F.expr("date(changed_at) AS day"), "area", is_armed().alias("armed"))
+        return filings.where("area IS NOT NULL").select(*columns)
+
+    def _summary(self, filings: DataFrame) -> DataFrame:
+        return filings.groupBy(*self.keys).agg(F.expr("count(*) AS n"), F.expr("count_if(armed) AS n_armed"))
 
 
 class ArmedSlidingCounts(FilingsTable):
     """Armed filings per area over 24 hours, for periods that start every six hours.
 
-    Counts are kept per weapon, which gives the number of different weapons without a set in the state.
+    Counts are kept per weapon, which gives the number of different weapons without storing sets.
     """
 
     layout = "period_start timestamp_ntz, area string, weapon string, n bigint"
@@ -38,20 +38,20 @@ class ArmedSlidingCounts(FilingsTable):
         by_area = self.table.read().groupBy("period_start", "area")
         return by_area.agg(F.expr("sum(n) AS n"), F.expr("count(*) AS n_weapons"))
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self._storing(
-            self._filings(stream.where("area IS NOT NULL").where(is_armed()), "area", "weapon_desc AS weapon")
-            .groupBy(F.window("changed_at", "24 hours", "6 hours"), "area", "weapon")
-            .count()
-            .selectExpr("window.start AS period_start", "area", "weapon", "count AS n")
-        )
+    def _relevant(self, filings: DataFrame) -> DataFrame:
+        armed = filings.where("area IS NOT NULL").where(is_armed())
+        return armed.selectExpr("update_id", "changed_at", "area", "weapon_desc AS weapon")
+
+    def _summary(self, filings: DataFrame) -> DataFrame:
+        counts = filings.groupBy(F.window("changed_at", "24 hours", "6 hours"), "area", "weapon").count()
+        return counts.selectExpr("window.start AS period_start", "area", "weapon", "count AS n")
 
 
 class WeeklyMoGroupCounts(FilingsTable):
     """Occurrences of each group of modus operandi codes, and the filings that have any, per week from Monday.
 
     Codes that are unlisted or have no group count as ``UNKNOWN``. A filing passes through in exactly
-    one batch, so the distinct counts of the batches can be added up.
+    one batch, so even the distinct counts of the batches can be added up.
     """
 
     layout = "week_start date, mo_group string, n_occurrences bigint, n_filings bigint"
@@ -61,17 +61,16 @@ class WeeklyMoGroupCounts(FilingsTable):
         super().__init__(mo_codes.sparkSession, root, forget_after)
         self.groups = mo_codes.select("mo_code", "mo_group")
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self._folding(self._filings(stream.where("mocodes IS NOT NULL"), "mocodes"), self._added_to_stored)
+    def _relevant(self, filings: DataFrame) -> DataFrame:
+        week_start = "date_sub(date(changed_at), weekday(changed_at)) AS week_start"
+        return filings.where("mocodes IS NOT NULL").selectExpr("update_id", week_start, "mocodes")
 
-    def _added_to_stored(self, filings: DataFrame) -> DataFrame:
-        week_start = F.expr("date_sub(date(changed_at), weekday(changed_at)) AS week_start")
-        occurrences = filings.select("update_id", week_start, F.explode(code_list()).alias("mo_code"))
-        added = (
+    def _summary(self, filings: DataFrame) -> DataFrame:
+        # A lookup may read its rows more than once, and the stream's state should be asked only once.
+        occurrences = checkpoint(filings).withColumn("mo_code", F.explode(code_list()))
+        return (
             Lookup(self.groups, ["mo_code"])
             .join(occurrences)
             .groupBy("week_start", or_unknown("mo_group").alias("mo_group"))
             .agg(F.expr("count(*) AS n_occurrences"), F.expr("count(DISTINCT update_id) AS n_filings"))
         )
-        totals = (F.expr(f"sum({name}) AS {name}") for name in ("n_occurrences", "n_filings"))
-        return added.unionByName(self.table.read()).groupBy(*self.keys).agg(*totals)

@@ -72,6 +72,13 @@ def test_many_batches_leave_the_same_counts_in_fewer_parts(spark, tmp_path):
     assert len({Path(file).parent for file in counts.inputFiles()}) == 2
 
 
+def test_a_batch_of_nothing_but_redeliveries_adds_nothing(spark, tmp_path):
+    for _ in range(2):
+        add_file(tmp_path, "incident_updates", [update(1, hours=0)] * 1000)
+        counts = jobs.stream_daily_area_counts(spark, str(tmp_path), str(tmp_path / "output"))
+        assert [row.n for row in counts.collect()] == [1]
+
+
 def test_a_late_filing_unites_two_bursts(spark, tmp_path):
     def sizes() -> list[int]:
         return [row.n for row in jobs.stream_address_bursts(spark, str(tmp_path), str(tmp_path / "output")).collect()]
