@@ -8,7 +8,7 @@ from beatbook.sources.keyed_table import KeyedTable
 
 
 class IncidentStore:
-    """Stored reports that updates insert, replace and delete, at a cost that follows the updates.
+    """Stored reports that updates insert, replace and delete, without the others being rewritten.
 
     Every row remembers the update that wrote it, and a withdrawal stays behind as a hidden row. So
     an older update that arrives late changes nothing, and batches can be applied twice or in any order.

@@ -1,14 +1,13 @@
 """How likely a case is to be cleared: logistic regression on what is known when it is reported."""
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatbook.functions.cases import age_band, is_cleared
 from beatbook.functions.codes import code_set
 from beatbook.functions.dates import parse_day
-from beatbook.models.features import TEST_YEAR, hasher, save_and_load, split_by_year, tokens
+from beatbook.models.features import TEST_YEAR, class_probabilities, hasher, save_and_load, split_by_year, tokens
 from beatbook.sources.outputs import Output, write_figures, write_table
 from beatbook.sources.workspace import checkpoint_and_measure
 
@@ -33,7 +32,7 @@ def predict_clearance(incidents: DataFrame, output: str, test_year: int = TEST_Y
     with Output(incidents.sparkSession, output).publish() as folder:
         if n_training:
             model = save_and_load([features, _fit(examples, n_training)], f"{folder}/model")
-            scored = model.transform(later).withColumn("probability", vector_to_array(F.col("probability"))[1])
+            scored = model.transform(later).withColumn("probability", class_probabilities()[1])
         else:
             scored = later.withColumn("probability", F.lit(0.5))
         scores = write_table(scored.select("dr_no", "cleared", "probability"), f"{folder}/scores")
@@ -56,8 +55,9 @@ def _described(cases: DataFrame) -> DataFrame:
 
 
 def _fit(examples: DataFrame, n_examples: int) -> LogisticRegressionModel:
-    penalty = _PENALTY / n_examples
-    return LogisticRegression(family="binomial", regParam=penalty, standardization=False, maxIter=20).fit(examples)
+    return LogisticRegression(
+        family="binomial", regParam=_PENALTY / n_examples, standardization=False, maxIter=20, rawPredictionCol=""
+    ).fit(examples)
 
 
 def _quality(scores: DataFrame) -> dict:

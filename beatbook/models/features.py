@@ -18,8 +18,10 @@ def split_by_year(
     incidents: DataFrame, test_year: int, target: str, inputs: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """The dated reports with a known `target`, before `test_year` and from then on. No other `inputs` get through."""
-    reports = dated(spread(incidents.where(f"{target} IS NOT NULL").select("dr_no", "date_occ", target, *inputs)))
-    return reports.where(f"year(day) < {test_year}"), reports.where(f"year(day) >= {test_year}")
+    reports = dated(incidents.where(f"{target} IS NOT NULL")).select("dr_no", "day", target, *inputs)
+    earlier, later = reports.where(f"year(day) < {test_year}"), reports.where(f"year(day) >= {test_year}")
+    # Reports tend to be stored in order of time, which leaves the later ones in few of the partitions.
+    return spread(earlier), spread(later, per_core=4)
 
 
 def tokens(*lists: Column, **categories: Column | str) -> Column:
@@ -32,6 +34,11 @@ def hasher(bits: int) -> HashingTF:
     return HashingTF(inputCol="tokens", outputCol="features", numFeatures=2**bits, binary=True)
 
 
+def class_probabilities() -> Column:
+    """A classifier's dense ``probability`` vector as an array, without the cost of converting it row by row."""
+    return F.unwrap_udt("probability")["values"]
+
+
 def save_and_load(stages: list[Transformer], path: str) -> PipelineModel:
     """The saved copy of a model, so that what is scored now is what later runs will load."""
     PipelineModel(stages).save(path)

@@ -2,14 +2,13 @@
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IndexToString, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.cases import age_band
 from beatbook.functions.codes import code_set
 from beatbook.functions.dates import hour_of
-from beatbook.models.features import TEST_YEAR, hasher, save_and_load, split_by_year, tokens
+from beatbook.models.features import TEST_YEAR, class_probabilities, hasher, save_and_load, split_by_year, tokens
 from beatbook.plans.rankings import top_values
 from beatbook.sources.outputs import Output, write_table
 
@@ -33,7 +32,7 @@ def suggest_crime_code(incidents: DataFrame, output: str, test_year: int = TEST_
     with Output(incidents.sparkSession, output).publish() as folder:
         if codes:
             model = save_and_load(_fit(earlier, codes), f"{folder}/model")
-            scored = model.transform(later).withColumn("confidence", F.array_max(vector_to_array(F.col("probability"))))
+            scored = model.transform(later).withColumn("confidence", F.array_max(class_probabilities()))
         else:
             scored = later.selectExpr("*", "string(NULL) AS suggested_cd", "double(NULL) AS confidence")
         scored = scored.select("dr_no", "crm_cd", "suggested_cd", "confidence")
@@ -53,5 +52,5 @@ def _circumstances() -> Column:
 def _fit(reports: DataFrame, codes: list[str]) -> list:
     features = hasher(_FEATURE_BITS)
     labels = StringIndexerModel.from_labels(codes, inputCol="crm_cd", outputCol="label", handleInvalid="skip")
-    model = NaiveBayes(smoothing=_SMOOTHING).fit(labels.transform(features.transform(reports)))
+    model = NaiveBayes(smoothing=_SMOOTHING, rawPredictionCol="").fit(labels.transform(features.transform(reports)))
     return [features, model, IndexToString(inputCol="prediction", outputCol="suggested_cd", labels=codes)]

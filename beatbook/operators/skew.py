@@ -21,10 +21,10 @@ _LOOKUP_BYTES_PER_TASK = 32 * 1024 * 1024
 Step = Callable[[DataFrame], DataFrame]
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Stored rows in at least one partition per core, ahead of a costly step. Large inputs are left as they are."""
+def spread(rows: DataFrame, per_core: int = 1) -> DataFrame:
+    """Deal stored rows out to all cores ahead of a costly step, unless they have `per_core` partitions for each."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < per_core * cores else rows
 
 
 @dataclass(frozen=True)

@@ -47,7 +47,7 @@ class KeyedTable:
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether that micro-batch of a stream, or a later one, has been upserted."""
-        return any(part.batch_id >= batch_id for part in self._parts())
+        return self._last_batch() >= batch_id
 
     def read(self, matching: DataFrame | None = None, where: Column | str = "true") -> DataFrame:
         """The current rows, or just those `matching` a row of another table and a condition.
@@ -77,19 +77,27 @@ class KeyedTable:
         rows = rows.selectExpr(*self.schema.names)
         if absorbed:
             rows = self._merge([*map(self._rows, absorbed), checkpoint(rows)])
-        with self.output.publish(f"tier{tier}" if batch_id is None else f"tier{tier}_batch{batch_id}") as folder:
+        with self.output.publish(self._label(tier, batch_id)) as folder:
             rows.write.parquet(f"{folder}/rows")
             yield folder
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        with self.output.publish(f"tier{_SNAPSHOT_TIER}") as folder:
+        with self.output.publish(self._label(_SNAPSHOT_TIER)) as folder:
             rows.selectExpr(*self.schema.names).write.parquet(f"{folder}/rows")
 
     def compact(self) -> None:
         """Rewrite the table as one snapshot, after which no earlier version is read."""
         self.replace(self.read())
 
+    def _label(self, tier: int, batch_id: int | None = None) -> str:
+        """Every part names the last batch so far, which therefore outlives the parts that it absorbs."""
+        batch_id = self._last_batch() if batch_id is None else batch_id
+        return f"tier{tier}" if batch_id < 0 else f"tier{tier}_batch{batch_id}"
+
+    def _last_batch(self) -> int:
+        return max((part.batch_id for part in self._live_parts()), default=-1)
+
     def _parts(self) -> Iterator[_Part]:
         for version in self.output.versions():
             tier, batch_id = _LABEL.fullmatch(version.label).groups(default="-1")

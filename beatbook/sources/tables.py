@@ -22,9 +22,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def table_or_csv_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """The Parquet table of that name if there is one, otherwise the CSV files."""
-    path = table_path(data_dir, name)
-    return path if files.exists(spark, path) else f"{data_dir}/{name}.csv"
+    """The Parquet table of that name, unless there are only CSV files."""
+    table, csv = table_path(data_dir, name), f"{data_dir}/{name}.csv"
+    return csv if not files.exists(spark, table) and files.exists(spark, csv) else table
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from beatbook.schema import TABLES
+from beatbook.sources import files
 from beatbook.sources.tables import table_path
 
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
@@ -22,8 +23,11 @@ _STARTING = threading.Lock()
 
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The files of a table as they land. A backlog is worked off in batches that suit the size of the cluster."""
+    path = table_path(data_dir, name)
+    if not files.exists(spark, path):
+        raise FileNotFoundError(path)
     # The file source takes a folder or a pattern, but not a plain file. A pattern for the exact name serves for both.
-    pattern = re.sub(r"(.)$", r"[\1]", table_path(data_dir, name))
+    pattern = re.sub(r"(.)$", r"[\1]", path)
     return (
         spark.readStream.schema(TABLES[name])
         .option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
@@ -55,7 +59,11 @@ class LiveTable(ABC):
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived, stop, and return the result."""
-        self.start(stream, availableNow=True).awaitTermination()
+        query = self.start(stream, availableNow=True)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
         return self.read()
 
 

@@ -112,6 +112,11 @@ def test_damaged_lines_are_quarantined_beside_the_records(spark, tmp_path):
     assert sorted(tuples(table.quarantined())) == [("a.csv", 3, "blank", ""), ("a.csv", 4, "quoting", '1,"2')]
 
 
+def test_a_missing_table_is_an_error_rather_than_a_silent_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_stream(spark, str(tmp_path), "incident_updates")
+
+
 def test_a_stream_leaves_the_session_as_it_was(spark, tmp_path):
     add_file(tmp_path, "incident_updates", [update(1, hours=0)])
     before = spark.conf.getAll
