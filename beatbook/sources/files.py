@@ -23,12 +23,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def write_file(spark: SparkSession, path: str, text: str = "") -> None:
+def write_file(spark: SparkSession, path: str, content: str | bytes = "") -> None:
     """Create a small file. Fails if it exists."""
     file_system, location = locate(spark, path)
     stream = file_system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
     finally:
         stream.close()
 
