@@ -1,29 +1,31 @@
 """A small causal self-attention language model in NumPy: one layer with one head and a residual connection.
 
-The softmax is factored by class (Goodman, 2001). The network predicts the next token's class, and the
-token's share of its class comes from the corpus counts. The probabilities of all tokens sum to one,
-at a cost that does not grow with the vocabulary.
+The softmax is factored by class (Goodman, 2001). The network says how much likelier than usual each class
+is to come next, and a token's share of its class comes from the corpus counts. The probabilities of all
+tokens sum to one, at a cost that does not grow with the vocabulary. Logits and the loss are in bits.
 """
 
+import functools
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
 import numpy as np
+from numpy.random import Generator
 
 from beatbook.llm import ragged
 
 _TOKENS_PER_BATCH = 2048
-_LEARNING_RATE = 0.15
+_LEARNING_RATE = 0.25
 _INITIAL_SQUARES = 1e-6
-_LARGEST_EXPONENT = 30
+_LARGEST_EXPONENT = 40
 
 
 @dataclass(frozen=True)
 class Architecture:
     """The sizes of the model. After the first, every window begins with the last `overlap` tokens of the one before."""
 
-    width: int = 16
+    width: int = 8
     window: int = 16
     overlap: int = 4
     n_classes: int = 32
@@ -59,8 +61,8 @@ class AttentionModel:
 
     architecture: Architecture
     token_class: np.ndarray
-    log_share: np.ndarray
-    class_bias: np.ndarray
+    token_bits: np.ndarray
+    class_priors: np.ndarray
     weights: np.ndarray
     squares: np.ndarray
 
@@ -77,9 +79,9 @@ class AttentionModel:
         n_rows = len(counts) + architecture.window + 2 * architecture.width + len(class_mass)
         weights = np.random.default_rng(0).normal(0, 0.1, (n_rows, architecture.width)).astype(np.float32)
         weights[-len(class_mass) :] = 0
-        log_share = np.log(smoothed / class_mass[token_class]).astype(np.float32)
-        class_bias = np.log(class_mass / class_mass.sum()).astype(np.float32)[:, None]
-        return cls(architecture, token_class, log_share, class_bias, weights, np.full_like(weights, _INITIAL_SQUARES))
+        token_bits = np.log2(smoothed / smoothed.sum()).astype(np.float32)
+        priors = (class_mass / class_mass.sum()).astype(np.float32)
+        return cls(architecture, token_class, token_bits, priors, weights, np.full_like(weights, _INITIAL_SQUARES))
 
     def copy(self) -> Self:
         """A model that can be trained without changing this one."""
@@ -91,12 +93,12 @@ class AttentionModel:
         layers = self._layers()
         for batch in self._batches(ids, offsets):
             odds = self._forward(layers, batch.inputs).class_odds
-            of_class = odds.take(self._target_cells(batch)) / odds.sum(axis=0)
-            logs = np.log(of_class).reshape(batch.targets.shape) + self.log_share[batch.targets]
-            np.add.at(totals, batch.texts, np.einsum("wt,wt->w", logs, batch.scored).astype(np.float64))
-        return totals / np.log(10)
+            lift = odds.take(_cells(self.token_class[batch.targets.ravel()])) / (self.class_priors @ odds)
+            bits = np.log2(lift).reshape(batch.targets.shape) + self.token_bits[batch.targets]
+            np.add.at(totals, batch.texts, np.einsum("wt,wt->w", bits, batch.scored).astype(np.float64))
+        return totals * np.log10(2)
 
-    def train(self, ids: np.ndarray, offsets: np.ndarray, random: np.random.Generator) -> None:
+    def train(self, ids: np.ndarray, offsets: np.ndarray, random: Generator) -> None:
         """Learn from every token of the texts once, in batches of shuffled windows."""
         layers, dense = self._layers(), np.arange(len(self.token_class), len(self.weights))
         for batch in self._batches(ids, offsets, random):
@@ -109,7 +111,7 @@ class AttentionModel:
         sizes = len(self.token_class), self.architecture.window, self.architecture.width, self.architecture.width
         return _Layers(*np.split(self.weights, np.cumsum(sizes)))
 
-    def _batches(self, ids: np.ndarray, offsets: np.ndarray, random: np.random.Generator | None = None) -> Iterator[_Batch]:
+    def _batches(self, ids: np.ndarray, offsets: np.ndarray, random: Generator | None = None) -> Iterator[_Batch]:
         """Overlapping windows. Where one runs past its text, the causal mask hides the excess from what is scored."""
         window, overlap = self.architecture.window, self.architecture.overlap
         stride = window - overlap
@@ -135,27 +137,24 @@ class AttentionModel:
         embedded = layers.embedding.take(inputs, axis=0)
         embedded += layers.position
         queries = _project(embedded, layers.query_key)
-        attention = _exp(queries @ np.ascontiguousarray(embedded.mT))
-        attention *= np.tri(inputs.shape[1], dtype=np.float32)
+        attention = _exp2(queries @ np.ascontiguousarray(embedded.mT))
+        attention *= _causal_mask(inputs.shape[1])
         attention /= _row_sums(attention)
         attended = attention @ embedded
         hidden = _project(attended, layers.value)
         hidden += embedded
-        logits = layers.output @ _flat(hidden).T
-        logits += self.class_bias
-        return _Activations(embedded, queries, attention, attended, hidden, _exp(logits))
-
-    def _target_cells(self, batch: _Batch) -> np.ndarray:
-        return self.token_class[batch.targets.ravel()] * batch.targets.size + np.arange(batch.targets.size)
+        return _Activations(embedded, queries, attention, attended, hidden, _exp2(layers.output @ _flat(hidden).T))
 
     def _gradient(self, layers: _Layers, batch: _Batch) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of a batch, and the gradient of its loss per position for their embeddings and all other layers."""
-        embedded, queries, attention, attended, hidden, d_logits = self._forward(layers, batch.inputs)
+        embedded, queries, attention, attended, hidden, errors = self._forward(layers, batch.inputs)
         weight = batch.scored.ravel() / np.float32(_TOKENS_PER_BATCH)
-        d_logits *= weight / d_logits.sum(axis=0)
-        d_logits.ravel()[self._target_cells(batch)] -= weight
+        classes, priors = self.token_class[batch.targets.ravel()], self.class_priors
+        # The gradient for a logit is its error times its class's prior, which is cheaper to apply to the weights.
+        errors *= weight / (priors @ errors)
+        errors.ravel()[_cells(classes)] -= weight / priors[classes]
 
-        d_hidden = (d_logits.T @ layers.output).reshape(hidden.shape)
+        d_hidden = (errors.T @ (priors[:, None] * layers.output)).reshape(hidden.shape)
         d_attended = _project(d_hidden, layers.value.T)
         d_scores = d_attended @ np.ascontiguousarray(embedded.mT)
         d_scores -= _row_sums(d_scores * attention)
@@ -165,18 +164,28 @@ class AttentionModel:
         for term in (d_hidden, attention.mT @ d_attended, d_scores.mT @ queries):
             d_embedded += term
 
-        tokens, which = _distinct(batch.inputs.ravel())
-        cells = (which[:, None] * hidden.shape[-1] + np.arange(hidden.shape[-1])).ravel()
+        tokens, which = _distinct(batch.inputs.ravel().astype(np.intp))
+        cells = np.arange(len(tokens) * hidden.shape[-1]).reshape(len(tokens), -1).take(which, axis=0)
         gradients = _Layers(
-            embedding=np.bincount(cells, d_embedded.ravel()).reshape(len(tokens), -1),
+            embedding=np.bincount(cells.ravel(), d_embedded.ravel()).reshape(len(tokens), -1),
             position=d_embedded.sum(axis=0),
             query_key=_flat(embedded).T @ _flat(d_queries),
             value=_flat(attended).T @ _flat(d_hidden),
-            output=d_logits @ _flat(hidden),
+            output=priors[:, None] * (errors @ _flat(hidden)),
         )
         return tokens, np.concatenate(gradients, dtype=self.weights.dtype)
 
 
+@functools.cache
+def _causal_mask(window: int) -> np.ndarray:
+    return np.tri(window, dtype=np.float32)
+
+
+def _cells(classes: np.ndarray) -> np.ndarray:
+    """Where each position's class lies in a flattened table with one row per class."""
+    return classes * len(classes) + np.arange(len(classes))
+
+
 def _distinct(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``np.unique`` with the inverse, without sorting."""
     occurs = np.zeros(int(tokens.max()) + 1, bool)
@@ -199,6 +208,6 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
     return _project(values, np.ones((values.shape[-1],) * 2, values.dtype))
 
 
-def _exp(values: np.ndarray) -> np.ndarray:
+def _exp2(values: np.ndarray) -> np.ndarray:
     """In place, and within bounds so that a softmax neither overflows nor divides by zero."""
-    return np.exp(values.clip(-_LARGEST_EXPONENT, _LARGEST_EXPONENT, out=values), out=values)
+    return np.exp2(values.clip(-_LARGEST_EXPONENT, _LARGEST_EXPONENT, out=values), out=values)
