@@ -6,6 +6,7 @@ tokens sum to one, at a cost that does not grow with the vocabulary. Logits and
 """
 
 import functools
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
@@ -156,7 +157,7 @@ class AttentionModel:
 
         d_hidden = (errors.T @ (priors[:, None] * layers.output)).reshape(hidden.shape)
         d_attended = _project(d_hidden, layers.value.T)
-        d_scores = d_attended @ np.ascontiguousarray(embedded.mT)
+        d_scores = d_attended @ np.multiply(embedded.mT, math.log(2), order="C")
         d_scores -= _row_sums(d_scores * attention)
         d_scores *= attention
         d_queries = d_scores @ embedded
