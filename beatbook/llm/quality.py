@@ -130,30 +130,35 @@ def _n_repeats(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
+def _window_hashes(words: Column, size: int) -> Column:
+    """A hash of the `size` words from each word on, put together from those of the two halves."""
+    if size == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+
+    def paired(halves: Column) -> Column:
+        return F.zip_with(halves, F.slice(halves, size // 2 + 1, F.size(halves)), lambda a, b: F.xxhash64(a, b))
+
+    return let(_window_hashes(words, size - size // 2), paired)
+
+
 def _n_repeat_words(words: Column) -> Column:
     """Most texts are cleared by the hashes of their windows. The others sort the windows and compare the words."""
 
-    def window(start: Column) -> Column:
-        return F.slice(words, start, REPEAT_WINDOW)
+    def line_at(start: Column) -> Column:
+        return F.concat_ws("\t", F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)), start)
 
-    def repeated_starts(windows: Column) -> Column:
-        def has_twin(this: Column, place: Column) -> Column:
-            return (this["key"] == F.get(windows, place - 1)["key"]) | (this["key"] == F.get(windows, place + 1)["key"])
+    def repeated_starts(entries: Column) -> Column:
+        def has_twin(entry: Column, place: Column) -> Column:
+            return (entry[0] == F.get(entries, place - 1)[0]) | (entry[0] == F.get(entries, place + 1)[0])
 
-        return F.sort_array(F.filter(windows, has_twin)["start"])
+        return F.sort_array(F.transform(F.filter(entries, has_twin), lambda entry: entry[1].cast("int")))
 
     def covered(starts: Column) -> Column:
         gains = F.transform(starts, lambda start, i: F.least(start - F.get(starts, i - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(gains, F.lit(0), lambda so_far, gain: so_far + gain)
 
-    def count(hashes: Column) -> Column:
-        def keyed(hashed: Column, place: Column) -> Column:
-            key = F.struct(hashed.alias("hash"), F.concat_ws(" ", window(place + 1)).alias("words"))
-            return F.struct(key.alias("key"), place.alias("start"))
-
-        exact = let(let(F.sort_array(F.transform(hashes, keyed)), repeated_starts), covered)
-        return F.when(_n_repeats(hashes) > 0, exact)
-
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    found = F.when(F.size(words) > REPEAT_WINDOW, let(F.transform(starts, lambda at: F.xxhash64(window(at))), count))
-    return F.coalesce(found, F.lit(0)).cast("long")
+    # Spark sorts strings many times faster than structs, and no word holds a tab.
+    lines = F.sort_array(F.transform(F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1), line_at))
+    exact = let(let(F.transform(lines, lambda line: F.split(line, "\t")), repeated_starts), covered)
+    hashes_differ = let(_window_hashes(words, REPEAT_WINDOW), _n_repeats) == 0
+    return F.when(F.size(words) <= REPEAT_WINDOW, 0).when(hashes_differ, 0).otherwise(exact).cast("long")
