@@ -5,22 +5,20 @@ from pyspark.sql import functions as F
 
 from beatbook.feed.versions import IS_WITHDRAWAL, newer_than_stored
 from beatbook.functions.dates import parse_day
-from beatbook.operators.counting import count_known
-from beatbook.operators.skew import Lookup
+from beatbook.operators.counting import count_all, count_known
 from beatbook.sources.keyed_table import KeyedTable
-from beatbook.sources.outputs import Output, publish_table
 from beatbook.sources.workspace import checkpoint
 
 
 class RestatedCounts:
     """Reports per group, as first counted (``n_before``) and after the updates applied since (``n_after``).
 
-    A ledger holds the update that each changed report is counted under. A batch takes back what its
-    reports contributed and adds what they contribute now, without recounting the others. Ledger and
-    counts become current together, so a batch that is repeated or overtaken changes nothing.
+    A ledger, clustered by report number, holds the groups that each report is counted under. A batch
+    looks up its own reports, takes back what they contributed and adds what they contribute now. Ledger
+    and counts become current together, so a batch that is repeated or overtaken changes nothing.
 
-    `incidents` are the reports that the feed follows, and must not change while the counts are in
-    use. `groups` are expressions over the report columns; a report with a null group is not counted.
+    `incidents` are the reports that the feed follows, and are read only to start the ledger. `groups`
+    are expressions over the report columns; a report with a null group is not counted.
     """
 
     def __init__(self, incidents: DataFrame, root: str, **groups: Column):
@@ -31,30 +29,26 @@ class RestatedCounts:
         layout = self._originals.drop("dr_no").schema.toDDL()
         self._layout = f"{layout}, n_before bigint, n_after bigint"
         entry = f"dr_no string, update_id bigint, changed_at timestamp_ntz, counted boolean, {layout}"
-        self._ledger = KeyedTable(self.spark, f"{root}/restated", entry, ["dr_no"])
-        self._first_count = Output(self.spark, f"{root}/original")
+        self._ledger = KeyedTable(self.spark, root, entry, ["dr_no"])
 
     def counts(self) -> DataFrame:
         """The stored counts. The first call counts the incidents."""
-        if restated := self._ledger.output.current():
-            return self.spark.read.schema(self._layout).parquet(f"{restated.path}/counts")
-        if original := self._first_count.current():
-            return self.spark.read.schema(self._layout).parquet(original.path)
-        counts = count_known(self._originals, *self.groups).selectExpr(*self.groups, "n AS n_before", "n AS n_after")
-        return publish_table(counts, self._first_count.root)
+        if not self._ledger.exists():
+            self._start()
+        return self.spark.read.schema(self._layout).parquet(f"{self._ledger.output.current().path}/counts")
 
     def apply(self, updates: DataFrame) -> None:
         """Restate the counts for a batch of updates."""
+        counts = self.counts()
         entries = updates.select(
             "dr_no", "update_id", "changed_at", F.expr(f"NOT {IS_WITHDRAWAL} AS counted"), *self._group_values
         )
-        changes = checkpoint(newer_than_stored(entries, self._ledger))
-        changed_first_time = Lookup(changes.where("replaced IS NULL").select("dr_no"), ["dr_no"])
+        stored = count_all(self._ledger.read(matching=entries.select("dr_no")), *entries.columns)
+        replacements = checkpoint(newer_than_stored(entries, stored))
+        changes = replacements.drop("replaced").distinct()
         restated = (
-            self.counts()
-            .union(self._adding(changes.where("counted"), 1))
-            .union(self._adding(changes.where("replaced.counted").select("replaced.*"), -1))
-            .union(self._adding(changed_first_time.join(self._originals, "left_semi"), -1))
+            counts.union(self._adding(changes.where("counted"), "1L"))
+            .union(self._adding(replacements.where("replaced.counted").select("replaced.*"), "-n"))
             .groupBy(*self.groups)
             .agg(F.expr("sum(n_before) AS n_before"), F.expr("sum(n_after) AS n_after"))
             .where("n_before > 0 OR n_after > 0")
@@ -63,8 +57,14 @@ class RestatedCounts:
         with self._ledger.upserting(changes) as folder:
             restated.write.parquet(f"{folder}/counts")
 
-    def _adding(self, reports: DataFrame, each: int) -> DataFrame:
-        return reports.selectExpr(*self.groups, "0L AS n_before", f"{each}L AS n_after")
+    def _start(self) -> None:
+        no_update = ("bigint(NULL) AS update_id", "CAST(NULL AS timestamp_ntz) AS changed_at", "true AS counted")
+        counts = count_known(self._originals, *self.groups).selectExpr(*self.groups, "n AS n_before", "n AS n_after")
+        with self._ledger.replacing(self._originals.selectExpr("*", *no_update)) as folder:
+            counts.write.parquet(f"{folder}/counts")
+
+    def _adding(self, reports: DataFrame, each: str) -> DataFrame:
+        return reports.selectExpr(*self.groups, "0L AS n_before", f"{each} AS n_after")
 
 
 def monthly_type_counts(incidents: DataFrame, root: str) -> RestatedCounts:

@@ -25,7 +25,8 @@ class IncidentStore:
 
     def apply(self, updates: DataFrame) -> None:
         """Let each report's winning update replace all its rows. Readers see all of a batch or none of it."""
-        self.table.upsert(newer_than_stored(updates, self.table))
+        stored = self.table.read(matching=updates.select("dr_no"), where="update_id IS NOT NULL")
+        self.table.upsert(newer_than_stored(updates, stored))
 
     def reports(self, *extra: str) -> DataFrame:
         """The current reports; `extra` may ask for their ``update_id`` and ``changed_at`` too."""

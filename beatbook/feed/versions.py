@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.sources.keyed_table import KeyedTable
-
 IS_WITHDRAWAL = "change_type <=> 'WITHDRAWN'"
 
 
@@ -18,12 +16,11 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return winners.select("dr_no", "winner.*")
 
 
-def newer_than_stored(updates: DataFrame, table: KeyedTable) -> DataFrame:
-    """The winning updates that also beat the update which `table` holds for their report.
+def newer_than_stored(updates: DataFrame, stored: DataFrame) -> DataFrame:
+    """The winning updates that also beat the stored rows of their report. A row that no update wrote is always beaten.
 
-    That update's row comes along as ``replaced``, null if the table holds none.
+    An update comes once with each row that it has ``replaced``, or with null if none is stored.
     """
-    stored = table.read(matching=updates.select("dr_no"), where="update_id IS NOT NULL")
     stored = stored.selectExpr("dr_no", "struct(*) AS replaced").hint("merge")
     is_newer = """replaced.update_id IS NULL OR changed_at > replaced.changed_at
                   OR (changed_at = replaced.changed_at AND update_id > replaced.update_id)"""

@@ -25,7 +25,7 @@ def split_fields(line: str) -> Column:
     )
 
 
-def field_value(fields: str, position: int) -> Column:
+def field_value(fields: str, position: int | str) -> Column:
     """One of the `split_fields` as untrimmed text; null if it is empty or absent."""
     return F.expr(f"""nullif(replace(get({fields}, {position}), '""', '"'), '')""")
 
@@ -35,6 +35,11 @@ def to_integer(column: str) -> Column:
     return F.expr(f"IF({column} RLIKE r'{_INTEGER}', TRY_CAST({column} AS INT), NULL)")
 
 
+def to_wide_integer(column: str) -> Column:
+    """An optional minus and any number of digits, if the value fits 64 bits. As a decimal, so that sums fit too."""
+    return F.expr(rf"IF({column} RLIKE r'\A-?[0-9]+\z', CAST(TRY_CAST({column} AS BIGINT) AS DECIMAL(28)), NULL)")
+
+
 def to_decimal(column: str) -> Column:
     """An integer with an optional fraction as a double; null for any other text."""
     return F.expr(f"IF({column} RLIKE r'{_DECIMAL}', TRY_CAST({column} AS DOUBLE), NULL)")

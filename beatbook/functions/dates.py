@@ -19,9 +19,9 @@ def parse_day(column: str = "date_occ") -> Column:
     return F.expr(f"IF({column} RLIKE r'{_MONTH_DAY_YEAR}', {day}, NULL)")
 
 
-def hour_of(column: str = "time_occ") -> Column:
+def hour_of(column: str = "time_occ", kind: str = "int") -> Column:
     """The hundreds of an HHMM integer, unchecked: 5 is hour 0 and 2400 is hour 24."""
-    return F.expr(f"CAST({column} DIV 100 AS INT)")
+    return F.expr(f"CAST({column} DIV 100 AS {kind})")
 
 
 def has_clock_hour(column: str = "time_occ") -> Column:
@@ -29,6 +29,11 @@ def has_clock_hour(column: str = "time_occ") -> Column:
     return F.expr(f"{column} BETWEEN 0 AND 2399")
 
 
+def is_clock_time(column: str = "time_occ") -> Column:
+    """Whether an HHMM integer has an hour from 0 to 23 and a minute from 0 to 59. Never null."""
+    return F.expr(f"({column} BETWEEN 0 AND 2359 AND {column} % 100 < 60) IS TRUE")
+
+
 def iso_weekday(day: str = "day") -> Column:
     """Monday 1 to Sunday 7."""
     return F.expr(f"weekday({day}) + 1")

@@ -13,7 +13,7 @@ from beatbook.operators.once import derive, shared
 from beatbook.operators.skew import Lookup
 from beatbook.schema import COLUMNS, DATE_COLUMNS, DECIMAL_COLUMNS, INTEGER_COLUMNS, LOADED_INCIDENTS
 from beatbook.sources import files
-from beatbook.sources.csv_export import cut_lines, failed_lines, place_columns
+from beatbook.sources.csv_export import cut_lines, failed_lines, place_columns, with_line_numbers
 from beatbook.sources.outputs import Output, write_table
 from beatbook.sources.tables import literal_table
 from beatbook.sources.workspace import scratch_folder
@@ -63,6 +63,19 @@ def quarantine(lines: DataFrame, output: str) -> DataFrame:
     return quarantined
 
 
+def store_records(lines: DataFrame, folder: str) -> DataFrame:
+    """Write lines that have a ``kind`` and the 28 columns in one pass, and return the stored records with their place.
+
+    The records lie in ``lines/kind=record``. The lines ``set_aside`` and the ``counts`` per file and kind lie beside.
+    """
+    reason = "IF(kind IN ('record', 'header'), NULL, kind) AS reason"
+    columns = (*place_columns(lines), "kind", reason, "IF(reason IS NULL, NULL, raw_line) AS raw_line", *COLUMNS)
+    stored = with_line_numbers(write_table(lines.selectExpr(*columns), f"{folder}/lines", partition_by=["kind"]))
+    failed_lines(stored).write.parquet(f"{folder}/set_aside")
+    count_all(stored, "file_name", "kind").write.parquet(f"{folder}/counts")
+    return stored.where("kind = 'record'").select("file_name", "line_no", *COLUMNS)
+
+
 class LoadedTable:
     """Everything loaded into one folder so far.
 
@@ -84,7 +97,7 @@ class LoadedTable:
             "IF(reason IS NULL, year(date_occ), NULL) AS year",
             "* EXCEPT (kind)",
         )
-        with self.output.publish() as folder:
+        with self.output.publish(replacing=False) as folder:
             stored = write_table(sorted_out, folder, partition_by=["part", "year"])
             failed_lines(stored).write.parquet(f"{folder}/part=quarantine")
             stored.groupBy("file_name").agg(

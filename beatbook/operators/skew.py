@@ -77,15 +77,19 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
-        self.table, self.size = checkpoint_and_measure(table, f"coalesce(sum({_row_bytes(table)}), 0)")
+        self.table, self.size = checkpoint_and_measure(table, total_bytes(table))
 
     def is_empty(self) -> bool:
         """Whether the table has no rows."""
         return self.size == 0
 
+    def is_small(self) -> bool:
+        """Whether the table is broadcast, so that a join shuffles nothing."""
+        return self.size <= BROADCAST_BYTES.of(self.table.sparkSession)
+
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """``rows.join(table, keys, how)``, for an inner, left, semi or anti join."""
-        if self.size <= BROADCAST_BYTES.of(rows.sparkSession):
+        if self.is_small():
             return rows.join(F.broadcast(self.table), self.keys, how)
         tasks = max(_shuffle_partitions(rows), math.ceil(self.size / _LOOKUP_BYTES_PER_TASK))
         _log.info("Shuffling a lookup on %s of %d bytes over %d tasks", self.keys, self.size, tasks)
@@ -101,8 +105,8 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _row_bytes(table: DataFrame) -> str:
-    """About what a row takes in a hash table: a fixed amount per field, and the text of those that vary in length."""
+def total_bytes(table: DataFrame) -> str:
+    """SQL for about what the rows take in a hash table: a fixed amount per field, and the text of those that vary."""
     varying = [name for name, kind in table.dtypes if kind.startswith(("string", "binary", "array", "map", "struct"))]
     lengths = (f"coalesce(octet_length(string({name})), 0)" for name in varying)
-    return " + ".join([str(_BYTES_PER_FIELD * len(table.columns)), *lengths])
+    return f"coalesce(sum({' + '.join([str(_BYTES_PER_FIELD * len(table.columns)), *lengths])}), 0)"

@@ -28,3 +28,6 @@ EDGES_PER_TASK = Setting("spark.beatbook.edgesPerTask", 500_000)
 
 # A cell of the neighbour search with more entries than this is divided rather than searched.
 CROWDED_CELL_ROWS = Setting("spark.beatbook.crowdedCellRows", 1024)
+
+# The most rows in one file of a keyed table, which is the least that a lookup reads or a merge rewrites.
+ROWS_PER_FILE = Setting("spark.beatbook.rowsPerFile", 1_000_000)

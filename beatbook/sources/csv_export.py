@@ -5,15 +5,16 @@ An export is either headed CSV files or a Parquet table of their lines (``file_n
 spans lines, so files can be split among tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatbook.functions.csv_fields import field_value, split_fields, to_decimal, to_integer
 from beatbook.operators.once import derive
 from beatbook.operators.skew import Lookup
 from beatbook.schema import COLUMNS, DECIMAL_COLUMNS, HEADERS, INTEGER_COLUMNS, LINES
+from beatbook.sources.outputs import current_path
 
 _KIND = f"""CASE WHEN startswith(raw_line, '{HEADERS[0]},') THEN 'header'
                  WHEN raw_line = '' THEN 'blank'
@@ -25,12 +26,14 @@ _KIND = f"""CASE WHEN startswith(raw_line, '{HEADERS[0]},') THEN 'header'
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of an export. A path that ends in ``.parquet`` is a table of lines; any other is CSV.
 
+    Of a folder that a job publishes to, the current version is read.
+
     A task cannot know how many lines precede its split of a CSV file. So such lines come with their
     ``split`` and a ``serial`` in place of ``line_no``, which `with_line_numbers` supplies later.
     """
     if path.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(LINES).parquet(path)
-    return spark.read.text(path).selectExpr(
+        return spark.read.schema(LINES).parquet(current_path(spark, path))
+    return spark.read.text(current_path(spark, path)).selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS serial",
@@ -78,9 +81,9 @@ def text_records(lines: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFram
     return cut_lines(lines, columns).where("kind = 'record'").selectExpr(*columns)
 
 
-def typed(records: DataFrame) -> DataFrame:
+def typed(records: DataFrame, integer: Callable[[str], Column] = to_integer) -> DataFrame:
     """Turn the numeric columns of `text_records` into numbers; text that is no number becomes null."""
-    readers = dict.fromkeys(INTEGER_COLUMNS, to_integer) | dict.fromkeys(DECIMAL_COLUMNS, to_decimal)
+    readers = dict.fromkeys(INTEGER_COLUMNS, integer) | dict.fromkeys(DECIMAL_COLUMNS, to_decimal)
     return records.withColumns({name: read(name) for name, read in readers.items() if name in records.columns})
 
 

@@ -15,12 +15,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder; none if it does not exist."""
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The names in a folder that match a glob pattern; none if it does not exist."""
     file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return [status.getPath().getName() for status in file_system.listStatus(location, matching)]
+
+
+def move_into(spark: SparkSession, path: str, folder: str, name: str) -> None:
+    """Give a file or folder a new name in another folder, which is made if need be."""
+    file_system, source = locate(spark, path)
+    _, target = locate(spark, f"{folder}/{name}")
+    if not (file_system.mkdirs(target.getParent()) and file_system.rename(source, target)):
+        raise OSError(f"Could not move {path} into {folder}.")
 
 
 def write_file(spark: SparkSession, path: str, content: str | bytes = "") -> None:

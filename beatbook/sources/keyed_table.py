@@ -1,7 +1,6 @@
 """A Parquet table that takes upserts without being rewritten."""
 
 import functools
-import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -10,29 +9,44 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from beatbook.operators.skew import Lookup
-from beatbook.sources.outputs import Output
+from beatbook.operators.ordered import Next, Ordered
+from beatbook.operators.skew import Lookup, total_bytes
+from beatbook.settings import BROADCAST_BYTES, ROWS_PER_FILE
+from beatbook.sources.outputs import Output, read_figures, write_figures, write_table
 from beatbook.sources.tables import literal_table
-from beatbook.sources.workspace import checkpoint
+from beatbook.sources.workspace import checkpoint, observed
 
 PARTS_PER_TIER = 4
 
-_LABEL = re.compile(r"tier(\d+)(?:_batch(\d+))?")
-_SNAPSHOT_TIER = 99
-
 
 class _Part(NamedTuple):
-    path: str
+    version: str
     tier: int
-    batch_id: int
+    key_bytes: int
+
+
+class _Contents(NamedTuple):
+    """What the table consists of. Each version stores this, so only the newest has to be read."""
+
+    batch_id: int = -1
+    changes: Sequence[_Part] = ()
+    index_version: str | None = None
+    base_versions: Sequence[str] = ()
+    n_base_files: int = 0
+
+    def versions(self) -> set[str | None]:
+        return {self.index_version, *self.base_versions, *(part.version for part in self.changes)}
 
 
 class KeyedTable:
-    """An upsert is stored as a part of its own, and its rows replace all older rows of their keys.
+    """A base of files that each hold a range of the first key, and a few parts of recent changes on top of it.
 
-    Every `PARTS_PER_TIER` parts of one tier are folded into a part of the next. So the parts to read,
-    and the times that a row is rewritten, grow with the logarithm of the number of upserts. A key may
-    have several rows but no null in it.
+    An upsert becomes a part whose rows replace all older rows of their keys, and every `PARTS_PER_TIER`
+    parts of one tier are folded into one of the next. Once the changed keys would no longer fit a
+    broadcast, the parts are merged into just those base files whose ranges they touch. So reading never
+    shuffles the base, and looking up a batch opens only the files that may hold its keys.
+
+    A key may have several rows but no null in it. A result of `read` stays valid through the next write.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType | str, keys: Sequence[str]):
@@ -47,21 +61,21 @@ class KeyedTable:
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether that micro-batch of a stream, or a later one, has been upserted."""
-        return self._last_batch() >= batch_id
+        return self._contents().batch_id >= batch_id
 
     def read(self, matching: DataFrame | None = None, where: Column | str = "true") -> DataFrame:
-        """The current rows, or just those `matching` a row of another table and a condition.
+        """The current rows, or just those `matching` a row of a table of leading keys and a condition.
 
         Both are applied to every part before the parts are merged, so they must not reject a row
         while they accept one that it replaced.
         """
-        parts = [self._rows(part).where(where) for part in self._live_parts()]
-        if not parts:
-            return literal_table(self.spark, [], self.schema)
-        if matching is not None:
-            wanted = Lookup(matching.distinct(), matching.columns)
-            parts = [wanted.join(part, "left_semi") for part in parts]
-        return self._merge(parts)
+        contents = self._contents()
+        if not contents.n_base_files and not contents.changes:
+            return self._scan([])
+        wanted = None if matching is None else Lookup(matching.distinct(), matching.columns)
+        base = self._scan(self._base_files(contents, wanted and wanted.table))
+        parts = [part.where(where) for part in (base, *map(self._rows, contents.changes))]
+        return self._merge([wanted.join(part, "left_semi") for part in parts] if wanted else parts, small=True)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Replace the stored rows of every key in `rows`. Doing so twice changes nothing."""
@@ -71,56 +85,112 @@ class KeyedTable:
     @contextmanager
     def upserting(self, rows: DataFrame, batch_id: int | None = None) -> Iterator[str]:
         """Upsert, yielding the version's folder so that other results can become current in the same step."""
-        live, absorbed, tier = self._live_parts(), [], 0
-        while len(peers := [part for part in live if part.tier == tier]) == PARTS_PER_TIER - 1:
+        before, absorbed, tier = self._contents(), [], 0
+        while len(peers := [part for part in before.changes if part.tier == tier]) == PARTS_PER_TIER - 1:
             absorbed, tier = peers + absorbed, tier + 1
         rows = rows.selectExpr(*self.schema.names)
         if absorbed:
             rows = self._merge([*map(self._rows, absorbed), checkpoint(rows)])
-        with self.output.publish(self._label(tier, batch_id)) as folder:
-            rows.write.parquet(f"{folder}/rows")
+
+        with self.output.publish(replacing=False) as folder:
+            rows, seen = observed(rows, key_bytes=total_bytes(rows.select(*self.keys)))
+            rows.write.parquet(f"{folder}/changes")
+            changes = [part for part in before.changes if part not in absorbed]
+            changes.append(_Part(_name(folder), tier, seen.get["key_bytes"]))
+            after = before._replace(changes=changes, batch_id=before.batch_id if batch_id is None else batch_id)
+            if sum(part.key_bytes for part in changes) > BROADCAST_BYTES.of(self.spark):
+                after = self._merge_into_base(after, folder)
+            write_figures(self.spark, f"{folder}/contents.json", after._asdict())
             yield folder
+        self.output.retire(keep=before.versions() | after.versions())
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        with self.output.publish(self._label(_SNAPSHOT_TIER)) as folder:
-            rows.selectExpr(*self.schema.names).write.parquet(f"{folder}/rows")
+        with self.replacing(rows):
+            pass
+
+    @contextmanager
+    def replacing(self, rows: DataFrame) -> Iterator[str]:
+        """Replace, yielding the version's folder as `upserting` does."""
+        before = self._contents()
+        with self.output.publish(replacing=False) as folder:
+            after = self._write_base(rows, folder, self._index(_Contents()))._replace(batch_id=before.batch_id)
+            write_figures(self.spark, f"{folder}/contents.json", after._asdict())
+            yield folder
+        self.output.retire(keep=before.versions() | after.versions())
 
     def compact(self) -> None:
-        """Rewrite the table as one snapshot, after which no earlier version is read."""
+        """Rewrite the whole table, which frees the versions that hold replaced files beside live ones."""
         self.replace(self.read())
 
-    def _label(self, tier: int, batch_id: int | None = None) -> str:
-        """Every part names the last batch so far, which therefore outlives the parts that it absorbs."""
-        batch_id = self._last_batch() if batch_id is None else batch_id
-        return f"tier{tier}" if batch_id < 0 else f"tier{tier}_batch{batch_id}"
-
-    def _last_batch(self) -> int:
-        return max((part.batch_id for part in self._live_parts()), default=-1)
-
-    def _parts(self) -> Iterator[_Part]:
-        for version in self.output.versions():
-            tier, batch_id = _LABEL.fullmatch(version.label).groups(default="-1")
-            yield _Part(version.path, int(tier), int(batch_id))
+    def _contents(self) -> _Contents:
+        if not (current := self.output.current()):
+            return _Contents()
+        contents = _Contents(**read_figures(self.spark, f"{current.path}/contents.json"))
+        return contents._replace(changes=[_Part(*part) for part in contents.changes])
 
-    def _live_parts(self) -> list[_Part]:
-        """The parts that no later one has absorbed, oldest first."""
-        live: list[_Part] = []
-        for part in self._parts():
-            kept = [] if part.tier == _SNAPSHOT_TIER else [older for older in live if older.tier >= part.tier]
-            live = [*kept, part]
-        return live
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return literal_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.output.root}/{path}" for path in paths))
 
     def _rows(self, part: _Part) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{part.path}/rows")
+        return self._scan([f"{part.version}/changes"])
+
+    def _index(self, contents: _Contents) -> DataFrame:
+        """The ``path`` of each base file and the range of its first key."""
+        kind = self.schema[self.keys[0]].dataType.simpleString()
+        layout = f"path string, low {kind}, high {kind}"
+        if not contents.n_base_files:
+            return literal_table(self.spark, [], layout)
+        return self.spark.read.schema(layout).parquet(f"{self.output.root}/{contents.index_version}/index")
+
+    def _base_files(self, contents: _Contents, keys: DataFrame | None) -> list[str]:
+        """The base files whose range holds one of the keys; all of them if none are given."""
+        if not contents.n_base_files:
+            return []
+        index = self._index(contents)
+        if keys is not None and contents.n_base_files > 1:
+            probes = keys.selectExpr(f"{self.keys[0]} AS low", "true AS is_key").distinct()
+            line = index.withColumn("is_key", F.lit(False)).unionByName(probes, allowMissingColumns=True)
+            in_order = Ordered.globally(line, ["low", "is_key", "path"]).add(next_key=Next("IF(is_key, low, NULL)"))
+            index = in_order.rows().where("next_key <= high")
+        return [row.path for row in index.select("path").collect()]
+
+    def _merge_into_base(self, contents: _Contents, folder: str) -> _Contents:
+        changes = list(map(self._rows, contents.changes))
+        touched = self._base_files(contents, functools.reduce(DataFrame.union, changes))
+        rewritten = literal_table(self.spark, [{"path": path} for path in touched], "path string")
+        untouched = self._index(contents).join(rewritten, "path", "left_anti")
+        merged = self._merge([self._scan(touched), *changes] if touched else changes)
+        return self._write_base(merged, folder, untouched)._replace(batch_id=contents.batch_id)
+
+    def _write_base(self, rows: DataFrame, folder: str, other_files: DataFrame) -> _Contents:
+        # The hash lets a boundary fall among the rows of one heavy key.
+        clustered = rows.selectExpr(*self.schema.names).repartitionByRange(*self.keys, F.xxhash64(*self.schema.names))
+        clustered = clustered.sortWithinPartitions(*self.keys)
+        stored = write_table(clustered, f"{folder}/base", maxRecordsPerFile=ROWS_PER_FILE.of(self.spark))
+        index, seen = observed(
+            stored.groupBy(F.expr(f"'{_name(folder)}/base/' || _metadata.file_name AS path"))
+            .agg(F.min(self.keys[0]).alias("low"), F.max(self.keys[0]).alias("high"))
+            .union(other_files),
+            n_files="count(*)",
+            versions="concat_ws(' ', collect_set(substring_index(path, '/', 1)))",
+        )
+        index.write.parquet(f"{folder}/index")
+        return _Contents(-1, (), _name(folder), seen.get["versions"].split(), seen.get["n_files"])
 
-    def _merge(self, parts: list[DataFrame]) -> DataFrame:
-        """Each key's rows from the last part that has the key. The oldest and largest part is only filtered."""
+    def _merge(self, parts: list[DataFrame], small: bool = False) -> DataFrame:
+        """Each key's rows from the last part that has the key. `small` vouches for the keys of all but the first."""
         if len(parts) == 1:
             return parts[0]
         numbered = functools.reduce(
             DataFrame.unionByName, (part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts))
         )
         last = numbered.where("_part > 0").groupBy(*self.keys).agg(F.expr("max(_part) AS _last"))
-        current = Lookup(last, self.keys).join(numbered).where("_part = coalesce(_last, 0)")
-        return current.selectExpr(*self.schema.names)
+        joined = numbered.join(F.broadcast(last), self.keys, "left") if small else Lookup(last, self.keys).join(numbered)
+        return joined.where("_part = coalesce(_last, 0)").selectExpr(*self.schema.names)
+
+
+def _name(folder: str) -> str:
+    return folder.rpartition("/")[2]

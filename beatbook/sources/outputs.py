@@ -2,17 +2,18 @@
 
 Each run writes a folder of its own and then creates an empty marker beside it::
 
-    version=000001/   _000001.complete
-    version=000002/                       stopped half-way, so readers skip it
     version=000003/   _000003.complete    the current result
+    version=000004/                       being written, or stopped half-way, so readers skip it
+    _replaced/000002/                     the result of an earlier run, hidden from Spark and kept for you to delete
 
-Nothing is renamed or deleted, so this holds on object stores too. An output has one writer at a time.
+The marker alone makes a version current, so that step holds on object stores too. Afterwards the other
+versions make way, and the output can be read as a plain folder. An output has one writer at a time.
 """
 
 import json
 import logging
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -51,6 +52,7 @@ class Output:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._own_numbers: set[str] = set()
 
     def versions(self) -> list[Version]:
         """The finished versions, oldest first."""
@@ -63,22 +65,56 @@ class Output:
         return versions[-1] if versions else None
 
     @contextmanager
-    def publish(self, label: str = "complete") -> Iterator[str]:
+    def publish(self, label: str = "complete", replacing: bool = True) -> Iterator[str]:
         """Yield a new folder to write into. It becomes current if the block ends without an error."""
         number = f"{max((int(entry[1]) for entry in self._entries(_FOLDER, _MARKER)), default=0) + 1:06d}"
         folder = f"{self.root}/version={number}"
-        yield folder
+        self._own_numbers.add(number)
+        try:
+            yield folder
+        except Exception:
+            # The folder stays, empty, so that a task which is still running cannot write into a later version.
+            file_system, location = files.locate(self.spark, folder)
+            file_system.delete(location, True)
+            file_system.mkdirs(location)
+            raise
         files.write_file(self.spark, f"{self.root}/_{number}.{label}")
         _log.info("Published %s", folder)
+        if replacing and int(number) > 1:
+            self.retire()
+
+    def retire(self, keep: Collection[str] = ()) -> None:
+        """Take the versions before the current one out of sight, except for the folders named in `keep`.
+
+        Those that this object published are deleted, which keeps a long stream's folder small. Those of
+        earlier runs are only moved to ``_replaced``. Nothing else in the folder is touched.
+        """
+        entries = self._entries(_FOLDER, _MARKER)
+        current = max((int(entry[1]) for entry in entries if entry.re is _MARKER), default=0)
+        outdated = [entry for entry in entries if int(entry[1]) < current and f"version={entry[1]}" not in keep]
+        for entry in outdated:
+            path = f"{self.root}/{entry[0]}"
+            if entry[1] in self._own_numbers:
+                file_system, location = files.locate(self.spark, path)
+                file_system.delete(location, True)
+            else:
+                files.move_into(self.spark, path, f"{self.root}/_replaced", entry[0].removeprefix("version="))
+        self._own_numbers.difference_update(entry[1] for entry in outdated)
 
     def _entries(self, *patterns: re.Pattern) -> list[re.Match]:
-        names = files.list_names(self.spark, self.root)
+        names = files.list_names(self.spark, self.root, "{version=,_}[0-9]*")
         return [match for pattern in patterns for match in map(pattern.fullmatch, names) if match]
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def current_path(spark: SparkSession, path: str) -> str:
+    """The current version if the path is an output folder, and otherwise the path itself."""
+    current = Output(spark, path).current()
+    return current.path if current else path
+
+
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options) -> DataFrame:
     """Write Parquet to a new folder and return the stored rows, so that later steps do not recompute them."""
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    rows.write.options(**options).parquet(path, partitionBy=list(partition_by) or None)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.selectExpr(*rows.columns) if partition_by else stored
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from beatbook.schema import TABLES
 from beatbook.sources import files
 from beatbook.sources.csv_export import read_csv_incidents, read_lines
+from beatbook.sources.outputs import current_path
 
 EXPORT = "incident_lines"
 BIG_EXPORT = "incident_lines_big"
@@ -29,7 +30,7 @@ def table_or_csv_path(spark: SparkSession, data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A Parquet table under its declared schema, which saves Spark the job of inferring one."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(TABLES[name]).parquet(current_path(spark, table_path(data_dir, name)))
 
 
 def read_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

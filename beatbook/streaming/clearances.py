@@ -28,7 +28,7 @@ class QuickClearances(LiveTable):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.table = KeyedTable(spark, f"{root}/table", _LAYOUT, ["update_id"])
+        self.table = KeyedTable(spark, f"{root}/table", _LAYOUT, ["dr_no", "update_id"])
 
     def read(self) -> DataFrame:
         """The filings; ``cleared_at`` is null if no clearance in time is known so far."""

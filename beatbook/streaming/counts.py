@@ -57,20 +57,19 @@ class WeeklyMoGroupCounts(FilingsTable):
     layout = "week_start date, mo_group string, n_occurrences bigint, n_filings bigint"
     keys = ("week_start", "mo_group")
 
-    def __init__(self, mo_codes: DataFrame, root: str, forget_after: str | None = None):
-        super().__init__(mo_codes.sparkSession, root, forget_after)
-        self.groups = mo_codes.select("mo_code", "mo_group")
+    def __init__(self, mo_codes: DataFrame, root: str):
+        super().__init__(mo_codes.sparkSession, root)
+        self.groups = Lookup(mo_codes.select("mo_code", "mo_group"), ["mo_code"])
 
     def _relevant(self, filings: DataFrame) -> DataFrame:
         week_start = "date_sub(date(changed_at), weekday(changed_at)) AS week_start"
         return filings.where("mocodes IS NOT NULL").selectExpr("update_id", week_start, "mocodes")
 
     def _summary(self, filings: DataFrame) -> DataFrame:
-        # A lookup may read its rows more than once, and the stream's state should be asked only once.
-        occurrences = checkpoint(filings).withColumn("mo_code", F.explode(code_list()))
+        # A large lookup reads its rows more than once, and the stream's state should be asked only once.
+        filings = filings if self.groups.is_small() else checkpoint(filings)
         return (
-            Lookup(self.groups, ["mo_code"])
-            .join(occurrences)
+            self.groups.join(filings.withColumn("mo_code", F.explode(code_list())))
             .groupBy("week_start", or_unknown("mo_group").alias("mo_group"))
             .agg(F.expr("count(*) AS n_occurrences"), F.expr("count(DISTINCT update_id) AS n_filings"))
         )

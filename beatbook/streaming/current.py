@@ -8,7 +8,7 @@ from beatbook.feed.counts import RestatedCounts
 from beatbook.feed.store import IncidentStore
 from beatbook.feed.versions import latest_updates
 from beatbook.operators.counting import top_k
-from beatbook.sources.outputs import Output, publish_table
+from beatbook.sources.outputs import Output
 from beatbook.streaming.live import LiveTable
 
 
@@ -42,7 +42,9 @@ class TopCrimeTypes(LiveTable):
     def read(self) -> DataFrame:
         """The ranking published last; before any update, that of the stored incidents."""
         if published := self.rankings.current():
-            return self.spark.read.schema("rank int, crime_type string, n bigint").parquet(published.path)
+            # The k rows are fetched now, since the next batch takes their files away.
+            ranking = self.spark.read.schema("rank int, crime_type string, n bigint").parquet(published.path)
+            return self.spark.createDataFrame(ranking.toArrow())
         return self._ranking()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -51,7 +53,8 @@ class TopCrimeTypes(LiveTable):
 
     def _apply(self, updates: DataFrame, batch_id: int) -> None:
         self.counts.apply(updates)
-        publish_table(self._ranking(), self.rankings.root)
+        with self.rankings.publish() as folder:
+            self._ranking().write.parquet(folder)
 
     def _ranking(self) -> DataFrame:
         return top_k(self.counts.counts().selectExpr("crime_type", "n_after AS n").where("n > 0"), "crime_type", self.k)

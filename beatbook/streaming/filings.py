@@ -1,9 +1,11 @@
 """Live summaries of filings: the updates of type ``NEW``, each counted once however often it is delivered."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import ClassVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,18 +18,15 @@ from beatbook.streaming.live import LiveTable
 class FilingsTable(LiveTable, ABC):
     """Streaming state lets each filing through once, and each batch is summarised and combined with the stored rows.
 
-    By default every filing is remembered, which is exact for any feed. Where redeliveries are known
-    to come within some time, `forget_after` (such as ``"30 days"``) bounds that state. It runs on the
-    time of arrival, so no filing is dropped for being late.
+    The state is nothing but the ``update_id`` of every filing, so it is exact however late a redelivery comes.
     """
 
     layout: ClassVar[str]
     keys: ClassVar[Sequence[str]]
 
-    def __init__(self, spark: SparkSession, root: str, forget_after: str | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.table = KeyedTable(spark, f"{root}/table", self.layout, self.keys)
-        self.forget_after = forget_after
 
     def read(self) -> DataFrame:
         """The stored rows, including those of periods that are still in progress."""
@@ -47,17 +46,8 @@ class FilingsTable(LiveTable, ABC):
         return rows.groupBy(*self.keys).agg(*totals)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        filings = self._first_deliveries(self._relevant(stream.where("change_type = 'NEW'")))
-        return filings.writeStream.outputMode("update").foreachBatch(self._apply)
-
-    def _first_deliveries(self, filings: DataFrame) -> DataFrame:
-        arrivals = filings.withColumn("arrived", F.current_timestamp())
-        if self.forget_after is not None:
-            return arrivals.withWatermark("arrived", self.forget_after).dropDuplicatesWithinWatermark(["update_id"])
-        # Unlike dropDuplicates, an aggregate folds a flood of copies before the shuffle. A batch has one
-        # time of arrival, so a filing is new if it has never arrived at another.
-        deliveries = arrivals.groupBy(*filings.columns).agg(F.expr("min(arrived) = max(arrived) AS is_new"))
-        return deliveries.where("is_new")
+        filings = _without_nearby_copies(self._relevant(stream.where("change_type = 'NEW'")))
+        return filings.dropDuplicates(["update_id"]).writeStream.foreachBatch(self._apply)
 
     def _apply(self, filings: DataFrame, batch_id: int) -> None:
         # A replayed batch must not be added twice, but it must be read for the stream to commit its state.
@@ -65,3 +55,14 @@ class FilingsTable(LiveTable, ABC):
         if not self.table.has_batch(batch_id):
             stored = self.table.read(matching=summary.select(*self.keys))
             self.table.upsert(self._combined(summary.unionByName(stored)), batch_id)
+
+
+def _without_nearby_copies(filings: DataFrame) -> DataFrame:
+    """Fold a flood of redeliveries before the shuffle, which a stream's ``dropDuplicates`` does not do by itself."""
+
+    # Nested so that it is pickled by value and executors need not have this package installed.
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["update_id"].to_numpy(), return_index=True)[1])
+
+    return filings.mapInArrow(fold, filings.schema)

@@ -3,37 +3,79 @@
 import re
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from beatbook.schema import TABLES
+from beatbook.schema import LINES, TABLES
 from beatbook.sources import files
-from beatbook.sources.tables import table_path
+from beatbook.sources.tables import table_or_csv_path
 
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 # Spark would otherwise skip a file that lands with a timestamp a week behind the newest.
 _ANY_AGE = "36500d"
 
+# State lives in RocksDB, so that its size is limited by disk rather than by the heap.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+}
+_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+_WHOLE_FILES = dict.fromkeys(["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"], 1 << 40)
+
 # Starting a query changes session settings for a moment, so queries start one at a time.
 _STARTING = threading.Lock()
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The files of a table as they land. A backlog is worked off in batches that suit the size of the cluster."""
-    path = table_path(data_dir, name)
+    """The files of a table as they land. An export may also be a folder of CSV files, ``<name>.csv``."""
+    path = table_or_csv_path(spark, data_dir, name)
+    if path.endswith(".csv") and TABLES[name] == LINES:
+        return read_csv_stream(spark, path)
+    return _landing_files(spark, path).schema(TABLES[name]).format("parquet").load()
+
+
+def read_csv_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbered lines of the CSV files that land in a folder. A file must appear complete, and one task reads it."""
+
+    # Nested so that it is pickled by value and executors need not have this package installed.
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[str, int] = {}
+        for batch in batches:
+            if pc.max(batch["split"]).as_py():
+                raise ValueError("Lines can be numbered only if each file is read by one task.")
+            for name in pc.unique(batch["file_name"]).to_pylist():
+                lines = batch.filter(pc.equal(batch["file_name"], name))
+                numbers = seen.get(name, 0) + 1 + np.arange(len(lines))
+                seen[name] = numbers[-1]
+                yield pa.record_batch({"file_name": lines["file_name"], "line_no": numbers, "raw_line": lines["value"]})
+
+    # A source splits files by the settings of the session that made it, so this one gets a session of its own.
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | _WHOLE_FILES).items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    text = _landing_files(session, folder).format("text").load()
+    lines = text.selectExpr("_metadata.file_path AS file_name", "_metadata.file_block_start AS split", "value")
+    return lines.mapInArrow(number, LINES)
+
+
+def _landing_files(spark: SparkSession, path: str) -> DataStreamReader:
+    """A backlog is worked off in batches that suit the size of the cluster."""
     if not files.exists(spark, path):
         raise FileNotFoundError(path)
     # The file source takes a folder or a pattern, but not a plain file. A pattern for the exact name serves for both.
-    pattern = re.sub(r"(.)$", r"[\1]", path)
-    return (
-        spark.readStream.schema(TABLES[name])
-        .option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
-        .option("maxFileAge", _ANY_AGE)
-        .parquet(pattern)
-    )
+    pattern = re.sub(r"(.)$", r"[\1]", path.rstrip("/"))
+    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.options(path=pattern, maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
 
 
 class LiveTable(ABC):
@@ -51,15 +93,23 @@ class LiveTable(ABC):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         """The query and its sink."""
 
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Follow the stream, resuming where an earlier run stopped. `trigger` is as for `DataStreamWriter.trigger`."""
+    def start(self, stream: DataFrame, state_partitions: int | None = None, **trigger) -> StreamingQuery:
+        """Follow the stream, resuming where an earlier run stopped. `trigger` is as for `DataStreamWriter.trigger`.
+
+        Spark fixes the number of `state_partitions` for good at the first start, so choose it for the size
+        that the state will reach. It defaults to the session's shuffle partitions or, on a single machine
+        that leaves them open, to its cores.
+        """
         writer = self._writer(stream).option("checkpointLocation", f"{self.root}/checkpoint")
-        with _STARTING, _state_defaults(self.spark):
+        context = self.spark.sparkContext
+        cores = {_STATE_PARTITIONS: context.defaultParallelism} if context.master.startswith("local[") else {}
+        chosen = {_STATE_PARTITIONS: state_partitions} if state_partitions else {}
+        with _STARTING, _query_settings(stream.sparkSession, _STATE_DEFAULTS | cores, chosen):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> DataFrame:
         """Process all that has arrived, stop, and return the result."""
-        query = self.start(stream, availableNow=True)
+        query = self.start(stream, state_partitions, availableNow=True)
         try:
             query.awaitTermination()
         finally:
@@ -68,23 +118,17 @@ class LiveTable(ABC):
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves open. A query copies them when it starts.
-
-    State lives in RocksDB, so that its size is limited by disk rather than by the heap.
-    """
-    defaults = {
-        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
-    }
-    open_keys = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in open_keys:
-        spark.conf.set(key, defaults[key])
+def _query_settings(spark: SparkSession, defaults: Mapping, required: Mapping) -> Iterator[None]:
+    """Apply the `required` settings, and the `defaults` that the session leaves open. A starting query copies them."""
+    before = {key: spark.conf.get(key, None) for key in {*defaults, *required}}
+    changed = {key: value for key, value in defaults.items() if before[key] is None} | dict(required)
+    for key, value in changed.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in open_keys:
-            spark.conf.unset(key)
+        for key in changed:
+            if before[key] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before[key])

@@ -29,6 +29,7 @@ AS_IF_LARGE = {
     settings.BROADCAST_BYTES.key: 0,
     settings.EDGES_PER_TASK.key: 50,
     settings.CROWDED_CELL_ROWS.key: 4,
+    settings.ROWS_PER_FILE.key: 200,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
 }

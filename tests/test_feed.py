@@ -6,6 +6,7 @@ from beatbook.feed.counts import monthly_type_counts
 from beatbook.feed.store import IncidentStore
 from beatbook.plain_sql import statements
 from beatbook.sources import files
+from beatbook.sources.keyed_table import KeyedTable
 from beatbook.sources.tables import read_incidents, read_updates
 from tests.helpers import assert_same_rows, incidents_of, report, run_sql, tuples, update, updates_of
 
@@ -73,3 +74,18 @@ def test_a_stopped_restatement_counts_once_when_it_is_repeated(spark, tmp_path,
     monkeypatch.undo()
     monthly.apply(reclassified)
     assert sorted(tuples(monthly.counts())) == [("2021-01", "FRAUD", 0, 1), ("2021-01", "THEFT", 2, 0)]
+
+
+def test_a_batch_of_one_report_opens_one_file_of_the_ledger(spark, tmp_path, as_if_large, monkeypatch):
+    monthly = monthly_type_counts(incidents_of(spark, [report(dr_no=str(n)) for n in range(1000)]), str(tmp_path))
+    opened, read = [], KeyedTable.read
+
+    def recording(*arguments, **options):
+        rows = read(*arguments, **options)
+        opened.extend(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "read", recording)
+    monthly.apply(updates_of(spark, [update(1, hours=0, dr_no="500", change_type="WITHDRAWN")]))
+    assert len(opened) == 1 < len(list(tmp_path.glob("version=000001/base/*.parquet")))
+    assert tuples(monthly.counts()) == [("2021-01", "THEFT", 1000, 999)]

@@ -6,11 +6,12 @@ from unittest.mock import Mock
 
 import pytest
 
+from beatbook.settings import BROADCAST_BYTES, ROWS_PER_FILE
 from beatbook.sources.keyed_table import KeyedTable
 from beatbook.sources.outputs import Output
 from beatbook.sources.tables import literal_table
 from beatbook.sources.workspace import new_folder, scratch_folder, shared_folder
-from tests.helpers import tuples
+from tests.helpers import configured, tuples
 
 
 def test_an_unfinished_version_is_never_current_and_never_reused(spark, tmp_path):
@@ -23,7 +24,7 @@ def test_an_unfinished_version_is_never_current_and_never_reused(spark, tmp_path
     assert output.current().path == first
     with output.publish() as third:
         assert third not in (first, second)
-    assert [version.path for version in output.versions()] == [first, third]
+    assert [version.path for version in output.versions()] == [third]
 
 
 def test_keyed_table_follows_a_dictionary_and_stays_in_few_parts(spark, tmp_path):
@@ -40,11 +41,42 @@ def test_keyed_table_follows_a_dictionary_and_stays_in_few_parts(spark, tmp_path
         return len({Path(file).parent for file in table.read().inputFiles()})
 
     assert (sorted(tuples(table.read())), parts_read()) == (expected_rows, 3)
+    assert len(list(tmp_path.glob("version=*"))) == len(list(tmp_path.glob("_*"))) == 3
     table.compact()
     assert (sorted(tuples(table.read())), parts_read()) == (expected_rows, 1)
     assert table.has_batch(20) and not table.has_batch(21)
 
 
+def test_only_versions_of_this_run_are_deleted(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    earlier_run, this_run = Output(spark, str(tmp_path)), Output(spark, str(tmp_path))
+    for number, output in enumerate([earlier_run, this_run, this_run]):
+        with output.publish() as folder:
+            Path(folder).mkdir()
+            Path(folder, f"{number}.txt").touch()
+    left = sorted(str(path.relative_to(tmp_path)) for path in tmp_path.rglob("*.txt"))
+    assert left == ["_replaced/000001/0.txt", "notes.txt", "version=000003/2.txt"]
+
+
+def test_a_lookup_and_a_merge_touch_only_the_files_of_their_keys(spark, tmp_path):
+    def rows(*keys: int):
+        return literal_table(spark, [{"key": key, "value": -1} for key in keys], table.schema)
+
+    table = KeyedTable(spark, str(tmp_path), "key bigint, value bigint", ["key"])
+    with configured(spark, {ROWS_PER_FILE.key: 100, BROADCAST_BYTES.key: 40}):
+        table.replace(spark.range(1000).selectExpr("id * 7 % 1000 AS key", "key AS value"))
+        base = set(table.read().inputFiles())
+        found = table.read(matching=rows(555).select("key"))
+        assert (tuples(found), len(found.inputFiles()), len(base)) == ([(555, 555)], 1, 10)
+
+        table.upsert(rows(5, 99))
+        assert base < set(table.read().inputFiles())
+        table.upsert(rows(900, 2000))
+        assert len(base - set(table.read().inputFiles())) == 2
+    expected = {key: key for key in range(1000)} | dict.fromkeys([5, 99, 900, 2000], -1)
+    assert sorted(tuples(table.read())) == sorted(expected.items())
+
+
 def test_intermediate_results_go_to_the_folder_of_the_session(spark):
     assert new_folder(spark, "anything").startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -17,6 +17,7 @@ from tests.helpers import (
     HEADER_LINE,
     add_file,
     assert_same_rows,
+    configured,
     csv_line,
     numbered,
     run_sql,
@@ -89,10 +90,10 @@ def test_a_late_filing_unites_two_bursts(spark, tmp_path):
     assert sizes() == [7]
 
 
-def test_bounded_memory_still_counts_late_filings(spark, tmp_path):
+def test_a_running_stream_counts_late_filings_in_the_state_partitions_asked_for(spark, tmp_path):
     add_file(tmp_path, "incident_updates", [update(1, hours=5000)])
-    table = DailyAreaCounts(spark, str(tmp_path / "output"), forget_after="1 day")
-    query = table.start(read_stream(spark, str(tmp_path), "incident_updates"))
+    table = DailyAreaCounts(spark, str(tmp_path / "output"))
+    query = table.start(read_stream(spark, str(tmp_path), "incident_updates"), state_partitions=3)
     try:
         query.processAllAvailable()
         add_file(tmp_path / "next", "incident_updates", [update(1, hours=5000), update(2, hours=0)])
@@ -102,6 +103,20 @@ def test_bounded_memory_still_counts_late_filings(spark, tmp_path):
     finally:
         query.stop()
     assert [row.n for row in table.read().collect()] == [1, 1]
+    assert len(list((tmp_path / "output" / "checkpoint" / "state" / "0").glob("[0-9]*"))) == 3
+
+
+def test_a_landing_csv_file_is_loaded_exactly_once(spark, tmp_path):
+    landing, output = tmp_path / "incident_lines_big.csv", tmp_path / "output"
+    landing.mkdir()
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 500, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        for name in "ab":
+            (landing / name).write_text("\n".join([HEADER_LINE, *(csv_line(dr_no=f"{name}{n}") for n in range(2, 40))]))
+            jobs.stream_csv_load(spark, str(tmp_path), str(output))
+        forget_last_commit(output)
+        loaded = jobs.stream_csv_load(spark, str(tmp_path), str(output))
+    found = sorted((Path(row.file_name).name, row.line_no, row.id) for row in loaded.collect())
+    assert found == [(name, n, f"{name}{n}") for name in "ab" for n in range(2, 40)]
 
 
 def test_damaged_lines_are_quarantined_beside_the_records(spark, tmp_path):
