@@ -37,19 +37,21 @@ def time_to_clearance(updates: DataFrame) -> DataFrame:
     """Per area and whole day since filing, the Kaplan-Meier estimate of the share of cases cleared by then.
 
     A plain clearance rate blames an area for cases filed yesterday. Here a case that is never cleared
-    counts as open only for as long as the feed has followed it. A case belongs to the area of its first
-    filing, and the days on which cases were cleared are listed.
+    counts as open only until it is withdrawn or found unfounded, or the feed ends. A case belongs to the
+    area of its first filing, and the days on which cases were cleared are listed.
     """
+    cleared = F.coalesce(is_cleared(), F.lit(False)) & ~F.expr(IS_WITHDRAWAL)
+    ends_case = cleared | F.expr(f"{IS_WITHDRAWAL} OR status = 'UF'")
     cases = updates.groupBy("dr_no").agg(
         F.expr("min(IF(change_type = 'NEW', struct(changed_at, update_id, area), NULL)) AS filing"),
-        F.min(F.when(is_cleared(), F.col("changed_at"))).alias("cleared_at"),
+        F.min(F.when(ends_case, F.struct("changed_at", "update_id", cleared.alias("cleared")))).alias("ending"),
     )
     endings = (
         cases.where("filing.area IS NOT NULL")
-        .withColumn("followed_until", F.coalesce("cleared_at", overall(updates, "max(changed_at)")))
+        .withColumn("followed_until", F.coalesce("ending.changed_at", overall(updates, "max(changed_at)")))
         .withColumn("days", F.expr("int(greatest((followed_until - filing.changed_at) DIV INTERVAL 1 DAY, 0))"))
         .groupBy("filing.area", "days")
-        .agg(F.expr("count(*) AS n"), F.expr("count(cleared_at) AS n_cleared"))
+        .agg(F.expr("count(*) AS n"), F.expr("count_if(ending.cleared) AS n_cleared"))
     )
     so_far = Window.partitionBy("area").orderBy("days")
     return (

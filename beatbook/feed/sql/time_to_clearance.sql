@@ -1,15 +1,18 @@
-WITH clearances AS (
-    SELECT dr_no, min(changed_at) FILTER (status IN ('CA', 'CO')) AS cleared_at,
-        max(max(changed_at)) OVER () AS feed_end
-    FROM updates GROUP BY dr_no
+WITH endings AS (
+    SELECT dr_no, changed_at AS ended_at, change_type <> 'WITHDRAWN' AND status <> 'UF' AS cleared
+    FROM updates WHERE change_type = 'WITHDRAWN' OR status IN ('CA', 'CO', 'UF')
+    QUALIFY row_number() OVER (PARTITION BY dr_no ORDER BY changed_at, update_id) = 1
 ), cases AS (
-    SELECT area, cleared_at,
-        greatest(0, (epoch_us(coalesce(cleared_at, feed_end)) - epoch_us(changed_at)) // 86400000000)::INT AS days
-    FROM updates JOIN clearances USING (dr_no) WHERE change_type = 'NEW'
+    SELECT area, cleared, (SELECT max(changed_at) FROM updates) AS feed_end, ended_at, changed_at AS filed_at
+    FROM updates LEFT JOIN endings USING (dr_no) WHERE change_type = 'NEW'
     QUALIFY row_number() OVER (PARTITION BY dr_no ORDER BY changed_at, update_id) = 1
+), followed AS (
+    SELECT area, cleared,
+        greatest(0, (epoch_us(coalesce(ended_at, feed_end)) - epoch_us(filed_at)) // 86400000000)::INT AS days
+    FROM cases
 ), steps AS (
-    SELECT area, days, (SELECT count(*) FROM cases WHERE area = ended.area AND days >= ended.days) AS n_open,
+    SELECT area, days, (SELECT count(*) FROM followed WHERE area = ended.area AND days >= ended.days) AS n_open,
         count(*) AS n_cleared
-    FROM cases AS ended WHERE area IS NOT NULL AND cleared_at IS NOT NULL GROUP BY area, days
+    FROM followed AS ended WHERE area IS NOT NULL AND cleared GROUP BY area, days
 )
 SELECT *, 1 - product(1 - n_cleared / n_open) OVER (PARTITION BY area ORDER BY days) AS cleared_share FROM steps

@@ -18,7 +18,8 @@ def normalize(incidents: DataFrame, *keep: str) -> DataFrame:
     `dated` are not parsed again.
     """
     with_day = incidents if "day" in incidents.columns else incidents.withColumn("day", parse_day())
-    return with_day.withColumn("hour", hour_of()).selectExpr(
+    hour = hour_of(kind="int" if dict(incidents.dtypes)["time_occ"] == "int" else "bigint")
+    return with_day.withColumn("hour", hour).selectExpr(
         *keep,
         "dr_no AS id",
         "year(day) AS year",

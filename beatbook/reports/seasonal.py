@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.cases import age_band, has_known_sex, is_armed
+from beatbook.functions.csv_fields import to_wide_integer
 from beatbook.functions.dates import iso_weekday, month_label
 from beatbook.ingest.normalize import SOURCE_COLUMNS, normalize
 from beatbook.operators.counting import count_all
@@ -73,7 +74,7 @@ def _leads_or_is_unrelated(points: DataFrame, dimension: str, k: int) -> Column:
 def _write(exports: Mapping[str, ParsedExport], folder: str) -> DataFrame:
     export = exports[EXPORT]
     write_csv(_preview(export.lines), f"{folder}/preview")
-    points = checkpoint(chart_points(normalize(typed(export.records))))
+    points = checkpoint(chart_points(normalize(typed(export.records, to_wide_integer))))
     # Rankings run from the most to the fewest, weekdays from the fewest to the most, and the rest by time.
     position = f"""CASE WHEN chart IN {_RANKED} THEN -n
                         WHEN chart = 'weekday' THEN n

@@ -1,5 +1,5 @@
 WITH export AS (
-    SELECT * FROM records WHERE NOT big
+    SELECT * REPLACE (wide_hour AS hour, wide_age AS age) FROM records WHERE NOT big
 ), dimensions AS (
     SELECT
         CASE WHEN fields[10] IN (

@@ -6,8 +6,8 @@ WITH figures AS (
             count(*) FILTER (fields[13] = 'M') AS males,
             100 * (females + males) // nullif(total, 0) AS with_victim,
             100 - with_victim AS without_victim,
-            trunc(avg(age) FILTER (fields[13] = 'F'))::BIGINT AS female_age,
-            trunc(avg(age) FILTER (fields[13] = 'M'))::BIGINT AS male_age
+            sum(wide_age) FILTER (fields[13] = 'F') // count(wide_age) FILTER (fields[13] = 'F') AS female_age,
+            sum(wide_age) FILTER (fields[13] = 'M') // count(wide_age) FILTER (fields[13] = 'M') AS male_age
         FROM records WHERE NOT big
     )
 ), dates AS (

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from beatbook.functions.csv_fields import to_wide_integer
 from beatbook.functions.dates import date_token
 from beatbook.plans.rankings import top_values
 from beatbook.plans.victims import victim_statistics
@@ -37,7 +38,7 @@ def summary_lines(incidents: DataFrame, k: int = 10) -> DataFrame:
 
 
 def _write(exports: Mapping[str, ParsedExport], folder: str) -> DataFrame:
-    lines = checkpoint(summary_lines(typed(exports[EXPORT].records)))
+    lines = checkpoint(summary_lines(typed(exports[EXPORT].records, to_wide_integer)))
     write_text(lines, f"{folder}/text", order=["line_no"])
     return lines
 

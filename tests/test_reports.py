@@ -7,12 +7,13 @@ from pathlib import Path
 
 import pytest
 
+from beatbook.ingest.export import export_csv
 from beatbook.reports import jobs, runner
 from beatbook.reports.seasonal import CHARTS
 from beatbook.schema import COLUMNS
 from beatbook.sources.outputs import Output
 from beatbook.sources.tables import BIG_EXPORT, EXPORT
-from tests.helpers import HEADER_LINE, csv_line, text_in, tuples
+from tests.helpers import HEADER_LINE, csv_line, incidents_of, report, text_in, tuples
 from tests.twelve_reports import LINES
 
 # Made-up damage: a blank line, a cut-off line and a stray quote.
@@ -137,3 +138,22 @@ def test_a_rerun_redoes_only_what_was_stopped_or_has_new_input(spark, tmp_path,
     refreshed = folders_in(runner.run_reports(spark, inputs, output, names))
     assert [refreshed[name].name for name in names] == ["version=000002", "version=000002"]
     assert text_in(refreshed["weapon_rankings_report"] / "text")[0] == "KNIFE, 3"
+
+
+def test_a_report_on_an_export_that_was_written_twice_counts_it_once(spark, tmp_path):
+    for _ in range(2):
+        export_csv(incidents_of(spark, [report()] * 3), str(tmp_path / "export"))
+    name = "victim_summary_report"
+    manifest = runner.run_reports(spark, {EXPORT: str(tmp_path / "export")}, str(tmp_path / "out"), [name])
+    assert text_in(folders_in(manifest)[name] / "text")[0] == "Total Crimes: 3, Females: 3, Males: 0"
+    assert spark.read.csv(str(tmp_path / "export"), header=True).count() == 3
+
+
+def test_integers_of_any_length_count_in_the_reports(spark, tmp_path):
+    huge = csv_line(vict_sex="M", vict_age=9 * 10**18, time_occ=10**12)
+    lines = [csv_line(vict_age=20), csv_line(vict_age="0000000040", time_occ="0000000930"), huge, huge]
+    (tmp_path / f"{EXPORT}.csv").write_text("\n".join([HEADER_LINE, *lines]))
+    summary = dict(tuples(jobs.victim_summary_report(spark, str(tmp_path))))
+    assert summary[3] == f"Average victim age of Females: 30, Males: {9 * 10**18}"
+    hours = jobs.seasonal_trends_report(spark, str(tmp_path)).where("chart = 'hour'")
+    assert dict(tuples(hours.select("x", "n"))) == {"9": 1, "12": 1, str(10**10): 2}
