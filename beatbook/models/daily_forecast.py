@@ -1,7 +1,8 @@
 """Forecasting each area's daily incidents.
 
 The calendar moves all areas alike, so its pattern is learnt from the city's totals by Poisson
-regression. An area's forecast is that pattern times the area's recent share of it.
+regression. An area's forecast is that pattern times the area's recent share of it. Every earlier day
+takes part, with a weight that fades with its age and with how far it lies from the usual.
 """
 
 import math
@@ -12,18 +13,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatbook.operators.counting import add_up, overall
+from beatbook.operators.skew import Lookup
 from beatbook.plans.daily import daily_area_counts
 from beatbook.sources.outputs import Output, write_figures, write_table
 from beatbook.sources.tables import literal_table
 from beatbook.sources.workspace import checkpoint, checkpoint_and_measure, observed
 
 _YEAR = 365.25
-_HISTORY_DAYS = 4 * 365
-_HALF_LIFE_DAYS = 120
-# The history starts once this share of the reports has occurred, which skips stray early dates.
-_STRAY_SHARE = 0.01
-# A day counts as at most this multiple of what was expected, plus as many, so that one riot does not lift a forecast.
+_PATTERN_HALF_LIFE_DAYS = 730
+_SHARE_HALF_LIFE_DAYS = 120
+# A day loses weight beyond this multiple of the usual, so that one riot does not lift a forecast.
 _OUTLIER_FACTOR = 3
+# Each effect of the calendar starts out as if this many reports had shown that it does not exist.
+_PRIOR_REPORTS = 25
 
 
 def forecast_daily_area_counts(incidents: DataFrame, output: str, horizon: int = 28) -> DataFrame:
@@ -54,47 +56,58 @@ def forecast_daily_area_counts(incidents: DataFrame, output: str, horizon: int =
 
 
 def _forecast(history: DataFrame, today: int, horizon: int) -> DataFrame:
-    (start,) = history.selectExpr(f"floor(percentile(day_no, {_STRAY_SHARE}, n))").first()
+    totals = add_up(history, "day_no").withColumn("recency", F.expr(_recency(today, _PATTERN_HALF_LIFE_DAYS)))
+    start, usual = totals.selectExpr("min(day_no)", "percentile(n, 0.5, bigint(1000 * recency) + 1)").first()
     if start is None:
         return literal_table(history.sparkSession, [], "area string, day_no int, forecast double")
-    pattern = _city_pattern(history, max(start, today - _HISTORY_DAYS), today, horizon)
-    return (
-        _area_shares(history, pattern, today)
-        .selectExpr("*", f"explode(sequence({today + 1}, {today + horizon})) AS day_no")
-        .join(F.broadcast(pattern), "day_no")
-        .selectExpr("area", "day_no", "share * expected AS forecast")
-    )
+    pattern = Lookup(_city_pattern(totals, usual, start, today, horizon), ["day_no"])
+    days = f"explode(sequence({today + 1}, {today + horizon})) AS day_no"
+    ahead = _area_shares(history, pattern, today).selectExpr("*", days)
+    return pattern.join(ahead, "inner").selectExpr("area", "day_no", "share * expected AS forecast")
+
+
+def _recency(today: int, half_life: int) -> str:
+    return f"pow(2, (day_no - {today}) / {half_life})"
+
 
+def _trust(multiple: str) -> str:
+    return f"least(1, pow({_OUTLIER_FACTOR} / ({multiple}), 2))"
 
-def _area_shares(history: DataFrame, pattern: DataFrame, today: int) -> DataFrame:
+
+def _area_shares(history: DataFrame, pattern: Lookup, today: int) -> DataFrame:
     """Each area's ``share`` of the pattern, with recent days weighing most. A rough share tells its outliers."""
-    weight = F.expr(f"pow(2, (day_no - {today}) / {_HALF_LIFE_DAYS})")
-    past = pattern.where(f"day_no <= {today}").withColumn("weight", weight)
-    city_total = overall(past, "sum(weight * expected)")
+    recency = _recency(today, _SHARE_HALF_LIFE_DAYS)
+    city_total = overall(pattern.table.where(f"day_no <= {today}"), f"sum({recency} * expected)")
     return (
-        history.join(F.broadcast(past), "day_no", "left")
-        .withColumn("rough", F.expr("sum(weight * n)").over(Window.partitionBy("area")) / city_total)
+        pattern.join(history, "inner")
+        .withColumn("rough", F.expr(f"sum({recency} * n)").over(Window.partitionBy("area")) / city_total)
+        .withColumn("trust", F.expr(_trust("n / (rough * expected + 1)")))
         .groupBy("area")
-        .agg(F.expr(f"coalesce(sum(weight * least(n, {_OUTLIER_FACTOR} * (rough * expected + 1))), 0) AS total"))
-        .select("area", (F.col("total") / city_total).alias("share"))
+        .agg(F.expr(f"sum({recency} * trust * n) AS total"), F.expr(f"sum({recency} * (1 - trust) * expected) AS doubted"))
+        .select("area", (F.col("total") / (city_total - F.col("doubted"))).alias("share"))
     )
 
 
-def _city_pattern(history: DataFrame, start: int, today: int, horizon: int) -> DataFrame:
-    """The ``expected`` total of each day from `start` to the horizon: at most `_HISTORY_DAYS` + `horizon` + 1 rows."""
+def _city_pattern(totals: DataFrame, usual: float, start: int, today: int, horizon: int) -> DataFrame:
+    """The ``expected`` total of each day from `start` to the horizon, up to a factor, from the days with reports."""
     terms = [f"double(weekday(day) = {weekday})" for weekday in range(1, 7)]
     # Offences of unknown date tend to be recorded on the first days of a month.
     terms += ["double(dayofmonth(day) = 1)", "double(dayofmonth(day) = 2)"]
-    if today - start > 2 * _YEAR:
-        terms += [f"{wave}({2 * math.pi * cycles / _YEAR} * day_no)" for wave in ("sin", "cos") for cycles in (1, 2)]
-        terms += [f"double(day_no - {today}) / {_YEAR}"]
-    calendar = (
-        history.sparkSession.range(start, today + horizon + 1, numPartitions=1)
-        .selectExpr("int(id) AS day_no", "date_from_unix_date(day_no) AS day")
-        .select("day_no", array_to_vector(F.expr(f"array({', '.join(terms)})")).alias("features"))
-    )
-    totals = calendar.where(f"day_no <= {today}").join(add_up(history, "day_no"), "day_no", "left")
-    # The small addition keeps the fit finite where a weekday has no reports at all.
-    totals = checkpoint(totals.selectExpr("features", "coalesce(n, 0) + 0.01D AS label"))
-    model = GeneralizedLinearRegression(family="poisson", predictionCol="expected", regParam=1e-4, tol=1e-3).fit(totals)
-    return model.transform(calendar).select("day_no", "expected")
+    terms += [f"{wave}({2 * math.pi * cycles / _YEAR} * day_no)" for wave in ("sin", "cos") for cycles in (1, 2)]
+    # A trend that levels off in the past, so that a stray date of long ago has no leverage.
+    terms += [f"{_recency(today, _PATTERN_HALF_LIFE_DAYS)} - 1"]
+
+    def with_features(days: DataFrame) -> DataFrame:
+        dated = days.withColumn("day", F.expr("date_from_unix_date(day_no)"))
+        return dated.withColumn("features", array_to_vector(F.expr(f"array({', '.join(terms)})")))
+
+    trust = _trust(f"greatest(n / {usual}D, {usual}D / n)")
+    seen = with_features(totals).selectExpr("features", "double(n) AS label", f"recency * {trust} AS weight")
+    # The prior is two usual days per term, one on either side of zero. It keeps a short history in check.
+    nudges = [[sign * float(term == other) for other in terms] for term in terms for sign in (-1, 1)]
+    prior = literal_table(totals.sparkSession, [{"nudge": nudge} for nudge in nudges], "nudge array<double>")
+    prior = prior.coalesce(1).select(array_to_vector(F.col("nudge")), F.lit(usual), F.lit(_PRIOR_REPORTS / 2 / usual))
+    regression = GeneralizedLinearRegression(family="poisson", weightCol="weight", predictionCol="expected", tol=1e-3)
+    model = regression.fit(checkpoint(seen.union(prior)))
+    calendar = totals.sparkSession.range(start, today + horizon + 1).selectExpr("int(id) AS day_no")
+    return model.transform(with_features(calendar)).select("day_no", "expected")

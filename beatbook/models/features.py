@@ -1,10 +1,10 @@
-"""What the models share: the split into earlier and later reports, categorical features and bounded parameters."""
+"""What the models share: the split into earlier and later reports, and categorical features."""
 
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.operators.once import dated
@@ -43,11 +43,3 @@ def save_and_load(stages: list[Transformer], path: str) -> PipelineModel:
     """The saved copy of a model, so that what is scored now is what later runs will load."""
     PipelineModel(stages).save(path)
     return PipelineModel.load(path)
-
-
-def collect_at_most(parameters: DataFrame, limit: int, what: str) -> list[Row]:
-    """All rows of a table that sets the size of a model. More than `limit` points to damaged input."""
-    rows = parameters.take(limit + 1)
-    if len(rows) > limit:
-        raise ValueError(f"Found more than {limit:,} {what}, which is too many for this model.")
-    return rows

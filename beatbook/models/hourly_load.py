@@ -26,8 +26,11 @@ def expected_hourly_load(incidents: DataFrame, iterations: int = 10) -> DataFram
     districts = checkpoint(weekly_counts(incidents, "rpt_dist_no"))
     city_factors: list[np.ndarray] = []
     for _ in range(iterations):
-        sums = _fitted(districts, [*city_factors, np.ones(_WEEK)], add_up=True).select("week", "expected").collect()
-        counted, expected = np.array(sums, dtype=float).reshape(-1, 2, *_WEEK).sum(axis=0)
+        batches = _fitted(districts, [*city_factors, np.ones(_WEEK)], add_up=True)
+        slots = batches.selectExpr("week", "posexplode(expected) AS (slot, expected)").groupBy("slot")
+        counted, expected = np.zeros((2, *_WEEK))
+        for slot, *sums in slots.agg(F.expr("sum(week[slot])"), F.expr("sum(expected)")).collect():
+            counted.flat[slot], expected.flat[slot] = sums
         city_factors.append(np.divide(counted, expected, out=np.zeros(_WEEK), where=expected > 0))
     return (
         _fitted(districts, city_factors, add_up=False)

@@ -1,56 +1,89 @@
-"""Suggesting an offence code from the circumstances, by naive Bayes, to catch misclassified reports."""
+"""Suggesting an offence code from the circumstances, by naive Bayes, to catch misclassified reports.
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexerModel
+The model is a table of counts per code and hashed feature, so it holds any number of codes. Scoring
+takes the codes a block at a time, and carries the best so far and the total evidence from block to block.
+"""
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.cases import age_band
 from beatbook.functions.codes import code_set
 from beatbook.functions.dates import hour_of
-from beatbook.models.features import TEST_YEAR, class_probabilities, hasher, save_and_load, split_by_year, tokens
-from beatbook.plans.rankings import top_values
+from beatbook.models.features import TEST_YEAR, split_by_year, tokens
+from beatbook.operators.counting import count_all
 from beatbook.sources.outputs import Output, write_table
+from beatbook.sources.workspace import checkpoint, observed
 
-# The model has a weight per code and feature. It chooses among this many codes, the commonest.
-MAX_SUGGESTED_CODES = 1_000
 _INPUTS = ("mocodes", "weapon_used_cd", "premis_cd", "time_occ", "vict_age", "vict_sex")
-_FEATURE_BITS = 12
+_FEATURES = 4096
+# Every report has this one further feature, so its count is that of the code's reports.
+_REPORT = _FEATURES
 _SMOOTHING = 0.02
 
+# The weights of a block take 16 MB.
+_CODES_PER_BLOCK = 512
+_ROWS_AT_ONCE = 512
+
 
 def suggest_crime_code(incidents: DataFrame, output: str, test_year: int = TEST_YEAR) -> DataFrame:
     """Train on the dated reports before `test_year` and give each later one a ``suggested_cd`` and its ``confidence``.
 
     Only the method, weapon, premises, time and the victim's age and sex are inputs. Publishes the
     ``model``, the ``suggestions`` and their ``accuracy`` per recorded code. Without earlier reports
-    there is no model, and the suggestions are null.
+    the model is empty, and the suggestions are null.
     """
     earlier, later = split_by_year(incidents, test_year, "crm_cd", _INPUTS)
-    earlier, later = (reports.withColumn("tokens", _circumstances()) for reports in (earlier, later))
-    codes = [row.crm_cd for row in top_values(earlier, "crm_cd", MAX_SUGGESTED_CODES).collect()]
+    counts = count_all(earlier.select("crm_cd", F.explode(_features()).alias("feature")), "crm_cd", "feature")
+    counts, seen = observed(counts, n_codes=f"count_if(feature = {_REPORT})")
+    scored = later.select("dr_no", "crm_cd", _features().alias("features")).selectExpr(
+        "*", "string(NULL) AS suggested_cd", "double('-inf') AS best", "double('-inf') AS total"
+    )
     with Output(incidents.sparkSession, output).publish() as folder:
-        if codes:
-            model = save_and_load(_fit(earlier, codes), f"{folder}/model")
-            scored = model.transform(later).withColumn("confidence", F.array_max(class_probabilities()))
-        else:
-            scored = later.selectExpr("*", "string(NULL) AS suggested_cd", "double(NULL) AS confidence")
-        scored = scored.select("dr_no", "crm_cd", "suggested_cd", "confidence")
-        suggestions = write_table(scored, f"{folder}/suggestions")
+        model = write_table(counts, f"{folder}/model")
+        n_blocks = math.ceil(seen.get["n_codes"] / _CODES_PER_BLOCK)
+        for block in range(n_blocks):
+            counts = model.where(f"pmod(xxhash64(crm_cd), {n_blocks}) = {block}")
+            scored = _consider(checkpoint(scored) if block else scored, counts)
+        confidence = "IF(suggested_cd IS NULL, NULL, least(exp(best - total), 1)) AS confidence"
+        suggestions = write_table(scored.selectExpr("dr_no", "crm_cd", "suggested_cd", confidence), f"{folder}/suggestions")
         suggestions.groupBy("crm_cd").agg(
             F.expr("count(*) AS n"), F.expr("avg(int(suggested_cd <=> crm_cd)) AS accuracy")
         ).write.parquet(f"{folder}/accuracy")
     return suggestions
 
 
-def _circumstances() -> Column:
-    return tokens(
+def _features() -> Column:
+    words = tokens(
         code_set(), weapon="weapon_used_cd", premises="premis_cd", hour=hour_of(), age=age_band(), sex="vict_sex"
     )
+    return F.array_append(F.array_distinct(F.transform(words, lambda word: F.pmod(F.hash(word), _FEATURES))), _REPORT)
+
+
+def _consider(reports: DataFrame, block: DataFrame) -> DataFrame:
+    """Update each report's ``suggested_cd``, its log-probability ``best`` and the ``total`` of all codes so far."""
+    table = block.toArrow()
+    codes = pc.unique(table["crm_cd"]).sort()
+    counts = np.full((_FEATURES + 1, len(codes)), _SMOOTHING)
+    counts[table["feature"].to_numpy(), pc.index_in(table["crm_cd"], codes).to_numpy()] += table["n"].to_numpy()
+    counts[:_REPORT] /= counts[:_REPORT].sum(axis=0)
+    weights = reports.sparkSession.sparkContext.broadcast(np.log(counts))
 
+    # Nested so that it is pickled by value and executors need not have this package installed.
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in (whole.slice(first, _ROWS_AT_ONCE) for first in range(0, len(whole), _ROWS_AT_ONCE)):
+                starts = batch["features"].offsets.to_numpy()[:-1]
+                scores = np.add.reduceat(weights.value[batch["features"].flatten().to_numpy()], starts - starts[0])
+                top, best = scores.max(axis=1), batch["best"].to_numpy()
+                suggested = pc.if_else(top > best, codes.take(scores.argmax(axis=1)), batch["suggested_cd"])
+                total = np.logaddexp(batch["total"].to_numpy(), top + np.log(np.exp(scores - top[:, None]).sum(axis=1)))
+                yield pa.record_batch([*batch.columns[:-3], suggested, np.maximum(top, best), total], batch.schema.names)
 
-def _fit(reports: DataFrame, codes: list[str]) -> list:
-    features = hasher(_FEATURE_BITS)
-    labels = StringIndexerModel.from_labels(codes, inputCol="crm_cd", outputCol="label", handleInvalid="skip")
-    model = NaiveBayes(smoothing=_SMOOTHING, rawPredictionCol="").fit(labels.transform(features.transform(reports)))
-    return [features, model, IndexToString(inputCol="prediction", outputCol="suggested_cd", labels=codes)]
+    return reports.mapInArrow(score, reports.schema)

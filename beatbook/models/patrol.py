@@ -1,78 +1,67 @@
 """Placing patrol bases by k-medians, which shrinks distances along a street grid."""
 
-from collections.abc import Iterator
+import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.places import is_located
-from beatbook.models.features import collect_at_most
 from beatbook.operators.counting import add_up, count_all, quantiles
-from beatbook.sources.tables import literal_table
-from beatbook.sources.workspace import checkpoint
+from beatbook.operators.skew import Lookup, spread
+from beatbook.sources.workspace import checkpoint, checkpoint_and_measure
 
 UNITS_PER_DEGREE = 10_000
-MAX_CENTRES = 100_000
+CENTRES_PER_BLOCK = 256
 
-Point = tuple[int, int]
 
-
-def patrol_centres(incidents: DataFrame, iterations: int = 10) -> DataFrame:
+def patrol_centres(incidents: DataFrame, iterations: int = 10, block_size: int = CENTRES_PER_BLOCK) -> DataFrame:
     """One centre per area, with its position, the reports nearest to it and their total Manhattan distance.
 
     A centre starts at the median of its area's reports and keeps the area's name. Each iteration
     gives every report to the nearest centre, ties to the smaller name, and moves each centre to the
-    median of its reports. Positions and distances are in ten-thousandths of a degree.
+    median of its reports. Positions and distances are in ten-thousandths of a degree. The centres stay
+    in a table, which the points meet in blocks of about `block_size`; that does not change the result.
     """
-    points = checkpoint(
-        count_all(incidents.where("area IS NOT NULL").where(is_located()), "area", "lat", "lon").selectExpr(
-            "area", f"int(round(lat * {UNITS_PER_DEGREE})) AS y", f"int(round(lon * {UNITS_PER_DEGREE})) AS x", "n"
-        )
-    )
-    starts = _medians(points, "area")
-    names = sorted(starts)
-    centres = [starts[name] for name in names]
+    grid = (f"int(round({degrees} * {UNITS_PER_DEGREE})) AS {axis}" for degrees, axis in (("lat", "y"), ("lon", "x")))
+    located = incidents.where("area IS NOT NULL").where(is_located()).selectExpr("area AS centre", *grid)
+    points = checkpoint(spread(checkpoint(count_all(located, "centre", "y", "x"))))
+    centres, n_centres = checkpoint_and_measure(_medians(points), "count(*)")
+    n_blocks = max(1, math.ceil(n_centres / block_size))
+    blocks = _in_blocks(centres, n_blocks)
     for _ in range(iterations):
-        medians = _medians(_assigned(points, centres), "number")
-        moved = [medians.get(number, centre) for number, centre in enumerate(centres)]
-        if moved == centres:
+        medians = _medians(_assigned(points, blocks, n_blocks)).withColumnRenamed("place", "median")
+        both = centres.unionByName(medians, allowMissingColumns=True).groupBy("centre")
+        both = both.agg(F.expr("max(place) AS place"), F.expr("max(median) AS median"))
+        both, seen = observed(both, n_moved="count_if(median <> place)")
+        blocks = _in_blocks(both.withColumn("place", F.coalesce("median", "place")), n_blocks)
+        centres = blocks.table.selectExpr("inline(centres)").selectExpr("centre", "(y, x) AS place")
+        if blocks.is_empty() or not seen.get["n_moved"]:
             break
-        centres = moved
 
-    loads = _assigned(points, centres).groupBy("number")
+    loads = _assigned(points, blocks, n_blocks).groupBy("centre")
     loads = loads.agg(F.expr("sum(n) AS n"), F.expr("sum(n * distance) AS total_distance"))
-    positions = [{"number": number, "centre": names[number], "y": y, "x": x} for number, (y, x) in enumerate(centres)]
-    return (
-        literal_table(incidents.sparkSession, positions, "number bigint, centre string, y int, x int")
-        .join(F.broadcast(loads), "number", "left")
-        .drop("number")
-        .fillna(0)
-    )
+    return centres.select("centre", "place.*").join(loads, "centre", "left").fillna(0)
 
 
-def _assigned(points: DataFrame, centres: list[Point]) -> DataFrame:
-    """The points with the ``number`` of their nearest centre, the lowest among equals, and the ``distance`` to it."""
+def _in_blocks(centres: DataFrame, n_blocks: int) -> Lookup:
+    blocks = centres.groupBy(F.expr(f"pmod(hash(centre), {n_blocks}) AS block"))
+    return Lookup(blocks.agg(F.expr("collect_list((centre, place.y, place.x)) AS centres")), ["block"])
 
-    # Nested so that it is pickled by value and executors need not have this package installed.
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ys, xs = batch["y"].to_numpy(), batch["x"].to_numpy()
-            numbers, distances = np.zeros(len(batch), np.int64), np.full(len(batch), np.iinfo(np.int64).max)
-            for number, (y, x) in enumerate(centres):
-                distance = np.abs(ys - y) + np.abs(xs - x)
-                numbers[distance < distances] = number
-                distances = np.minimum(distances, distance)
-            yield batch.append_column("number", pa.array(numbers)).append_column("distance", pa.array(distances))
 
-    return points.select("y", "x", "n").mapInArrow(assign, "y int, x int, n bigint, number bigint, distance bigint")
+def _assigned(points: DataFrame, blocks: Lookup, n_blocks: int) -> DataFrame:
+    """The points with their nearest ``centre``, the smallest name among equals, and the ``distance`` to it."""
+    choices = "transform(centres, c -> struct(abs(c.y - point.y) + abs(c.x - point.x) AS distance, c.centre AS centre))"
+    visits = points.selectExpr("struct(*) AS point", f"explode(sequence(0, {n_blocks - 1})) AS block")
+    nearest = blocks.join(visits, "inner").selectExpr("point", f"array_min({choices}) AS nearest")
+    if n_blocks > 1:
+        nearest = nearest.groupBy("point").agg(F.expr("min(nearest) AS nearest"))
+    return nearest.selectExpr("point.y", "point.x", "point.n", "inline(array(nearest))")
 
 
-def _medians(points: DataFrame, key: str) -> dict[str | int, Point]:
-    """Each key's lower median on both axes, from counts per coordinate."""
-    histogram = add_up(points.selectExpr(key, "n", "stack(2, 'y', y, 'x', x) AS (axis, value)"), key, "axis", "value")
-    medians = quantiles(histogram, [key, "axis"], "value", median=50)
-    rows = collect_at_most(medians, 2 * MAX_CENTRES, "coordinates of centres")
-    found = {(name, axis): median for name, axis, median in rows}
-    return {name: (found[name, "y"], found[name, "x"]) for name, _ in found}
+def _medians(points: DataFrame) -> DataFrame:
+    """The ``place`` of each centre's lower median on both axes, from counts per coordinate."""
+    coordinates = points.selectExpr("centre", "n", "stack(2, 'y', y, 'x', x) AS (axis, value)")
+    histogram = add_up(coordinates, "centre", "axis", "value").repartition("centre")
+    medians = quantiles(histogram, ["centre", "axis"], "value", median=50)
+    axes = ", ".join(f"max(IF(axis = '{axis}', median, NULL)) AS {axis}" for axis in "yx")
+    return medians.groupBy("centre").agg(F.expr(f"struct({axes}) AS place"))

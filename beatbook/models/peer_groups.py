@@ -5,12 +5,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.models.features import collect_at_most
-from beatbook.operators.counting import count_all, count_known
+from beatbook.operators.counting import add_up, count_all, count_known
+from beatbook.operators.ordered import Ordered, SumBefore
+from beatbook.operators.skew import Lookup
 from beatbook.sources.outputs import publish_table
 from beatbook.sources.workspace import checkpoint, checkpoint_and_measure
 
-MAX_CATEGORIES = 1_000
 _ATTEMPTS = 10
 
 
@@ -20,42 +20,48 @@ def cluster_district_profiles(
     """Each district's ``cluster`` and the ``distance`` of its profile from that cluster's mean.
 
     A profile is the share of each offence category among the district's categorised reports, of
-    which it needs `min_reports`. Large and small districts weigh the same. Publishes the mean profiles.
+    which it needs `min_reports`. Large and small districts weigh the same, and all k clusters are used
+    if there are k different profiles. Publishes the mean profiles.
     """
     categorised = crime_codes.select("crm_cd", "category").dropna()
-    listed = collect_at_most(categorised.select("category").distinct(), MAX_CATEGORIES, "offence categories")
-    categories = sorted(row.category for row in listed)
-    districts = checkpoint(_profiles(incidents, categorised, categories).where(f"n >= {min_reports}"))
-    clustered = _clustered(districts, k)
+    numbered = Ordered.globally(categorised.select("category").distinct(), ["category"]).add(position=SumBefore("1"))
+    categories, n_categories = checkpoint_and_measure(numbered.rows(), "count(*)")
+    profiles = _profiles(incidents, categorised.join(categories, "category"), n_categories)
+    clustered = _clustered(checkpoint(profiles.where(f"n >= {min_reports}")), k)
 
-    mean_shares = ", ".join(f"avg(profile[{position}])" for position in range(len(categories)))
-    means = checkpoint(clustered.groupBy("cluster").agg(F.expr(f"CAST(array({mean_shares}) AS ARRAY<DOUBLE>) AS mean")))
-    named_shares = F.map_from_arrays(F.lit(categories).cast("array<string>"), "mean")
-    publish_table(means.select("cluster", F.explode(named_shares).alias("category", "share")), output)
+    shares = clustered.selectExpr("cluster", "posexplode(profile) AS (position, share)")
+    shares = checkpoint(shares.groupBy("cluster", "position").agg(F.expr("avg(share) AS share")))
+    publish_table(shares.join(categories, "position").select("cluster", "category", "share"), output)
 
+    means = shares.groupBy("cluster").agg(F.expr("sort_array(collect_list((position, share))).share AS mean"))
     return (
-        clustered.join(F.broadcast(means), "cluster")
+        Lookup(means, ["cluster"])
+        .join(clustered, "inner")
         .withColumn("gaps", F.expr("zip_with(profile, mean, (own, usual) -> own - usual)"))
         .selectExpr("rpt_dist_no", "n", "cluster", "sqrt(aggregate(gaps, 0D, (s, gap) -> s + gap * gap)) AS distance")
     )
 
 
-def _profiles(incidents: DataFrame, categorised: DataFrame, categories: list[str]) -> DataFrame:
-    shares = (F.sum(F.when(F.col("category") == name, F.col("n")).otherwise(0)) / F.sum("n") for name in categories)
+def _profiles(incidents: DataFrame, positions: DataFrame, n_categories: int) -> DataFrame:
+    counts = add_up(count_known(incidents, "rpt_dist_no", "crm_cd").join(positions, "crm_cd"), "rpt_dist_no", "position")
+    profile = f"transform(array_repeat(0, {n_categories}), (zero, place) -> coalesce(counts[place], zero) / n)"
     return (
-        count_known(incidents, "rpt_dist_no", "crm_cd")
-        .join(categorised, "crm_cd")
-        .groupBy("rpt_dist_no")
-        .agg(F.expr("sum(n) AS n"), F.array(*shares).cast("array<double>").alias("profile"))
+        counts.groupBy("rpt_dist_no")
+        .agg(F.expr("sum(n) AS n"), F.expr("map_from_entries(collect_list((position, n))) AS counts"))
+        .selectExpr("rpt_dist_no", "n", f"{profile} AS profile")
     )
 
 
 def _clustered(districts: DataFrame, k: int) -> DataFrame:
-    features = array_to_vector(F.col("profile")).alias("features")
-    distinct, n_distinct = checkpoint_and_measure(count_all(districts, "profile").select(features, "n"), "count(*)")
+    distinct = count_all(districts, "profile").withColumn("features", array_to_vector(F.col("profile")))
+    distinct, n_distinct = checkpoint_and_measure(distinct, "count(*)")
     if n_distinct < 2:
         return districts.withColumn("cluster", F.lit(0))
-    return _fit(distinct, min(k, n_distinct)).transform(districts.select("*", features))
+    model = _fit(distinct, min(k, n_distinct))
+    assigned = model.transform(distinct).select("profile", "cluster")
+    for cluster in set(range(min(k, n_distinct))) - _used_clusters(model):
+        assigned = _with_one_moved(assigned, cluster)
+    return checkpoint(districts.join(assigned, "profile"))
 
 
 def _fit(profiles: DataFrame, k: int) -> KMeansModel:
@@ -63,6 +69,17 @@ def _fit(profiles: DataFrame, k: int) -> KMeansModel:
     k_means = KMeans(k=k, maxIter=100, weightCol="n", predictionCol="cluster")
     for attempt in range(_ATTEMPTS):
         model = k_means.setSeed(attempt).setInitMode("random" if attempt else "k-means||").fit(profiles)
-        if sum(size > 0 for size in model.summary.clusterSizes) == k:
+        if len(_used_clusters(model)) == k:
             break
     return model
+
+
+def _used_clusters(model: KMeansModel) -> set[int]:
+    return {cluster for cluster, size in enumerate(model.summary.clusterSizes) if size}
+
+
+def _with_one_moved(assigned: DataFrame, empty_cluster: int) -> DataFrame:
+    """Give a cluster that stayed empty one profile of the cluster that has the most."""
+    clusters = assigned.groupBy("cluster").agg(F.expr("struct(count(*) AS n, max(profile) AS profile) AS offer"))
+    moved = F.col("profile") == clusters.selectExpr("max(offer).profile").scalar()
+    return assigned.withColumn("cluster", F.when(moved, empty_cluster).otherwise(F.col("cluster")))

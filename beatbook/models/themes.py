@@ -2,28 +2,35 @@
 
 A report has only a few codes, too few to estimate its themes and the themes themselves together. So
 the themes are learnt from how often codes appear with each other, as in the biterm topic model (Yan,
-Guo, Lan and Cheng, 2013). One pass counts that, in a matrix as wide as the code list.
+Guo, Lan and Cheng, 2013). One pass counts the pairs, and each round of the fit is a pass over those counts.
+Every code in use takes part, listed or not: it is hashed to a slot, which bounds the model's size.
 """
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatbook.functions.codes import code_set
 from beatbook.methods.combinations import pair_counts
-from beatbook.models.features import collect_at_most
+from beatbook.operators.counting import total_per
 from beatbook.operators.skew import spread
 from beatbook.sources.outputs import publish_table
-from beatbook.sources.tables import literal_table
-
-MAX_LISTED_CODES = 2_000
-
-_FITTING_STEPS = 150
+from beatbook.sources.workspace import checkpoint
+
+_SLOTS = 1 << 18
+_MAX_ROUNDS = 60
+_STEPS_PER_ROUND = 30
+_BATCHES_AT_ONCE = 25
+# The fit ends once a round moves less than this share of the codes' weight between themes.
+_TOLERANCE = 0.01
+# Leaves every code possible in every theme.
+_SMOOTHING = 1e-3
 _MIXING_STEPS = 5
 # How many codes' worth of evidence a report's mix takes from the overall one.
 _PRIOR_WEIGHT = 0.5
@@ -32,79 +39,67 @@ _CODES_IN_LABEL = 3
 
 @dataclass(frozen=True)
 class Themes:
-    """Each theme's share of the whole, and a row per code with its probability within each theme."""
+    """The slots in use, in order, and a row for each with the sightings that every theme accounts for."""
+
+    slots: np.ndarray
+    weights: np.ndarray
 
-    codes: list[str]
-    shares: np.ndarray
-    probabilities: np.ndarray
+    def shares(self) -> np.ndarray:
+        """Each theme's share of the whole; equal shares if there is nothing."""
+        totals = self.weights.sum(axis=0) if len(self.slots) else np.ones(self.weights.shape[1])
+        return totals / totals.sum()
+
+    def probabilities(self) -> np.ndarray:
+        """Each slot's probability within each theme."""
+        return self.weights / self.weights.sum(axis=0)
 
 
 def mo_themes(incidents: DataFrame, mo_codes: DataFrame, output: str, k: int = 12, seed: int = 0) -> DataFrame:
     """Every report with its mix of k themes (``share_0`` and so on), its main ``theme`` and that theme's label.
 
-    Themes are numbered from the most common and labelled with the texts of their leading codes. A
-    report without listed codes has the overall mix and no main theme. Publishes the themes' codes.
+    Themes are numbered from the most common and labelled with the texts of their leading codes, or with
+    the codes where they are unlisted. A report without codes has the overall mix and no main theme.
+    Publishes the themes' codes.
     """
-    listed = collect_at_most(mo_codes.select("mo_code", "mo_desc"), MAX_LISTED_CODES, "listed codes")
-    texts = dict(sorted(listed))
-    themes = learn_themes(incidents, list(texts), k, seed)
-
-    entries = [
-        {"theme": theme, "theme_share": themes.shares[theme], "mo_code": code, "mo_desc": texts[code], "weight": weight}
-        for code, weights in zip(themes.codes, themes.probabilities)
-        for theme, weight in enumerate(weights)
-    ]
-    layout = "theme int, theme_share double, mo_code string, mo_desc string, weight double"
-    publish_table(literal_table(incidents.sparkSession, entries, layout).coalesce(1), output)
-
-    leading = np.argsort(-themes.probabilities, axis=0)[:_CODES_IN_LABEL].T
-    labels = ["; ".join(texts[themes.codes[index]] for index in indices) for indices in leading]
+    counts = checkpoint(pair_counts(incidents).select("*", _slot("code_a").alias("a"), _slot("code_b").alias("b")))
+    codes = counts.where("code_a = code_b").selectExpr("code_a AS mo_code", "a AS slot", "n")
+    slots = np.sort(codes.select("slot").distinct().toArrow()["slot"].to_numpy())
+    themes = learn_themes(counts.where("code_a < code_b").select("a", "b", "n"), slots, k, seed)
+
+    entries = (
+        codes.withColumn("share_of_slot", F.col("n") / total_per("slot"))
+        .join(_as_table(incidents.sparkSession, themes), "slot")
+        .join(mo_codes, "mo_code", "left")
+        .selectExpr("theme", "theme_share", "mo_code", "mo_desc", "probability * share_of_slot AS weight")
+    )
     shares = (f"mix[{theme}] AS share_{theme}" for theme in range(k))
     return (
         theme_mixes(incidents, themes)
         .withColumn("theme", F.expr("IF(n_codes > 0, int(array_position(mix, array_max(mix))) - 1, NULL)"))
-        .withColumn("theme_label", F.get(F.lit(labels), "theme"))
+        .join(F.broadcast(_labels(publish_table(entries, output))), "theme", "left")
         .selectExpr("dr_no", "n_codes", "theme", "theme_label", *shares)
     )
 
 
-def learn_themes(incidents: DataFrame, codes: list[str], k: int, seed: int = 0) -> Themes:
-    """The k themes of the given codes that best explain which of them appear together, by expectation maximisation."""
-    together = _count_together(incidents, codes)
-    shares = np.full(k, 1 / k)
-    weights = np.random.default_rng(seed).gamma(1, size=(len(codes), k))
-    for _ in range(_FITTING_STEPS if together.any() else 0):
-        probabilities = weights / weights.sum(axis=0)
-        explained = (probabilities * shares) @ probabilities.T
-        # The small addition leaves every code possible in every theme.
-        weights = probabilities * shares * ((together / explained) @ probabilities) + 1e-3
-        shares = weights.sum(axis=0) / weights.sum()
-    order = np.argsort(-shares)
-    return Themes(codes, shares[order], (weights / weights.sum(axis=0))[:, order])
-
-
-def _count_together(incidents: DataFrame, codes: list[str]) -> np.ndarray:
-    """The symmetric matrix of reports per two different codes."""
-    counts = pair_counts(incidents).where("code_a < code_b")
-    for side in ("a", "b"):
-        numbers = [{f"code_{side}": code, side: number} for number, code in enumerate(codes)]
-        numbered = literal_table(incidents.sparkSession, numbers, f"code_{side} string, {side} int")
-        counts = counts.join(F.broadcast(numbered), f"code_{side}")
-    a, b, n = (column.to_numpy() for column in counts.select("a", "b", "n").toArrow().columns)
-    together = np.zeros((len(codes), len(codes)))
-    together[a, b] = together[b, a] = n
-    return together
+def learn_themes(pairs: DataFrame, slots: np.ndarray, k: int, seed: int = 0) -> Themes:
+    """The k themes that best explain the counts ``n`` of slots ``a`` and ``b`` together, by expectation maximisation."""
+    themes = Themes(slots, np.random.default_rng(seed).gamma(1, size=(len(slots), k)))
+    for _ in range(_MAX_ROUNDS if len(slots) else 0):
+        before, themes = themes, _improved(themes, pairs)
+        if np.abs(themes.weights - before.weights).sum() < 2 * _TOLERANCE * themes.weights.sum():
+            break
+    return Themes(slots, themes.weights[:, np.argsort(-themes.shares())])
 
 
 def theme_mixes(incidents: DataFrame, themes: Themes) -> DataFrame:
     """Per report, the number of its codes that the themes know, and the ``mix`` of themes that explains them."""
-    codes, shares, probabilities = themes.codes, themes.shares, themes.probabilities
+    slots, shares, probabilities = pa.array(themes.slots, pa.int32()), themes.shares(), themes.probabilities()
 
     # Nested so that it is pickled by value and executors need not have this package installed.
     def mix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbers = pc.index_in(batch["codes"].flatten(), pa.array(codes, pa.string()))
-            reports = pc.list_parent_indices(batch["codes"]).filter(numbers.is_valid()).to_numpy()
+            numbers = pc.index_in(batch["slots"].flatten(), slots)
+            reports = pc.list_parent_indices(batch["slots"]).filter(numbers.is_valid()).to_numpy()
             likelihoods = probabilities[numbers.drop_null().to_numpy()]
             n_codes = np.bincount(reports, minlength=len(batch))
             with_codes, firsts = np.unique(reports, return_index=True)
@@ -116,5 +111,54 @@ def theme_mixes(incidents: DataFrame, themes: Themes) -> DataFrame:
             as_lists = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * len(shares), mixes.ravel())
             yield pa.record_batch({"dr_no": batch["dr_no"], "n_codes": n_codes.astype(np.int32), "mix": as_lists})
 
-    reports = spread(incidents.select("dr_no", "mocodes")).select("dr_no", code_set().alias("codes"))
+    reports = spread(incidents.select("dr_no", "mocodes")).select("dr_no", F.transform(code_set(), _slot).alias("slots"))
     return reports.mapInArrow(mix, "dr_no string, n_codes int, mix array<double>")
+
+
+def _slot(code: Column | str) -> Column:
+    return F.pmod(F.hash(code), _SLOTS)
+
+
+def _improved(themes: Themes, pairs: DataFrame) -> Themes:
+    """Share each pair out among the themes by how well they explain it, and add up what each slot gets.
+
+    A task repeats that on its own pairs, holding fixed the part of each slot's weights that other tasks account for.
+    """
+    slots, weights = themes.slots, themes.weights
+    columns = [f"theme_{theme}" for theme in range(weights.shape[1])]
+
+    def share_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in map(pa.Table.from_batches, itertools.batched(batches, _BATCHES_AT_ONCE)):
+            a, b, n = (column.to_numpy() for column in some.columns)
+            rows, (a, b) = np.unique(np.searchsorted(slots, [a, b]), return_inverse=True)
+            local = np.ascontiguousarray(weights[rows].T)
+            own_part = (np.bincount(a, n, len(rows)) + np.bincount(b, n, len(rows))) / local.sum(axis=0)
+            fixed = local * np.maximum(1 - own_part, 0) + _SMOOTHING
+            other_slots = weights.sum(axis=0) - local.sum(axis=1)
+            for _ in range(_STEPS_PER_ROUND):
+                scaled = local / np.sqrt(local.sum(axis=1) + other_slots)[:, None]
+                credit = scaled.take(a, axis=1) * scaled.take(b, axis=1)
+                credit *= n / credit.sum(axis=0)
+                own = np.array([np.bincount(a, part, len(rows)) + np.bincount(b, part, len(rows)) for part in credit])
+                local = fixed + own
+            yield pa.record_batch([rows, *own], ["row", *columns])
+
+    partial = pairs.mapInArrow(share_out, ", ".join(["row bigint", *(f"{name} double" for name in columns)]))
+    rows, *sums = (column.to_numpy() for column in partial.groupBy("row").sum(*columns).toArrow().columns)
+    improved = np.full(weights.shape, _SMOOTHING)
+    improved[rows] += np.column_stack(sums)
+    return Themes(slots, improved)
+
+
+def _as_table(spark: SparkSession, themes: Themes) -> DataFrame:
+    rows, numbers = np.indices(themes.weights.shape, np.int32).reshape(2, -1)
+    columns = {"slot": themes.slots[rows], "theme": numbers, "theme_share": themes.shares()[numbers]}
+    return spark.createDataFrame(pa.table(columns | {"probability": themes.probabilities().ravel()}))
+
+
+def _labels(entries: DataFrame) -> DataFrame:
+    """One row per theme."""
+    place = F.row_number().over(Window.partitionBy("theme").orderBy(F.desc("weight"), "mo_code"))
+    leading = entries.withColumn("place", place).where(f"place <= {_CODES_IN_LABEL}")
+    label = "listagg(coalesce(mo_desc, mo_code), '; ') WITHIN GROUP (ORDER BY place) AS theme_label"
+    return leading.groupBy("theme").agg(F.expr(label))

@@ -11,9 +11,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from beatbook.functions.dates import parse_day
-from beatbook.models import clearance, daily_forecast, hot_cells, jobs, offence_code, themes, unusual, victim_age
-from beatbook.models.features import collect_at_most
-from beatbook.schema import MO_CODES
+from beatbook.models import (
+    clearance,
+    daily_forecast,
+    hot_cells,
+    jobs,
+    offence_code,
+    patrol,
+    peer_groups,
+    themes,
+    unusual,
+    victim_age,
+)
+from beatbook.schema import CRIME_CODES, MO_CODES
 from beatbook.sources.tables import literal_table, read_incidents
 from tests.helpers import assert_same_rows, incidents_of, plain_reports, report, run_sql, tuples
 
@@ -202,7 +212,8 @@ def test_themes_recover_planted_groups_of_codes(spark, tmp_path):
     groups = {name: [f"{name}{number}" for number in range(6)] for name in "abc"}
     listed = [{"mo_code": code, "mo_desc": f"kind {name}"} for name, codes in groups.items() for code in codes]
     rows = [report(dr_no=name, mocodes=" ".join(rng.sample(groups[name], 3))) for name in "aaabbc" * 40]
-    rows += [report(dr_no="mixed", mocodes="a0 a1  c0 c1 c1"), report(dr_no="none"), report(dr_no="none", mocodes="zz")]
+    rows += [report(dr_no="mixed", mocodes="a0 a1  c0 c1 c1"), report(dr_no="none"), report(dr_no="none", mocodes=" ")]
+    rows += [report(dr_no="with unlisted", mocodes="b0 b1 zz"), report(dr_no="unlisted", mocodes="zz")]
     mixes = themes.mo_themes(incidents_of(spark, rows), literal_table(spark, listed, MO_CODES), str(tmp_path), k=3)
     found = mixes.toPandas().set_index("dr_no")
 
@@ -211,6 +222,7 @@ def test_themes_recover_planted_groups_of_codes(spark, tmp_path):
         assert set(zip(found.theme[name], found.theme_label[name])) == {(theme, "; ".join([f"kind {name}"] * 3))}
     assert [found.share_0["mixed"], found.share_2["mixed"]] == pytest.approx([0.5, 0.5], abs=0.1)
     assert found.theme["none"].isna().all()
+    assert found.theme["unlisted"] == 1
 
 
 def test_an_odd_combination_of_ordinary_values_stands_out(spark, tmp_path):
@@ -242,6 +254,56 @@ def test_the_ways_for_large_data_give_the_same_estimates(spark, awkward_dir, req
     assert_same_rows(job(spark, awkward_dir), expected)
 
 
-def test_an_oversized_model_is_refused(spark):
-    with pytest.raises(ValueError, match="more than 3 areas"):
-        collect_at_most(spark.range(4), 3, "areas")
+def test_every_one_of_many_codes_can_be_suggested(spark, tmp_path):
+    rows = [
+        report(date_occ=day, crm_cd=str(code), premis_cd=str(code), mocodes=f"a{code} b{code}")
+        for code in range(1200)
+        for day in ("1/1/2021", "1/1/2023")
+    ]
+    found = offence_code.suggest_crime_code(incidents_of(spark, rows), str(tmp_path)).toPandas()
+    assert len(found) == 1200
+    assert (found.suggested_cd == found.crm_cd).all() and found.confidence.between(0.5, 1).all()
+
+
+def test_the_oldest_reports_move_the_forecast_and_a_riot_hardly_does(spark, tmp_path):
+    def forecast(rows: list[dict]) -> np.ndarray:
+        found = daily_forecast.forecast_daily_area_counts(incidents_of(spark, rows), str(tmp_path))
+        return found.orderBy("day").toPandas().forecast.to_numpy()
+
+    steady = [report(date_occ=f"{day:%m/%d/%Y}") for day in pd.date_range("2021-01-01", "2021-12-31")] * 4
+    usual = forecast(steady)
+    assert usual == pytest.approx(4, rel=0.01)
+    assert forecast([*steady, *[report(date_occ="6/6/2015")] * 10]) != pytest.approx(usual, rel=1e-4)
+    assert forecast([*steady, *[report(date_occ="11/30/2021")] * 2000]) == pytest.approx(usual, rel=0.15)
+
+
+def test_themes_take_in_thousands_of_codes_listed_or_not(spark, tmp_path):
+    rows = [report(mocodes=f"{n} {n + 1} hub{n % 2}") for n in range(5000)]
+    listed = literal_table(spark, [{"mo_code": str(n), "mo_desc": "listed"} for n in range(2500)], MO_CODES)
+    mixes = themes.mo_themes(incidents_of(spark, rows), listed, str(tmp_path), k=2).toPandas()
+    assert (mixes.n_codes == 3).all() and mixes.theme_label.str.startswith("hub").all()
+    published = spark.read.parquet(str(tmp_path)).toPandas()
+    assert published.mo_code.nunique() == 5003
+    assert list(published.groupby("theme").weight.sum()) == pytest.approx([1, 1])
+
+
+def test_peer_groups_take_in_any_number_of_categories(spark, tmp_path):
+    codes = [{"crm_cd": str(n), "crm_cd_desc": "", "category": f"category {n}"} for n in range(1200)]
+    rows = [report(rpt_dist_no=f"{n % 2}{twin}", crm_cd=str(n)) for n in range(1200) for twin in "ab"]
+    listed = literal_table(spark, codes, CRIME_CODES)
+    found = peer_groups.cluster_district_profiles(incidents_of(spark, rows), listed, str(tmp_path), k=2).collect()
+    assert len({row.cluster for row in found}) == len({(row.rpt_dist_no[0], row.cluster) for row in found}) == 2
+    assert [(row.n, row.distance) for row in found] == [(600, 0)] * 4
+
+
+def test_a_cluster_that_the_fit_leaves_empty_is_given_a_profile(spark, data_dir, monkeypatch):
+    fit = peer_groups._fit
+    monkeypatch.setattr(peer_groups, "_fit", lambda profiles, k: fit(profiles, k - 2))
+    assert {row.cluster for row in jobs.cluster_district_profiles(spark, data_dir).collect()} == set(range(5))
+
+
+def test_centres_met_in_blocks_are_the_same_centres(spark):
+    rng = random.Random(7)
+    rows = [report(area=str(n % 7), lat=rng.randrange(1, 9), lon=rng.randrange(9)) for n in range(60)]
+    whole, in_blocks = (patrol.patrol_centres(incidents_of(spark, rows), 2, size) for size in (100, 2))
+    assert sorted(tuples(in_blocks)) == sorted(tuples(whole))
