@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from beatbook.operators.counting import add_up, count_all, overall
 from beatbook.operators.once import coded, shared
 from beatbook.operators.skew import Lookup
-from beatbook.sources.workspace import checkpoint_and_measure
+from beatbook.sources.workspace import checkpoint, checkpoint_and_measure
 
 
 def pair_counts(incidents: DataFrame) -> DataFrame:
@@ -51,11 +51,13 @@ def frequent_mo_sets(incidents: DataFrame, max_size: int = 5, min_count: int = 1
     """Every set of 2 to `max_size` codes that at least `min_count` reports, and one in `one_in`, contain.
 
     Sets are grown a code at a time, and only frequent ones grow further, so a report with a hundred
-    codes never yields all its subsets. Each size is one pass over the distinct code sets.
+    codes never yields all its subsets. Infrequent single codes are removed first, which folds many
+    reports into one set, and each size is then one pass over those distinct sets.
     """
     patterns, n_all = checkpoint_and_measure(count_all(coded(incidents), "codes"), "coalesce(sum(n), 0)")
     needed = max(min_count, math.ceil(n_all / one_in))
 
+    patterns = _without_rare_codes(patterns, needed)
     growing = patterns.selectExpr("n", "codes AS pattern", "posexplode(codes) AS (last, codes)")
     found = []
     for size in range(2, max_size + 1):
@@ -68,6 +70,13 @@ def frequent_mo_sets(incidents: DataFrame, max_size: int = 5, min_count: int = 1
     return functools.reduce(DataFrame.union, found)
 
 
+def _without_rare_codes(patterns: DataFrame, needed: int) -> DataFrame:
+    """A frequent code is in a fixed share of all reports, so there are few enough to hand to every task."""
+    singles = add_up(patterns.selectExpr("n", "explode(codes) AS code"), "code").where(f"n >= {needed}")
+    trimmed = patterns.select("n", F.array_intersect("codes", overall(singles, "collect_list(code)")).alias("codes"))
+    return checkpoint(shared(add_up(trimmed, "codes")).where("size(codes) > 1"))
+
+
 def _with_one_more_code(sets: DataFrame) -> DataFrame:
     """Each set of ``codes`` extended by each code of its ``pattern`` after the ``last`` one that it took."""
     choices = sets.selectExpr("*", "posexplode(slice(pattern, last + 2, size(pattern))) AS (step, code)")

@@ -8,6 +8,7 @@ well. `spanning_links` finds such links exactly, in one of two ways:
   each to its nearest similar neighbour in time, before and after.
 * Long sets have too many cores. They get covering signatures (R. Pagh, "Locality-sensitive hashing
   without false negatives", 2016), of which similar sets are sure to share one and others rarely do.
+  A signature that still gathers many unrelated sets is divided by a further, independent signature.
 """
 
 import functools
@@ -15,6 +16,7 @@ import functools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beatbook.operators.counting import count_all
 from beatbook.operators.once import derive
 from beatbook.operators.ordered import Next, Ordered, Previous, Total
 from beatbook.operators.skew import Lookup, spread
@@ -29,6 +31,11 @@ _BITS = 5
 # Numbers of parts are rounded up to powers of this, so that sets of similar size have a few in common.
 _PARTS_STEP = 1.25
 
+# A signature is divided if more sets than this would each have to be compared with all its others. Each
+# division thins unrelated pairs out about ten-thousandfold; what is left after the last is compared in full.
+_MAX_STRANGERS = 8
+_MAX_DIVISIONS = 3
+
 
 def similarity(a: str, b: str) -> str:
     """SQL for the shared codes of two sets divided by their combined codes."""
@@ -96,7 +103,7 @@ def _links_by_signature(sets: DataFrame, max_gap: int) -> DataFrame:
     """The links that involve a long set. Equal sets share a core, so one of them stands for all here.
 
     The sets of a signature are first compared with one pivot. Those that match it are connected
-    through it, and only the others have to be compared with the rest.
+    through it, and only the others, the strangers, have to be compared with the rest.
     """
     candidates = Lookup(
         sets.where(f"4 * size(codes) >= 3 * {_LONG}")
@@ -105,30 +112,52 @@ def _links_by_signature(sets: DataFrame, max_gap: int) -> DataFrame:
         .withColumn("id", F.monotonically_increasing_id()),
         ["id"],
     )
-    signed = _signatures(spread(candidates.table), max_gap)
+    # Days within the gap lie in the same period or in neighbouring ones.
+    period = f"floor(day / {max_gap + 1})"
+    undivided = (
+        spread(candidates.table)
+        .selectExpr("*", f"explode(sequence({period}, {period} + {min(max_gap, 1)})) AS period")
+        .selectExpr("id", "codes", "xxhash64(block, period) AS signature")
+    )
+    links, to_compare = [sets.selectExpr("node AS a", "node AS b").limit(0)], []
+    for division in range(_MAX_DIVISIONS + 1):
+        if (members := _with_pivots(_signatures(undivided, seed=division))) is None:
+            break
+        near_pivot = Lookup(_similar_pairs(members, candidates, max_gap), ["id", "other"])
+        links.append(near_pivot.table.select("a", "b"))
+
+        strangers = near_pivot.join(members, "left_anti").select("signature", "id", "size")
+        too_many = f"n > {_MAX_STRANGERS} AND {division} < {_MAX_DIVISIONS}"
+        crowded = Lookup(count_all(strangers, "signature").where(too_many).drop("n"), ["signature"])
+        fellows = members.selectExpr("signature", "id AS other", "size AS other_size")
+        fellows = crowded.join(fellows, "left_anti").hint("merge")
+        to_compare.append(crowded.join(strangers, "left_anti").join(fellows, "signature"))
+        if crowded.is_empty():
+            break
+        undivided = candidates.join(crowded.join(members, "left_semi").select("signature", "id"), "inner")
+        undivided = spread(checkpoint(undivided.select("id", "codes", "signature")))
+    if to_compare:
+        links.append(_similar_pairs(functools.reduce(DataFrame.union, to_compare), candidates, max_gap).select("a", "b"))
+    return functools.reduce(DataFrame.union, links)
+
+
+def _with_pivots(signed: DataFrame) -> DataFrame | None:
+    """The rows of the signatures that a long set shares with another, each with that pivot as ``other``; or None."""
+    pivot = f"min(IF(size >= {_LONG}, id, NULL))"
     pivots = Lookup(
         signed.groupBy("signature")
-        .agg(F.expr("IF(count(*) > 1, min(IF(is_long, id, NULL)), NULL) AS pivot"))
-        .where("pivot IS NOT NULL"),
+        .agg(
+            F.expr(f"IF(count(*) > 1, {pivot}, NULL) AS other"),
+            F.expr(f"min_by(size, IF(size >= {_LONG}, id, NULL)) AS other_size"),
+        )
+        .where("other IS NOT NULL"),
         ["signature"],
     )
-    if pivots.is_empty():
-        return sets.selectExpr("node AS a", "node AS b").limit(0)
-
-    members = checkpoint(pivots.join(signed, "inner").withColumnRenamed("pivot", "other"))
-    near_pivot = Lookup(_similar_pairs(members, candidates, max_gap), ["id", "other"])
-    fellows = members.selectExpr("signature", "id AS other", "is_long AS other_is_long").hint("merge")
-    remaining = (
-        near_pivot.join(members, "left_anti")
-        .drop("other")
-        .join(fellows, "signature")
-        .where("id <> other AND (is_long OR other_is_long)")
-    )
-    return near_pivot.table.union(_similar_pairs(remaining, candidates, max_gap)).select("a", "b")
+    return None if pivots.is_empty() else checkpoint(pivots.join(signed, "inner"))
 
 
-def _signatures(candidates: DataFrame, max_gap: int) -> DataFrame:
-    """Rows ``(id, is_long, signature)``, such that any similar pair has a signature in common.
+def _signatures(sets: DataFrame, seed: int) -> DataFrame:
+    """Rows ``(id, size, signature)``, such that any similar pair that had a signature in common has a finer one.
 
     Similar sets differ in at most 2/7 of the larger one's size. Codes are hashed into so many parts
     that one part must hold fewer than `_BITS` of the differences. Each non-zero mask then selects the
@@ -137,10 +166,8 @@ def _signatures(candidates: DataFrame, max_gap: int) -> DataFrame:
     own_size, largest_partner = "size(hashes)", "(4 * size(hashes) DIV 3)"
     fewest, most = (f"2 * {size} DIV {7 * _BITS} + 1" for size in (own_size, largest_partner))
     rounded_up = f"transform(sequence({fewest}, {most}), n -> int(pow({_PARTS_STEP}, ceil(log({_PARTS_STEP}, n)))))"
-    # Days within the gap lie in the same period or in neighbouring ones.
-    period = f"floor(day / {max_gap + 1})"
     parts = (
-        derive(candidates, hashes=F.expr("transform(codes, code -> xxhash64(code))"))
+        derive(sets, hashes=F.expr(f"transform(codes, code -> xxhash64({seed}, code))"))
         .selectExpr("*", f"explode(array_distinct({rounded_up})) AS parts")
         .selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
     )
@@ -148,17 +175,14 @@ def _signatures(candidates: DataFrame, max_gap: int) -> DataFrame:
         derive(parts, in_part=F.expr(f"filter(hashes, hash -> pmod(shiftright(hash, {_BITS}), parts) = part)"))
         .selectExpr("*", f"explode(sequence(1, {2**_BITS - 1})) AS mask")
         .selectExpr("*", "filter(in_part, hash -> bit_count(hash & mask) % 2 = 1) AS selected")
-        .selectExpr("*", f"explode(sequence({period}, {period} + {min(max_gap, 1)})) AS period")
-        .selectExpr(
-            "id",
-            f"size(hashes) >= {_LONG} AS is_long",
-            "xxhash64(block, period, parts, part, mask, selected) AS signature",
-        )
+        .selectExpr("id", "size(hashes) AS size", "xxhash64(signature, parts, part, mask, selected) AS signature")
     )
 
 
 def _similar_pairs(pairs: DataFrame, candidates: Lookup, max_gap: int) -> DataFrame:
     """The pairs ``(id, other)`` of candidates that really are similar, with their nodes as ``a`` and ``b``."""
+    smaller, larger = "least(size, other_size)", "greatest(size, other_size)"
+    pairs = pairs.where(f"{larger} >= {_LONG} AND 4 * {smaller} >= 3 * {larger}")
     with_one = candidates.join(checkpoint(pairs.select("id", "other").distinct()), "inner").selectExpr(
         "other AS id", *(f"{name} AS one_{name}" for name in candidates.table.columns)
     )

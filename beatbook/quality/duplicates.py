@@ -7,7 +7,7 @@ from beatbook.functions.dates import parse_day
 from beatbook.operators.counting import count_all
 from beatbook.operators.once import addressed, dated
 from beatbook.operators.ordered import MinBefore, Ordered
-from beatbook.operators.skew import Lookup
+from beatbook.operators.skew import Lookup, find_heavy_keys
 from beatbook.schema import COLUMNS
 
 # What two filings of the same incident agree in.
@@ -18,14 +18,21 @@ def deduplicate_reports(incidents: DataFrame) -> DataFrame:
     """One unchanged row per report number, with the number's ``n_rows`` and distinct ``n_versions``.
 
     The row with the latest readable report date is kept; among equals the greatest, column by column.
-    The numbers alone show which few reports are repeated, and only those have their rows compared.
+    The numbers alone show which few reports are repeated, and only those have their rows compared. If even
+    those are too many to broadcast, the rows are shuffled once, and a heavy number is folded where it lies.
     """
     repeated = Lookup(count_all(incidents, "dr_no").where("n > 1").select("dr_no"), ["dr_no"])
-    single = repeated.join(incidents, "left_anti").selectExpr("*", "1L AS n_rows", "1L AS n_versions")
-    return single.union(_latest_versions(repeated.join(incidents, "left_semi")))
+    if repeated.is_small():
+        single = repeated.join(incidents, "left_anti").selectExpr("*", "1L AS n_rows", "1L AS n_versions")
+        return single.union(latest_versions(repeated.join(incidents, "left_semi")))
+    heavy = find_heavy_keys(incidents, ["dr_no"])
+    if heavy is None:
+        return latest_versions(incidents.repartition("dr_no"))
+    return latest_versions(heavy.without(incidents).repartition("dr_no")).union(latest_versions(heavy.only(incidents)))
 
 
-def _latest_versions(incidents: DataFrame) -> DataFrame:
+def latest_versions(incidents: DataFrame) -> DataFrame:
+    """The result of `deduplicate_reports` by comparing all rows, which suits a table in which many are repeated."""
     content = ", ".join(name for name in COLUMNS if name != "dr_no")
     return (
         incidents.groupBy(*COLUMNS)

@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.functions.dates import parse_day
+from beatbook.functions.dates import is_clock_time, parse_day
 from beatbook.functions.places import is_located
-from beatbook.operators.skew import Lookup
 from beatbook.sources.outputs import Output, write_figures, write_table
 from beatbook.sources.workspace import observed
 
@@ -16,7 +15,7 @@ def _breaks_rule() -> dict[str, Column]:
         "date_occ": F.isnull("occurred"),
         "date_rptd": F.isnull("reported"),
         "date_order": F.expr("reported < occurred"),
-        "time": F.expr("(time_occ BETWEEN 0 AND 2359 AND time_occ % 100 < 60) IS NOT TRUE"),
+        "time": ~is_clock_time(),
         "age": F.expr("(vict_age BETWEEN 0 AND 110) IS NOT TRUE"),
         "coordinates": ~is_located(),
         "crime_code": F.isnull("code_listed"),
@@ -30,11 +29,11 @@ def violations(incidents: DataFrame, crime_codes: DataFrame, districts: DataFram
     Besides the rules on single rows there is ``repeated``, which all rows of a number break if it has several.
     """
     broken = _breaks_rule()
-    listed_codes = Lookup(crime_codes.selectExpr("crm_cd", "true AS code_listed"), ["crm_cd"])
     district = ["rpt_dist_no", "area"]
-    listed_districts = Lookup(districts.selectExpr(*district, "true AS district_listed"), district)
-    checked = listed_districts.join(listed_codes.join(incidents)).withColumns(
-        {"occurred": parse_day("date_occ"), "reported": parse_day("date_rptd")}
+    checked = (
+        incidents.join(crime_codes.selectExpr("crm_cd", "true AS code_listed"), "crm_cd", "left")
+        .join(districts.selectExpr(*district, "true AS district_listed"), district, "left")
+        .withColumns({"occurred": parse_day("date_occ"), "reported": parse_day("date_rptd")})
     )
     per_report = checked.groupBy("dr_no").agg(
         *(F.count_if(condition).alias(rule) for rule, condition in broken.items()),

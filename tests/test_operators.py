@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from beatbook.operators import similar_sets
 from beatbook.operators.components import connected_components
 from beatbook.operators.neighbours import count_following
 from beatbook.operators.ordered import MaxBefore, MinBefore, Next, Ordered, Previous, SumBefore, Total, rank_all
@@ -134,6 +135,25 @@ def test_a_crowd_of_near_copies_needs_few_links(spark, shared_codes):
     assert components_of(links) == dict.fromkeys(range(1000), 0)
 
 
+def test_unrelated_long_sets_are_compared_with_few_others(spark, monkeypatch):
+    compared, verify = [], similar_sets._similar_pairs
+
+    def counting(pairs, *arguments):
+        compared.append(pairs.where("id <> other").count())
+        return verify(pairs, *arguments)
+
+    def comparisons(n_sets: int) -> int:
+        # Fourteen draws from codes of which a few are very common.
+        draws = "transform(sequence(1, 14), draw -> string(int(pow(500, pmod(xxhash64(id, draw), 1000) / 1000))))"
+        codes = f"sort_array(array_distinct({draws})) AS codes"
+        compared.clear()
+        spanning_links(checkpoint(spark.range(n_sets).selectExpr("id AS node", "0 AS block", "0 AS day", codes)), 5, 0)
+        return sum(compared)
+
+    monkeypatch.setattr(similar_sets, "_similar_pairs", counting)
+    assert comparisons(4000) < 3 * comparisons(2000)
+
+
 def metres_between(a, b) -> float:
     (lat_a, lon_a), (lat_b, lon_b) = (map(math.radians, point) for point in (a, b))
     north, east = math.sin((lat_b - lat_a) / 2), math.sin((lon_b - lon_a) / 2)

@@ -5,10 +5,12 @@ import re
 import pytest
 
 from beatbook.catalog import JOBS
+from beatbook.feed.jobs import upsert_incidents
 from beatbook.ingest.jobs import normalize_incidents
 from beatbook.ingest.load import LoadedTable
 from beatbook.plans import jobs, trends
-from tests.helpers import csv_line, lines_of
+from beatbook.quality.jobs import deduplicate_reports
+from tests.helpers import AS_IF_LARGE, configured, csv_line, lines_of
 
 # The descriptive analyses that are a single query. Ranking all areas stores its counts in between.
 SINGLE_QUERIES = [
@@ -57,3 +59,16 @@ def test_a_filter_on_the_year_skips_the_other_years(spark, tmp_path, plan_of):
 def test_monthly_trends_skip_the_later_years_of_the_stored_table(spark, data_dir, plan_of):
     plan = plan_of(trends.incidents_by_month(normalize_incidents(spark, data_dir)))
     assert re.search(r"PartitionFilters: .*year#\d+ < 2022", plan)
+
+
+def test_many_repeated_numbers_cost_one_scan_and_one_shuffle_of_the_rows(spark, data_dir, as_if_large, plan_of):
+    plan = plan_of(deduplicate_reports(spark, data_dir))
+    assert len(scans_of_incidents(plan)) == 1
+    assert plan.partition("== Initial Plan ==")[0].count("Exchange") == 1
+
+
+@pytest.mark.parametrize("settings", [{"spark.sql.autoBroadcastJoinThreshold": -1}, AS_IF_LARGE], ids=["small", "large"])
+def test_reading_the_merged_table_does_not_shuffle_its_reports(spark, awkward_dir, plan_of, settings):
+    with configured(spark, settings):
+        plan = plan_of(upsert_incidents(spark, awkward_dir))
+    assert not re.search(r"\) Exchange\nInput .*location", plan)
