@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatbook.feed import counts, history, lateness, store
+from beatbook.feed import backlog, counts, history, lateness, revisions, store
 from beatbook.sources.outputs import publish_table
 from beatbook.sources.tables import read_incidents, read_updates
 from beatbook.sources.workspace import new_folder
@@ -29,6 +29,17 @@ def status_history(spark: SparkSession, data_dir: str, output: str | None = None
     return publish_table(periods, output or new_folder(spark, "status-history"))
 
 
+def revision_audit_trail(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store every field that an update altered, with its old and new value."""
+    trail = revisions.audit_trail(read_incidents(spark, data_dir), read_updates(spark, data_dir))
+    return publish_table(trail, output or new_folder(spark, "audit-trail"))
+
+
+def open_case_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's open cases at the end of every day of the feed, with those that came and went."""
+    return backlog.open_case_backlog(read_incidents(spark, data_dir), read_updates(spark, data_dir))
+
+
 def time_to_clearance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast each area clears its cases, allowing for those too recent to have been cleared."""
     return history.time_to_clearance(read_updates(spark, data_dir))

@@ -1,11 +1,14 @@
-"""Inferring column types from every value of an export."""
+"""Inferring column types from every value of an export, and loading it with them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beatbook.ingest.load import store_records
 from beatbook.operators.counting import count_all
+from beatbook.operators.once import shared
 from beatbook.schema import COLUMNS
 from beatbook.sources.csv_export import cut_lines
+from beatbook.sources.outputs import Output
 from beatbook.sources.tables import literal_table
 
 # What a value can be, from the narrowest to the widest. A column takes the type of its widest value.
@@ -53,3 +56,25 @@ def infer_schema(lines: DataFrame) -> DataFrame:
             *(F.expr(f"sum(IF({condition}, n, 0)) AS {name}") for name, condition in tallies.items()),
         )
     )
+
+
+def load_inferred(lines: DataFrame, output: str) -> DataFrame:
+    """Publish the records as `store_records` does, with the types of `infer_schema`. No value becomes null."""
+    types = infer_schema(lines).select("column_name", "inferred_type").collect()
+    text = shared(cut_lines(lines, COLUMNS).drop("fields"))
+    with Output(lines.sparkSession, output).publish() as folder:
+        return store_records(text.withColumns({name: F.col(name).try_cast(kind) for name, kind in types}), folder)
+
+
+def stored_values(records: DataFrame) -> DataFrame:
+    """One row per value of loaded records, with its column's ``stored_type``: a layout that is the same for any types."""
+
+    def cell(name: str, kind: str) -> str:
+        home = "bigint" if kind == "int" else kind
+        values = (f"{slot}({name if slot == home else 'NULL'})" for slot in ("bigint", "double", "string"))
+        return f"'{name}', '{kind}', {', '.join(values)}"
+
+    cells = ", ".join(cell(name, kind) for name, kind in records.select(*COLUMNS).dtypes)
+    values = ["integer_value", "double_value", "text_value"]
+    stacked = f"stack({len(COLUMNS)}, {cells}) AS (column_name, stored_type, {', '.join(values)})"
+    return records.selectExpr("file_name", "line_no", stacked).dropna(how="all", subset=values)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatbook.ingest import compare, export, inference, load, normalize
+from beatbook.ingest import by_header, compare, export, inference, load, normalize
 from beatbook.sources.csv_export import read_csv_incidents
 from beatbook.sources.tables import BIG_EXPORT, read_export, read_incidents
 from beatbook.sources.workspace import new_folder
@@ -15,6 +15,17 @@ def load_incident_csv(spark: SparkSession, data_dir: str, output: str | None = N
     return table.accepted().drop("year")
 
 
+def load_csv_by_header(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load each file of the export by the names in its own header, and report how its columns deviate."""
+    return by_header.load_by_header(read_export(spark, data_dir), output or new_folder(spark, "by-header"))
+
+
+def load_csv_inferred_types(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the export with types inferred from all its values, and list the values as they were stored."""
+    records = inference.load_inferred(read_export(spark, data_dir), output or new_folder(spark, "inferred"))
+    return inference.stored_values(records)
+
+
 def quarantine_bad_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List the lines of the export that cannot be loaded, and why."""
     return load.quarantine(read_export(spark, data_dir), output or new_folder(spark, "quarantine"))

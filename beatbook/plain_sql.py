@@ -9,7 +9,7 @@ import re
 from importlib.resources import files
 
 # Each view may use those before it.
-_VIEWS = ("reports", "lines", "records", "updates")
+_VIEWS = ("reports", "latest_rows", "lines", "records", "updates")
 
 
 def statements() -> dict[str, str]:

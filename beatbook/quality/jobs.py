@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatbook.quality import audit, duplicates, labels, profile, validation
-from beatbook.sources.tables import read_incidents, read_table
+from beatbook.quality import anonymity, audit, curation, duplicates, labels, profile, validation
+from beatbook.sources.tables import read_incidents, read_table, read_updates
 from beatbook.sources.workspace import new_folder
 
 
@@ -45,3 +45,16 @@ def probable_duplicate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_sample_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable 2% sample of every area's reports."""
     return audit.audit_sample_by_area(read_incidents(spark, data_dir))
+
+
+def curate_incidents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store one clean, labelled row per current report, and account for what was dropped or blanked."""
+    lists = (read_table(spark, data_dir, name) for name in ("crime_codes", "districts"))
+    folder = output or new_folder(spark, "curated")
+    return curation.curate(read_incidents(spark, data_dir), read_updates(spark, data_dir), *lists, folder)
+
+
+def publish_anonymous_incidents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Release all incidents, with place, month and victim coarsened until five reports share each combination."""
+    release = anonymity.anonymize(read_incidents(spark, data_dir))
+    return anonymity.publish_release(release, output or new_folder(spark, "release"))

@@ -1,12 +1,17 @@
 """Loading and exporting: what is stored, and what a second run does."""
 
+import functools
 import math
 from collections import Counter
 from pathlib import Path
 
-from beatbook.ingest import export, jobs, load, normalize
+import pytest
+from pyspark.sql import DataFrame
+
+from beatbook.ingest import by_header, export, inference, jobs, load, normalize
 from beatbook.schema import TEXT_COLUMNS
 from beatbook.sources.csv_export import read_csv_incidents, read_lines
+from beatbook.sources.outputs import Output
 from beatbook.sources.tables import read_incidents
 from tests.helpers import HEADER_LINE, add_file, configured, csv_line, incidents_of, lines_of, report, tuples
 
@@ -66,6 +71,53 @@ def test_normalising_again_replaces_the_table_and_keeps_undated_rows(spark, tmp_
     ]
 
 
+def test_a_plain_reader_sees_one_table_after_a_rerun_and_after_a_stopped_run(spark, tmp_path):
+    (tmp_path / "_notes.txt").write_text("mine")
+    for number in ("old", "new"):
+        normalize.store_normalized(incidents_of(spark, [report(dr_no=number)]), str(tmp_path))
+    with pytest.raises(InterruptedError), Output(spark, str(tmp_path)).publish() as folder:
+        normalize.normalize(incidents_of(spark, [report(dr_no="stopped")])).write.partitionBy("year").parquet(folder)
+        raise InterruptedError
+    assert tuples(spark.read.parquet(str(tmp_path)).select("id")) == [("new",)]
+    assert (tmp_path / "_notes.txt").read_text() == "mine"
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    # Made-up files with moved, missing, unknown and unusable headers.
+    texts = {
+        "moved": ['\ufeff"Part 1-2",Extra,dr_no', '2,x,"0""7"', "PART 1 2,extra,DR-NO", "1,2", ",,"],
+        "nameless": ["AREA", "01"],
+        "twice": ["DR_NO,AREA,Area", "1,2,3"],
+        "broken": ['DR_NO,"AREA', "1,2"],
+    }
+    lines = functools.reduce(DataFrame.union, (lines_of(spark, text, name) for name, text in texts.items()))
+    records = by_header.load_by_header(lines, str(tmp_path)).select("file_name", "line_no", "dr_no", "part_1_2", "area")
+    assert sorted(tuples(records)) == [("moved", 2, '0"7', "2", None), ("moved", 5, None, None, None)]
+
+    layouts = {row.file_name: row for row in spark.read.parquet(f"{tmp_path}/version=000001/layouts").collect()}
+    rejections = [layouts[name].rejection for name in texts]
+    assert rejections == [None, "no_report_number", "repeated_column", "malformed_header"]
+    moved = layouts["moved"]
+    assert (moved.moved, moved.unknown, len(moved.missing)) == (["dr_no", "part_1_2"], ["extra"], 26)
+    assert spark.read.parquet(f"{tmp_path}/version=000001/set_aside").count() == 7
+
+
+def test_a_csv_file_with_its_columns_reversed_gives_the_same_record(spark, tmp_path):
+    for name, step in (("usual.csv", 1), ("reversed.csv", -1)):
+        lines = [",".join(line.split(",")[::step]) for line in (HEADER_LINE, csv_line())]
+        (tmp_path / name).write_text("\n".join(lines), encoding="utf-8-sig")
+    records = by_header.load_by_header(read_lines(spark, str(tmp_path / "*.csv")), str(tmp_path / "out"))
+    assert tuples(records.drop("file_name")) == [(2, *(field or None for field in csv_line().split(",")))] * 2
+
+
+def test_one_value_can_widen_the_type_of_its_column(spark, tmp_path):
+    lines = [csv_line(), csv_line(dr_no=2**31, area='"07"', vict_age="34.5", crm_cd=2**63, time_occ="09:30"), "cut,off"]
+    records = inference.load_inferred(lines_of(spark, lines), str(tmp_path)).where("line_no = 2")
+    chosen = records.select("dr_no", "area", "vict_age", "crm_cd", "time_occ", "mocodes")
+    assert [kind for _, kind in chosen.dtypes] == ["bigint", "int", "double", "double", "string", "string"]
+    assert tuples(chosen) == [(2**31, 7, 34.5, 2.0**63, "09:30", None)]
+
+
 def test_an_export_reads_back_as_the_same_table(spark, data_dir, tmp_path):
     incidents = read_incidents(spark, data_dir)
     folder = export.export_csv(incidents.repartition(3), str(tmp_path))
