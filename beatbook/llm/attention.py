@@ -147,7 +147,7 @@ class AttentionModel:
         return _Activations(embedded, queries, attention, attended, hidden, _exp2(layers.output @ _flat(hidden).T))
 
     def _gradient(self, layers: _Layers, batch: _Batch) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of a batch, and the gradient of its loss per position for their embeddings and all other layers."""
+        """The tokens of a batch, and the gradient of its mean loss for their embeddings and all other layers."""
         embedded, queries, attention, attended, hidden, errors = self._forward(layers, batch.inputs)
         weight = batch.scored.ravel() / np.float32(_TOKENS_PER_BATCH)
         classes, priors = self.token_class[batch.targets.ravel()], self.class_priors

@@ -27,8 +27,10 @@ _ROLE_ENTITIES = (*_TEXT_ENTITIES, ('"', "&quot;"))
 _BYTES_PER_TURN = 1024
 
 
-def format_conversations(turns: DataFrame, loss_role: str = "assistant", segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
-    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as ``conv_id``, ``segment``, ``text``, ``loss_spans``.
+def format_conversations(
+    turns: DataFrame, loss_role: str = "assistant", segment_bytes: int = SEGMENT_BYTES
+) -> DataFrame:
+    """Turn rows of ``conv_id, turn, role, text`` into rows of ``conv_id, segment, text, loss_spans``.
 
     A conversation is one row, unless it exceeds `segment_bytes`. Then it is cut between turns into
     segments whose texts, in order, make up just the same text. The spans are the ``start`` and ``end``,

@@ -44,7 +44,7 @@ class NgramRatio:
         counts = (
             tokens.select("trusted", "hashes", F.posexplode_outer("hashes").alias("place", "token"))
             .where("token IS NOT NULL")
-            .select("trusted", F.explode(F.array(*_buckets_at(F.col("hashes"), F.col("place"), buckets))).alias("bucket"))
+            .withColumn("bucket", F.explode(F.array(*_buckets_at(F.col("hashes"), F.col("place"), buckets))))
             .groupBy("bucket")
             .agg(F.expr("count_if(trusted) AS trusted"), F.expr("count_if(NOT trusted) AS raw"))
             .collect()

@@ -82,7 +82,8 @@ def fingerprints(texts: pa.StringArray, shingle_words: int = SHINGLE_WORDS) -> n
     first_words = ragged.ranges(word_offsets[:-1], n_shingles)
     end_words = first_words + np.repeat(np.minimum(n_words, shingle_words), n_shingles)
 
-    line = pc.binary_join(ragged.to_lists(words, [0, len(words)]), pa.scalar(" ", words.type))[0].as_buffer().to_pybytes()
+    (joined,) = pc.binary_join(ragged.to_lists(words, [0, len(words)]), pa.scalar(" ", words.type))
+    line = joined.as_buffer().to_pybytes()
     word_starts = ragged.offsets_of(pc.binary_length(words).to_numpy() + 1)
     owners = np.repeat(np.arange(len(texts)), n_shingles)
     votes = np.zeros((len(texts), 64), np.int64)

@@ -101,7 +101,7 @@ def verify_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_range(spark: SparkSession, folder: str, start: int, end: int) -> DataFrame:
-    """The stream from `start` up to `end`, as a ``start`` and ``ids`` per block, decoded from the nearest checkpoint."""
+    """The stream from `start` up to `end` as a ``start`` and ``ids`` per block, decoded from the nearest checkpoint."""
     coder = _stored_coder(spark, folder)
 
     def decode(parts: Iterator[pa.RecordBatch]) -> Iterator[list]:

@@ -40,7 +40,8 @@ def test_odd_and_forged_turns_read_back_exactly(spark, segment_bytes):
     texts = [*ODD_TEXTS, *FORGERIES]
     rows = [(1, turn, ("user", "assistant", "assistant")[turn % 3], text) for turn, text in enumerate(texts)]
     rows += [(2, turn, role, "text") for turn, role in enumerate([*FORGERIES, None, ""])]
-    rows += [(None, 1, "user", "b"), (None, 1, "user", "a"), (None, None, "user", "c"), *[(None, 1, "assistant", "d")] * 5]
+    rows += [(None, 1, "user", "b"), (None, 1, "user", "a"), (None, None, "user", "c")]
+    rows += [(None, 1, "assistant", "d")] * 5
     turns = with_clashing_columns(table(spark, rows, TURNS))
     assert_reads_back(chat.format_conversations(turns, segment_bytes=segment_bytes), rows)
 

@@ -63,7 +63,8 @@ def test_each_token_is_scored_once_and_only_by_what_precedes_it(random_model, le
 
 def test_a_score_does_not_depend_on_the_neighbouring_texts(random_model):
     texts = [[0], *copying_texts(2, 500), [3, 0]]
-    assert scores(random_model, *texts)[[0, 400, -1]] == pytest.approx([scores(random_model, texts[n])[0] for n in (0, 400, -1)])
+    alone = [scores(random_model, texts[place])[0] for place in (0, 400, -1)]
+    assert scores(random_model, *texts)[[0, 400, -1]] == pytest.approx(alone)
 
 
 def test_the_gradient_is_that_of_the_score(random_model):

@@ -27,7 +27,8 @@ def test_the_excess_is_reshared_until_no_source_is_over(spark, as_if_large, budg
     rng = random.Random(1)
     sizes = {source: rng.choice([0, 10, 10, 300, 5000]) for source in [None, *map(str, range(60))]}
     weights = {source: rng.choice([0.0, 1.0, 2.0, 5.0]) for source in sizes}
-    sources = table(spark, zip(sizes, sizes.values(), weights.values()), "source string, source_size long, weight double")
+    rows = zip(sizes, sizes.values(), weights.values())
+    sources = table(spark, rows, "source string, source_size long, weight double")
     targets = mixing.repetition_rates(sources, budget, 2).select("source", "target")
     assert dict(tuples(targets)) == pytest.approx(plain_targets(sizes, weights, budget))
 

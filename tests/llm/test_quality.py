@@ -32,7 +32,8 @@ def distinct_words(n_words: int, prefix: str = "w") -> str:
 
 def test_signals_of_odd_and_repetitive_texts(spark):
     rng = random.Random(1)
-    babble = ["".join(rng.choices(["a ", "b ", "a\n", "#b\r\n", " \n"], [9, 9, 1, 1, 1], k=k)) for k in range(0, 120, 3)]
+    pieces, odds = ["a ", "b ", "a\n", "#b\r\n", " \n"], [9, 9, 1, 1, 1]
+    babble = ["".join(rng.choices(pieces, odds, k=k)) for k in range(0, 120, 3)]
     twice = f"{distinct_words(9, 'r')} {distinct_words(9, 'r')}"
     at_the_limits = [distinct_words(19), distinct_words(20), *(f"{twice} {distinct_words(n)}" for n in (41, 42))]
     rows = odd_rows(*at_the_limits, *babble)
@@ -44,14 +45,15 @@ def test_signals_of_odd_and_repetitive_texts(spark):
 
 
 def test_the_score_is_the_mean_log_ratio_of_unigrams_and_bigrams(spark):
-    model = quality.NgramRatio.fit(documents(spark, [(1, "a b")]), documents(spark, [(1, "a b"), (2, "a !!"), (3, None)]))
+    raw = documents(spark, [(1, "a b"), (2, "a !!"), (3, None)])
+    model = quality.NgramRatio.fit(raw.where("doc_id = 1"), raw)
     scores = quality.judge_quality(documents(spark, [(1, "a b"), (2, "a!!")]), model).select("doc_id", "score")
     # Half the n-grams of each text are as common on both sides. The others are expected half a time.
     assert dict(tuples(scores)) == pytest.approx({1: math.log(3 / 2.5) / 2, 2: math.log(2 / 2.5) / 2}, abs=1e-4)
 
 
 def test_without_trusted_texts_only_the_rules_reject(spark):
-    docs = documents(spark, [(1, distinct_words(30)), (1, distinct_words(30)), (2, None), (None, "!! " * 7 + distinct_words(20))])
+    docs = documents(spark, [*[(1, distinct_words(30))] * 2, (2, None), (None, "!! " * 7 + distinct_words(20))])
     labels = table(spark, [(1, 1, 1), (1, None, 0), (None, 1, 0)], "doc_id long, quality int, toxic int")
     kept = quality.keep_good(docs, recipe.quality_model(docs, labels))
     assert (kept.columns, Counter(row.doc_id for row in kept.collect())) == (docs.columns, {1: 2, None: 1})
@@ -65,6 +67,7 @@ def test_verdicts_agree_with_labels_that_the_model_has_not_seen(spark, data_root
     found = {row.doc_id: row for row in quality.judge_quality(docs, model).collect()}
     for doc_id, text in sample_rows(folder, "documents", "doc_id", "text"):
         assert found[doc_id][1:7] == plain_signals(text)
-    held_out = [(found[doc_id], good) for doc_id, good in sample_rows(folder, "labels", "doc_id", "quality") if doc_id % 3 == 0]
+    labels = sample_rows(folder, "labels", "doc_id", "quality")
+    held_out = [(found[doc_id], good) for doc_id, good in labels if doc_id % 3 == 0]
     right = [row.kept == bool(good) for row, good in held_out if not row.base_failed]
     assert sum(right) >= 0.98 * len(right)

@@ -66,7 +66,8 @@ def test_held_out_strings_are_told_apart(model, data_dir):
 
 
 def test_without_usable_samples_nothing_looks_random(spark):
-    blank = RandomnessModel.fit(table(spark, [(None, True), ("abc", None), ("", True)], "text string, is_random boolean"))
+    samples = table(spark, [(None, True), ("abc", None), ("", True)], "text string, is_random boolean")
+    blank = RandomnessModel.fit(samples)
     assert blank.bits_per_character(pa.array(["q8Zx3LpV0wKj7RbN2mYc5TgH", ""])).tolist() == [0, 0]
 
 

@@ -39,7 +39,8 @@ def near_groups(prints, radius: int = 4) -> dict:
 def expected_rows(rows: list[tuple]) -> list[tuple]:
     prints = [(doc_id, plain_fingerprint(text)) for doc_id, text in rows]
     groups = near_groups([value for _, value in prints])
-    first = {groups[value]: doc_id for doc_id, value in sorted((row for row in prints if row[0] is not None), reverse=True)}
+    smallest_last = sorted((row for row in prints if row[0] is not None), reverse=True)
+    first = {groups[value]: doc_id for doc_id, value in smallest_last}
     return [(doc_id, value, first.get(groups[value])) for doc_id, value in prints]
 
 
@@ -47,7 +48,8 @@ def clustered_prints(seed: int, sizes: list[int]) -> list[int]:
     rng, prints = random.Random(seed), set()
     for size in sizes:
         centre = rng.getrandbits(64)
-        prints |= {centre ^ sum(1 << bit for bit in rng.sample(range(0, 64, 3), rng.randint(0, 8))) for _ in range(size)}
+        for _ in range(size):
+            prints.add(centre ^ sum(1 << bit for bit in rng.sample(range(0, 64, 3), rng.randint(0, 8))))
     return np.array(sorted(prints), np.uint64).view(np.int64).tolist()
 
 

@@ -97,7 +97,8 @@ def test_odd_rows_read_back_in_order_across_blocks_and_shards(spark, tokenizer,
     assert Counter((row.doc_id, tuple(row.ids)) for row in found) == expected
     assert [row.doc_id for row in found] == [None, *sorted(doc_id for doc_id, _ in rows if doc_id is not None)]
     assert [row.start for row in found] == [0, *itertools.accumulate(len(row.ids) for row in found[:-1])]
-    assert spark.read.parquet(f"{folder}/blocks").where("array_contains(doc_ids, 3)").select("shard").distinct().count() > 2
+    hot_blocks = spark.read.parquet(f"{folder}/blocks").where("array_contains(doc_ids, 3)")
+    assert hot_blocks.select("shard").distinct().count() > 2
 
     parts = token_files.read_range(spark, folder, 150, 2000).orderBy("start").collect()
     stream = [token for row in found for token in row.ids]

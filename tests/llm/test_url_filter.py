@@ -33,7 +33,12 @@ CASES = {
     "http://a.org/bc": ("a.org", "/bc", "a.org/", "allow"),
     "http://both.info": ("both.info", "", "both.info", "block"),
 }
-TIED_RULES = [("allow", "a.org", "/"), ("block", "org", "/bc"), ("allow", "both.info", ""), ("block", "Both.Info", None)]
+TIED_RULES = [
+    ("allow", "a.org", "/"),
+    ("block", "org", "/bc"),
+    ("allow", "both.info", ""),
+    ("block", "Both.Info", None),
+]
 
 
 def test_a_cascade_is_exact_over_its_universe_and_small(spark):
