@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,12 +18,18 @@ from beatbook.streaming import jobs as streaming
 
 Job = Callable[..., DataFrame]
 
-JOBS: dict[str, Job] = {
-    name: function
-    for module in (reports, ingest, feed, quality, plans, methods, places, models, streaming)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions that the modules define."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_in(reports, ingest, feed, quality, plans, methods, places, models, streaming)
 
 
 def writes_output(job: Job) -> bool:

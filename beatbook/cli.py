@@ -3,36 +3,39 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
-from beatbook.catalog import JOBS, writes_output
+from beatbook.catalog import JOBS, Job, writes_output
 from beatbook.reports.runner import REPORTS, run_reports
 from beatbook.sources.outputs import publish_table
 from beatbook.sources.tables import BIG_EXPORT, EXPORT
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command."""
-    options = _parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
+    """Run one command, with a choice of `jobs`."""
+    options = _parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("beatbook").setLevel(logging.INFO)
     options.command(options)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="beatbook", description="Load, check and analyse police incident reports.")
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="beatbook", description="Run the library's Spark jobs over a data folder.")
+    parser.set_defaults(jobs=jobs)
     commands = parser.add_subparsers(required=True)
 
     commands.add_parser("list", help="name every job").set_defaults(command=_list)
 
     run = commands.add_parser("run", help="run one job over a data folder")
-    run.add_argument("job", choices=JOBS, metavar="JOB", help="one of the names that 'list' prints")
+    run.add_argument("job", choices=jobs, metavar="JOB", help="one of the names that 'list' prints")
     run.add_argument("--data", required=True, help="the folder that holds the tables")
     run.add_argument("--output", help="the folder to publish the result in")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print (default: 20)")
     run.set_defaults(command=_run)
+    if not REPORTS.keys() <= jobs.keys():
+        return parser
 
     reports = commands.add_parser("reports", help="write the standing reports from CSV exports")
     reports.add_argument("--export", required=True, help="a CSV file, or a folder or pattern of them")
@@ -44,13 +47,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _list(options: argparse.Namespace) -> None:
-    width = max(map(len, JOBS))
-    for name, job in JOBS.items():
+    width = max(map(len, options.jobs))
+    for name, job in options.jobs.items():
         print(f"{name:{width}}  {inspect.getdoc(job)}")
 
 
 def _run(options: argparse.Namespace) -> None:
-    job = JOBS[options.job]
+    job = options.jobs[options.job]
     if writes_output(job):
         result = job(_session(), options.data, options.output)
     elif options.output:

@@ -23,7 +23,8 @@ def audit_trail(incidents: DataFrame, updates: DataFrame) -> DataFrame:
     edited = Lookup(edits.select("dr_no").distinct(), ["dr_no"]).join(incidents, "left_semi")
     # A stored row has no time of change, and null sorts first.
     stored = checkpoint(latest_versions(edited).selectExpr("dr_no", content))
-    versions = Ordered.per_key(edits.unionByName(stored, allowMissingColumns=True), ["dr_no"], ["changed_at", "update_id"])
+    versions = edits.unionByName(stored, allowMissingColumns=True)
+    versions = Ordered.per_key(versions, ["dr_no"], ["changed_at", "update_id"])
     values = "column_name, differs, old_text, new_text, old_number, new_number"
     return (
         versions.add(old=Previous("new"))

@@ -47,7 +47,8 @@ def file_layouts(lines: DataFrame) -> DataFrame:
     headers = (
         lines.groupBy("file_name")
         .agg(F.expr(f"min(struct({', '.join(place)}, raw_line)) AS first"))
-        .selectExpr("file_name", f"first.{place[-1]} AS header_line", "trim(LEADING '\ufeff' FROM first.raw_line) AS text")
+        .selectExpr("file_name", f"first.{place[-1]} AS header_line", "first.raw_line AS text")
+        .withColumn("text", F.expr("trim(LEADING '\ufeff' FROM text)"))
     )
     named = derive(headers, fields=split_fields("text")).withColumn("names", F.expr(_NAMES))
     known = f"filter(names, name -> array_contains({_KNOWN}, name))"

@@ -67,7 +67,7 @@ def load_inferred(lines: DataFrame, output: str) -> DataFrame:
 
 
 def stored_values(records: DataFrame) -> DataFrame:
-    """One row per value of loaded records, with its column's ``stored_type``: a layout that is the same for any types."""
+    """One row per value of loaded records, with its column's ``stored_type``: the same layout for any types."""
 
     def cell(name: str, kind: str) -> str:
         home = "bigint" if kind == "int" else kind

@@ -83,7 +83,10 @@ def _area_shares(history: DataFrame, pattern: Lookup, today: int) -> DataFrame:
         .withColumn("rough", F.expr(f"sum({recency} * n)").over(Window.partitionBy("area")) / city_total)
         .withColumn("trust", F.expr(_trust("n / (rough * expected + 1)")))
         .groupBy("area")
-        .agg(F.expr(f"sum({recency} * trust * n) AS total"), F.expr(f"sum({recency} * (1 - trust) * expected) AS doubted"))
+        .agg(
+            F.expr(f"sum({recency} * trust * n) AS total"),
+            F.expr(f"sum({recency} * (1 - trust) * expected) AS doubted"),
+        )
         .select("area", (F.col("total") / (city_total - F.col("doubted"))).alias("share"))
     )
 

@@ -52,7 +52,8 @@ def suggest_crime_code(incidents: DataFrame, output: str, test_year: int = TEST_
             counts = model.where(f"pmod(xxhash64(crm_cd), {n_blocks}) = {block}")
             scored = _consider(checkpoint(scored) if block else scored, counts)
         confidence = "IF(suggested_cd IS NULL, NULL, least(exp(best - total), 1)) AS confidence"
-        suggestions = write_table(scored.selectExpr("dr_no", "crm_cd", "suggested_cd", confidence), f"{folder}/suggestions")
+        scored = scored.selectExpr("dr_no", "crm_cd", "suggested_cd", confidence)
+        suggestions = write_table(scored, f"{folder}/suggestions")
         suggestions.groupBy("crm_cd").agg(
             F.expr("count(*) AS n"), F.expr("avg(int(suggested_cd <=> crm_cd)) AS accuracy")
         ).write.parquet(f"{folder}/accuracy")
@@ -84,6 +85,7 @@ def _consider(reports: DataFrame, block: DataFrame) -> DataFrame:
                 top, best = scores.max(axis=1), batch["best"].to_numpy()
                 suggested = pc.if_else(top > best, codes.take(scores.argmax(axis=1)), batch["suggested_cd"])
                 total = np.logaddexp(batch["total"].to_numpy(), top + np.log(np.exp(scores - top[:, None]).sum(axis=1)))
-                yield pa.record_batch([*batch.columns[:-3], suggested, np.maximum(top, best), total], batch.schema.names)
+                updated = [*batch.columns[:-3], suggested, np.maximum(top, best), total]
+                yield pa.record_batch(updated, batch.schema.names)
 
     return reports.mapInArrow(score, reports.schema)

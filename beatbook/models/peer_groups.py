@@ -43,7 +43,8 @@ def cluster_district_profiles(
 
 
 def _profiles(incidents: DataFrame, positions: DataFrame, n_categories: int) -> DataFrame:
-    counts = add_up(count_known(incidents, "rpt_dist_no", "crm_cd").join(positions, "crm_cd"), "rpt_dist_no", "position")
+    by_code = count_known(incidents, "rpt_dist_no", "crm_cd")
+    counts = add_up(by_code.join(positions, "crm_cd"), "rpt_dist_no", "position")
     profile = f"transform(array_repeat(0, {n_categories}), (zero, place) -> coalesce(counts[place], zero) / n)"
     return (
         counts.groupBy("rpt_dist_no")

@@ -82,7 +82,7 @@ def mo_themes(incidents: DataFrame, mo_codes: DataFrame, output: str, k: int = 1
 
 
 def learn_themes(pairs: DataFrame, slots: np.ndarray, k: int, seed: int = 0) -> Themes:
-    """The k themes that best explain the counts ``n`` of slots ``a`` and ``b`` together, by expectation maximisation."""
+    """The k themes that best explain the counts ``n`` of the slots ``a`` with ``b``, by expectation maximisation."""
     themes = Themes(slots, np.random.default_rng(seed).gamma(1, size=(len(slots), k)))
     for _ in range(_MAX_ROUNDS if len(slots) else 0):
         before, themes = themes, _improved(themes, pairs)
@@ -111,7 +111,8 @@ def theme_mixes(incidents: DataFrame, themes: Themes) -> DataFrame:
             as_lists = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * len(shares), mixes.ravel())
             yield pa.record_batch({"dr_no": batch["dr_no"], "n_codes": n_codes.astype(np.int32), "mix": as_lists})
 
-    reports = spread(incidents.select("dr_no", "mocodes")).select("dr_no", F.transform(code_set(), _slot).alias("slots"))
+    reports = spread(incidents.select("dr_no", "mocodes"))
+    reports = reports.select("dr_no", F.transform(code_set(), _slot).alias("slots"))
     return reports.mapInArrow(mix, "dr_no string, n_codes int, mix array<double>")
 
 

@@ -137,7 +137,8 @@ def _links_by_signature(sets: DataFrame, max_gap: int) -> DataFrame:
         undivided = candidates.join(crowded.join(members, "left_semi").select("signature", "id"), "inner")
         undivided = spread(checkpoint(undivided.select("id", "codes", "signature")))
     if to_compare:
-        links.append(_similar_pairs(functools.reduce(DataFrame.union, to_compare), candidates, max_gap).select("a", "b"))
+        pairs = functools.reduce(DataFrame.union, to_compare)
+        links.append(_similar_pairs(pairs, candidates, max_gap).select("a", "b"))
     return functools.reduce(DataFrame.union, links)
 
 

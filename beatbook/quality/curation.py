@@ -13,7 +13,9 @@ from beatbook.sources.outputs import Output, write_figures, write_table
 from beatbook.sources.workspace import observed
 
 
-def curate(incidents: DataFrame, updates: DataFrame, crime_codes: DataFrame, districts: DataFrame, output: str) -> DataFrame:
+def curate(
+    incidents: DataFrame, updates: DataFrame, crime_codes: DataFrame, districts: DataFrame, output: str
+) -> DataFrame:
     """Publish the analysis table in place of any earlier one. Values that cannot be right become null.
 
     A report comes from its winning update, unless that withdraws it, or else from its most recently
@@ -34,7 +36,8 @@ def curate(incidents: DataFrame, updates: DataFrame, crime_codes: DataFrame, dis
         checked.join(districts.selectExpr("rpt_dist_no", "area AS listed_area"), "rpt_dist_no", "left")
         .join(crime_codes.withColumnRenamed("crm_cd_desc", "listed_type"), "crm_cd", "left")
         .withColumns({name: F.col(f"clean_{name}") for name in cleaned})
-        .withColumns({"area": F.coalesce("listed_area", "area"), "crime_type": F.coalesce("listed_type", "crm_cd_desc")})
+        .withColumn("area", F.coalesce("listed_area", "area"))
+        .withColumn("crime_type", F.coalesce("listed_type", "crm_cd_desc"))
     )
     columns = "dr_no reported_on occurred_on hour area crime_type category age sex weapon lat lon".split()
     with Output(incidents.sparkSession, output).publish() as folder:

@@ -188,7 +188,10 @@ class KeyedTable:
             DataFrame.unionByName, (part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts))
         )
         last = numbered.where("_part > 0").groupBy(*self.keys).agg(F.expr("max(_part) AS _last"))
-        joined = numbered.join(F.broadcast(last), self.keys, "left") if small else Lookup(last, self.keys).join(numbered)
+        if small:
+            joined = numbered.join(F.broadcast(last), self.keys, "left")
+        else:
+            joined = Lookup(last, self.keys).join(numbered)
         return joined.where("_part = coalesce(_last, 0)").selectExpr(*self.schema.names)
 
 

@@ -67,7 +67,7 @@ def test_many_repeated_numbers_cost_one_scan_and_one_shuffle_of_the_rows(spark,
     assert plan.partition("== Initial Plan ==")[0].count("Exchange") == 1
 
 
-@pytest.mark.parametrize("settings", [{"spark.sql.autoBroadcastJoinThreshold": -1}, AS_IF_LARGE], ids=["small", "large"])
+@pytest.mark.parametrize("settings", [{"spark.sql.autoBroadcastJoinThreshold": -1}, AS_IF_LARGE])
 def test_reading_the_merged_table_does_not_shuffle_its_reports(spark, awkward_dir, plan_of, settings):
     with configured(spark, settings):
         plan = plan_of(upsert_incidents(spark, awkward_dir))

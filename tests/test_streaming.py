@@ -109,7 +109,8 @@ def test_a_running_stream_counts_late_filings_in_the_state_partitions_asked_for(
 def test_a_landing_csv_file_is_loaded_exactly_once(spark, tmp_path):
     landing, output = tmp_path / "incident_lines_big.csv", tmp_path / "output"
     landing.mkdir()
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": 500, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+    in_small_pieces = {"spark.sql.files.maxPartitionBytes": 500, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}
+    with configured(spark, in_small_pieces):
         for name in "ab":
             (landing / name).write_text("\n".join([HEADER_LINE, *(csv_line(dr_no=f"{name}{n}") for n in range(2, 40))]))
             jobs.stream_csv_load(spark, str(tmp_path), str(output))

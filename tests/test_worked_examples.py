@@ -75,15 +75,23 @@ FEED = {
         {
             "incident_updates": [
                 *(update(number, 10, dr_no=name) for number, name in enumerate("abcd")),
-                *(update(10 + hours, hours, "REVISED", dr_no=name, status="CA") for name, hours in [("a", 178), ("b", 10)]),
-                *(update(10 + hours, hours, "REVISED", dr_no=name, status="CO") for name, hours in [("c", 179), ("d", 9)]),
+                update(5, 178, "REVISED", dr_no="a", status="CA"),
+                update(6, 10, "REVISED", dr_no="b", status="CO"),
+                update(7, 179, "REVISED", dr_no="c", status="CA"),
+                update(8, 9, "REVISED", dr_no="d", status="CA"),
             ]
         },
         [("a", at(178)), ("b", at(10)), ("c", None), ("d", None)],
         ["dr_no", "cleared_at"],
     ),
     "stream_armed_sliding_counts": Example(
-        {"incident_updates": [update(n, hours, weapon_desc=kind) for n, hours, kind in [(1, 0, "GUN"), (2, 6, ""), (3, 6, "None")]]},
+        {
+            "incident_updates": [
+                update(1, 0, weapon_desc="GUN"),
+                update(2, 6, weapon_desc=""),
+                update(3, 6, weapon_desc="None"),
+            ]
+        },
         [(at(start), "01", n, n) for start, n in [(-18, 1), (-12, 2), (-6, 2), (0, 2), (6, 1)]],
     ),
     "open_case_backlog": Example(
@@ -96,8 +104,12 @@ FEED = {
             ],
         },
         [
-            *[("01", day("2024-01-01"), 1, 0, 1), ("01", day("2024-01-02"), 1, 0, 0), ("01", day("2024-01-03"), 1, 1, 1)],
-            *[("02", day("2024-01-01"), 1, 0, 0), ("02", day("2024-01-02"), 1, 0, 0), ("02", day("2024-01-03"), 0, 0, 1)],
+            ("01", day("2024-01-01"), 1, 0, 1),
+            ("01", day("2024-01-02"), 1, 0, 0),
+            ("01", day("2024-01-03"), 1, 1, 1),
+            ("02", day("2024-01-01"), 1, 0, 0),
+            ("02", day("2024-01-02"), 1, 0, 0),
+            ("02", day("2024-01-03"), 0, 0, 1),
         ],
     ),
     "revision_audit_trail": Example(
@@ -145,7 +157,12 @@ QUALITY = {
     ),
     "infer_csv_schema": Example(
         {"incident_lines": numbered([csv_line(), csv_line(dr_no=-(2**31), area="0", vict_age="3.", lat=None)])},
-        [(0, "int", 0, 2, 0, 0, 0), (4, "int", 0, 2, 0, 0, 1), (11, "string", 0, 1, 0, 1, 0), (26, "double", 1, 0, 1, 0, 0)],
+        [
+            (0, "int", 0, 2, 0, 0, 0),
+            (4, "int", 0, 2, 0, 0, 1),
+            (11, "string", 0, 1, 0, 1, 0),
+            (26, "double", 1, 0, 1, 0, 0),
+        ],
         ["* EXCEPT (column_name)"],
         "column_name IN ('dr_no', 'area', 'vict_age', 'lat')",
     ),
@@ -218,7 +235,12 @@ PLACES = {
         [(256, -1, 3, 2, 4, -math.sqrt(1.5)), (256, 0, 1, 2, 4, -math.sqrt(1.5)), (256, 2, 5, 1, 5, math.sqrt(1.5))],
     ),
     "repeat_addresses": Example(
-        {"incidents": [report(), report(location="1 a  st"), *reports(2, location="0", crm_cd=None), report(location="É")]},
+        {
+            "incidents": [
+                *(report(location=name) for name in ("1 A ST", "1 a  st", "É")),
+                *reports(2, location="0", crm_cd=None),
+            ]
+        },
         [(1, "0", 2, 2, 0, 0.4), (2, "1 A ST", 2, 1, 1, 0.8)],
     ),
     # The differences between the counts 3, 2 and 1 add up to 8 over all nine pairs: 8 / (2 * 9 * 2).
@@ -227,19 +249,32 @@ PLACES = {
         [("01", 2021, 6, 3, 1, 2 / 9)],
     ),
     "repeat_incident_gaps": Example(
-        {"incidents": [*reports(2), report(), report(dr_no="2", date_occ="1/1/2022"), report(dr_no="3", date_occ="1/2/2022")]},
+        {
+            "incidents": [
+                *(report(dr_no=number) for number in "011"),
+                report(dr_no="2", date_occ="1/1/2022"),
+                report(dr_no="3", date_occ="1/2/2022"),
+            ]
+        },
         [("0", None, None, 0), ("1", "0", 0, 0), ("2", "1", 365, 2), ("3", "2", 1, 1)],
         ["dr_no", "previous_dr_no", "gap_days", "n_past_year"],
     ),
     "fill_missing_coordinates": Example(
-        {"incidents": [report(), report(lat=31.0), report(lat=0.0, lon=0.0), report(dr_no="2", lat=None, cross_street="")]},
+        {
+            "incidents": [
+                report(),
+                report(lat=31.0),
+                report(lat=0.0, lon=0.0),
+                report(dr_no="2", lat=None, cross_street=""),
+            ]
+        },
         [("1", "1 A ST", 31.0, -141.5, 1), ("2", "1 A ST", None, None, 0)],
     ),
 }
 
 METHODS = {
     "frequent_mo_sets": Example(
-        {"incidents": [*reports(9, mocodes="c b  a d"), report(mocodes="a a b c"), *reports(10, mocodes="e"), report()]},
+        {"incidents": [report(mocodes=codes) for codes in [*["c b  a d"] * 9, "a a b c", *["e"] * 10, None]]},
         [("a b", 2, 10, 0.5), ("a b c", 3, 10, 0.5), ("a c", 2, 10, 0.5), ("b c", 2, 10, 0.5)],
     ),
     "mo_code_pairs": Example(
@@ -269,7 +304,7 @@ TRENDS = {
         [("b", day("2021-01-29"), 9, 2.0, 2.0)],
     ),
     "district_trends": Example(
-        {"incidents": [report(date_occ=f"{month}/1/{year}") for month, year in [(12, 2019), (1, 2020), *[(3, 2020)] * 4]]},
+        {"incidents": [report(date_occ=text) for text in ("12/1/2019", "1/1/2020", *["3/1/2020"] * 4)]},
         [("0101", 5, 1.5, 1)],
     ),
     # Only July has six months on each side. Its trend is (2/2 + 4 + 2/2) / 12.
@@ -288,18 +323,27 @@ TRENDS = {
         "day(day) IN (7, 8, 28, 29, 30)",
     ),
     "reporting_delay_by_type": Example(
-        {"incidents": [report(date_rptd=text) for text in ("12/31/2020", "1/1/2021", "1/2/2021", "1/3/2021", "1/10/2021")]},
+        {"incidents": [report(date_occ="1/2/2021", date_rptd=f"1/{number}/2021") for number in (1, 2, 3, 4, 11)]},
         [("THEFT", 4, 1, 3.0, 1, 9, 9)],
     ),
     "reporting_completeness": Example(
-        {"incidents": [report(date_occ="1/31/2021", date_rptd=text) for text in ("1/30/2021", "1/31/2021", *["2/1/2021"] * 3)]},
+        {
+            "incidents": [
+                report(date_occ="1/31/2021", date_rptd=text) for text in ("1/30/2021", "1/31/2021", *["2/1/2021"] * 3)
+            ]
+        },
         [("2021-01", 0, 1, 1, 0.25), ("2021-01", 1, 3, 4, 1.0)],
     ),
 }
 
 BREAKDOWNS = {
     "area_ranking": Example(
-        {"incidents": [report(), report(area_name="A"), report(area="7", area_name=None), report(area=""), report(area=None)]},
+        {
+            "incidents": [
+                report(area=area, area_name=name)
+                for area, name in [("01", "North"), ("01", "A"), ("7", None), ("", "North"), (None, "North")]
+            ]
+        },
         [("", "North", 1, 0.25, 1, 2), ("01", "A", 2, 0.5, 3, 1), ("7", None, 1, 0.25, 2, 3)],
     ),
     "area_rates_per_resident": Example(
@@ -311,7 +355,10 @@ BREAKDOWNS = {
     ),
     "clearance_rates": Example(
         {
-            "incidents": [*(report(status=status) for status in ("CA", "CO", "UF", None, "ca")), report(crm_cd="1", status="UF")],
+            "incidents": [
+                *(report(status=status) for status in ("CA", "CO", "UF", None, "ca")),
+                report(crm_cd="1", status="UF"),
+            ],
             "crime_codes": [THEFT_CODE],
         },
         [("01", "PROPERTY", 5, 2, 1, 1, 0.5), ("01", "UNKNOWN", 1, 0, 0, 1, None)],
@@ -325,7 +372,10 @@ BREAKDOWNS = {
         [("01", "2021-01", 5, 2, 0.4, "GUN")],
     ),
     "offence_counts_all_codes": Example(
-        {"incidents": [report(crm_cd_1="310", crm_cd_4="9"), report(crm_cd=None, crm_cd_2="310")], "crime_codes": [THEFT_CODE]},
+        {
+            "incidents": [report(crm_cd_1="310", crm_cd_4="9"), report(crm_cd=None, crm_cd_2="310")],
+            "crime_codes": [THEFT_CODE],
+        },
         [("310", "Theft", 2, 1, 0.5), ("9", None, 1, 0, 1.0)],
     ),
     "weapon_premise_association": Example(
@@ -354,6 +404,7 @@ def results(request, spark, tmp_path_factory):
 @pytest.mark.parametrize("name", EXAMPLES)
 def test_job_gives_the_result_worked_out_by_hand(results, name):
     def rounded(rows: list[tuple]) -> list[tuple]:
-        return sorted((tuple(round(cell, 9) if isinstance(cell, float) else cell for cell in row) for row in rows), key=repr)
+        cells = (tuple(round(cell, 9) if isinstance(cell, float) else cell for cell in row) for row in rows)
+        return sorted(cells, key=repr)
 
     assert rounded(results[name].result()) == rounded(EXAMPLES[name].expected)
