@@ -8,14 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from beatbook.catalog import jobs_in
 from beatbook.llm import jobs, token_files
 from beatbook.llm.tables import read, store
 from tests.helpers import side_by_side, tuples
 from tests.llm.helpers import table, with_clashing_columns
 
-JOBS = {"pipeline": corpus_pipeline.run} | {
-    name: job for name, job in vars(jobs).items() if getattr(job, "__module__", None) == jobs.__name__
-}
+JOBS = {"pipeline": corpus_pipeline.run} | jobs_in(jobs)
 CLEAN = range(60)
 JUNK, SHORT, NULL, COPY, NEAR_COPY, LEAK = range(100, 106)
 
