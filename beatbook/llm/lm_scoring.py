@@ -6,6 +6,7 @@ train on their own shards of a further part of the corpus, and Spark averages th
 Mann, 2010). Rounds and shards go by hashes of the rows, so the model does not depend on the cluster.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import replace
@@ -28,6 +29,8 @@ ROUNDS = 4
 COMMON_WORDS = 200_000
 TOKENS_PER_REPLICA = 1 << 21
 
+_WORDS_PER_TASK = 1_000_000
+
 # Beyond this many replicas the shards grow longer instead.
 _MAX_REPLICAS = 8192
 
@@ -50,25 +53,20 @@ def score_documents(
 
     A null or empty text is the end alone. Where `held_out` is null the row trains. Repeated rows each
     count and each get a row. Without training rows both models are uniform. Other columns are ignored.
-    The counts of the `common_words` most frequent words are broadcast and the others joined, so that no
+    The counts of up to `common_words` most frequent words are broadcast and the others joined, so that no
     word can crowd a task; that number does not change the result.
     """
     texts = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), text_of().alias("text"))
     counts, words = observed(_word_counts(texts), total="coalesce(sum(n_train), 0)", distinct="count_if(n_train > 0)")
     counts = store(counts)
-    common = counts.orderBy(F.desc("n_all"), "word").limit(common_words).select("word", "n_train").toArrow()
+    common = _most_frequent(counts, common_words).select("word", "n_train").toArrow()
 
     encoder = WordEncoder(tokenizer_file)
     encoded, training = observed(_encode(texts, common, encoder), n_docs="count_if(NOT held_out)")
     encoded = store(encoded.withColumn("row", F.monotonically_increasing_id()))
     model = train_model(encoded.where("NOT held_out"), encoder.spellings, architecture)
 
-    rare = (
-        encoded.select("row", F.explode("rare_words").alias("word"))
-        .join(counts.where("n_train > 0").select("word", "n_train").hint("shuffle_hash"), "word")
-        .groupBy("row")
-        .agg(F.expr("count(*) AS rare_known"), F.expr("sum(log10(n_train + 1)) AS rare_logs"))
-    )
+    rare = _rare_word_sums(encoded, counts, words.get["distinct"])
     n_ends = training.get["n_docs"]
     train_tokens = words.get["total"] + n_ends
     log_denominator = math.log10(train_tokens + words.get["distinct"] + (n_ends > 0) + 1)
@@ -145,6 +143,27 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.expr("sum(n_all) AS n_all"), F.expr("sum(n_train) AS n_train"))
 
 
+def _most_frequent(counts: DataFrame, max_words: int) -> DataFrame:
+    """At most `max_words` words. The cut comes from a histogram of the counts, so nothing is sorted."""
+    grade = F.expr("floor(8 * log2(n_all))")
+    histogram = sorted(counts.groupBy(grade).count().collect(), reverse=True)
+    so_far = itertools.accumulate(n_words for _, n_words in histogram)
+    too_low = next((value for (value, _), n_words in zip(histogram, so_far) if n_words > max_words), -1)
+    return counts.where(grade > too_low)
+
+
+def _rare_word_sums(encoded: DataFrame, counts: DataFrame, n_known: int) -> DataFrame:
+    """What the ``rare_words`` add to each row's baseline. The join is cut so finely that a task can hash its words."""
+    tasks = max(int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_known // _WORDS_PER_TASK)
+    known = counts.where("n_train > 0").select("word", "n_train").repartition(tasks, "word").hint("shuffle_hash")
+    return (
+        encoded.select("row", F.explode("rare_words").alias("word"))
+        .join(known, "word")
+        .groupBy("row")
+        .agg(F.expr("count(*) AS rare_known"), F.expr("sum(log10(n_train + 1)) AS rare_logs"))
+    )
+
+
 def _encode(texts: DataFrame, common: pa.Table, encoder: WordEncoder) -> DataFrame:
     """Each text's subword ``ids``, what its common words add to the baseline, and its other words."""
     shared = texts.sparkSession.sparkContext.broadcast((common.combine_chunks(), encoder))

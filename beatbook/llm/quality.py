@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.llm.columns import let, text_of, words_of
+from beatbook.llm.tables import hash_sample
 from beatbook.operators.once import derive
 
 MIN_WORDS = 20
@@ -71,10 +72,9 @@ class NgramRatio:
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame, max_trusted: int = MAX_TRUSTED) -> DataFrame:
-    """The documents labelled as good and not as toxic: at most `max_trusted` ids, those with the lowest hashes."""
-    good = labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id").distinct()
-    chosen = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
+    """The documents labelled as good and not as toxic; a sample of them if there are more than `max_trusted` ids."""
+    good = hash_sample(labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id"), max_trusted)
+    return docs.select("doc_id", "text").join(F.broadcast(good), "doc_id", "left_semi")
 
 
 def judge_quality(docs: DataFrame, model: NgramRatio, threshold: float = THRESHOLD) -> DataFrame:

@@ -1,8 +1,9 @@
-"""The tables of a corpus, the tokenizer files, and tables for intermediate results."""
+"""The tables of a corpus, the tokenizer files, samples, and tables for intermediate results."""
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from beatbook.sources.tables import table_path
 from beatbook.sources.workspace import new_folder
@@ -26,3 +27,10 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     path = path or new_folder(rows.sparkSession, "corpus")
     rows.write.option("parquet.block.size", 16 * 1024 * 1024).parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def hash_sample(rows: DataFrame, max_rows: int) -> DataFrame:
+    """At most `max_rows` distinct rows, chosen by their hashes so that reruns agree."""
+    lot = F.pmod(F.xxhash64(*rows.columns), max(rows.count(), 1))
+    # Without the filter, every partition would send `max_rows` of its own to the task that takes the limit.
+    return rows.where(lot < 2 * max_rows).distinct().orderBy(lot, *rows.columns).limit(max_rows)
