@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.places import is_located, map_cell
+from beatbook.operators.counting import count_all
 from beatbook.operators.once import dated
 from beatbook.operators.ordered import Ordered, SumBefore
 from beatbook.sources.outputs import Output, write_figures, write_table
-from beatbook.sources.workspace import checkpoint, observed
+from beatbook.sources.workspace import checkpoint, checkpoint_and_measure, observed
 
 HALF_LIVES = (1460, 730, 365, 180, 90)
 
@@ -64,17 +65,17 @@ def _cell_histories(located: DataFrame, horizon: int) -> DataFrame:
 
     For each half-life, ``faded`` weighs the reports before the first of these and ``trial`` those before the second.
     """
-    (last_day,) = dated(located.select("date_occ").distinct()).selectExpr("coalesce(max(unix_date(day)), 0)").first()
+    counts = count_all(dated(located), *map_cell(), F.expr("unix_date(day) AS day_no"))
+    counts, last_day = checkpoint_and_measure(counts, "coalesce(max(day_no), 0)")
     # Whole-number weights add up the same in any order, so equal histories tie exactly.
-    weights = {days: f"ceil(1e6 * pow(2, -greatest(age, 0) / {days}))" for days in HALF_LIVES}
+    weights = {days: f"n * ceil(1e6 * pow(2, -greatest(age, 0) / {days}))" for days in HALF_LIVES}
     return (
-        dated(located)
-        .withColumn("age", F.expr(f"{last_day - horizon} - unix_date(day)"))
-        .groupBy(*map_cell())
+        counts.withColumn("age", F.expr(f"{last_day - horizon} - day_no"))
+        .groupBy("cell_y", "cell_x")
         .agg(
             F.expr("bool_or(age >= 0) AS known"),
-            F.expr("count_if(age < 0) AS actual"),
-            F.expr(f"count_if(age BETWEEN 0 AND {horizon - 1}) AS recent"),
+            F.expr("sum(IF(age < 0, n, 0)) AS actual"),
+            F.expr(f"sum(IF(age BETWEEN 0 AND {horizon - 1}, n, 0)) AS recent"),
             *(F.expr(f"sum(IF(age >= 0, {weight}, 0)) AS faded_{days}") for days, weight in weights.items()),
             *(F.expr(f"sum(IF(age >= {horizon}, {weight}, 0)) AS trial_{days}") for days, weight in weights.items()),
         )
