@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from beatbook.llm import ragged
 from beatbook.llm.tasks import map_slices
 
-_CACHE_BYTES = 112 * 1024 * 1024
+_CACHE_BYTES = 192 * 1024 * 1024
 _BYTES_PER_ENTRY = 140
 _WORDS_PER_CALL = 512
 
@@ -169,13 +169,15 @@ def _is_space(data: np.ndarray) -> np.ndarray:
 
 
 def _cuts(data: np.ndarray) -> np.ndarray:
-    """Where UTF-8 may be cut: before the last white space ahead of a word, and after the letters of a word."""
+    """Where UTF-8 may be cut: before a word's space, around a line break that precedes one, and after its letters."""
     # Every white space beyond ASCII begins with one of the bytes C2, E1, E2 and E3.
     visible = (data > 0x20) & (data != 0xC2) & (data - np.uint8(0xE1) >= 3)
     letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != "×".encode()[1]) & (data[1:] != "÷".encode()[1])
     mark_or_digit = (data - np.uint8(ord("!")) <= ord(";") - ord("!")) | (data == ord("?"))
     cuts = np.zeros(len(data) + 1, bool)
     cuts[:-2] = _is_space(data[:-1]) & visible[1:]
+    cuts[1:] |= cuts[:-1] & (data != 0x20)
     cuts[1:-1] |= letter[:-1] & mark_or_digit[1:]
     return cuts
 

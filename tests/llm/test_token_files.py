@@ -44,7 +44,7 @@ def test_word_by_word_gives_the_ids_of_the_whole_text(encoder_and_library, texts
 
 
 def test_every_short_mix_of_character_kinds_gives_the_ids_of_the_whole_text(encoder_and_library):
-    assert_same_ids(*encoder_and_library, list(map("".join, itertools.product(" \n\xa0'sÉ1.́", repeat=4))))
+    assert_same_ids(*encoder_and_library, list(map("".join, itertools.product(" \n\xa0'sÉ×1.́", repeat=4))))
 
 
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts(tmp_path):
