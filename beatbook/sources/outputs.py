@@ -23,8 +23,8 @@ from beatbook.sources import files
 
 _log = logging.getLogger(__name__)
 
-_FOLDER = re.compile(r"version=(\d+)")
-_MARKER = re.compile(r"_(\d+)\.(\w+)")
+_FOLDER = re.compile(r"version=(\d{6,})")
+_MARKER = re.compile(r"_(\d{6,})\.(complete\w*)")
 
 # RFC 4180 with every value in full. The writer also quotes a first field that starts with its comment
 # character; naming the quote as that character leaves ``#`` alone.
@@ -40,7 +40,7 @@ CSV_OPTIONS = {
 
 
 class Version(NamedTuple):
-    """A finished write, with the label that its writer gave it."""
+    """A finished write, with the label that its writer gave it. A label starts with ``complete``."""
 
     path: str
     label: str
@@ -90,8 +90,11 @@ class Output:
         earlier runs are only moved to ``_replaced``. Nothing else in the folder is touched.
         """
         entries = self._entries(_FOLDER, _MARKER)
-        current = max((int(entry[1]) for entry in entries if entry.re is _MARKER), default=0)
-        outdated = [entry for entry in entries if int(entry[1]) < current and f"version={entry[1]}" not in keep]
+        finished = {entry[1] for entry in entries if entry.re is _MARKER}
+        # A stopped run leaves no marker, so its folder is known only by the padded number.
+        ours = [entry for entry in entries if entry[1] in finished or entry[1].startswith("0")]
+        current = max(map(int, finished), default=0)
+        outdated = [entry for entry in ours if int(entry[1]) < current and f"version={entry[1]}" not in keep]
         for entry in outdated:
             path = f"{self.root}/{entry[0]}"
             if entry[1] in self._own_numbers:

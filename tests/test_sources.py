@@ -48,14 +48,16 @@ def test_keyed_table_follows_a_dictionary_and_stays_in_few_parts(spark, tmp_path
 
 
 def test_only_versions_of_this_run_are_deleted(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("mine")
+    (tmp_path / "version=2").mkdir()
+    for name in ("notes.txt", "version=2/notes.txt"):
+        (tmp_path / name).write_text("mine")
     earlier_run, this_run = Output(spark, str(tmp_path)), Output(spark, str(tmp_path))
     for number, output in enumerate([earlier_run, this_run, this_run]):
         with output.publish() as folder:
             Path(folder).mkdir()
             Path(folder, f"{number}.txt").touch()
     left = sorted(str(path.relative_to(tmp_path)) for path in tmp_path.rglob("*.txt"))
-    assert left == ["_replaced/000001/0.txt", "notes.txt", "version=000003/2.txt"]
+    assert left == ["_replaced/000001/0.txt", "notes.txt", "version=000003/2.txt", "version=2/notes.txt"]
 
 
 def test_a_lookup_and_a_merge_touch_only_the_files_of_their_keys(spark, tmp_path):
