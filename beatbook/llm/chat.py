@@ -38,6 +38,7 @@ def format_conversations(
 
     A null role or text is empty. Rows with a null ``conv_id`` form one conversation. Null turns come
     first, ties go by role and then by text, and repeated rows are repeated turns. Other columns are ignored.
+    A turn is never cut, however long, and an empty table gives no rows.
     """
     plain = turns.select("conv_id", "turn", text_of("role").alias("role"), text_of().alias("text"))
     segments = _segments(plain, segment_bytes).withColumn("messages", _merge_roles(F.col("turns")))

@@ -43,7 +43,8 @@ def find_contamination(
     strings, of the items that occur; an item whose id is null hits words but is not named. A span is a
     longest run of hit words, by word number and by code point in the original text, ends excluded.
 
-    A null text has no words. Repeated rows each get a row, and other columns are ignored.
+    A null text has no words. Repeated rows each get a row, and other columns are ignored. An empty
+    corpus gives no rows, and an empty benchmark no hits.
     """
     scanned = _scan(docs.select("doc_id", "text"), benchmark, window_words, item_texts)
     return scanned.select("doc.doc_id", "overlap.*")

@@ -10,7 +10,6 @@ from beatbook.llm.tables import read, tokenizer_path
 from beatbook.llm.token_counts import count_tokens
 from beatbook.llm.url_filter import judge_urls
 from beatbook.sources.tables import literal_table
-from beatbook.sources.workspace import checkpoint
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,8 +32,8 @@ def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from each document, beside its source's size and target."""
-    sized = checkpoint(read(spark, data_dir, "documents").select("doc_id", "source", mixing.word_count().alias("size")))
-    copies = mixing.count_copies(sized, recipe.mix_rates(sized, F.col("size")))
+    sizes = mixing.document_sizes(read(spark, data_dir, "documents"))
+    copies = mixing.count_copies(sizes, recipe.mix_rates(sizes))
     return copies.selectExpr("doc.doc_id", "doc.size", "source_size", "target", "copies * doc.size AS taken", "copies")
 
 

@@ -52,7 +52,9 @@ def score_documents(
     under the baseline, ``base_score``, and under the attention model, ``score``.
 
     A null or empty text is the end alone. Where `held_out` is null the row trains. Repeated rows each
-    count and each get a row. Without training rows both models are uniform. Other columns are ignored.
+    count and each get a row. Without training rows both models are uniform, and an empty table gives no
+    rows. Other columns are ignored.
+
     The counts of up to `common_words` most frequent words are broadcast and the others joined, so that no
     word can crowd a task; that number does not change the result.
     """

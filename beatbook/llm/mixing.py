@@ -1,7 +1,7 @@
 """Mixing sources to target weights by repeating and thinning their documents.
 
 Nothing is grouped by source but partial sums, so one source may hold most of the corpus, and there
-may be any number of sources.
+may be any number of sources. An empty table gives an empty mix.
 """
 
 from collections.abc import Sequence
@@ -14,17 +14,17 @@ from beatbook.operators.ordered import Ordered, SumBefore, Total
 from beatbook.operators.skew import Lookup
 from beatbook.sources.workspace import checkpoint, checkpoint_and_measure
 
-SEED = 0
+SEEDS = range(16)
 
 
-def word_count() -> Column:
-    """A document's size: the words of its ``text``, none for null."""
-    return F.size(words_of(text_of())).cast("long")
+def document_sizes(docs: DataFrame) -> DataFrame:
+    """Each row's ``doc_id``, ``source`` and ``size``: the words of its text, none for null."""
+    return checkpoint(docs.select("doc_id", "source", F.size(words_of(text_of())).cast("long").alias("size")))
 
 
-def source_sizes(docs: DataFrame, size: Column) -> DataFrame:
-    """Each ``source`` with its ``source_size``. Null is a source like any other."""
-    return checkpoint(docs.groupBy("source").agg(F.coalesce(F.sum(size), F.lit(0)).alias("source_size")))
+def source_sizes(sizes: DataFrame) -> DataFrame:
+    """Each ``source`` with the sum of ``size``, be it words or tokens, as ``source_size``. Null is a source too."""
+    return checkpoint(sizes.groupBy("source").agg(F.expr("coalesce(sum(size), 0) AS source_size")))
 
 
 def weigh_in_turn(sources: DataFrame, weights: Sequence[float]) -> DataFrame:
@@ -59,21 +59,41 @@ def repetition_rates(sources: DataFrame, budget: float, max_rate: float) -> Data
     return sums.select("source", "source_size", target.alias("target"), rate.alias("rate"))
 
 
-def count_copies(docs: DataFrame, rates: DataFrame, seed: int = SEED) -> DataFrame:
+def choose_seeds(sizes: DataFrame, rates: DataFrame, seeds: Sequence[int] = SEEDS) -> DataFrame:
+    """Give each source of `repetition_rates` the ``seed`` under which its draws come closest to its target.
+
+    A large source is close under any seed. A small one, or one with a few long documents, need not be.
+    """
+
+    def outcome(seed: int) -> Column:
+        taken = F.sum(F.col("doc.size") * _copies(F.lit(seed)))
+        return F.struct(F.abs(taken - F.col("target")).alias("miss"), F.lit(seed).alias("seed"))
+
+    by_source = _rated(sizes, rates).groupBy("doc.source", *rates.drop("source").columns)
+    return by_source.agg(F.array_min(F.array(*map(outcome, seeds)))["seed"].alias("seed"))
+
+
+def count_copies(docs: DataFrame, rates: DataFrame) -> DataFrame:
     """Each document as the struct ``doc``, with its source's row of `rates` and its number of ``copies``.
 
-    That is the whole part of the rate, and one more with the probability of its fraction. The draw is a
-    hash of the seed, the id and the source, so reruns agree and rows that share those three, null
-    included, share their draw. Sources without a rate get no copies.
+    That is the whole part of the ``rate``, and one more with the probability of its fraction. The draw is
+    a hash of the source's ``seed``, the id and the source, so reruns agree and rows that share an id and
+    a source, null included, share their draw. Sources without a rate get no copies.
     """
-    key = F.struct("source").alias("key")
-    rows = Lookup(rates.select(key, *rates.drop("source").columns), ["key"])
-    rows = rows.join(docs.select(key, F.struct("*").alias("doc"))).drop("key")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc.doc_id", "doc.source"), 11) / float(1 << 53)
-    copies = F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("long")
-    return rows.withColumn("copies", F.coalesce(copies, F.lit(0)))
+    return _rated(docs, rates).withColumn("copies", _copies(F.col("seed")))
 
 
-def mix(docs: DataFrame, rates: DataFrame, seed: int = SEED) -> DataFrame:
+def mix(docs: DataFrame, rates: DataFrame) -> DataFrame:
     """The documents with all their columns, whatever their names, each as often as `count_copies` says."""
-    return count_copies(docs, rates, seed).selectExpr("doc", "explode(array_repeat(0, int(copies)))").select("doc.*")
+    return count_copies(docs, rates).selectExpr("doc", "explode(array_repeat(0, int(copies)))").select("doc.*")
+
+
+def _rated(docs: DataFrame, rates: DataFrame) -> DataFrame:
+    key = F.struct("source").alias("key")
+    by_source = Lookup(rates.select(key, *rates.drop("source").columns), ["key"])
+    return by_source.join(docs.select(key, F.struct("*").alias("doc"))).drop("key")
+
+
+def _copies(seed: Column) -> Column:
+    draw = F.shiftrightunsigned(F.xxhash64(seed.cast("long"), "doc.doc_id", "doc.source"), 11) / float(1 << 53)
+    return F.coalesce(F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("long"), F.lit(0))

@@ -83,7 +83,7 @@ def judge_quality(docs: DataFrame, model: NgramRatio, threshold: float = THRESHO
     The signals are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that
     equal an earlier one) and ``n_repeat_words`` (words in windows of eight that occur more than once).
     A document is kept if it passes the rules and scores at least `threshold`. A null text has no words
-    and so fails. Repeated rows each get a row, and other columns are ignored.
+    and so fails. Repeated rows each get a row, other columns are ignored, and an empty table gives no rows.
     """
     text = F.col("text")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))

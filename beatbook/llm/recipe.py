@@ -1,6 +1,6 @@
 """The production settings that the jobs and the corpus pipeline share."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from beatbook.llm import mixing, quality, token_files
 from beatbook.llm.tables import tokenizer_path
@@ -32,10 +32,10 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> quality.NgramRatio:
     return quality.NgramRatio.fit(quality.trusted_documents(docs, labels), docs)
 
 
-def mix_rates(docs: DataFrame, size: Column) -> DataFrame:
-    """The repetition rate of each source in the training mix."""
-    sources = mixing.weigh_in_turn(mixing.source_sizes(docs, size), SOURCE_WEIGHTS)
-    return mixing.repetition_rates(sources, MIX_BUDGET, MAX_REPETITIONS)
+def mix_rates(sizes: DataFrame) -> DataFrame:
+    """The repetition rate and seed of each source in the training mix, from `mixing.document_sizes`."""
+    sources = mixing.weigh_in_turn(mixing.source_sizes(sizes), SOURCE_WEIGHTS)
+    return mixing.choose_seeds(sizes, mixing.repetition_rates(sources, MIX_BUDGET, MAX_REPETITIONS))
 
 
 def write_and_verify(docs: DataFrame, output: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:

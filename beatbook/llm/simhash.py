@@ -43,7 +43,7 @@ def near_duplicate_groups(
     Fingerprints are linked if they differ in at most `max_distance` bits, and links are transitive.
     A null text or one without words has the fingerprint 0 and is linked like any other. Repeated rows
     each get a row. A null id is never the smallest, unless its group has no other. Other columns are
-    ignored. `shard_size`, the fingerprints per tree, does not change the result.
+    ignored, and an empty table gives no rows. `shard_size`, the fingerprints per tree, does not change the result.
     """
     prints = store(docs.select("doc_id", _fingerprint(docs.sparkSession, shingle_words)))
     groups = Lookup(_groups(prints, max_distance, shard_size), ["fingerprint"])

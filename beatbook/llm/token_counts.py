@@ -37,7 +37,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     The count is that of the ``tokenizers`` library without added tokens; a special token's string
     inside a text counts as one. Null and empty texts count 0. Every row is counted by itself and in
-    full, repeated or not, and nothing is shuffled.
+    full, repeated or not, and nothing is shuffled. An empty table gives no rows.
     """
     counter = docs.sparkSession.sparkContext.broadcast(TokenCounter(tokenizer_file))
     n_tokens = map_column(docs.sparkSession, text_of(), lambda texts: counter.value.count(texts), "long")

@@ -31,6 +31,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
     A URL that is null or lacks ``://`` has an empty host and path. Repeated pages each get a row, and
     other columns are ignored. A rule's null path is empty; rules without a host or verdict are ignored.
+    Without pages there are no rows.
     """
     spark = pages.sparkSession
     listed, seen = observed(_rule_keys(rules), n_rules="count(*)", shapes="to_json(sort_array(collect_set(shape)))")

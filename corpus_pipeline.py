@@ -29,7 +29,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin each source to its target. Copies keep their id, null is a source, and a null text has size 0."""
-    return mixing.mix(docs, recipe.mix_rates(docs, mixing.word_count()))
+    return mixing.mix(docs, recipe.mix_rates(mixing.document_sizes(docs)))
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:

@@ -1,6 +1,5 @@
 """Targets against resharing step by step, and copies against their rates."""
 
-import math
 import random
 from collections import Counter
 
@@ -41,7 +40,7 @@ def test_weights_go_by_code_point_with_null_last(spark):
 
 def test_copies_are_the_whole_rate_and_a_draw_for_its_fraction(spark):
     docs = spark.range(9000).selectExpr("id AS doc_id", "array('a', NULL, 'unrated')[int(id % 3)] AS source")
-    rates = table(spark, [("a", 2.25), (None, 0.5)], "source string, rate double")
+    rates = table(spark, [("a", 2.25, 0), (None, 0.5, 0)], "source string, rate double, seed int")
     mixed = Counter(tuples(mixing.mix(docs, rates)))
     tally = Counter((source, copies) for (_, source), copies in mixed.items())
     assert tally == pytest.approx({("a", 2): 2250, ("a", 3): 750, (None, 1): 1500}, abs=100)
@@ -51,9 +50,9 @@ def test_copies_are_the_whole_rate_and_a_draw_for_its_fraction(spark):
 def test_odd_rows_are_repeated_whole(spark):
     rows = [*((*row, None) for row in odd_rows()), (99, "word " * 900_000, "large")]
     docs = with_clashing_columns(table(spark, rows, "doc_id long, text string, source string"))
-    rates = recipe.mix_rates(docs, mixing.word_count())
+    rates = recipe.mix_rates(mixing.document_sizes(docs))
     size = sum(len(words(text)) for _, text, _ in rows[:-1])
-    assert tuples(rates.where("source IS NULL")) == [(None, size, 2 * size, 2)]
+    assert tuples(rates.where("source IS NULL").drop("seed")) == [(None, size, 2 * size, 2)]
     mixed = mixing.mix(docs, rates).where("source IS NULL")
     assert mixed.columns == docs.columns
     assert Counter(row[:3] for row in tuples(mixed)) == Counter(rows[:-1] * 2)
@@ -70,5 +69,4 @@ def test_each_sample_source_comes_near_its_target(spark, data_dir):
     targets = plain_targets(sizes, {source: (5, 2, 1)[place % 3] for place, source in enumerate(sorted(sizes))})
     assert by_source.target.first().to_dict() == pytest.approx(targets)
     assert (found.taken <= 2 * found["size"]).all()
-    for source, own in by_source:
-        assert abs(own.taken.sum() - targets[source]) <= 2 * math.sqrt((own["size"] ** 2).sum())
+    assert by_source.taken.sum().to_dict() == pytest.approx(targets, rel=0.05)
