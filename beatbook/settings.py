@@ -1,5 +1,7 @@
 """Sizes at which a job changes strategy. Each is read from the Spark session, and none changes a result."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -31,3 +33,20 @@ CROWDED_CELL_ROWS = Setting("spark.beatbook.crowdedCellRows", 1024)
 
 # The most rows in one file of a keyed table, which is the least that a lookup reads or a merge rewrites.
 ROWS_PER_FILE = Setting("spark.beatbook.rowsPerFile", 1_000_000)
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, defaults: Mapping, required: Mapping | None = None) -> Iterator[None]:
+    """For the length of a block, apply the `required` settings and the `defaults` that the session leaves open."""
+    changed = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None} | (required or {})
+    before = {key: spark.conf.get(key, None) for key in changed}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -3,8 +3,7 @@
 import re
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from beatbook.schema import LINES, TABLES
+from beatbook.settings import temporary_settings
 from beatbook.sources import files
 from beatbook.sources.tables import table_or_csv_path
 
@@ -31,7 +31,7 @@ _STATE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _WHOLE_FILES = dict.fromkeys(["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"], 1 << 40)
 
-# Starting a query changes session settings for a moment, so queries start one at a time.
+# A query copies the session's settings as it starts. They are changed for that moment, so queries start one at a time.
 _STARTING = threading.Lock()
 
 
@@ -104,7 +104,7 @@ class LiveTable(ABC):
         context = self.spark.sparkContext
         cores = {_STATE_PARTITIONS: context.defaultParallelism} if context.master.startswith("local[") else {}
         chosen = {_STATE_PARTITIONS: state_partitions} if state_partitions else {}
-        with _STARTING, _query_settings(stream.sparkSession, _STATE_DEFAULTS | cores, chosen):
+        with _STARTING, temporary_settings(stream.sparkSession, _STATE_DEFAULTS | cores, chosen):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> DataFrame:
@@ -115,20 +115,3 @@ class LiveTable(ABC):
         finally:
             query.stop()
         return self.read()
-
-
-@contextmanager
-def _query_settings(spark: SparkSession, defaults: Mapping, required: Mapping) -> Iterator[None]:
-    """Apply the `required` settings, and the `defaults` that the session leaves open. A starting query copies them."""
-    before = {key: spark.conf.get(key, None) for key in {*defaults, *required}}
-    changed = {key: value for key, value in defaults.items() if before[key] is None} | dict(required)
-    for key, value in changed.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in changed:
-            if before[key] is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, before[key])
