@@ -1,6 +1,5 @@
 """Turning texts into token ids with a tokenizer's own library, which sees each distinct word only once."""
 
-import array
 import functools
 import itertools
 import json
@@ -10,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -18,8 +18,7 @@ from tokenizers import Tokenizer
 from beatbook.llm import ragged
 from beatbook.llm.tasks import map_slices
 
-_CACHE_BYTES = 192 * 1024 * 1024
-_BYTES_PER_ENTRY = 140
+_CACHE_BYTES = 48 * 1024 * 1024
 _WORDS_PER_CALL = 512
 
 # Letters that no normaliser joins with a neighbour and that no pattern parts.
@@ -66,33 +65,53 @@ def is_plain_byte_level(spec: dict) -> bool:
 
 
 class WordCache:
-    """The ids of the words that a worker has met. When it is full it keeps the earliest, which are the commonest."""
+    """The ids of the words that a worker has met. When it is full it keeps the earliest, which are the commonest.
+
+    Words and ids lie in Arrow arrays behind an index of sorted hashes, in a quarter of the memory of a dictionary.
+    """
 
     def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], dtype: np.dtype, max_bytes=_CACHE_BYTES):
         self._encode = encode
         self._dtype = dtype
         self._max_bytes = max_bytes
-        self._ids: dict[str, bytes] = {}
-        self._bytes = 0
+        # Entry 0 is the empty word, filed under the greatest hash so that every search ends at some entry.
+        self._words, self._ids = pa.array([""]), pa.array([b""])
+        self._hashes, self._entries = np.array([np.iinfo(np.int64).max]), np.zeros(1, np.int32)
 
     def encode(self, words: pa.DictionaryArray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and offsets of texts that are given as words. Each text is closed by `end_id`."""
-        distinct = self._look_up(words.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False))
-        ids, word_offsets = ragged.from_binary(distinct.take(words.indices), self._dtype)
+        entries = self._enter(words.dictionary.cast(pa.string()))
+        ids, word_offsets = ragged.from_binary(self._ids.take(entries).take(words.indices), self._dtype)
+        self._shrink()
         text_offsets = word_offsets[offsets]
         return np.insert(ids, text_offsets[1:], end_id), text_offsets + np.arange(len(offsets))
 
-    def _look_up(self, words: np.ndarray) -> pa.LargeBinaryArray:
-        found = list(map(self._ids.get, words))
-        for places in itertools.batched([place for place, ids in enumerate(found) if ids is None], _WORDS_PER_CALL):
-            new_words = [words[place] for place in places]
-            for place, word, ids in zip(places, new_words, self._encode(new_words)):
-                found[place] = self._ids[word] = array.array(self._dtype.char, ids).tobytes()
-                self._bytes += _BYTES_PER_ENTRY + len(word) + len(found[place])
-        if self._bytes > self._max_bytes:
-            while self._bytes > 0.8 * self._max_bytes:
-                self._bytes -= _BYTES_PER_ENTRY + sum(map(len, self._ids.popitem()))
-        return pa.array(found, pa.large_binary())
+    def _enter(self, distinct: pa.StringArray) -> np.ndarray:
+        """The entry of each word. Those that have none are encoded and added."""
+        words = distinct.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(hash, words), np.int64, len(words))
+        order, places = np.argsort(hashes), np.empty(len(words), np.intp)
+        places[order] = np.searchsorted(self._hashes, hashes[order])
+        entries = self._entries[places]
+        is_new = pc.not_equal(self._words.take(entries), distinct).to_numpy(zero_copy_only=False)
+        new, by_hash = np.flatnonzero(is_new), order[is_new[order]]
+
+        calls = itertools.batched(words[new], _WORDS_PER_CALL)
+        ids = pa.array([ids for some in calls for ids in self._encode(list(some))], pa.list_(pa.uint32()))
+        ids, offsets = ragged.from_lists(ids)
+        entries[new] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, distinct.take(new)])
+        self._ids = pa.concat_arrays([self._ids, ragged.to_binary(ids.astype(self._dtype), offsets).cast(pa.binary())])
+        self._hashes = np.insert(self._hashes, places[by_hash], hashes[by_hash])
+        self._entries = np.insert(self._entries, places[by_hash], entries[by_hash])
+        return entries
+
+    def _shrink(self) -> None:
+        size = sum(part.nbytes for part in (self._words, self._ids, self._hashes, self._entries))
+        if size > self._max_bytes:
+            n_kept = 1 + int(0.8 * len(self._words) * self._max_bytes / size)
+            self._words, self._ids = self._words[:n_kept], self._ids[:n_kept]
+            self._hashes, self._entries = self._hashes[self._entries < n_kept], self._entries[self._entries < n_kept]
 
 
 class TextEncoder:

@@ -18,6 +18,9 @@ from beatbook.sources.workspace import new_folder
 # A task's working arrays are a small multiple of this, or of its longest row if that is longer.
 SLICE_BYTES = 4 * 1024 * 1024
 
+# By default Spark sends ten times as much at once, which both the JVM and the worker then hold outside the heap.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": SLICE_BYTES * 15 // 8}
+
 _supplied_contexts = weakref.WeakSet()
 
 

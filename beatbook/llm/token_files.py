@@ -23,9 +23,10 @@ from beatbook.llm import ragged, rans
 from beatbook.llm.columns import text_of
 from beatbook.llm.subwords import TextEncoder, count_ids
 from beatbook.llm.tables import store
-from beatbook.llm.tasks import map_partitions, map_slices
+from beatbook.llm.tasks import SMALL_BATCHES, map_partitions, map_slices
 from beatbook.operators.ordered import Ordered, SumBefore
 from beatbook.operators.skew import Lookup
+from beatbook.settings import temporary_settings
 from beatbook.sources.workspace import scratch_folder
 
 BLOCK_TOKENS = 1 << 20
@@ -66,7 +67,7 @@ def write_tokens(
         ids, offsets = encoder.value.encode(batch["text"])
         return [batch["doc_id"], list(map(zlib.crc32, np.split(ids, offsets[1:-1]))), ragged.to_binary(ids, offsets)]
 
-    with scratch_folder(spark, "tokens") as scratch:
+    with scratch_folder(spark, "tokens") as scratch, temporary_settings(spark, SMALL_BATCHES):
         rows = map_slices(docs.select("doc_id", text_of().alias("text")), tokenize, "doc_id long, tie long, ids binary")
         # The number lets a shard boundary fall among the copies of one row.
         rows = store(rows.withColumn("copy", F.monotonically_increasing_id()), f"{scratch}/ids")
