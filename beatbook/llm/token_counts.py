@@ -21,16 +21,13 @@ from tokenizers import Tokenizer
 from beatbook.llm.columns import text_of
 from beatbook.llm.subwords import is_plain_byte_level
 from beatbook.llm.tasks import map_column
-from beatbook.llm.transducers import CHUNK, Transducer, prefix_scan, state_maps, to_chunks, transduce
+from beatbook.llm.transducers import CHUNK, Transducer, running_totals, to_chunks, transduce
 
 # Bytes that UTF-8 never uses: one fills a text up to whole chunks, the other stands for a special token.
 _FILLER, _SPECIAL = b"\xfe", b"\xff"
 _ENDS_PIECE = 256
 _STARTS_HERE, _STARTED_BEFORE = 1, 2
 
-# A worker that has compiled more transitions starts afresh, which bounds its memory and changes no count.
-_MAX_TRANSITIONS = 1_000_000
-
 
 def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """The documents with ``n_bytes`` and ``n_tokens`` of their ``text``, which replace columns of those names.
@@ -60,9 +57,7 @@ class TokenCounter:
         """The number of tokens in each text."""
         plain = (self._specials.sub(_SPECIAL, text) for text in texts.cast(pa.large_binary()).to_pylist())
         filled = [text + _FILLER * (CHUNK - len(text) % CHUNK) for text in plain]
-        _, tokens_so_far = prefix_scan(state_maps(self._merger, to_chunks(self._marked_bytes(b"".join(filled)))))
-        if len(self._merger) > _MAX_TRANSITIONS:
-            del self._merger
+        tokens_so_far = running_totals(self._merger, to_chunks(self._marked_bytes(b"".join(filled))))
         last_chunks = np.cumsum([len(text) // CHUNK for text in filled]) - 1
         return np.diff(tokens_so_far[last_chunks], prepend=0)
 

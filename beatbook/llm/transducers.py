@@ -17,6 +17,10 @@ _LOOK_BACK = 24
 _SYMBOL_BITS = 9
 _FREE = -1
 
+# Before each block of chunks, a table with more transitions starts afresh. That bounds memory and changes no output.
+_CHUNKS_PER_BLOCK = 20_000
+_MAX_TRANSITIONS = 1_000_000
+
 
 class Transducer:
     """The table of a rule ``(state, symbol) -> (state, output)``, for symbols below 512. State 0 is the start.
@@ -27,13 +31,14 @@ class Transducer:
 
     def __init__(self, start: Hashable, rule: Callable[[Hashable, int], tuple[Hashable, int]]):
         self._rule = rule
-        self._states = [start]
-        self._numbers = {start: 0}
-        self._allocate(bits=10)
+        self._start_afresh(start)
 
-    def __len__(self) -> int:
-        """The transitions compiled so far."""
-        return self._size
+    def trim(self, state: int) -> int:
+        """Forget all transitions if there are too many. Returns the number that `state` has from now on."""
+        label = self._states[state]
+        if self._size > _MAX_TRANSITIONS:
+            self._start_afresh(self._states[0])
+        return self._number(label)
 
     def step(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Take one transition from each state: the next states and the outputs."""
@@ -65,10 +70,17 @@ class Transducer:
     def _compile(self, key: int) -> int:
         source, symbol = divmod(key, 1 << _SYMBOL_BITS)
         state, output = self._rule(self._states[source], symbol)
+        return self._number(state) << 32 | output
+
+    def _number(self, state: Hashable) -> int:
         number = self._numbers.setdefault(state, len(self._states))
         if number == len(self._states):
             self._states.append(state)
-        return number << 32 | output
+        return number
+
+    def _start_afresh(self, start: Hashable) -> None:
+        self._states, self._numbers = [start], {start: 0}
+        self._allocate(bits=10)
 
     def _allocate(self, bits: int) -> None:
         self._table, self._bits, self._size = np.full((1 << bits, 2), _FREE, np.int64), bits, 0
@@ -112,7 +124,7 @@ def to_chunks(symbols: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(np.pad(symbols, (0, -len(symbols) % CHUNK), "edge").reshape(-1, CHUNK).T)
 
 
-def state_maps(machine: Transducer, chunks: np.ndarray) -> StateMaps:
+def state_maps(machine: Transducer, chunks: np.ndarray, start: int) -> StateMaps:
     """The map of every chunk, over all the states in which the map before it can end.
 
     The first entry state is a guess from the end of the previous chunk. Each further round adds the
@@ -121,7 +133,7 @@ def state_maps(machine: Transducer, chunks: np.ndarray) -> StateMaps:
     n_chunks = chunks.shape[1]
     guesses, _ = machine.run(np.zeros(n_chunks - 1, np.int64), chunks[-_LOOK_BACK:, :-1])
     entries, exits, outputs = [], [], []
-    entering = np.concatenate([[0], guesses])
+    entering = np.concatenate([[start], guesses])
     while len(active := np.flatnonzero(entering >= 0)):
         entries.append(entering)
         arriving, output = np.full(n_chunks + 1, -1), np.zeros(n_chunks, np.int64)
@@ -145,10 +157,20 @@ def prefix_scan(maps: StateMaps) -> tuple[np.ndarray, np.ndarray]:
     return maps.entries[np.concatenate([[0], exits[0, :-1]]), np.arange(n_chunks)], outputs[0]
 
 
+def running_totals(machine: Transducer, chunks: np.ndarray) -> np.ndarray:
+    """The sum of all outputs up to each chunk's end. Blocks overlap by one chunk, which hands the state on."""
+    states, totals = np.zeros((2, chunks.shape[1]), np.int64)
+    for first in range(0, chunks.shape[1], _CHUNKS_PER_BLOCK):
+        block = slice(first, first + _CHUNKS_PER_BLOCK + 1)
+        states[block], totals[block] = prefix_scan(state_maps(machine, chunks[:, block], machine.trim(states[first])))
+        totals[block] += totals[first - 1] if first else 0
+    return totals
+
+
 def transduce(machine: Transducer, symbols: np.ndarray) -> np.ndarray:
-    """The output at every symbol, for a machine whose outputs fit a byte."""
+    """The output at every symbol, for a small machine whose outputs fit a byte."""
     chunks = to_chunks(symbols)
-    states, _ = prefix_scan(state_maps(machine, chunks))
+    states, _ = prefix_scan(state_maps(machine, chunks, start=0))
     outputs = np.empty(chunks.shape, np.uint8)
     for position, column in enumerate(chunks):
         states, outputs[position] = machine.step(states, column)

@@ -11,9 +11,9 @@ import pytest
 from hypothesis import given, settings, strategies
 from tokenizers import Tokenizer
 
-from beatbook.llm import jobs, recipe, token_counts
+from beatbook.llm import jobs, recipe, token_counts, transducers
 from beatbook.llm.tables import tokenizer_path
-from beatbook.llm.transducers import CHUNK, Transducer, prefix_scan, state_maps, to_chunks, transduce
+from beatbook.llm.transducers import CHUNK, Transducer, running_totals, to_chunks, transduce
 from tests.helpers import tuples
 from tests.llm.helpers import TRICKY_TEXTS, documents, odd_rows, plan_of, sample_rows
 
@@ -34,7 +34,7 @@ def test_composed_maps_equal_one_run_of_a_machine_that_never_forgets():
     machine = Transducer(0, lambda total, symbol: ((total + symbol) % 7,) * 2)
     outputs = np.cumsum(symbols) % 7
     assert transduce(machine, symbols).tolist() == outputs.tolist()
-    _, totals = prefix_scan(state_maps(machine, to_chunks(symbols)))
+    totals = running_totals(machine, to_chunks(symbols))
     assert totals.tolist() == np.cumsum(outputs)[CHUNK - 1 :: CHUNK].tolist()
 
 
@@ -51,7 +51,8 @@ def test_every_short_mix_of_character_kinds_counts_as_in_the_library(counter, li
 
 
 def test_pieces_that_span_many_chunks_count_the_same_when_the_table_starts_afresh(counter, library_counts, monkeypatch):
-    monkeypatch.setattr(token_counts, "_MAX_TRANSITIONS", 0)
+    monkeypatch.setattr(transducers, "_MAX_TRANSITIONS", 0)
+    monkeypatch.setattr(transducers, "_CHUNKS_PER_BLOCK", 7)
     rng = random.Random(2)
     for alphabet in (string.ascii_lowercase, "aeht", "01", "-=*.", "漢字かな"):
         texts = ["".join(rng.choices(alphabet, k=3000)), "x" + alphabet[0] * 2000]
