@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.ingest import by_header, compare, export, inference, load, normalize
 from beatbook.sources.csv_export import read_csv_incidents
-from beatbook.sources.tables import BIG_EXPORT, read_export, read_incidents
+from beatbook.sources.tables import BIG_EXPORT, read_export, read_incidents, table_or_csv_path
 from beatbook.sources.workspace import new_folder
 
 
 def load_incident_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the big export into a typed table divided by year, quarantining the lines that fail."""
     table = load.LoadedTable(spark, output or new_folder(spark, "loaded"))
-    table.load(read_export(spark, data_dir, BIG_EXPORT))
+    if (path := table_or_csv_path(spark, data_dir, BIG_EXPORT)).endswith(".csv"):
+        table.load_files(path)
+    else:
+        table.load(read_export(spark, data_dir, BIG_EXPORT))
     return table.accepted().drop("year")
 
 

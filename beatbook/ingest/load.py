@@ -1,5 +1,6 @@
 """Loading CSV exports into a typed table, with a quarantine for the lines that cannot be loaded."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,8 @@ from beatbook.operators.once import derive, shared
 from beatbook.operators.skew import Lookup
 from beatbook.schema import COLUMNS, DATE_COLUMNS, DECIMAL_COLUMNS, INTEGER_COLUMNS, LOADED_INCIDENTS
 from beatbook.sources import files
-from beatbook.sources.csv_export import cut_lines, failed_lines, place_columns, with_line_numbers
-from beatbook.sources.outputs import Output, write_table
+from beatbook.sources.csv_export import cut_lines, failed_lines, place_columns, read_csv_lines, with_line_numbers
+from beatbook.sources.outputs import Output, current_path, write_table
 from beatbook.sources.tables import literal_table
 from beatbook.sources.workspace import scratch_folder
 
@@ -106,6 +107,15 @@ class LoadedTable:
                 F.expr("count_if(part = 'rejected') AS n_rejected"),
             ).write.parquet(f"{folder}/part=totals")
 
+    def load_files(self, path: str) -> None:
+        """Add the CSV files under a path without opening those that have been loaded already."""
+        listing = self.spark.read.format("binaryFile").load(current_path(self.spark, path))
+        listing = listing.selectExpr("path", "_metadata.file_path AS file_name")
+        new = listing.join(self.totals(), "file_name", "left_anti")
+        # Spark takes every path for a pattern.
+        if paths := [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", row.path) for row in new.collect()]:
+            self.load(read_csv_lines(self.spark, paths))
+
     def accepted(self) -> DataFrame:
         """The loaded reports and their ``year``; a filter on the year skips the other years' files."""
         return self._read("accepted", StructType(list(LOADED_INCIDENTS)).add("year", "integer"))

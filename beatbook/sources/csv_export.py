@@ -33,7 +33,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(LINES).parquet(current_path(spark, path))
-    return spark.read.text(current_path(spark, path)).selectExpr(
+    return read_csv_lines(spark, [current_path(spark, path)])
+
+
+def read_csv_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """`read_lines` for some CSV files or folders."""
+    return spark.read.text(paths).selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS serial",

@@ -62,6 +62,17 @@ def test_each_file_is_loaded_once_and_accounted_for(spark, tmp_path):
     assert sorted(path.name for path in tmp_path.glob("*/part=accepted/year=*")) == ["year=2019", "year=2021"]
 
 
+def test_loading_a_growing_folder_opens_only_its_new_files(spark, tmp_path, monkeypatch):
+    opened, read = [], load.read_csv_lines
+    monkeypatch.setattr(load, "read_csv_lines", lambda spark, paths: opened.append(len(paths)) or read(spark, paths))
+    (tmp_path / "incident_lines_big.csv").mkdir()
+    for name in ("week [1].csv", "week 2.csv", None):
+        if name:
+            (tmp_path / "incident_lines_big.csv" / name).write_text(f"{HEADER_LINE}\n{csv_line()}")
+        loaded = jobs.load_incident_csv(spark, str(tmp_path), str(tmp_path / "table"))
+    assert (opened, loaded.count()) == ([1, 1], 2)
+
+
 def test_normalising_again_replaces_the_table_and_keeps_undated_rows(spark, tmp_path):
     normalize.store_normalized(incidents_of(spark, [report(dr_no="old")]), str(tmp_path))
     rows = [report(dr_no="1"), report(dr_no="2", date_occ="UNKNOWN", time_occ=None, vict_sex=None)]
