@@ -11,6 +11,7 @@ from beatbook.catalog import JOBS, Job, writes_output
 from beatbook.reports.runner import REPORTS, run_reports
 from beatbook.sources.outputs import publish_table
 from beatbook.sources.tables import BIG_EXPORT, EXPORT
+from beatbook.sources.workspace import cleaning_up
 
 
 def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
@@ -53,20 +54,23 @@ def _list(options: argparse.Namespace) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
-    job = options.jobs[options.job]
-    if writes_output(job):
-        result = job(_session(), options.data, options.output)
-    elif options.output:
-        result = publish_table(job(_session(), options.data), options.output)
-    else:
-        result = job(_session(), options.data)
-    if options.show:
-        result.show(options.show, truncate=False)
+    spark, job = _session(), options.jobs[options.job]
+    with cleaning_up(spark):
+        if writes_output(job):
+            result = job(spark, options.data, options.output)
+        elif options.output:
+            result = publish_table(job(spark, options.data), options.output)
+        else:
+            result = job(spark, options.data)
+        if options.show:
+            result.show(options.show, truncate=False)
 
 
 def _reports(options: argparse.Namespace) -> None:
     inputs = {EXPORT: options.export, BIG_EXPORT: options.big_export or options.export}
-    run_reports(_session(), inputs, options.output, options.only).show(truncate=False)
+    spark = _session()
+    with cleaning_up(spark):
+        run_reports(spark, inputs, options.output, options.only).show(truncate=False)
 
 
 def _session() -> SparkSession:

@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,10 +16,14 @@ from pyspark.sql import functions as F
 
 from beatbook.sources import files
 
+# The intermediate results that this thread has made inside its innermost `cleaning_up` block.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
 
 @functools.cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="beatbook-")
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    """A folder that lasts as long as the process."""
+    return tempfile.TemporaryDirectory(prefix="beatbook-", ignore_cleanup_errors=True)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-    return _single_machine_folder()
+    return _single_machine_folder().name
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -36,6 +41,32 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/beatbook/{purpose}-{uuid.uuid4().hex}"
 
 
+def intermediate_folder(spark: SparkSession, purpose: str) -> str:
+    """A `new_folder` for something that is needed only until the job's result is stored; see `cleaning_up`."""
+    folder = new_folder(spark, purpose)
+    if (made := _made.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def cleaning_up(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the checkpoints and intermediate tables that the library made inside it.
+
+    A job's DataFrame may still read them, so store or fetch it inside the block. Outputs stay, and so
+    does whatever was made before the block or by another thread.
+    """
+    made: list[str] = []
+    outer = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(outer)
+        for folder in made:
+            file_system, location = files.locate(spark, folder)
+            file_system.delete(location, True)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """Make a folder of this run's own in the shared folder, and remove it when the block ends."""
@@ -53,7 +84,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if (made := _made.get()) is not None:
+        made.append(stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return stored
 
 
 def observed(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:

@@ -38,7 +38,7 @@ class QuickClearances(LiveTable):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         relevant = "is_clearance OR (change_type = 'NEW' AND status = 'OP')"
         events = stream.withColumn("is_clearance", is_cleared()).where(relevant).select(*_EVENT)
-        return events.writeStream.foreachBatch(self._apply)
+        return self._each_batch(events, self._apply)
 
     def _apply(self, events: DataFrame, batch_id: int) -> None:
         events, earliest = checkpoint_and_measure(events, "string(min(changed_at))")

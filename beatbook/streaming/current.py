@@ -27,7 +27,7 @@ class CurrentReports(LiveTable):
         return self.store.reports("update_id", "changed_at")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return latest_updates(stream).writeStream.outputMode("update").foreachBatch(self.store.table.upsert)
+        return self._each_batch(latest_updates(stream), self.store.table.upsert).outputMode("update")
 
 
 class TopCrimeTypes(LiveTable):
@@ -49,7 +49,7 @@ class TopCrimeTypes(LiveTable):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         changes = stream.select("dr_no", "update_id", "changed_at", "change_type", "crm_cd_desc")
-        return changes.writeStream.foreachBatch(self._apply)
+        return self._each_batch(changes, self._apply)
 
     def _apply(self, updates: DataFrame, batch_id: int) -> None:
         self.counts.apply(updates)

@@ -47,7 +47,7 @@ class FilingsTable(LiveTable, ABC):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         filings = _without_nearby_copies(self._relevant(stream.where("change_type = 'NEW'")))
-        return filings.dropDuplicates(["update_id"]).writeStream.foreachBatch(self._apply)
+        return self._each_batch(filings.dropDuplicates(["update_id"]), self._apply)
 
     def _apply(self, filings: DataFrame, batch_id: int) -> None:
         # A replayed batch must not be added twice, but it must be read for the stream to commit its state.

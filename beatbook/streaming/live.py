@@ -3,7 +3,7 @@
 import re
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,7 @@ from beatbook.schema import LINES, TABLES
 from beatbook.settings import temporary_settings
 from beatbook.sources import files
 from beatbook.sources.tables import table_or_csv_path
+from beatbook.sources.workspace import cleaning_up
 
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 # Spark would otherwise skip a file that lands with a timestamp a week behind the newest.
@@ -93,6 +94,10 @@ class LiveTable(ABC):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         """The query and its sink."""
 
+    def _each_batch(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+        """A sink that hands each batch to `apply` and leaves none of its intermediate results behind."""
+        return stream.writeStream.foreachBatch(cleaning_up(self.spark)(apply))
+
     def start(self, stream: DataFrame, state_partitions: int | None = None, **trigger) -> StreamingQuery:
         """Follow the stream, resuming where an earlier run stopped. `trigger` is as for `DataStreamWriter.trigger`.
 

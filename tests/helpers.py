@@ -19,6 +19,7 @@ from beatbook import settings
 from beatbook.plain_sql import with_views
 from beatbook.schema import COLUMNS, HEADERS, INCIDENTS, LINES, TABLES, UPDATES
 from beatbook.sources.tables import literal_table
+from beatbook.sources.workspace import shared_folder
 
 HEADER_LINE = ",".join(HEADERS)
 FEED_START = datetime.datetime(2024, 1, 1)
@@ -163,3 +164,8 @@ def side_by_side(request: pytest.FixtureRequest, run: Callable[[str], object]) -
         yield {name: pool.submit(run, name) for name in dict.fromkeys(test.callspec.params["name"] for test in tests)}
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def checkpoint_folders(spark: SparkSession) -> set[Path]:
+    """The checkpoints that lie in the session's shared folder."""
+    return set(Path(shared_folder(spark)).glob("*/rdd-*"))

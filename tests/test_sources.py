@@ -1,6 +1,7 @@
 """Outputs, keyed tables and the shared folder."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -10,8 +11,15 @@ from beatbook.settings import BROADCAST_BYTES, ROWS_PER_FILE
 from beatbook.sources.keyed_table import KeyedTable
 from beatbook.sources.outputs import Output
 from beatbook.sources.tables import literal_table
-from beatbook.sources.workspace import new_folder, scratch_folder, shared_folder
-from tests.helpers import configured, tuples
+from beatbook.sources.workspace import (
+    checkpoint,
+    cleaning_up,
+    intermediate_folder,
+    new_folder,
+    scratch_folder,
+    shared_folder,
+)
+from tests.helpers import checkpoint_folders, configured, tuples
 
 
 def test_an_unfinished_version_is_never_current_and_never_reused(spark, tmp_path):
@@ -95,3 +103,20 @@ def test_a_scratch_folder_takes_nothing_else_with_it(spark):
         with scratch_folder(spark, "same") as inner:
             Path(inner, "file").touch()
         assert (Path(outer).exists(), Path(inner).exists()) == (True, False)
+
+
+def test_cleaning_up_removes_just_the_intermediate_results_of_its_own_block(spark):
+    earlier = checkpoint(spark.range(1))
+    with pytest.raises(InterruptedError), cleaning_up(spark), ThreadPoolExecutor() as other_thread:
+        concurrent = other_thread.submit(checkpoint, spark.range(2)).result()
+        before = checkpoint_folders(spark)
+        own = checkpoint(spark.range(3))
+        with cleaning_up(spark):
+            checkpoint(own.where("false"))
+        assert len(checkpoint_folders(spark) - before) == 1
+        table, output = intermediate_folder(spark, "table"), new_folder(spark, "output")
+        own.write.parquet(table)
+        own.write.parquet(output)
+        raise InterruptedError
+    assert checkpoint_folders(spark) == before and not Path(table).exists()
+    assert [rows.count() for rows in (earlier, concurrent, spark.read.parquet(output))] == [1, 2, 3]

@@ -17,6 +17,7 @@ from tests.helpers import (
     HEADER_LINE,
     add_file,
     assert_same_rows,
+    checkpoint_folders,
     configured,
     csv_line,
     numbered,
@@ -138,3 +139,10 @@ def test_a_stream_leaves_the_session_as_it_was(spark, tmp_path):
     before = spark.conf.getAll
     jobs.stream_current_reports(spark, str(tmp_path))
     assert (spark.conf.getAll, spark.streams.active) == (before, [])
+
+
+def test_a_batch_leaves_no_checkpoints_behind(spark, awkward_dir, tmp_path):
+    before = checkpoint_folders(spark)
+    counts = DailyAreaCounts(spark, str(tmp_path)).catch_up(read_stream(spark, awkward_dir, "incident_updates"))
+    assert checkpoint_folders(spark) == before
+    assert counts.count() > 0
