@@ -7,7 +7,7 @@ from beatbook.functions.cases import is_armed, is_cleared, or_unknown
 from beatbook.functions.dates import has_clock_hour, hour_of, iso_weekday, parse_day
 from beatbook.operators.counting import add_up, count_all, count_known, most_frequent, overall, total_per
 from beatbook.operators.once import dated
-from beatbook.operators.ordered import rank_all
+from beatbook.operators.ordered import Next, Ordered, Previous, SumBefore, Total
 
 WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
 
@@ -19,11 +19,18 @@ def area_ranking(incidents: DataFrame) -> DataFrame:
         .groupBy("area")
         .agg(most_frequent("area_name").alias("area_name"), F.expr("sum(n) AS n"))
     )
-    safest_first = rank_all(areas, "area", fewest=True).selectExpr(*areas.columns, "rank AS rank_fewest")
-    return (
-        rank_all(safest_first, "area")
-        .withColumn("n_all", overall(safest_first))
-        .selectExpr(*areas.columns, "n / n_all AS share", "int(rank_fewest) AS rank_fewest", "int(rank) AS rank_most")
+    safest_first = (
+        Ordered.globally(areas, ["n", "area"])
+        .add(ahead=SumBefore("1"), n_areas=Total("1"), n_all=Total("n"), below=Previous("n"), above=Next("n"))
+        .add(fewer=Previous("IF(n < above, ahead + 1, NULL)"), at_most=Next("IF(n > below, ahead, NULL)"))
+    )
+    # Ties go to the smaller code from either end, so one order serves for both: count the busier areas and the ties.
+    n_busier, n_tied_ahead = "coalesce(n_areas - at_most, 0)", "ahead - coalesce(fewer, 0)"
+    return safest_first.rows().selectExpr(
+        *areas.columns,
+        "n / n_all AS share",
+        "int(ahead + 1) AS rank_fewest",
+        f"int({n_busier} + {n_tied_ahead} + 1) AS rank_most",
     )
 
 
