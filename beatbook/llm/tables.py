@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.sources.tables import table_path
-from beatbook.sources.workspace import new_folder
+from beatbook.sources.workspace import intermediate_folder
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,7 +24,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Keep rows as a table in the shared folder. Unlike a checkpoint it is compressed and can be read by column."""
-    path = path or new_folder(rows.sparkSession, "corpus")
+    path = path or intermediate_folder(rows.sparkSession, "corpus")
     rows.write.option("parquet.block.size", 16 * 1024 * 1024).parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.llm import decontamination, mixing, quality, recipe, simhash
 from beatbook.llm.tables import read, store
+from beatbook.sources.workspace import cleaning_up, new_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,10 +50,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result as Parquet for the next to read.
 
-    The token files go into the new folder `output`, or else into the shared folder.
+    The token files go into the new folder `output`, or else into the shared folder. The tables between
+    the stages, each about as large as the corpus, are removed when the run ends.
     """
     docs = read(spark, sf_dir, "documents")
     *preparing, (_, write) = STAGES
-    for _, stage in preparing:
-        docs = store(stage(spark, docs, sf_dir))
-    return store(write(spark, docs, sf_dir, output))
+    with cleaning_up(spark):
+        for _, stage in preparing:
+            docs = store(stage(spark, docs, sf_dir))
+        return store(write(spark, docs, sf_dir, output), new_folder(spark, "token-places"))

@@ -3,6 +3,7 @@
 import itertools
 import random
 from collections import Counter
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,8 @@ import corpus_pipeline
 from beatbook.catalog import jobs_in
 from beatbook.llm import jobs, token_files
 from beatbook.llm.tables import read, store
-from tests.helpers import side_by_side, tuples
+from beatbook.sources.workspace import shared_folder
+from tests.helpers import checkpoint_folders, side_by_side, tuples
 from tests.llm.helpers import table, with_clashing_columns
 
 JOBS = {"pipeline": corpus_pipeline.run} | jobs_in(jobs)
@@ -41,6 +43,10 @@ def planted_dir(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
+def intermediate_results(spark) -> set[Path]:
+    return checkpoint_folders(spark) | set(Path(shared_folder(spark)).glob("beatbook/corpus-*"))
+
+
 def test_each_stage_removes_just_its_cases_and_the_files_hold_the_mix(spark, planted_dir, tmp_path):
     docs = read(spark, planted_dir, "documents")
     columns, kept = docs.columns, [Counter(row.doc_id for row in docs.collect())]
@@ -52,7 +58,9 @@ def test_each_stage_removes_just_its_cases_and_the_files_hold_the_mix(spark, pla
     assert removed == [[JUNK, SHORT, NULL], [2, COPY, NEAR_COPY], [LEAK]]
     assert kept[4].keys() <= kept[3].keys() and max(kept[4].values()) == 2
 
+    earlier = intermediate_results(spark)
     result = corpus_pipeline.run(spark, planted_dir, str(tmp_path / "tokens"))
+    assert intermediate_results(spark) == earlier
     assert Counter(row.doc_id for row in result.collect()) == kept[4]
     assert Counter(tuples(token_files.verify_documents(spark, str(tmp_path / "tokens")))) == Counter(tuples(result))
 
