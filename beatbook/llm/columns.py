@@ -13,7 +13,8 @@ def text_of(name: str = "text") -> Column:
 
 def words_of(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
-    return F.array_remove(F.split(text, r"\s+"), "")
+    # Java splits at a single character without running a regular expression for every word.
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\t-\r]", " "), " "), "")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -42,10 +42,11 @@ class NgramRatio:
         """Count the n-grams of every ``text`` of both tables. If either has none, all ratios are 0."""
         sides = [docs.select(_token_hashes(text_of()).alias("hashes")) for docs in (trusted, raw)]
         tokens = sides[0].withColumn("trusted", F.lit(True)).union(sides[1].withColumn("trusted", F.lit(False)))
+        ending_here = _buckets(F.expr("get(hashes, place - 1)"), F.col("token"), buckets)
         counts = (
             tokens.select("trusted", "hashes", F.posexplode_outer("hashes").alias("place", "token"))
             .where("token IS NOT NULL")
-            .withColumn("bucket", F.explode(F.array(*_buckets_at(F.col("hashes"), F.col("place"), buckets))))
+            .withColumn("bucket", F.explode_outer(F.array(*ending_here)))
             .groupBy("bucket")
             .agg(F.expr("count_if(trusted) AS trusted"), F.expr("count_if(NOT trusted) AS raw"))
             .collect()
@@ -61,8 +62,8 @@ class NgramRatio:
         table = F.from_json(F.lit(json.dumps(self.log_ratios, separators=",:")), "array<double>")
 
         def mean(hashes: Column) -> Column:
-            def ratios_at(_: Column, place: Column) -> Column:
-                unigram, bigram = _buckets_at(hashes, place, len(self.log_ratios))
+            def ratios_at(token: Column, place: Column) -> Column:
+                unigram, bigram = _buckets(F.get(hashes, place - 1), token, len(self.log_ratios))
                 return table[unigram] + table[bigram]
 
             total = F.aggregate(F.transform(hashes, ratios_at), F.lit(0.0), lambda so_far, ratio: so_far + ratio)
@@ -121,9 +122,9 @@ def _token_hashes(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), lambda token: F.hash(token))
 
 
-def _buckets_at(hashes: Column, place: Column, buckets: int) -> tuple[Column, Column]:
-    """The buckets of a token and of the bigram that it ends. The first token pairs with the start of the text."""
-    return F.pmod(hashes[place], buckets), F.pmod(F.hash(F.get(hashes, place - 1), hashes[place]), buckets)
+def _buckets(previous: Column, token: Column, buckets: int) -> tuple[Column, Column]:
+    """The buckets of a token's hash and of the bigram that it ends. At the start of a text `previous` is null."""
+    return F.pmod(token, buckets), F.pmod(F.hash(previous, token), buckets)
 
 
 def _n_repeats(values: Column) -> Column:
@@ -160,5 +161,6 @@ def _n_repeat_words(words: Column) -> Column:
     # Spark sorts strings many times faster than structs, and no word holds a tab.
     lines = F.sort_array(F.transform(F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1), line_at))
     exact = let(let(F.transform(lines, lambda line: F.split(line, "\t")), repeated_starts), covered)
-    hashes_differ = let(_window_hashes(words, REPEAT_WINDOW), _n_repeats) == 0
+    # Outside a lambda, array_distinct is compiled and keeps its numbers unboxed.
+    hashes_differ = F.size(F.array_distinct(_window_hashes(words, REPEAT_WINDOW))) == F.size(words)
     return F.when(F.size(words) <= REPEAT_WINDOW, 0).when(hashes_differ, 0).otherwise(exact).cast("long")
