@@ -4,8 +4,9 @@ One tree of all fingerprints would be too large to send anywhere, and a search w
 of it. So the 64 bits are cut into blocks, and fingerprints that agree on a choice of blocks share a
 bucket (Manku, Jain and Das Sarma, 2007). Two that lie within the radius agree on at least one choice.
 
-A bucket is one shard with one tree, searched by its own members. A crowded bucket is split into several
-shards, whose trees are broadcast to the bucket's other shards. Exact copies are folded before all this.
+Exact copies are folded first. A bucket is cut into shards, most often just one, and each shard's tree is
+searched by its own members. That alone connects nearly all of a crowd of near copies. The members of a
+crowded bucket that are still outside its largest group get new trees, which are broadcast to its shards.
 """
 
 import itertools
@@ -33,6 +34,7 @@ SHARD_SIZE = 1024
 _SEED = 42
 _BUCKET_SIZE_BY_CHANCE = 64
 _HASHES_AT_ONCE = 1 << 15
+_PRINTS = "sort_array(collect_list(fingerprint)) AS prints"
 
 
 def near_duplicate_groups(
@@ -113,23 +115,41 @@ def link_fingerprints(distinct: DataFrame, n_prints: int, max_distance: int, sha
     placed = distinct.select("fingerprint", F.explode(F.array(*buckets)).alias("bucket"))
     sizes = placed.groupBy("bucket").agg(F.expr(f"ceil(count(*) / {shard_size}) AS n_shards"))
     crowded = Lookup(sizes.where("n_shards > 1"), ["bucket"])
-    shards = (
-        crowded.join(placed)
-        .groupBy("bucket", F.expr("pmod(xxhash64(fingerprint), n_shards) AS shard"))
-        .agg(F.expr("sort_array(collect_list(fingerprint)) AS prints"))
-        .where("size(prints) > 1 OR shard IS NOT NULL")
-    )
-    trees = map_slices(shards, _build_trees, "bucket long, shard long, prints array<long>, parents array<int>")
+    shards = crowded.join(placed).groupBy("bucket", _one_of("n_shards").alias("shard")).agg(F.expr(_PRINTS))
+    links = _search(_with_trees(shards.where("size(prints) > 1")).withColumn("probes", F.col("prints")), max_distance)
     if crowded.is_empty():
-        return _search(trees.withColumn("probes", F.col("prints")), max_distance)
+        return links
+
+    groups = checkpoint(connected_components(links).withColumnRenamed("node", "fingerprint"))
+    members = crowded.join(placed, "left_semi").join(groups, "fingerprint", "left")
+    visits = visits_across_shards(members.withColumn("component", F.coalesce("component", "fingerprint")), shard_size)
+    return _search(visits, max_distance).union(groups.select("fingerprint", "component"))
+
 
-    trees = checkpoint(trees)
-    split = trees.where("shard IS NOT NULL")
-    visitors = split.selectExpr("bucket", "shard AS home", "prints AS probes")
-    visitors = visitors.repartition(int(trees.sparkSession.conf.get("spark.sql.shuffle.partitions")), "bucket", "home")
-    visits = Lookup(split, ["bucket"]).join(visitors, "inner").where("shard <= home").drop("home")
-    own = trees.where("shard IS NULL").withColumn("probes", F.col("prints"))
-    return _search(own.unionByName(visits), max_distance)
+def visits_across_shards(members: DataFrame, shard_size: int) -> DataFrame:
+    """The trees, each with a shard of ``probes``, in which two groups of a bucket can still turn out to be linked.
+
+    `members` has a ``bucket``, a ``fingerprint`` and its ``component`` so far. A link within the bucket's
+    largest group would add nothing, so that group's shards only probe. The others' shards are numbered
+    first, and a shard visits the trees up to its own number.
+    """
+    members = checkpoint(members)
+    by_bucket = members.groupBy("bucket", "component").count().groupBy("bucket")
+    divided = by_bucket.agg(
+        F.expr("max(struct(count, component)).component AS largest"),
+        F.expr(f"ceil(max(count) / {shard_size}) AS n_probing"),
+        F.expr(f"ceil((sum(count) - max(count)) / {shard_size}) AS n_trees"),
+    ).where("n_trees > 0")
+    shard = F.when(F.expr("component = largest"), F.col("n_trees") + _one_of("n_probing")).otherwise(_one_of("n_trees"))
+    dealt = Lookup(divided, ["bucket"]).join(members, "inner").withColumn("shard", shard)
+    # A shard is few bytes but much work, so Spark must not merge the partitions by their size.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_shard = dealt.repartition(tasks, "bucket", "shard").groupBy("bucket", "shard", "n_trees")
+    shards = checkpoint(by_shard.agg(F.expr(_PRINTS)))
+
+    trees = Lookup(_with_trees(shards.where("shard < n_trees")), ["bucket", "shard"])
+    visited = "explode(sequence(0, least(shard, n_trees - 1))) AS shard"
+    return trees.join(shards.selectExpr("bucket", visited, "prints AS probes"), "inner")
 
 
 def bucket_masks(n_prints: int, max_distance: int) -> list[int]:
@@ -157,9 +177,18 @@ def _groups(prints: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
     return Lookup(smallest, ["component"]).join(members, "inner").select("fingerprint", "component", "component_id")
 
 
-def _build_trees(shards: pa.RecordBatch) -> list[pa.Array]:
-    prints, offsets = ragged.from_lists(shards["prints"])
-    return [*shards.columns, ragged.to_lists(bk_trees.build(prints, offsets), offsets)]
+def _one_of(n_shards: str) -> Column:
+    """A fingerprint's shard. Every bucket deals differently, so the shards of one tie together those of another."""
+    return F.pmod(F.xxhash64("bucket", "fingerprint"), n_shards)
+
+
+def _with_trees(shards: DataFrame) -> DataFrame:
+    def build(batch: pa.RecordBatch) -> list[pa.Array]:
+        prints, offsets = ragged.from_lists(batch["prints"])
+        return [*batch.columns, ragged.to_lists(bk_trees.build(prints, offsets), offsets)]
+
+    schema = "bucket long, shard long, prints array<long>, parents array<int>"
+    return map_slices(shards.select("bucket", "shard", "prints"), build, schema)
 
 
 def _search(visits: DataFrame, max_distance: int) -> DataFrame:

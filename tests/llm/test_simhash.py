@@ -103,6 +103,15 @@ def test_crowded_buckets_are_sharded_without_losing_links(spark, request, broadc
     assert plain_groups(prints, links) == near_groups(prints)
 
 
+@pytest.mark.parametrize(("n_outside", "n_visits"), [(0, 0), (10, 301), (20, 603)])
+def test_a_connected_crowd_visits_only_the_trees_of_those_outside_it(spark, n_outside, n_visits):
+    members = spark.range(-n_outside, 3000).selectExpr("7L AS bucket", "id AS fingerprint", "least(id, 0) AS component")
+    visits = simhash.visits_across_shards(members, shard_size=10).collect()
+    assert len(visits) == n_visits
+    met = {(min(a, b), max(a, b)) for visit in visits for a in visit.prints for b in visit.probes}
+    assert met == {(a, b) for a in range(-n_outside, 0) for b in range(a, 3000)}
+
+
 def test_odd_rows_each_get_their_group(spark):
     rows = odd_rows(ESSAY, ESSAY.upper().replace(" ", "\n "), f"{ESSAY} and more")
     found = tuples(simhash.near_duplicate_groups(documents(spark, rows)))
