@@ -6,7 +6,6 @@ train on their own shards of a further part of the corpus, and Spark averages th
 Mann, 2010). Rounds and shards go by hashes of the rows, so the model does not depend on the cluster.
 """
 
-import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import replace
@@ -23,6 +22,7 @@ from beatbook.llm.columns import text_of
 from beatbook.llm.subwords import WordEncoder, count_ids, id_type
 from beatbook.llm.tables import store
 from beatbook.llm.tasks import map_column, map_partitions, map_slices
+from beatbook.settings import BROADCAST_BYTES
 from beatbook.sources.workspace import observed
 
 ROUNDS = 4
@@ -55,13 +55,14 @@ def score_documents(
     count and each get a row. Without training rows both models are uniform, and an empty table gives no
     rows. Other columns are ignored.
 
-    The counts of up to `common_words` most frequent words are broadcast and the others joined, so that no
-    word can crowd a task; that number does not change the result.
+    The counts of the most frequent words, up to `common_words` and `BROADCAST_BYTES` of text, are broadcast
+    and the others joined, so that no word can crowd a task. Neither limit changes the result.
     """
     texts = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), text_of().alias("text"))
     counts, words = observed(_word_counts(texts), total="coalesce(sum(n_train), 0)", distinct="count_if(n_train > 0)")
     counts = store(counts)
-    common = _most_frequent(counts, common_words).select("word", "n_train").toArrow()
+    common = most_frequent(counts, common_words, BROADCAST_BYTES.of(docs.sparkSession))
+    common = common.select("word", "n_train").toArrow()
 
     encoder = WordEncoder(tokenizer_file)
     encoded, training = observed(_encode(texts, common, encoder), n_docs="count_if(NOT held_out)")
@@ -145,13 +146,15 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.expr("sum(n_all) AS n_all"), F.expr("sum(n_train) AS n_train"))
 
 
-def _most_frequent(counts: DataFrame, max_words: int) -> DataFrame:
-    """At most `max_words` words. The cut comes from a histogram of the counts, so nothing is sorted."""
+def most_frequent(counts: DataFrame, max_words: int, max_bytes: int) -> DataFrame:
+    """The words of the highest ``n_all`` that fit both limits. The cut comes from a histogram, so none are sorted."""
     grade = F.expr("floor(8 * log2(n_all))")
-    histogram = sorted(counts.groupBy(grade).count().collect(), reverse=True)
-    so_far = itertools.accumulate(n_words for _, n_words in histogram)
-    too_low = next((value for (value, _), n_words in zip(histogram, so_far) if n_words > max_words), -1)
-    return counts.where(grade > too_low)
+    histogram = counts.groupBy(grade).agg(F.count("*"), F.sum(F.octet_length("word")))
+    for value, n_words, n_bytes in sorted(histogram.collect(), reverse=True):
+        max_words, max_bytes = max_words - n_words, max_bytes - n_bytes
+        if min(max_words, max_bytes) < 0:
+            return counts.where(grade > value)
+    return counts
 
 
 def _rare_word_sums(encoded: DataFrame, counts: DataFrame, n_known: int) -> DataFrame:

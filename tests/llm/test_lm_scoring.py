@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from beatbook.llm import jobs, ragged, recipe
 from beatbook.llm.attention import _TOKENS_PER_BATCH, Architecture, AttentionModel
-from beatbook.llm.lm_scoring import score_documents, train_model
+from beatbook.llm.lm_scoring import most_frequent, score_documents, train_model
 from beatbook.llm.subwords import WordEncoder
 from beatbook.llm.tables import tokenizer_path
 from tests.helpers import tuples
@@ -108,3 +108,10 @@ def test_the_model_beats_subword_frequencies_on_held_out_documents(spark, data_d
     held_out = np.repeat([row[1] for row in found], np.diff(offsets))
     counts = np.bincount(ids[~held_out], minlength=len(encoder.spellings)) + 1
     assert sum(row[-1] for row in found if row[1]) > 0.9 * np.log10(counts / counts.sum())[ids[held_out]].sum()
+
+
+@pytest.mark.parametrize(("max_words", "max_bytes", "n_kept"), [(4, 1003, 4), (3, 1003, 2), (4, 1000, 1), (4, 0, 0)])
+def test_the_broadcast_words_are_bounded_in_number_and_in_bytes(spark, max_words, max_bytes, n_kept):
+    rows = [("a", 90), ("x" * 1000, 20), ("b", 1), ("c", 1)]
+    kept = most_frequent(table(spark, rows, "word string, n_all long"), max_words, max_bytes)
+    assert set(map(tuple, kept.collect())) == set(rows[:n_kept])
