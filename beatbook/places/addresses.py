@@ -8,7 +8,7 @@ from beatbook.operators.counting import count_all
 from beatbook.operators.once import addressed, dated
 from beatbook.operators.ordered import Ordered, Previous, rank_all
 from beatbook.operators.skew import Lookup
-from beatbook.sources.workspace import checkpoint_and_measure
+from beatbook.sources.workspace import checkpoint, checkpoint_and_measure
 
 
 def repeat_addresses(incidents: DataFrame) -> DataFrame:
@@ -56,8 +56,10 @@ def repeat_incident_gaps(incidents: DataFrame, lookback_days: int = 365) -> Data
     Reports of one day follow each other by number, with a gap of 0. ``n_past_year`` counts the
     address's reports 1 to `lookback_days` days earlier.
     """
+    # Kept, so that the probe for heavy addresses, their rows and all the others come from one scan and one parse.
+    events = checkpoint(addressed(dated(incidents)).selectExpr("address", "unix_date(day) AS day_no", "dr_no"))
     return (
-        Ordered.per_key(incidents, ["address"], ["day_no", "dr_no"], prepare=_events)
+        Ordered.per_key(events, ["address"], ["day_no", "dr_no"])
         .add_recent_count("n_past_year", lookback_days)
         .add(previous=Previous("struct(day_no, dr_no)"))
         .rows()
@@ -72,10 +74,6 @@ def repeat_incident_gaps(incidents: DataFrame, lookback_days: int = 365) -> Data
     )
 
 
-def _events(incidents: DataFrame) -> DataFrame:
-    return addressed(dated(incidents)).selectExpr("address", "unix_date(day) AS day_no", "dr_no")
-
-
 def fill_missing_coordinates(incidents: DataFrame) -> DataFrame:
     """For each report that is not located, the point most often given for its address and cross street.
 

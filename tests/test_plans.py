@@ -67,6 +67,10 @@ def test_many_repeated_numbers_cost_one_scan_and_one_shuffle_of_the_rows(spark,
     assert plan.partition("== Initial Plan ==")[0].count("Exchange") == 1
 
 
+def test_heavy_addresses_do_not_make_the_gaps_read_the_reports_again(spark, data_dir, as_if_large, plan_of):
+    assert "incidents.parquet" not in plan_of(JOBS["repeat_incident_gaps"](spark, data_dir))
+
+
 @pytest.mark.parametrize("settings", [{"spark.sql.autoBroadcastJoinThreshold": -1}, AS_IF_LARGE])
 def test_reading_the_merged_table_does_not_shuffle_its_reports(spark, awkward_dir, plan_of, settings):
     with configured(spark, settings):
