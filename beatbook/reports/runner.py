@@ -1,6 +1,5 @@
 """Running several reports in one go, so that a stopped run can simply be started again."""
 
-import hashlib
 from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -11,7 +10,8 @@ from beatbook.reports.rankings import MO_CODES, SAFEST_AREAS, WEAPON_RANKINGS
 from beatbook.reports.report import LINE_COUNTS_FILE, Report, parse_exports
 from beatbook.reports.seasonal import SEASONAL_TRENDS
 from beatbook.reports.victims import VICTIM_SUMMARY
-from beatbook.sources.outputs import Output, read_figures
+from beatbook.sources import files
+from beatbook.sources.outputs import Output, made_from, read_figures
 from beatbook.sources.tables import literal_table
 from beatbook.sources.workspace import scratch_folder
 
@@ -32,9 +32,9 @@ def run_reports(
     """
     reports = [REPORTS[name] for name in dict.fromkeys(names)]
     sources = {source for report in reports for source in report.columns}
-    stamps = {source: _stamp(spark, inputs[source]) for source in sources}
+    stamps = {source: files.stamp(spark, inputs[source]) for source in sources}
     runs = [_Run(report, Output(spark, f"{output}/{report.name}"), stamps) for report in reports]
-    if unfinished := [run for run in runs if not run.is_finished()]:
+    if unfinished := [run for run in runs if not run.output.is_current(run.label)]:
         _finish(spark, inputs, unfinished)
 
     manifest = literal_table(spark, [row for run in runs for row in run.manifest_rows()], _MANIFEST)
@@ -49,12 +49,7 @@ class _Run:
     def __init__(self, report: Report, output: Output, stamps: Mapping[str, str]):
         self.report = report
         self.output = output
-        made_from = " ".join(stamps[source] for source in report.columns)
-        self.label = f"complete_{hashlib.sha256(made_from.encode()).hexdigest()[:16]}"
-
-    def is_finished(self) -> bool:
-        current = self.output.current()
-        return current is not None and current.label == self.label
+        self.label = made_from(stamps[source] for source in report.columns)
 
     def manifest_rows(self) -> list[dict]:
         folder = self.output.current().path
@@ -75,10 +70,3 @@ def _finish(spark: SparkSession, inputs: Mapping[str, str], runs: Sequence[_Run]
         ]
         for result in pending:
             result.result()
-
-
-def _stamp(spark: SparkSession, path: str) -> str:
-    """Text that changes when a file under the path is added, removed or rewritten. No content is read."""
-    listing = spark.read.format("binaryFile").load(path)
-    count, digest = listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
-    return f"{count}:{digest}"

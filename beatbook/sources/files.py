@@ -24,6 +24,13 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
     return [status.getPath().getName() for status in file_system.listStatus(location, matching)]
 
 
+def stamp(spark: SparkSession, path: str) -> str:
+    """Text that changes when a file under the path is added, removed or rewritten. No content is read."""
+    listing = spark.read.format("binaryFile").load(path)
+    count, digest = listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+    return f"{count}:{digest}"
+
+
 def move_into(spark: SparkSession, path: str, folder: str, name: str) -> None:
     """Give a file or folder a new name in another folder, which is made if need be."""
     file_system, source = locate(spark, path)

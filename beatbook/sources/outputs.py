@@ -10,10 +10,11 @@ The marker alone makes a version current, so that step holds on object stores to
 versions make way, and the output can be read as a plain folder. An output has one writer at a time.
 """
 
+import hashlib
 import json
 import logging
 import re
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -64,6 +65,11 @@ class Output:
         versions = self.versions()
         return versions[-1] if versions else None
 
+    def is_current(self, label: str) -> bool:
+        """Whether the newest finished version has this label."""
+        current = self.current()
+        return current is not None and current.label == label
+
     @contextmanager
     def publish(self, label: str = "complete", replacing: bool = True) -> Iterator[str]:
         """Yield a new folder to write into. It becomes current if the block ends without an error."""
@@ -109,6 +115,11 @@ class Output:
         return [match for pattern in patterns for match in map(pattern.fullmatch, names) if match]
 
 
+def made_from(stamps: Iterable[str]) -> str:
+    """The label for a version whose inputs have these stamps, by which a rerun knows that it is still valid."""
+    return f"complete_{hashlib.sha256(' '.join(stamps).encode()).hexdigest()[:16]}"
+
+
 def current_path(spark: SparkSession, path: str) -> str:
     """The current version if the path is an output folder, and otherwise the path itself."""
     current = Output(spark, path).current()
