@@ -6,12 +6,20 @@ All but the last return the columns that they were given, whatever their names,
 passes through every stage.
 """
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.llm import decontamination, mixing, quality, recipe, simhash
 from beatbook.llm.tables import read, store
+from beatbook.sources import files
+from beatbook.sources.outputs import Output, made_from
+from beatbook.sources.tables import table_path
 from beatbook.sources.workspace import cleaning_up, new_folder
 
+INPUTS = ("documents", "labels", "benchmark")
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, null and empty texts among them. Repeated rows stay."""
@@ -47,15 +55,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, work_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result as Parquet for the next to read.
 
     The token files go into the new folder `output`, or else into the shared folder. The tables between
-    the stages, each about as large as the corpus, are removed when the run ends.
+    the stages, each about as large as the corpus, are removed when the run ends, unless there is a
+    `work_dir` to keep them in. A run over the same input files then goes on after the last finished one.
     """
     docs = read(spark, sf_dir, "documents")
     *preparing, (_, write) = STAGES
+    stamps = [files.stamp(spark, table_path(sf_dir, name)) for name in INPUTS] if work_dir else []
     with cleaning_up(spark):
-        for _, stage in preparing:
-            docs = store(stage(spark, docs, sf_dir))
+        for name, stage in preparing:
+            apply = functools.partial(stage, spark, docs, sf_dir)
+            stamps.append(name)
+            docs = _kept(Output(spark, f"{work_dir}/{name}"), made_from(stamps), apply) if work_dir else store(apply())
         return store(write(spark, docs, sf_dir, output), new_folder(spark, "token-places"))
+
+
+def _kept(table: Output, label: str, apply: Callable[[], DataFrame]) -> DataFrame:
+    """A stage's stored result, which is computed only if no run has finished it under this label."""
+    if not table.is_current(label):
+        with table.publish(label) as folder:
+            store(apply(), folder)
+    return table.spark.read.parquet(table.current().path)

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import shutil
 from collections import Counter
 from pathlib import Path
 
@@ -65,6 +66,33 @@ def test_each_stage_removes_just_its_cases_and_the_files_hold_the_mix(spark, pla
     assert Counter(tuples(token_files.verify_documents(spark, str(tmp_path / "tokens")))) == Counter(tuples(result))
 
 
+def test_a_stopped_run_goes_on_where_it_was_unless_an_input_has_changed(spark, planted_dir, tmp_path, monkeypatch):
+    folder, started = shutil.copytree(planted_dir, tmp_path / "corpus"), []
+
+    def dropping(doc_id: int):
+        def stage(spark, docs, *folders):
+            started.append(doc_id)
+            if started == [0, 1]:
+                raise InterruptedError
+            return docs.where(docs.doc_id != doc_id)
+
+        return stage
+
+    def first_ids_left() -> list[int]:
+        result = corpus_pipeline.run(spark, str(folder), work_dir=str(tmp_path / "work"))
+        assert result.columns == read(spark, planted_dir, "documents").columns
+        return sorted(row.doc_id for row in result.collect())[:2]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(f"drop_{doc_id}", dropping(doc_id)) for doc_id in range(3)])
+    with pytest.raises(InterruptedError):
+        first_ids_left()
+    assert (first_ids_left(), started) == ([3, 4], [0, 1, 1, 2])
+
+    new_item = table(spark, [(2, "a new question")], "item_id long, text string")
+    new_item.write.parquet(str(folder / "benchmark.parquet"), mode="append")
+    assert (first_ids_left(), started[4:]) == ([3, 4], [0, 1, 2])
+
+
 @pytest.fixture(scope="module")
 def empty_results(request, spark, data_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty_corpus")
