@@ -15,16 +15,17 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from beatbook.llm import bk_trees, ragged
 from beatbook.llm.columns import text_of
 from beatbook.llm.tables import store
-from beatbook.llm.tasks import map_column, map_slices
+from beatbook.llm.tasks import SMALL_BATCHES, map_column, map_slices
 from beatbook.operators.components import connected_components
 from beatbook.operators.skew import Lookup
+from beatbook.settings import temporary_settings
 from beatbook.sources.workspace import checkpoint, checkpoint_and_measure
 
 SHINGLE_WORDS = 4
@@ -47,7 +48,7 @@ def near_duplicate_groups(
     each get a row. A null id is never the smallest, unless its group has no other. Other columns are
     ignored, and an empty table gives no rows. `shard_size`, the fingerprints per tree, does not change the result.
     """
-    prints = store(docs.select("doc_id", _fingerprint(docs.sparkSession, shingle_words)))
+    prints = _stored_fingerprints(docs, shingle_words)
     groups = Lookup(_groups(prints, max_distance, shard_size), ["fingerprint"])
     return groups.join(prints).selectExpr("doc_id", "fingerprint", "coalesce(component_id, doc_id) AS component_id")
 
@@ -60,7 +61,7 @@ def drop_near_duplicates(
     Among rows that tie on the id, null included, a hash of the text and then of the row decides.
     """
     identity = F.struct("doc_id", F.xxhash64(text_of()).alias("text_hash")).alias("identity")
-    prints = store(docs.select("doc_id", identity, _fingerprint(docs.sparkSession, shingle_words)))
+    prints = _stored_fingerprints(docs, shingle_words, identity)
     grouped = Lookup(_groups(prints, max_distance, shard_size), ["fingerprint"]).join(prints, "inner")
     members = checkpoint(grouped.groupBy("component", "component_id", "identity").count())
     firsts = members.where("identity.doc_id <=> component_id").groupBy("component")
@@ -104,8 +105,10 @@ def _add_votes(votes: np.ndarray, owners: np.ndarray, hashes: np.ndarray) -> Non
     np.add.at(votes, owners[runs], np.add.reduceat(bits, runs).view(np.uint8))
 
 
-def _fingerprint(spark: SparkSession, shingle_words: int) -> Column:
-    return map_column(spark, text_of(), lambda texts: fingerprints(texts, shingle_words), "long").alias("fingerprint")
+def _stored_fingerprints(docs: DataFrame, shingle_words: int, *others: Column) -> DataFrame:
+    fingerprint = map_column(docs.sparkSession, text_of(), lambda texts: fingerprints(texts, shingle_words), "long")
+    with temporary_settings(docs.sparkSession, SMALL_BATCHES):
+        return store(docs.select("doc_id", *others, fingerprint.alias("fingerprint")))
 
 
 def link_fingerprints(distinct: DataFrame, n_prints: int, max_distance: int, shard_size: int) -> DataFrame:

@@ -56,7 +56,7 @@ def map_partitions(
     result = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in step(part for batch in batches for part in slices(batch)):
+        for columns in step(part for batch in batches for part in _working_through(batch)):
             yield pa.record_batch(list(map(_as_array, columns, result.types)), schema=result)
 
     return rows.mapInArrow(run, schema)
@@ -73,11 +73,19 @@ def map_column(spark: SparkSession, column: Column, step: Callable[[pa.Array], S
     result = to_arrow_type(DataType.fromDDL(kind))
 
     def run(values: pa.Array) -> pa.Array:
-        return pa.chunked_array([_as_array(step(part), result) for part in slices(values)], result).combine_chunks()
+        parts = [_as_array(step(part), result) for part in _working_through(values)]
+        return pa.chunked_array(parts, result).combine_chunks()
 
     # Catalyst would copy a deterministic function into the filters on its result, and so run it twice.
     return F.arrow_udf(run, kind).asNondeterministic()(column)
 
 
+def _working_through[Rows: (pa.RecordBatch, pa.Array)](batch: Rows) -> Iterator[Rows]:
+    """The `slices` of a batch. Then freed memory goes back to the system, or a worker would hold it even when idle."""
+    yield from slices(batch)
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _as_array(values: Sequence, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
