@@ -7,6 +7,7 @@ import string
 from collections import Counter
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from beatbook.llm import jobs
@@ -23,7 +24,7 @@ DEFINITIONS = [
 
 def plain_spans(text: str | None) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, shortest in DEFINITIONS
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -47,11 +48,25 @@ def test_patterns_give_their_spans_in_code_points(spark, model):
     assert known == Counter((doc_id, tuple(plain_spans(text))) for doc_id, text in rows)
 
 
+def test_an_assignment_spans_its_name_and_counts_only_with_a_long_value(spark, tmp_path):
+    texts = [f'😀 token = "{"a1" * 12}"', f"Secret:AKIA{'Z' * 16}", "password = 12345 passwd=123456"]
+    pq.write_table(pa.table({"doc_id": [0, 1, 2], "text": texts}), tmp_path / "documents.parquet")
+    expected = [
+        (0, 1, 0, 1, "assign:2:35,hex:11:35"),
+        (1, 1, 1, 0, "assign:0:27,access:7:27"),
+        (2, 1, 0, 0, "assign:17:30"),
+    ]
+    assert sorted(map(tuple, jobs.secret_spans(spark, str(tmp_path)).collect())) == [
+        (*counts, hashlib.sha256(listing.encode()).hexdigest(), listing) for *counts, listing in expected
+    ]
+
+
 def test_the_model_adds_only_random_strings_that_no_pattern_covers(spark, model):
     key = "q8Zx3LpV0wKj7RbN2mYc5TgH"
     text = f"é {key} the_other_nation_in_the_north token={key}"
     (row,) = find_secrets(documents(spark, [(1, text)]), model).collect()
-    assert [(kind, text[start:end]) for kind, start, end in row.secrets] == [("random", key), ("assign", key)]
+    found = [(kind, text[start:end]) for kind, start, end in row.secrets]
+    assert found == [("random", key), ("assign", f"token={key}")]
 
 
 def test_held_out_strings_are_told_apart(model, data_dir):
