@@ -1,8 +1,9 @@
 """A small causal self-attention language model in NumPy: one layer with one head and a residual connection.
 
-The softmax is factored by class (Goodman, 2001). The network says how much likelier than usual each class
-is to come next, and a token's share of its class comes from the corpus counts. The probabilities of all
-tokens sum to one, at a cost that does not grow with the vocabulary. Logits and the loss are in bits.
+The softmax is hierarchical (Morin and Bengio, 2005): a token is a class, and then a path through that class's
+binary tree. For the class and at every fork, the network says how much likelier than usual each choice is,
+so the context decides among all tokens. Their probabilities sum to one, at a cost that grows only with the
+logarithm of the vocabulary. Logits and the loss are in bits.
 """
 
 import functools
@@ -24,11 +25,14 @@ _LARGEST_EXPONENT = 40
 
 @dataclass(frozen=True)
 class Architecture:
-    """The sizes of the model. After the first, every window begins with the last `overlap` tokens of the one before."""
+    """The sizes of the model. After the first, every window begins with the last `overlap` tokens of the one before.
 
-    width: int = 8
-    window: int = 16
-    overlap: int = 4
+    `n_classes` only shapes the hierarchy of the softmax: with any number of them, all tokens are told apart.
+    """
+
+    width: int = 32
+    window: int = 64
+    overlap: int = 16
     n_classes: int = 32
 
 
@@ -38,13 +42,36 @@ class _Layers(NamedTuple):
     query_key: np.ndarray  # With one head, the query and key projections only ever act as their product.
     value: np.ndarray
     output: np.ndarray
+    fork: np.ndarray
+
+
+class _Paths(NamedTuple):
+    """The turns from each token's class down to the token, as ragged rows."""
+
+    offsets: np.ndarray
+    forks: np.ndarray
+    sides: np.ndarray  # -1 or 1
+    usual_logits: np.ndarray  # In favour of the side taken, by the corpus counts.
+
+
+class _Turns(NamedTuple):
+    """The turns towards a row of targets, and the odds that the network gives against each."""
+
+    offsets: np.ndarray
+    forks: np.ndarray
+    sides: np.ndarray
+    hidden: np.ndarray
+    weights: np.ndarray
+    odds_against: np.ndarray
 
 
 class _Batch(NamedTuple):
-    texts: np.ndarray
+    """Windows of inputs, the flat positions in them that are scored, and the target and text of each of those."""
+
     inputs: np.ndarray
-    targets: np.ndarray
     scored: np.ndarray
+    targets: np.ndarray
+    texts: np.ndarray
 
 
 class _Activations(NamedTuple):
@@ -52,7 +79,7 @@ class _Activations(NamedTuple):
     queries: np.ndarray
     attention: np.ndarray
     attended: np.ndarray
-    hidden: np.ndarray
+    hidden: np.ndarray  # One row per scored position.
     class_odds: np.ndarray  # One row per class, so that NumPy sums along the long axis.
 
 
@@ -62,7 +89,7 @@ class AttentionModel:
 
     architecture: Architecture
     token_class: np.ndarray
-    token_bits: np.ndarray
+    paths: _Paths
     class_priors: np.ndarray
     weights: np.ndarray
     squares: np.ndarray
@@ -76,13 +103,14 @@ class AttentionModel:
         token_class = np.empty(len(counts), np.intp)
         _, token_class[alphabetical] = np.unique(np.floor(mass_before * architecture.n_classes), return_inverse=True)
         class_mass = np.bincount(token_class, smoothed)
+        paths = _paths(smoothed, token_class, alphabetical)
 
-        n_rows = len(counts) + architecture.window + 2 * architecture.width + len(class_mass)
+        # A class has one fork fewer than tokens, so classes and forks together are as many as the tokens.
+        n_rows = 2 * len(counts) + architecture.window + 2 * architecture.width
         weights = np.random.default_rng(0).normal(0, 0.1, (n_rows, architecture.width)).astype(np.float32)
-        weights[-len(class_mass) :] = 0
-        token_bits = np.log2(smoothed / smoothed.sum()).astype(np.float32)
+        weights[-len(counts) :] = 0
         priors = (class_mass / class_mass.sum()).astype(np.float32)
-        return cls(architecture, token_class, token_bits, priors, weights, np.full_like(weights, _INITIAL_SQUARES))
+        return cls(architecture, token_class, paths, priors, weights, np.full_like(weights, _INITIAL_SQUARES))
 
     def copy(self) -> Self:
         """A model that can be trained without changing this one."""
@@ -93,23 +121,25 @@ class AttentionModel:
         totals = np.zeros(len(offsets) - 1)
         layers = self._layers()
         for batch in self._batches(ids, offsets):
-            odds = self._forward(layers, batch.inputs).class_odds
-            lift = odds.take(_cells(self.token_class[batch.targets.ravel()])) / (self.class_priors @ odds)
-            bits = np.log2(lift).reshape(batch.targets.shape) + self.token_bits[batch.targets]
-            np.add.at(totals, batch.texts, np.einsum("wt,wt->w", bits, batch.scored).astype(np.float64))
+            *_, hidden, odds = self._forward(layers, batch)
+            classes, turns = self.token_class[batch.targets], self._turns(layers, hidden, batch.targets)
+            bits = np.log2(odds.take(_cells(classes)) * self.class_priors[classes] / (self.class_priors @ odds))
+            bits = bits - np.bincount(ragged.row_numbers(turns.offsets), np.log2(1 + turns.odds_against), len(bits))
+            np.add.at(totals, batch.texts, bits)
         return totals * np.log10(2)
 
     def train(self, ids: np.ndarray, offsets: np.ndarray, random: Generator) -> None:
         """Learn from every token of the texts once, in batches of shuffled windows."""
-        layers, dense = self._layers(), np.arange(len(self.token_class), len(self.weights))
+        layers = self._layers()
+        rates = _learning_rates(layers)
         for batch in self._batches(ids, offsets, random):
-            tokens, gradient = self._gradient(layers, batch)
-            rows = np.concatenate([tokens, dense])
+            rows, gradient = self._gradient(layers, batch)
             self.squares[rows] = squares = self.squares.take(rows, axis=0) + gradient * gradient
-            self.weights[rows] = self.weights.take(rows, axis=0) - _LEARNING_RATE * gradient / np.sqrt(squares)
+            self.weights[rows] = self.weights.take(rows, axis=0) - rates[rows, None] * gradient / np.sqrt(squares)
 
     def _layers(self) -> _Layers:
-        sizes = len(self.token_class), self.architecture.window, self.architecture.width, self.architecture.width
+        window, width = self.architecture.window, self.architecture.width
+        sizes = len(self.token_class), window, width, width, len(self.class_priors)
         return _Layers(*np.split(self.weights, np.cumsum(sizes)))
 
     def _batches(self, ids: np.ndarray, offsets: np.ndarray, random: Generator | None = None) -> Iterator[_Batch]:
@@ -127,59 +157,111 @@ class AttentionModel:
 
         # The input for a text's first token is the end id, which closes the text before it.
         views = np.lib.stride_tricks.sliding_window_view(np.pad(ids, (1, window), constant_values=ids[-1]), window)
-        before = np.tri(window + 1, window, -1, np.float32)
+        before = np.tri(window + 1, window, -1, bool)
         per_batch = max(1, _TOKENS_PER_BATCH // window)
         for first in range(0, len(texts), per_batch):
             part = slice(first, first + per_batch)
-            scored = before.take(end_scored[part], axis=0) - before.take(first_scored[part], axis=0)
-            yield _Batch(texts[part], views[starts[part]], views[starts[part] + 1].astype(np.intp), scored)
+            scored = np.flatnonzero(before[end_scored[part]] & ~before[first_scored[part]])
+            targets = views[starts[part] + 1].take(scored).astype(np.intp)
+            yield _Batch(views[starts[part]], scored, targets, texts[part][scored // window])
 
-    def _forward(self, layers: _Layers, inputs: np.ndarray) -> _Activations:
-        embedded = layers.embedding.take(inputs, axis=0)
+    def _forward(self, layers: _Layers, batch: _Batch) -> _Activations:
+        embedded = layers.embedding.take(batch.inputs, axis=0)
         embedded += layers.position
         queries = _project(embedded, layers.query_key)
-        attention = _exp2(queries @ np.ascontiguousarray(embedded.mT))
-        attention *= _causal_mask(inputs.shape[1])
-        attention /= _row_sums(attention)
+        attention = _causal_softmax(queries @ embedded.mT)
         attended = attention @ embedded
         hidden = _project(attended, layers.value)
         hidden += embedded
-        return _Activations(embedded, queries, attention, attended, hidden, _exp2(layers.output @ _flat(hidden).T))
+        hidden = _flat(hidden).take(batch.scored, axis=0)
+        return _Activations(embedded, queries, attention, attended, hidden, _exp2(layers.output @ hidden.T))
+
+    def _turns(self, layers: _Layers, hidden: np.ndarray, targets: np.ndarray) -> _Turns:
+        starts = self.paths.offsets[targets]
+        depths = self.paths.offsets[targets + 1] - starts
+        steps = ragged.ranges(starts, depths)
+        forks, sides = self.paths.forks[steps], self.paths.sides[steps]
+        hidden, weights = np.repeat(hidden, depths, axis=0), layers.fork.take(forks, axis=0)
+        logits = self.paths.usual_logits[steps] + sides * np.einsum("tw,tw->t", hidden, weights)
+        return _Turns(ragged.offsets_of(depths), forks, sides, hidden, weights, _exp2(-logits))
 
     def _gradient(self, layers: _Layers, batch: _Batch) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of a batch, and the gradient of its mean loss for their embeddings and all other layers."""
-        embedded, queries, attention, attended, hidden, errors = self._forward(layers, batch.inputs)
-        weight = batch.scored.ravel() / np.float32(_TOKENS_PER_BATCH)
-        classes, priors = self.token_class[batch.targets.ravel()], self.class_priors
+        """The rows of the weights that a batch touches, and the gradient of its mean loss for them."""
+        embedded, queries, attention, attended, hidden, errors = self._forward(layers, batch)
+        weight = np.float32(1 / _TOKENS_PER_BATCH)
+        classes, priors = self.token_class[batch.targets], self.class_priors
         # The gradient for a logit is its error times its class's prior, which is cheaper to apply to the weights.
         errors *= weight / (priors @ errors)
         errors.ravel()[_cells(classes)] -= weight / priors[classes]
+        turns = self._turns(layers, hidden, batch.targets)
+        turn_errors = (-weight * turns.sides * turns.odds_against / (1 + turns.odds_against))[:, None]
 
-        d_hidden = (errors.T @ (priors[:, None] * layers.output)).reshape(hidden.shape)
+        d_hidden = np.zeros_like(embedded)
+        from_turns = _group_sums(ragged.row_numbers(turns.offsets), turn_errors * turns.weights, len(hidden))
+        _flat(d_hidden)[batch.scored] = errors.T @ (priors[:, None] * layers.output) + from_turns
         d_attended = _project(d_hidden, layers.value.T)
-        d_scores = d_attended @ np.multiply(embedded.mT, math.log(2), order="C")
-        d_scores -= _row_sums(d_scores * attention)
+        d_in_bits = d_attended * math.log(2)
+        d_scores = d_in_bits @ embedded.mT
+        d_scores -= np.einsum("btw,btw->bt", d_in_bits, attended)[..., None]
         d_scores *= attention
         d_queries = d_scores @ embedded
         d_embedded = _project(d_queries, layers.query_key.T)
         for term in (d_hidden, attention.mT @ d_attended, d_scores.mT @ queries):
             d_embedded += term
 
-        tokens, which = _distinct(batch.inputs.ravel().astype(np.intp))
-        cells = np.arange(len(tokens) * hidden.shape[-1]).reshape(len(tokens), -1).take(which, axis=0)
+        tokens, d_tokens = _sums_by_row(batch.inputs.ravel().astype(np.intp), _flat(d_embedded))
+        forks, d_forks = _sums_by_row(turns.forks, turn_errors * turns.hidden)
         gradients = _Layers(
-            embedding=np.bincount(cells.ravel(), d_embedded.ravel()).reshape(len(tokens), -1),
+            embedding=d_tokens,
             position=d_embedded.sum(axis=0),
             query_key=_flat(embedded).T @ _flat(d_queries),
             value=_flat(attended).T @ _flat(d_hidden),
-            output=priors[:, None] * (errors @ _flat(hidden)),
+            output=priors[:, None] * (errors @ hidden),
+            fork=d_forks,
         )
-        return tokens, np.concatenate(gradients, dtype=self.weights.dtype)
+        first_fork = len(self.weights) - len(layers.fork)
+        rows = np.concatenate([tokens, np.arange(len(layers.embedding), first_fork), first_fork + forks])
+        return rows, np.concatenate(gradients, dtype=self.weights.dtype)
+
+
+def _learning_rates(layers: _Layers) -> np.ndarray:
+    """A rate per row. The steps of a projection add up across the width, and at the full rate saturate attention."""
+    damped = 1 / math.sqrt(len(layers.query_key))
+    shares = _Layers(embedding=1, position=1, query_key=damped, value=damped, output=1, fork=1)
+    return np.repeat(_LEARNING_RATE * np.array(shares, np.float32), list(map(len, layers)))
+
+
+def _paths(mass: np.ndarray, token_class: np.ndarray, alphabetical: np.ndarray) -> _Paths:
+    """Halve each class's stretch of the alphabet by mass, and the halves again, until every token stands alone."""
+    edges = np.append(0, np.cumsum(mass[alphabetical]))
+    middles, classes = (edges[:-1] + edges[1:]) / 2, token_class[alphabetical]
+    low, high = (np.searchsorted(classes, classes, side) for side in ("left", "right"))
+    places, levels = np.arange(len(mass)), []
+    while len(places):
+        places, low, high = (values[high - low > 1] for values in (places, low, high))
+        cuts = np.searchsorted(middles, (edges[low] + edges[high]) / 2).clip(low + 1, high - 1)
+        sides = np.where(places < cuts, -1, 1)
+        logits = sides * np.log2((edges[high] - edges[cuts]) / (edges[cuts] - edges[low]))
+        levels.append((alphabetical[places], cuts, sides.astype(np.float32), logits.astype(np.float32)))
+        low, high = np.where(sides < 0, low, cuts), np.where(sides < 0, cuts, high)
+    tokens, cuts, sides, logits = map(np.concatenate, zip(*levels))
+    _, forks = np.unique(cuts, return_inverse=True)
+    offsets, order = ragged.offsets_of(np.bincount(tokens, minlength=len(mass))), np.argsort(tokens, kind="stable")
+    return _Paths(offsets, forks[order], sides[order], logits[order])
 
 
 @functools.cache
 def _causal_mask(window: int) -> np.ndarray:
-    return np.tri(window, dtype=np.float32)
+    return np.tri(window, dtype=bool)
+
+
+def _causal_softmax(scores: np.ndarray) -> np.ndarray:
+    """Each position's weights for itself and the positions before it."""
+    window = scores.shape[-1]
+    scores.clip(-_LARGEST_EXPONENT, _LARGEST_EXPONENT, out=scores)
+    odds = np.exp2(scores, out=np.zeros_like(scores), where=_causal_mask(window))
+    odds *= 1 / (odds @ np.ones((window, 1), odds.dtype))
+    return odds
 
 
 def _cells(classes: np.ndarray) -> np.ndarray:
@@ -187,13 +269,20 @@ def _cells(classes: np.ndarray) -> np.ndarray:
     return classes * len(classes) + np.arange(len(classes))
 
 
-def _distinct(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``np.unique`` with the inverse, without sorting."""
-    occurs = np.zeros(int(tokens.max()) + 1, bool)
-    occurs[tokens] = True
+def _sums_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct row numbers in order and the sum of the values of each, without sorting."""
+    occurs = np.zeros(int(rows.max(initial=0)) + 1, bool)
+    occurs[rows] = True
     distinct, places = np.flatnonzero(occurs), np.empty(len(occurs), np.intp)
     places[distinct] = np.arange(len(distinct))
-    return distinct, places[tokens]
+    return distinct, _group_sums(places[rows], values, len(distinct))
+
+
+def _group_sums(groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
+    """``np.bincount`` for whole rows of values."""
+    cells = np.arange(n_groups * values.shape[1]).reshape(n_groups, values.shape[1])
+    sums = np.bincount(cells.take(groups, axis=0).ravel(), values.ravel(), cells.size)
+    return sums.astype(values.dtype).reshape(cells.shape)
 
 
 def _flat(values: np.ndarray) -> np.ndarray:
@@ -204,11 +293,6 @@ def _project(values: np.ndarray, square: np.ndarray) -> np.ndarray:
     return (_flat(values) @ np.ascontiguousarray(square)).reshape(values.shape)
 
 
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    """Each row filled with its sum. For short rows a product is far quicker than a reduction and a broadcast."""
-    return _project(values, np.ones((values.shape[-1],) * 2, values.dtype))
-
-
 def _exp2(values: np.ndarray) -> np.ndarray:
     """In place, and within bounds so that a softmax neither overflows nor divides by zero."""
     return np.exp2(values.clip(-_LARGEST_EXPONENT, _LARGEST_EXPONENT, out=values), out=values)

@@ -34,6 +34,9 @@ _WORDS_PER_TASK = 1_000_000
 # Beyond this many replicas the shards grow longer instead.
 _MAX_REPLICAS = 8192
 
+# Shards also grow with the vocabulary in use, lest the replicas' changes outweigh the corpus in the shuffle.
+_TOKENS_PER_WEIGHT = 8
+
 # Changes to weights are summed as integers, whose sum does not depend on the order of the replicas.
 _FIXED_POINT = float(1 << 32)
 
@@ -92,6 +95,8 @@ def train_model(
     """One pass over stored rows of ``doc_id`` and ``ids``, the byte strings of a vocabulary with these spellings."""
     counts = count_ids(encoded, len(spellings))
     model = AttentionModel.untrained(counts, spellings, architecture)
+    weights_in_use = 2 * np.count_nonzero(counts) * architecture.width
+    tokens_per_replica = max(tokens_per_replica, _TOKENS_PER_WEIGHT * weights_in_use)
     n_replicas = min(_MAX_REPLICAS, math.ceil(counts.sum() / ROUNDS / tokens_per_replica))
     dealt = encoded.select("ids", F.xxhash64("doc_id", "ids").alias("lot"))
     for number in range(ROUNDS if n_replicas else 0):

@@ -47,6 +47,13 @@ def copying_texts(seed: int, n_texts: int) -> list[list[int]]:
     return [[*pair.tolist() * 12, 0] for pair in np.random.default_rng(seed).integers(1, 6, (n_texts, 2))]
 
 
+def trained_on(texts: list[list[int]], vocabulary_size: int) -> AttentionModel:
+    ids, spellings = np.concatenate(texts), [f"{token:04d}" for token in range(vocabulary_size)]
+    model = AttentionModel.untrained(np.bincount(ids, minlength=vocabulary_size), spellings, Architecture())
+    model.train(ids, ragged.offsets_of(list(map(len, texts))), np.random.default_rng(0))
+    return model
+
+
 @pytest.fixture
 def random_model() -> AttentionModel:
     model = AttentionModel.untrained(np.array([3, 9, 1, 4, 0, 7]), SPELLINGS, TINY)
@@ -78,6 +85,29 @@ def test_the_gradient_is_that_of_the_score(random_model):
         assert gradient[cell] * _TOKENS_PER_BATCH == pytest.approx(slope, rel=1e-3, abs=1e-4)
 
 
+@pytest.mark.parametrize("n_classes", [1, 4, 1000])
+def test_an_untrained_model_is_the_add_one_unigram_with_any_number_of_classes(n_classes):
+    counts, texts = np.array([3, 9, 1, 4, 0, 7]), [[token, 0] for token in range(6)]
+    model = AttentionModel.untrained(counts, SPELLINGS[::-1], replace(TINY, n_classes=n_classes))
+    assert scores(model, *texts) == pytest.approx(np.log10((counts + 1) / 30)[texts].sum(axis=1))
+
+
+def test_the_context_tells_apart_the_tokens_of_one_class():
+    doubled = [[token, token, 0] for token in range(1, 201)]
+    model = trained_on(doubled * 50, 201)
+    fellows = [[a, b, 0] for a, b in itertools.pairwise(range(1, 201)) if model.token_class[a] == model.token_class[b]]
+    assert len(fellows) > 100
+    assert (scores(model, *([a, a, 0] for a, _, _ in fellows)) > scores(model, *fellows) + 1).all()
+
+
+def test_the_default_model_looks_back_over_forty_tokens():
+    def text(first: int, last: int) -> list[int]:
+        return [first, *[3] * 40, last, 0]
+
+    model = trained_on([text(1, 1), text(2, 2)] * 8000, 4)
+    assert (scores(model, text(1, 1), text(2, 2)) > scores(model, text(1, 2), text(2, 1)) + 1).all()
+
+
 def test_averaged_replicas_learn_to_look_back_however_the_rows_are_partitioned(spark):
     rows = [(doc_id, np.array(text, np.uint16).tobytes()) for doc_id, text in enumerate(copying_texts(3, 12_000))]
     encoded = table(spark, rows, "doc_id long, ids binary")
