@@ -7,7 +7,7 @@ from beatbook.operators.components import connected_components
 from beatbook.operators.counting import count_all
 from beatbook.operators.once import coded, dated, derive
 from beatbook.operators.similar_sets import similarity, spanning_links
-from beatbook.operators.skew import Lookup, spread
+from beatbook.operators.skew import GrowingLookup, spread
 from beatbook.sources.workspace import checkpoint
 
 
@@ -20,7 +20,7 @@ def link_crime_series(incidents: DataFrame, min_codes: int = 4, max_days: int =
     comparable = dated(coded(incidents.where("crm_cd IS NOT NULL AND rpt_dist_no IS NOT NULL"), min_codes))
     sets = comparable.selectExpr("dr_no AS node", "(crm_cd, rpt_dist_no) AS block", "unix_date(day) AS day", "codes")
     members = connected_components(spanning_links(spread(checkpoint(sets.distinct())), min_codes, max_days))
-    sizes = Lookup(count_all(members, "component"), ["component"])
+    sizes = GrowingLookup(count_all(members, "component"), ["component"])
     return sizes.join(members, "inner").selectExpr("node AS dr_no", "component AS series_id", "n AS series_size")
 
 

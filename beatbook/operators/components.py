@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.operators.skew import Lookup
+from beatbook.operators.skew import GrowingLookup, Lookup
 from beatbook.settings import EDGES_PER_TASK
 from beatbook.sources.workspace import checkpoint, checkpoint_and_measure
 
@@ -31,17 +31,17 @@ def _components(edges: DataFrame, depth: int) -> DataFrame:
         return stars
 
     # A node has at most one row per task in `stars`, so none of these steps can be skewed.
-    labels = checkpoint(stars.groupBy("node").agg(F.min("component").alias("label")))
-    ties = stars.join(labels, "node").selectExpr("component AS node", "label AS a").distinct()
+    labels = GrowingLookup(stars.groupBy("node").agg(F.min("component").alias("label")), ["node"])
+    ties = stars.join(labels.table.hint("merge"), "node").selectExpr("component AS node", "label AS a").distinct()
     remaining = (
-        Lookup(labels, ["node"])
-        .join(ties, "inner")
+        labels.join(ties, "inner")
         .where("a <> label")
         .selectExpr("least(a, label) AS a", "greatest(a, label) AS b")
         .distinct()
     )
     merged = _components(remaining, depth + 1).withColumnRenamed("node", "label")
-    return Lookup(merged, ["label"]).join(labels).selectExpr("node", "coalesce(component, label) AS component")
+    relabelled = GrowingLookup(merged, ["label"]).join(labels.table)
+    return relabelled.selectExpr("node", "coalesce(component, label) AS component")
 
 
 def _spread(edges: DataFrame, tasks: int, depth: int) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from beatbook.operators.counting import count_all
 from beatbook.operators.once import derive
 from beatbook.operators.ordered import Next, Ordered, Previous, Total
-from beatbook.operators.skew import Lookup, spread
+from beatbook.operators.skew import GrowingLookup, spread
 from beatbook.sources.workspace import checkpoint
 
 # A short set drops two codes at most. Only sets of three quarters this size can be similar to a long one.
@@ -105,7 +105,7 @@ def _links_by_signature(sets: DataFrame, max_gap: int) -> DataFrame:
     The sets of a signature are first compared with one pivot. Those that match it are connected
     through it, and only the others, the strangers, have to be compared with the rest.
     """
-    candidates = Lookup(
+    candidates = GrowingLookup(
         sets.where(f"4 * size(codes) >= 3 * {_LONG}")
         .groupBy("block", "day", "codes")
         .agg(F.expr("min(node) AS node"))
@@ -123,12 +123,12 @@ def _links_by_signature(sets: DataFrame, max_gap: int) -> DataFrame:
     for division in range(_MAX_DIVISIONS + 1):
         if (members := _with_pivots(_signatures(undivided, seed=division))) is None:
             break
-        near_pivot = Lookup(_similar_pairs(members, candidates, max_gap), ["id", "other"])
+        near_pivot = GrowingLookup(_similar_pairs(members, candidates, max_gap), ["id", "other"])
         links.append(near_pivot.table.select("a", "b"))
 
         strangers = near_pivot.join(members, "left_anti").select("signature", "id", "size")
         too_many = f"n > {_MAX_STRANGERS} AND {division} < {_MAX_DIVISIONS}"
-        crowded = Lookup(count_all(strangers, "signature").where(too_many).drop("n"), ["signature"])
+        crowded = GrowingLookup(count_all(strangers, "signature").where(too_many).drop("n"), ["signature"])
         fellows = members.selectExpr("signature", "id AS other", "size AS other_size")
         fellows = crowded.join(fellows, "left_anti").hint("merge")
         to_compare.append(crowded.join(strangers, "left_anti").join(fellows, "signature"))
@@ -145,7 +145,7 @@ def _links_by_signature(sets: DataFrame, max_gap: int) -> DataFrame:
 def _with_pivots(signed: DataFrame) -> DataFrame | None:
     """The rows of the signatures that a long set shares with another, each with that pivot as ``other``; or None."""
     pivot = f"min(IF(size >= {_LONG}, id, NULL))"
-    pivots = Lookup(
+    pivots = GrowingLookup(
         signed.groupBy("signature")
         .agg(
             F.expr(f"IF(count(*) > 1, {pivot}, NULL) AS other"),
@@ -180,7 +180,7 @@ def _signatures(sets: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _similar_pairs(pairs: DataFrame, candidates: Lookup, max_gap: int) -> DataFrame:
+def _similar_pairs(pairs: DataFrame, candidates: GrowingLookup, max_gap: int) -> DataFrame:
     """The pairs ``(id, other)`` of candidates that really are similar, with their nodes as ``a`` and ``b``."""
     smaller, larger = "least(size, other_size)", "greatest(size, other_size)"
     pairs = pairs.where(f"{larger} >= {_LONG} AND 4 * {smaller} >= 3 * {larger}")

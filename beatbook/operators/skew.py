@@ -17,6 +17,7 @@ _log = logging.getLogger(__name__)
 _SIGHTINGS = 500
 _BYTES_PER_FIELD = 16
 _LOOKUP_BYTES_PER_TASK = 32 * 1024 * 1024
+_TRIVIAL_BYTES = 1024 * 1024
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -101,6 +102,17 @@ class Lookup:
         return heavy.without(rows).join(shuffled, self.keys, how).unionByName(in_place)
 
 
+class GrowingLookup(Lookup):
+    """A `Lookup` that grows with the rows that it is joined to, such as one of pairs or of a graph's nodes.
+
+    A broadcast would save little and take the whole table through the driver anew for every join. So
+    it is shuffled, unless it is so small that starting the shuffle's tasks would be most of the work.
+    """
+
+    def is_small(self) -> bool:
+        return self.size <= _TRIVIAL_BYTES and super().is_small()
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

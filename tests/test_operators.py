@@ -8,15 +8,17 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from beatbook.methods.linking import link_crime_series
 from beatbook.operators import similar_sets
 from beatbook.operators.components import connected_components
 from beatbook.operators.neighbours import count_following
 from beatbook.operators.ordered import MaxBefore, MinBefore, Next, Ordered, Previous, SumBefore, Total, rank_all
 from beatbook.operators.similar_sets import spanning_links
-from beatbook.operators.skew import Lookup, find_heavy_keys
+from beatbook.operators.skew import Lookup, find_heavy_keys, total_bytes
+from beatbook.settings import EDGES_PER_TASK
 from beatbook.sources.tables import literal_table
 from beatbook.sources.workspace import checkpoint
-from tests.helpers import tuples
+from tests.helpers import configured, tuples
 
 
 @pytest.fixture(params=["small", "large"])
@@ -154,6 +156,28 @@ def test_unrelated_long_sets_are_compared_with_few_others(spark, monkeypatch):
     assert comparisons(4000) < 3 * comparisons(2000)
 
 
+def test_linking_broadcasts_no_table_that_grows_with_the_reports(spark, monkeypatch):
+    sizes, broadcast = [], F.broadcast
+
+    def measuring(rows):
+        sizes.append(rows.selectExpr(total_bytes(rows)).first()[0])
+        return broadcast(rows)
+
+    # Made-up reports, two to a district, whose twelve codes differ in one.
+    reports = spark.range(24_000).selectExpr(
+        "lpad(string(id), 60, '0') AS dr_no",
+        "'310' AS crm_cd",
+        "string(id DIV 2) AS rpt_dist_no",
+        "'01/01/2021' AS date_occ",
+        "concat('a b c d e f g h i j k ', id % 2) AS mocodes",
+    )
+    monkeypatch.setattr(F, "broadcast", measuring)
+    with configured(spark, {EDGES_PER_TASK.key: 5000}):
+        found = sorted(tuples(link_crime_series(reports)))
+    assert found == [(f"{number:060d}", f"{number - number % 2:060d}", 2) for number in range(24_000)]
+    assert max(sizes, default=0) <= 1024 * 1024
+
+
 def metres_between(a, b) -> float:
     (lat_a, lon_a), (lat_b, lon_b) = (map(math.radians, point) for point in (a, b))
     north, east = math.sin((lat_b - lat_a) / 2), math.sin((lon_b - lon_a) / 2)
