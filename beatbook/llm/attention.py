@@ -7,6 +7,7 @@ logarithm of the vocabulary. Logits and the loss are in bits.
 """
 
 import functools
+import itertools
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -20,7 +21,13 @@ from beatbook.llm import ragged
 _TOKENS_PER_BATCH = 2048
 _LEARNING_RATE = 0.25
 _INITIAL_SQUARES = 1e-6
-_LARGEST_EXPONENT = 40
+
+# A score does not depend on its batch, so scoring takes larger ones and makes fewer calls.
+_TOKENS_PER_SCORING_BATCH = 8192
+
+# NumPy vectorises `exp` on more processors than `exp2`, so logits are scaled to nats on their way to it.
+_NATS_PER_BIT = math.log(2)
+_LARGEST_EXPONENT = 40 * _NATS_PER_BIT
 
 
 @dataclass(frozen=True)
@@ -57,27 +64,45 @@ class _Paths(NamedTuple):
 class _Turns(NamedTuple):
     """The turns towards a row of targets, and the odds that the network gives against each."""
 
-    offsets: np.ndarray
+    rows: np.ndarray
     forks: np.ndarray
     sides: np.ndarray
-    hidden: np.ndarray
-    weights: np.ndarray
     odds_against: np.ndarray
 
 
+class _Block(NamedTuple):
+    """Consecutive positions of some windows, and the rows that they have among all positions of a batch."""
+
+    windows: np.ndarray | slice
+    positions: slice
+    rows: slice
+
+    def own(self, values: np.ndarray) -> np.ndarray:
+        """A view of the block's rows, window by window."""
+        return values[self.rows].reshape(-1, self.positions.stop - self.positions.start, values.shape[1])
+
+    @property
+    def visible(self) -> tuple:
+        """The index of the inputs that the block can attend to."""
+        return self.windows, slice(self.positions.stop)
+
+
 class _Batch(NamedTuple):
-    """Windows of inputs, the flat positions in them that are scored, and the target and text of each of those."""
+    """Windows of inputs, their blocks, the blocks' rows that are scored, and the target and text of each of those."""
 
     inputs: np.ndarray
-    scored: np.ndarray
+    blocks: list[_Block]
+    scored: np.ndarray  # In the order of their targets' classes.
     targets: np.ndarray
     texts: np.ndarray
 
 
 class _Activations(NamedTuple):
     embedded: np.ndarray
+    asking: np.ndarray  # The embedded inputs at the rows of the blocks.
     queries: np.ndarray
-    attention: np.ndarray
+    attention: list[np.ndarray]  # One array per block. Its rows would sum to one if multiplied by their `scales`.
+    scales: np.ndarray
     attended: np.ndarray
     hidden: np.ndarray  # One row per scored position.
     class_odds: np.ndarray  # One row per class, so that NumPy sums along the long axis.
@@ -120,13 +145,13 @@ class AttentionModel:
         """The probability of each text, to which each of its tokens contributes once. Texts close with the end id."""
         totals = np.zeros(len(offsets) - 1)
         layers = self._layers()
-        for batch in self._batches(ids, offsets):
+        for batch in self._batches(ids, offsets, n_tokens=_TOKENS_PER_SCORING_BATCH):
             *_, hidden, odds = self._forward(layers, batch)
             classes, turns = self.token_class[batch.targets], self._turns(layers, hidden, batch.targets)
-            bits = np.log2(odds.take(_cells(classes)) * self.class_priors[classes] / (self.class_priors @ odds))
-            bits = bits - np.bincount(ragged.row_numbers(turns.offsets), np.log2(1 + turns.odds_against), len(bits))
-            np.add.at(totals, batch.texts, bits)
-        return totals * np.log10(2)
+            nats = np.log(odds.take(_cells(classes)) * self.class_priors[classes] / (self.class_priors @ odds))
+            nats = nats - np.bincount(turns.rows, np.log(1 + turns.odds_against), len(nats))
+            np.add.at(totals, batch.texts, nats)
+        return totals / math.log(10)
 
     def train(self, ids: np.ndarray, offsets: np.ndarray, random: Generator) -> None:
         """Learn from every token of the texts once, in batches of shuffled windows."""
@@ -134,15 +159,22 @@ class AttentionModel:
         rates = _learning_rates(layers)
         for batch in self._batches(ids, offsets, random):
             rows, gradient = self._gradient(layers, batch)
-            self.squares[rows] = squares = self.squares.take(rows, axis=0) + gradient * gradient
-            self.weights[rows] = self.weights.take(rows, axis=0) - rates[rows, None] * gradient / np.sqrt(squares)
+            squares, weights = self.squares.take(rows, axis=0), self.weights.take(rows, axis=0)
+            squares += gradient * gradient
+            _put_rows(self.squares, rows, squares)
+            gradient *= rates.take(rows)[:, None]
+            gradient /= np.sqrt(squares, out=squares)
+            weights -= gradient
+            _put_rows(self.weights, rows, weights)
 
     def _layers(self) -> _Layers:
         window, width = self.architecture.window, self.architecture.width
         sizes = len(self.token_class), window, width, width, len(self.class_priors)
         return _Layers(*np.split(self.weights, np.cumsum(sizes)))
 
-    def _batches(self, ids: np.ndarray, offsets: np.ndarray, random: Generator | None = None) -> Iterator[_Batch]:
+    def _batches(
+        self, ids: np.ndarray, offsets: np.ndarray, random: Generator | None = None, n_tokens: int = _TOKENS_PER_BATCH
+    ) -> Iterator[_Batch]:
         """Overlapping windows. Where one runs past its text, the causal mask hides the excess from what is scored."""
         window, overlap = self.architecture.window, self.architecture.overlap
         stride = window - overlap
@@ -152,71 +184,99 @@ class AttentionModel:
         if random:
             shuffled = random.permutation(len(texts))
             texts, numbers = texts[shuffled], numbers[shuffled]
-        starts = offsets[texts] + numbers * stride
-        first_scored, end_scored = np.where(numbers > 0, overlap, 0), np.minimum(offsets[texts + 1] - starts, window)
+        starts, ends = offsets[texts] + numbers * stride, offsets[texts + 1]
 
         # The input for a text's first token is the end id, which closes the text before it.
-        views = np.lib.stride_tricks.sliding_window_view(np.pad(ids, (1, window), constant_values=ids[-1]), window)
-        before = np.tri(window + 1, window, -1, bool)
-        per_batch = max(1, _TOKENS_PER_BATCH // window)
+        padded = np.pad(ids, (1, window), constant_values=ids[-1])
+        sortable_class = self.token_class.astype(np.min_scalar_type(len(self.class_priors)))
+        per_batch = max(1, n_tokens // window)
         for first in range(0, len(texts), per_batch):
             part = slice(first, first + per_batch)
-            scored = np.flatnonzero(before[end_scored[part]] & ~before[first_scored[part]])
-            targets = views[starts[part] + 1].take(scored).astype(np.intp)
-            yield _Batch(views[starts[part]], scored, targets, texts[part][scored // window])
+            places = starts[part, None] + np.arange(window)
+            blocks, cells = _blocks(numbers[part] == 0, window, overlap)
+            scored = np.flatnonzero((places < ends[part, None]).take(cells))
+            targets = ids.take(places.take(cells.take(scored))).astype(np.intp)
+            order = sortable_class.take(targets).argsort(kind="stable")
+            scored, targets = scored.take(order), targets.take(order)
+            yield _Batch(padded.take(places), blocks, scored, targets, texts[part].take(cells.take(scored) // window))
 
     def _forward(self, layers: _Layers, batch: _Batch) -> _Activations:
         embedded = layers.embedding.take(batch.inputs, axis=0)
         embedded += layers.position
-        queries = _project(embedded, layers.query_key)
-        attention = _causal_softmax(queries @ embedded.mT)
-        attended = attention @ embedded
-        hidden = _project(attended, layers.value)
-        hidden += embedded
-        hidden = _flat(hidden).take(batch.scored, axis=0)
-        return _Activations(embedded, queries, attention, attended, hidden, _exp2(layers.output @ hidden.T))
+        asking = np.empty((batch.blocks[-1].rows.stop, self.architecture.width), embedded.dtype)
+        for block in batch.blocks:
+            block.own(asking)[:] = embedded[block.windows, block.positions]
+        queries = asking @ (layers.query_key * _NATS_PER_BIT)
+
+        attention, attended, totals = [], np.empty_like(asking), np.empty_like(asking[:, :1])
+        for block in batch.blocks:
+            visible = embedded[block.visible]
+            odds = _exp(block.own(queries) @ visible.mT)
+            odds *= _causal_mask(*odds.shape[1:])
+            np.matmul(odds, visible, out=block.own(attended))
+            np.matmul(_flat(odds), np.ones((odds.shape[2], 1), odds.dtype), out=totals[block.rows])
+            attention.append(odds)
+        scales = np.repeat(1 / totals, self.architecture.width, axis=1)
+        attended *= scales
+
+        hidden = attended @ layers.value
+        hidden += asking
+        hidden = hidden.take(batch.scored, axis=0)
+        class_odds = _exp((layers.output * _NATS_PER_BIT) @ hidden.T)
+        return _Activations(embedded, asking, queries, attention, scales, attended, hidden, class_odds)
 
     def _turns(self, layers: _Layers, hidden: np.ndarray, targets: np.ndarray) -> _Turns:
-        starts = self.paths.offsets[targets]
-        depths = self.paths.offsets[targets + 1] - starts
-        steps = ragged.ranges(starts, depths)
-        forks, sides = self.paths.forks[steps], self.paths.sides[steps]
-        hidden, weights = np.repeat(hidden, depths, axis=0), layers.fork.take(forks, axis=0)
-        logits = self.paths.usual_logits[steps] + sides * np.einsum("tw,tw->t", hidden, weights)
-        return _Turns(ragged.offsets_of(depths), forks, sides, hidden, weights, _exp2(-logits))
+        starts = self.paths.offsets.take(targets)
+        offsets = ragged.offsets_of(self.paths.offsets.take(targets + 1) - starts)
+        rows = ragged.row_numbers(offsets)
+        steps = (starts - offsets[:-1]).take(rows) + np.arange(len(rows))
+        forks, sides = self.paths.forks.take(steps), self.paths.sides.take(steps)
+        learnt = np.einsum("tw,tw->t", hidden.take(rows, axis=0), layers.fork.take(forks, axis=0))
+        logits = self.paths.usual_logits.take(steps) + sides * learnt
+        return _Turns(rows, forks, sides, _exp(logits * -_NATS_PER_BIT))
 
     def _gradient(self, layers: _Layers, batch: _Batch) -> tuple[np.ndarray, np.ndarray]:
         """The rows of the weights that a batch touches, and the gradient of its mean loss for them."""
-        embedded, queries, attention, attended, hidden, errors = self._forward(layers, batch)
+        embedded, asking, queries, attention, scales, attended, hidden, errors = self._forward(layers, batch)
         weight = np.float32(1 / _TOKENS_PER_BATCH)
-        classes, priors = self.token_class[batch.targets], self.class_priors
+        classes, priors = self.token_class.take(batch.targets), self.class_priors
         # The gradient for a logit is its error times its class's prior, which is cheaper to apply to the weights.
         errors *= weight / (priors @ errors)
-        errors.ravel()[_cells(classes)] -= weight / priors[classes]
+        errors.ravel()[_cells(classes)] -= weight / priors.take(classes)
         turns = self._turns(layers, hidden, batch.targets)
-        turn_errors = (-weight * turns.sides * turns.odds_against / (1 + turns.odds_against))[:, None]
-
-        d_hidden = np.zeros_like(embedded)
-        from_turns = _group_sums(ragged.row_numbers(turns.offsets), turn_errors * turns.weights, len(hidden))
-        _flat(d_hidden)[batch.scored] = errors.T @ (priors[:, None] * layers.output) + from_turns
-        d_attended = _project(d_hidden, layers.value.T)
-        d_in_bits = d_attended * math.log(2)
-        d_scores = d_in_bits @ embedded.mT
-        d_scores -= np.einsum("btw,btw->bt", d_in_bits, attended)[..., None]
-        d_scores *= attention
-        d_queries = d_scores @ embedded
-        d_embedded = _project(d_queries, layers.query_key.T)
-        for term in (d_hidden, attention.mT @ d_attended, d_scores.mT @ queries):
-            d_embedded += term
-
-        tokens, d_tokens = _sums_by_row(batch.inputs.ravel().astype(np.intp), _flat(d_embedded))
-        forks, d_forks = _sums_by_row(turns.forks, turn_errors * turns.hidden)
+        turn_errors = -weight * turns.sides * turns.odds_against / (1 + turns.odds_against)
+        forks, d_forks, d_scored = _fork_gradients(layers.fork, hidden, classes, turns, turn_errors)
+        d_scored += errors.T @ (priors[:, None] * layers.output)
+        d_output = priors[:, None] * (errors @ hidden)
+
+        d_hidden = np.zeros_like(asking)
+        _put_rows(d_hidden, batch.scored, d_scored)
+        d_value = attended.T @ d_hidden
+        d_attended = d_hidden @ layers.value.T
+        d_attended *= scales
+        expected = np.einsum("tw,tw->t", d_attended, attended)[:, None]
+        d_embedded, d_queries = np.zeros_like(embedded), np.empty_like(queries)
+        for block, odds in zip(batch.blocks, attention):
+            visible = embedded[block.visible]
+            d_scores = block.own(d_attended) @ visible.mT
+            d_scores -= block.own(expected)
+            d_scores *= odds
+            np.matmul(d_scores, visible, out=block.own(d_queries))
+            d_visible = odds.mT @ block.own(d_attended)
+            d_visible += d_scores.mT @ block.own(queries)
+            d_embedded[block.visible] += d_visible
+        d_asking = d_queries @ (layers.query_key.T * _NATS_PER_BIT)
+        d_asking += d_hidden
+        for block in batch.blocks:
+            d_embedded[block.windows, block.positions] += block.own(d_asking)
+
+        tokens, places = _distinct(batch.inputs.ravel().astype(np.intp))
         gradients = _Layers(
-            embedding=d_tokens,
+            embedding=_group_sums(places, _flat(d_embedded), len(tokens)),
             position=d_embedded.sum(axis=0),
-            query_key=_flat(embedded).T @ _flat(d_queries),
-            value=_flat(attended).T @ _flat(d_hidden),
-            output=priors[:, None] * (errors @ hidden),
+            query_key=asking.T @ d_queries * _NATS_PER_BIT,
+            value=d_value,
+            output=d_output,
             fork=d_forks,
         )
         first_fork = len(self.weights) - len(layers.fork)
@@ -250,18 +310,47 @@ def _paths(mass: np.ndarray, token_class: np.ndarray, alphabetical: np.ndarray)
     return _Paths(offsets, forks[order], sides[order], logits[order])
 
 
+def _blocks(opens_text: np.ndarray, window: int, overlap: int) -> tuple[list[_Block], np.ndarray]:
+    """The blocks of some windows and the flat position of each row. An overlap gets rows only if it opens a text."""
+    areas = [(slice(None), slice(overlap, window))]
+    if overlap and opens_text.any():
+        areas.append((np.flatnonzero(opens_text), slice(0, overlap)))
+    grid = np.arange(len(opens_text) * window).reshape(-1, window)
+    cells = [grid[area].ravel() for area in areas]
+    rows = itertools.pairwise(itertools.accumulate(map(len, cells), initial=0))
+    return [_Block(*area, slice(*ends)) for area, ends in zip(areas, rows)], np.concatenate(cells)
+
+
 @functools.cache
-def _causal_mask(window: int) -> np.ndarray:
-    return np.tri(window, dtype=bool)
+def _causal_mask(n_positions: int, n_inputs: int) -> np.ndarray:
+    """For each of the last positions, ones for itself and the inputs before it."""
+    return np.tri(n_positions, n_inputs, n_inputs - n_positions, np.float32)
 
 
-def _causal_softmax(scores: np.ndarray) -> np.ndarray:
-    """Each position's weights for itself and the positions before it."""
-    window = scores.shape[-1]
-    scores.clip(-_LARGEST_EXPONENT, _LARGEST_EXPONENT, out=scores)
-    odds = np.exp2(scores, out=np.zeros_like(scores), where=_causal_mask(window))
-    odds *= 1 / (odds @ np.ones((window, 1), odds.dtype))
-    return odds
+def _fork_gradients(
+    fork: np.ndarray, hidden: np.ndarray, classes: np.ndarray, turns: _Turns, errors: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The forks that the turns pass, and the gradients for them and for `hidden`, whose `classes` are in order.
+
+    A class's targets pass only its own forks, so its errors fill a small table and both sums are matrix products.
+    """
+    forks, places = _distinct(turns.forks)
+    fork_classes = np.empty_like(forks)
+    fork_classes[places] = classes.take(turns.rows)
+    n_rows = np.bincount(classes)
+    n_forks = np.bincount(fork_classes, minlength=len(n_rows))
+    row_edges, fork_edges, row_cells = map(ragged.offsets_of, (n_rows, n_forks, n_forks.take(classes)))
+    tables = np.zeros(row_cells[-1], hidden.dtype)
+    tables[(row_cells[:-1] - fork_edges.take(classes)).take(turns.rows) + places] = errors
+
+    weights = fork.take(forks, axis=0)
+    d_forks, d_hidden = np.empty_like(weights), np.empty_like(hidden)
+    edges = zip(row_edges.tolist(), fork_edges.tolist(), row_cells.take(row_edges).tolist())
+    for (top, left, first), (bottom, right, end) in itertools.pairwise(edges):
+        table = tables[first:end].reshape(bottom - top, right - left)
+        table.dot(weights[left:right], d_hidden[top:bottom])
+        table.T.dot(hidden[top:bottom], d_forks[left:right])
+    return forks, d_forks, d_hidden
 
 
 def _cells(classes: np.ndarray) -> np.ndarray:
@@ -269,30 +358,34 @@ def _cells(classes: np.ndarray) -> np.ndarray:
     return classes * len(classes) + np.arange(len(classes))
 
 
-def _sums_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct row numbers in order and the sum of the values of each, without sorting."""
+def _distinct(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct row numbers in order and the place of each given one among them, without sorting."""
     occurs = np.zeros(int(rows.max(initial=0)) + 1, bool)
     occurs[rows] = True
     distinct, places = np.flatnonzero(occurs), np.empty(len(occurs), np.intp)
     places[distinct] = np.arange(len(distinct))
-    return distinct, _group_sums(places[rows], values, len(distinct))
+    return distinct, places.take(rows)
 
 
 def _group_sums(groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
-    """``np.bincount`` for whole rows of values."""
-    cells = np.arange(n_groups * values.shape[1]).reshape(n_groups, values.shape[1])
-    sums = np.bincount(cells.take(groups, axis=0).ravel(), values.ravel(), cells.size)
-    return sums.astype(values.dtype).reshape(cells.shape)
+    """``np.bincount`` for whole rows of values. Where they pair up, two are added at once as a complex number."""
+    packed = values if values.shape[1] % 2 else values.view(np.result_type(values, np.complex64))
+    cells = np.arange(n_groups * packed.shape[1]).reshape(n_groups, -1)
+    sums = np.zeros(cells.size, packed.dtype)
+    np.add.at(sums, cells.take(groups, axis=0).ravel(), packed.ravel())
+    return sums.view(values.dtype).reshape(n_groups, -1)
 
 
-def _flat(values: np.ndarray) -> np.ndarray:
-    return values.reshape(-1, values.shape[-1])
+def _put_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``table[rows] = values`` for values of the table's type, with each row copied as one item."""
+    whole_row = np.dtype((np.void, table.shape[1] * table.itemsize))
+    table.view(whole_row).put(rows, values.view(whole_row))
 
 
-def _project(values: np.ndarray, square: np.ndarray) -> np.ndarray:
-    return (_flat(values) @ np.ascontiguousarray(square)).reshape(values.shape)
+def _flat(values: np.ndarray) -> np.ndarray:
+    return values.reshape(-1, values.shape[-1])
 
 
-def _exp2(values: np.ndarray) -> np.ndarray:
+def _exp(values: np.ndarray) -> np.ndarray:
     """In place, and within bounds so that a softmax neither overflows nor divides by zero."""
-    return np.exp2(values.clip(-_LARGEST_EXPONENT, _LARGEST_EXPONENT, out=values), out=values)
+    return np.exp(values.clip(-_LARGEST_EXPONENT, _LARGEST_EXPONENT, out=values), out=values)

@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 from dataclasses import replace
@@ -42,6 +43,22 @@ def scores(model: AttentionModel, *texts: list[int]) -> np.ndarray:
     return model.log10_probabilities(np.concatenate(texts), ragged.offsets_of(list(map(len, texts))))
 
 
+def plain_score(model: AttentionModel, text: list[int]) -> float:
+    layers, paths, window, overlap = model._layers(), model.paths, model.architecture.window, model.architecture.overlap
+    total = 0.0
+    for place, target in enumerate(text):
+        start = max(0, place - overlap) // (window - overlap) * (window - overlap)
+        seen = layers.embedding[[0, *text][start : place + 1]] + layers.position[: place + 1 - start]
+        attention = 2 ** (seen[-1] @ layers.query_key @ seen.T)
+        hidden = seen[-1] + attention / attention.sum() @ seen @ layers.value
+        classes = model.class_priors * 2 ** (layers.output @ hidden)
+        total += math.log10(classes[model.token_class[target]] / classes.sum())
+        for step in range(paths.offsets[target], paths.offsets[target + 1]):
+            logit = paths.usual_logits[step] + paths.sides[step] * (layers.fork[paths.forks[step]] @ hidden)
+            total -= math.log10(1 + 2**-logit)
+    return total
+
+
 def copying_texts(seed: int, n_texts: int) -> list[list[int]]:
     """Texts that alternate two random tokens, so that only attention to the token before last can predict them."""
     return [[*pair.tolist() * 12, 0] for pair in np.random.default_rng(seed).integers(1, 6, (n_texts, 2))]
@@ -85,6 +102,45 @@ def test_the_gradient_is_that_of_the_score(random_model):
         assert gradient[cell] * _TOKENS_PER_BATCH == pytest.approx(slope, rel=1e-3, abs=1e-4)
 
 
+@pytest.mark.parametrize("sizes", [(4, 6, 2, 4), (3, 5, 0, 1), (1, 4, 3, 1000), (2, 1, 0, 2)])
+def test_scores_and_gradients_are_those_of_one_token_at_a_time(sizes):
+    model = AttentionModel.untrained(np.array([3, 9, 1, 4, 0, 7]), SPELLINGS, Architecture(*sizes))
+    model = replace(model, weights=np.random.default_rng(1).normal(0, 0.5, model.weights.shape))
+    texts = [[0], [5, 2, 2, 4, 5, 5, 4, 2, 5, 2, 4, 0], [4, 0], [2, 5, 4, 4, 2, 0]]
+    expected = [plain_score(model, text) for text in texts]
+    assert scores(model, *texts) == pytest.approx(expected)
+
+    (batch,) = model._batches(np.concatenate(texts), ragged.offsets_of(list(map(len, texts))), np.random.default_rng(0))
+    rows, touched = model._gradient(model._layers(), batch)
+    gradient = np.zeros_like(model.weights)
+    gradient[rows] = touched
+    for cell in np.ndindex(gradient.shape):
+        nudged = model.copy()
+        nudged.weights[cell] += 1e-6
+        slope = (sum(expected) - sum(plain_score(nudged, text) for text in texts)) / 1e-6 / math.log10(2)
+        assert gradient[cell] * _TOKENS_PER_BATCH == pytest.approx(slope, rel=1e-3, abs=1e-4)
+
+
+def test_a_token_in_the_overlap_of_two_windows_attends_only_once(random_model):
+    text = [*[1, 2, 3] * 7, 0]
+    (batch,) = random_model._batches(np.array(text), np.array([0, len(text)]))
+    assert random_model._forward(random_model._layers(), batch).attended.size == len(text) * TINY.width
+
+
+def test_a_training_step_holds_few_vectors_for_each_fork_it_passes():
+    ids = np.random.default_rng(0).integers(0, 2048, 1500)
+    model = trained_on([ids], 2048)
+    (batch,) = model._batches(ids, np.array([0, len(ids)]))
+    one_vector_each = np.diff(model.paths.offsets)[ids].sum() * model.weights[0].nbytes
+    tracemalloc.start()
+    try:
+        model._gradient(model._layers(), batch)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak / one_vector_each < 6
+
+
 @pytest.mark.parametrize("n_classes", [1, 4, 1000])
 def test_an_untrained_model_is_the_add_one_unigram_with_any_number_of_classes(n_classes):
     counts, texts = np.array([3, 9, 1, 4, 0, 7]), [[token, 0] for token in range(6)]
