@@ -25,6 +25,9 @@ _INITIAL_SQUARES = 1e-6
 # A score does not depend on its batch, so scoring takes larger ones and makes fewer calls.
 _TOKENS_PER_SCORING_BATCH = 8192
 
+# Masked attention scores are left out in runs of this many, since picking single ones costs more than it saves.
+_SCORES_PER_RUN = 8
+
 # NumPy vectorises `exp` on more processors than `exp2`, so logits are scaled to nats on their way to it.
 _NATS_PER_BIT = math.log(2)
 _LARGEST_EXPONENT = 40 * _NATS_PER_BIT
@@ -211,8 +214,7 @@ class AttentionModel:
         attention, attended, totals = [], np.empty_like(asking), np.empty_like(asking[:, :1])
         for block in batch.blocks:
             visible = embedded[block.visible]
-            odds = _exp(block.own(queries) @ visible.mT)
-            odds *= _causal_mask(*odds.shape[1:])
+            odds = _causal_exp(block.own(queries) @ visible.mT)
             np.matmul(odds, visible, out=block.own(attended))
             np.matmul(_flat(odds), np.ones((odds.shape[2], 1), odds.dtype), out=totals[block.rows])
             attention.append(odds)
@@ -321,10 +323,27 @@ def _blocks(opens_text: np.ndarray, window: int, overlap: int) -> tuple[list[_Bl
     return [_Block(*area, slice(*ends)) for area, ends in zip(areas, rows)], np.concatenate(cells)
 
 
+def _causal_exp(scores: np.ndarray) -> np.ndarray:
+    """`_exp` of each position's scores for itself and the inputs before it, and zero for the later inputs."""
+    kept, mask, places = _causal_runs(*scores.shape[1:])
+    runs = scores.reshape(len(scores), len(places), -1)
+    odds = _exp(runs.take(kept, axis=1))
+    odds *= mask
+    # In its default mode `take` would fill a buffer first.
+    return odds.take(places, axis=1, out=runs, mode="clip").reshape(scores.shape)
+
+
 @functools.cache
-def _causal_mask(n_positions: int, n_inputs: int) -> np.ndarray:
-    """For each of the last positions, ones for itself and the inputs before it."""
-    return np.tri(n_positions, n_inputs, n_inputs - n_positions, np.float32)
+def _causal_runs(n_positions: int, n_inputs: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The runs of scores that the last positions of a window need, their mask, and each run's place among them.
+
+    One run stands for all those that are masked throughout.
+    """
+    mask = np.tri(n_positions, n_inputs, n_inputs - n_positions, np.float32)
+    mask = mask.reshape(-1, math.gcd(n_inputs, _SCORES_PER_RUN))
+    numbers = np.where(mask.any(axis=1), np.arange(len(mask)), len(mask))
+    _, kept, places = np.unique(numbers, return_index=True, return_inverse=True)
+    return kept, mask[kept], places
 
 
 def _fork_gradients(

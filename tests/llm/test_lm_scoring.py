@@ -6,6 +6,7 @@ import tracemalloc
 import zlib
 from collections import Counter
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -127,6 +128,18 @@ def test_a_token_in_the_overlap_of_two_windows_attends_only_once(random_model):
     assert random_model._forward(random_model._layers(), batch).attended.size == len(text) * TINY.width
 
 
+def test_attention_spends_few_exponentials_on_inputs_that_it_may_not_see(monkeypatch):
+    model = trained_on(copying_texts(2, 500), 6)
+    text = [*np.random.default_rng(0).integers(1, 6, 200).tolist(), 0]
+    assert scores(model, text) == pytest.approx([plain_score(model, text)], rel=1e-5)
+
+    (batch,) = model._batches(np.array(text), np.array([0, len(text)]))
+    monkeypatch.setattr(np, "exp", Mock(wraps=np.exp))
+    found = model._forward(model._layers(), batch)
+    n_computed = sum(call.args[0].size for call in np.exp.call_args_list) - found.class_odds.size
+    assert 1 <= n_computed / sum(map(np.count_nonzero, found.attention)) < 1.15
+
+
 def test_a_training_step_holds_few_vectors_for_each_fork_it_passes():
     ids = np.random.default_rng(0).integers(0, 2048, 1500)
     model = trained_on([ids], 2048)
