Shuffle the neighbour search of near_repeat_counts by block

Symptom: near_repeat_counts shuffled 518 MB for 0.05 GB of reports.
Evidence: 384 MB of it fed the neighbour join; 1.35 million points were copied to every cell in reach before the shuffle, 7.0 million rows, each with three derived coordinates.
Fix: Send each point once per block of adjoining cells, and work out its cells and coordinates after the shuffle. Heavy blocks are still joined cell by cell, and the number of tasks follows the table's measured size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1059 -> 925 s, shuffle 6.86 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 9743 -> 7728 s, shuffle 46.91 -> 17.66 GB, spill 23.74 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 45 -> 22 s, peak JVM execution memory of a task 1107 -> 570 MB; with hot keys, at 1 GB of input CPU 970 -> 899 s, shuffle 6.86 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -4,12 +4,15 @@ Space is cut into cubes and time into periods, and a source probes the cells tha
 A cell with few entries is searched one by one. A crowded cell is judged by the box around its
 entries: wholly within reach it is counted in one step, and otherwise it is divided for the sources
 whose reach cuts through it. So a probe never meets more than `CROWDED_CELL_ROWS` entries.
+
+Adjoining cells form a block, which one task searches. A source is shuffled once per block that it
+visits; its probes and its position in space are worked out on arrival.
 """
 
 import functools
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +23,10 @@ from beatbook.settings import CROWDED_CELL_ROWS
 from beatbook.sources.workspace import checkpoint, checkpoint_and_measure
 
 _AXES = ("x", "y", "z")
-_CELL = ("kind", "period", "cube_x", "cube_y", "cube_z")
+_INDICES = ("period", "cube_x", "cube_y", "cube_z")
+_BLOCK_INDICES = tuple(f"block_{index}" for index in _INDICES)
+_CELL = ("kind", *_INDICES)
+_BLOCK = ("kind", *_BLOCK_INDICES)
 _SOURCE = ("kind", "day", "lat", "lon")
 
 # Sides stay powers of two, so that rounding cannot put an entry outside its parent cube.
@@ -33,7 +39,7 @@ def count_following(entries: DataFrame, metres: float, days: int) -> DataFrame:
     `entries` has one row per ``kind``, integer ``day``, ``lat`` and ``lon``, with its weight ``n``. It is
     read several times. Entries that nothing follows are left out of the result.
     """
-    found = _Search(metres, days).contributions(entries.withColumns(globe_position()))
+    found = _Search(metres, days).contributions(entries)
     return functools.reduce(DataFrame.union, found).groupBy(*_SOURCE).agg(F.expr("sum(n) AS n_near"))
 
 
@@ -41,6 +47,63 @@ def _sum_of_squares(difference: str) -> str:
     return " + ".join(f"({difference}) * ({difference})".format(axis=axis) for axis in _AXES)
 
 
+@dataclass(frozen=True)
+class _Grid:
+    """Cubes of `side` metres and periods of `days` days, for sources that reach `metres` far and `days` ahead.
+
+    A block is `_DIVISIONS` cubes long on every axis and lasts `block_periods` periods.
+    """
+
+    metres: float
+    days: int
+    side: float
+    block_periods: int = _DIVISIONS
+
+    def divided(self) -> "_Grid":
+        """The grid whose blocks are the cells of this one."""
+        return replace(self, side=self.side / _DIVISIONS, block_periods=1)
+
+    def with_cell(self, entries: DataFrame) -> DataFrame:
+        """Give each entry its position in space and its cell."""
+        cubes = {f"cube_{axis}": F.expr(self._cube(axis)) for axis in _AXES}
+        period = F.expr(f"floor(day / {self.days})")
+        return entries.withColumns(globe_position()).withColumns({"period": period, **cubes})
+
+    def with_block(self, cells: DataFrame) -> DataFrame:
+        """Give each row that has a cell its block."""
+        return cells.withColumns({f"block_{index}": F.floor(F.col(index) / self._width(index)) for index in _INDICES})
+
+    def visits(self, sources: DataFrame) -> DataFrame:
+        """Each source once per block that its reach overlaps."""
+        visits = sources.withColumns(globe_position())
+        for index, ends in self._reach().items():
+            first, last = (f"floor(({end}) / {self._width(index)})" for end in ends)
+            visits = visits.withColumn(f"block_{index}", F.expr(f"explode(sequence({first}, {last}))"))
+        return visits.select(*_SOURCE, *_BLOCK_INDICES)
+
+    def probes(self, visits: DataFrame) -> DataFrame:
+        """Each visit once per cell of its block that the source's reach overlaps."""
+        probes = visits.withColumns(globe_position())
+        for index, (first, last) in self._reach().items():
+            start = f"greatest({first}, block_{index} * {self._width(index)})"
+            end = f"least({last}, (block_{index} + 1) * {self._width(index)} - 1)"
+            probes = probes.withColumn(index, F.expr(f"explode(sequence({start}, {end}))"))
+        return probes.drop(*_BLOCK_INDICES)
+
+    def _reach(self) -> dict[str, tuple[str, str]]:
+        """SQL for the first and last value of each cell index that a source's reach overlaps."""
+        ends = {"period": (f"floor((day + 1) / {self.days})", f"floor(day / {self.days}) + 1")}
+        for axis in _AXES:
+            ends[f"cube_{axis}"] = (self._cube(f"{axis} - {self.metres}"), self._cube(f"{axis} + {self.metres}"))
+        return ends
+
+    def _cube(self, position: str) -> str:
+        return f"floor(({position}) / {self.side!r}D)"
+
+    def _width(self, index: str) -> int:
+        return self.block_periods if index == "period" else _DIVISIONS
+
+
 @dataclass(frozen=True)
 class _Search:
     metres: float
@@ -53,41 +116,34 @@ class _Search:
 
     def contributions(self, entries: DataFrame) -> Iterator[DataFrame]:
         """Tables of sources with a weight ``n``, which together count each follower of a source once."""
-        side = 2.0 ** math.ceil(math.log2(4 * self.metres))
-        targets = entries.withColumn("period", F.expr(f"floor(day / {self.days})"))
-        periods = f"sequence(floor((day + 1) / {self.days}), floor(day / {self.days}) + 1)"
-        sources = entries.selectExpr(*_SOURCE, *_AXES, f"explode({periods}) AS period")
-        probes = self._probes(sources, side, "{axis} - {metres}", "{axis} + {metres}")
+        grid = _Grid(self.metres, self.days, side=2.0 ** math.ceil(math.log2(4 * self.metres)))
+        targets, visits = entries, grid.visits(entries)
         while True:
-            targets = targets.withColumns({f"cube_{axis}": F.expr(f"floor({axis} / {side!r}D)") for axis in _AXES})
+            targets = grid.with_cell(targets)
             sizes = targets.groupBy(*_CELL).count()
             crowded = Lookup(sizes.where(f"count > {CROWDED_CELL_ROWS.of(entries.sparkSession)}").drop("count"), _CELL)
             if crowded.is_empty():
-                yield self._one_by_one(probes, targets)
+                yield self._one_by_one(grid, visits, targets)
                 return
-            yield self._one_by_one(probes, crowded.join(targets, "left_anti"))
+            yield self._one_by_one(grid, visits, crowded.join(targets, "left_anti"))
 
-            targets = checkpoint(crowded.join(targets, "left_semi"))
+            targets, probes = checkpoint(crowded.join(targets, "left_semi")), grid.probes(visits)
             in_reach, cut = checkpoint_and_measure(self._boxes_in_reach(probes, targets), "count_if(NOT covered)")
             yield in_reach.where("covered").select(*_SOURCE, "n")
             if not cut:
                 return
-            side /= _DIVISIONS
-            within_box = ("greatest({axis} - {metres}, low_{axis})", "least({axis} + {metres}, high_{axis})")
-            probes = self._probes(in_reach.where("NOT covered"), side, *within_box)
+            grid = grid.divided()
+            cell_as_block = (f"{index} AS block_{index}" for index in _INDICES)
+            visits = in_reach.where("NOT covered").selectExpr(*_SOURCE, *cell_as_block)
 
-    def _probes(self, sources: DataFrame, side: float, low: str, high: str) -> DataFrame:
-        """Each source once per cube from `low` to `high` on every axis."""
-        for axis in _AXES:
-            first, last = (f"floor(({end.format(axis=axis, metres=self.metres)}) / {side!r}D)" for end in (low, high))
-            sources = sources.withColumn(f"cube_{axis}", F.expr(f"explode(sequence({first}, {last}))"))
-        return sources.selectExpr(*dict.fromkeys(_CELL + _SOURCE + _AXES))
+    def _one_by_one(self, grid: _Grid, visits: DataFrame, targets: DataFrame) -> DataFrame:
+        def followers(entries: DataFrame) -> DataFrame:
+            placed = grid.with_cell(entries).drop("lat", "lon", *_BLOCK_INDICES)
+            return placed.withColumnsRenamed({name: f"to_{name}" for name in ("day", *_AXES)})
 
-    def _one_by_one(self, probes: DataFrame, targets: DataFrame) -> DataFrame:
-        followers = targets.selectExpr(*_CELL, "n", *(f"{name} AS to_{name}" for name in ("day", *_AXES)))
         return (
-            Lookup(followers, _CELL)
-            .join(probes, "inner")
+            Lookup(grid.with_block(targets).select(*_SOURCE, "n", *_BLOCK_INDICES), _BLOCK)
+            .join_finer(visits, _CELL, grid.probes, followers)
             .where(f"to_day > day AND to_day <= day + {self.days}")
             .where(f"{_sum_of_squares('to_{axis} - {axis}')} <= {self.reach}")
             .select(*_SOURCE, "n")

@@ -17,6 +17,8 @@ _log = logging.getLogger(__name__)
 _SIGHTINGS = 500
 _BYTES_PER_FIELD = 16
 _LOOKUP_BYTES_PER_TASK = 32 * 1024 * 1024
+# Leaves room for the columns that are added after the shuffle, and for coarse keys that fill tasks unevenly.
+_COARSE_BYTES_PER_TASK = _LOOKUP_BYTES_PER_TASK // 3
 _TRIVIAL_BYTES = 1024 * 1024
 
 Step = Callable[[DataFrame], DataFrame]
@@ -101,6 +103,32 @@ class Lookup:
         in_place = heavy.only(rows).join(F.broadcast(heavy.only(self.table)), self.keys, how)
         return heavy.without(rows).join(shuffled, self.keys, how).unionByName(in_place)
 
+    def join_finer(self, rows: DataFrame, keys: Sequence[str], refine_rows: Step, refine_table: Step) -> DataFrame:
+        """``refine_rows(rows).join(refine_table(table), keys)``, where each value of `keys` lies in one lookup key.
+
+        The two steps work row by row and pass on the columns that they do not know. They run after the
+        shuffle, so the rows and columns that they add do not travel. Only the rows of heavy keys are
+        refined first, which spreads them over the tasks by the finer keys. A table that is still small
+        when refined is broadcast.
+        """
+        if self.is_small() and (refined := Lookup(refine_table(self.table), keys)).is_small():
+            return refined.join(refine_rows(rows), "inner")
+        tasks = max(_shuffle_partitions(rows), math.ceil(self.size / _COARSE_BYTES_PER_TASK))
+
+        def dealt(side: DataFrame) -> DataFrame:
+            # Sides partitioned by id are joined where they lie; by a hash of part of the join key they would not be.
+            return side.withColumn("_task", F.pmod(F.hash(*self.keys), tasks)).repartitionById(tasks, "_task")
+
+        def within_tasks(rows: DataFrame, table: DataFrame) -> DataFrame:
+            hashed = refine_table(dealt(table)).hint("shuffle_hash")
+            return refine_rows(dealt(rows)).join(hashed, ["_task", *keys]).drop("_task")
+
+        heavy = find_heavy_keys(rows, self.keys)
+        if heavy is None:
+            return within_tasks(rows, self.table)
+        spread_out = Lookup(refine_table(heavy.only(self.table)), keys).join(refine_rows(heavy.only(rows)), "inner")
+        return within_tasks(heavy.without(rows), heavy.without(self.table)).unionByName(spread_out)
+
 
 class GrowingLookup(Lookup):
     """A `Lookup` that grows with the rows that it is joined to, such as one of pairs or of a graph's nodes.

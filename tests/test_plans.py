@@ -8,8 +8,10 @@ from beatbook.catalog import JOBS
 from beatbook.feed.jobs import upsert_incidents
 from beatbook.ingest.jobs import normalize_incidents
 from beatbook.ingest.load import LoadedTable
+from beatbook.operators.neighbours import count_following
 from beatbook.plans import jobs, trends
 from beatbook.quality.jobs import deduplicate_reports
+from beatbook.settings import BROADCAST_BYTES
 from tests.helpers import AS_IF_LARGE, configured, csv_line, lines_of
 
 # The descriptive analyses that are a single query. Ranking all areas stores its counts in between.
@@ -36,6 +38,11 @@ def scans_of_incidents(plan: str) -> list[str]:
     return [scan for scan in scans if "incidents.parquet" in scan]
 
 
+def shuffled_columns(plan: str) -> list[set[str]]:
+    """The names of the columns that each shuffle carries."""
+    return [set(re.findall(r"(\w+)#\d+", columns)) for columns in re.findall(r"\) Exchange\nInput (.*)", plan)]
+
+
 @pytest.mark.parametrize("name", [*SINGLE_QUERIES, "mo_code_pairs", "hotspot_scores", "column_profile"])
 def test_reports_are_read_once_and_stay_in_the_jvm(spark, data_dir, plan_of, name):
     plan = plan_of(JOBS[name](spark, data_dir))
@@ -76,3 +83,12 @@ def test_reading_the_merged_table_does_not_shuffle_its_reports(spark, awkward_di
     with configured(spark, settings):
         plan = plan_of(upsert_incidents(spark, awkward_dir))
     assert not re.search(r"\) Exchange\nInput .*location", plan)
+
+
+def test_the_neighbour_search_shuffles_neither_probes_nor_positions(spark, plan_of):
+    place_and_time = ("'a' AS kind", "int(id % 90) AS day", "31.5D + id / 1e4 AS lat", "id % 7 / 1e4 AS lon")
+    entries = spark.range(500).selectExpr(*place_and_time, "1 + id % 2 AS n")
+    with configured(spark, {BROADCAST_BYTES.key: 0}):
+        shuffles = shuffled_columns(plan_of(count_following(entries, metres=200, days=14)))
+    assert shuffles
+    assert not any(columns & {"cube_x", "x", "to_x"} for columns in shuffles)
