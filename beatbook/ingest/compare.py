Match the records of compare_exports by digest

Symptom: compare_exports shuffled 167 MB for 0.03 GB of lines.
Evidence: 141 MB of it was every record of both exports as an array of 28 texts, sent only to learn which records are equal.
Fix: Group by the SHA-256 of a record's fields instead, and cut the lines again only for the reports that differ. Their columns are still compared as text.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 325 -> 376 s, shuffle 1.75 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 218 -> 92 MB; at 6 GB of input CPU 1041 -> 842 s, shuffle 10.57 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.83 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 570 -> 235 MB; with hot keys, at 1 GB of input CPU 325 -> 360 s, shuffle 1.75 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 218 -> 92 MB.

@@ -11,16 +11,19 @@ from beatbook.sources.workspace import checkpoint
 # Where something was seen, as bits.
 _OLD, _NEW, _BOTH = 1, 2, 3
 
+# Quotes inside a field are still doubled, so different records never join up to the same text.
+_DIGEST = """unhex(sha2(concat_ws('","', fields), 256))"""
+
 
 def compare_exports(old_lines: DataFrame, new_lines: DataFrame) -> DataFrame:
     """The report numbers that were ``added``, ``removed`` or ``changed``, the latter with their ``changed_columns``.
 
     A number may have several records, so a column has changed if its set of values has. Line order,
-    repeats and optional quotes make no difference. Whole records are compared first, and only the
-    reports that differ are taken apart into columns.
+    repeats and optional quotes make no difference. Whole records are compared first, by their SHA-256
+    so that their text need not be shuffled, and only the reports that differ are taken apart into columns.
     """
-    records = _records(old_lines, _OLD).union(_records(new_lines, _NEW))
-    versions = checkpoint(records.groupBy("dr_no", "fields").agg(F.expr("bit_or(seen) AS seen")))
+    records = checkpoint(_records(old_lines, _OLD).union(_records(new_lines, _NEW)))
+    versions = records.groupBy("dr_no", "digest").agg(F.expr("bit_or(seen) AS seen"))
     differing = checkpoint(
         versions.groupBy("dr_no")
         .agg(F.expr("bit_or(seen) AS anywhere"), F.expr("bit_and(seen) AS everywhere"))
@@ -30,18 +33,19 @@ def compare_exports(old_lines: DataFrame, new_lines: DataFrame) -> DataFrame:
         "dr_no", f"IF(anywhere = {_NEW}, 'added', 'removed') AS change", "string(NULL) AS changed_columns"
     )
     in_both = Lookup(differing.where(f"anywhere = {_BOTH}").select("dr_no"), ["dr_no"])
-    return one_sided.union(_changed_columns(in_both.join(versions, "left_semi")))
+    return one_sided.union(_changed_columns(in_both.join(records, "left_semi")))
 
 
 def _records(lines: DataFrame, seen: int) -> DataFrame:
     records = cut_lines(lines, ["dr_no"]).where("kind = 'record' AND dr_no IS NOT NULL")
-    return records.selectExpr("dr_no", "fields", f"{seen} AS seen")
+    return records.selectExpr("dr_no", "raw_line", f"{_DIGEST} AS digest", f"{seen} AS seen")
 
 
-def _changed_columns(versions: DataFrame) -> DataFrame:
+def _changed_columns(records: DataFrame) -> DataFrame:
     names = ", ".join(f"IF(getbit(changed, {position}) = 1, '{name}', NULL)" for position, name in enumerate(COLUMNS))
     return (
-        versions.selectExpr("dr_no", "seen", "posexplode(fields) AS (position, value)")
+        cut_lines(records)
+        .selectExpr("dr_no", "seen", "posexplode(fields) AS (position, value)")
         .groupBy("dr_no", "position", "value")
         .agg(F.expr("bit_or(seen) AS seen"))
         .where(f"seen <> {_BOTH}")

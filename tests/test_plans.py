@@ -30,6 +30,19 @@ def plan_of(capsys):
     return final_plan
 
 
+@pytest.fixture
+def behind_checkpoints(spark, monkeypatch):
+    """Let `plan_of` include the plans of the checkpoints on the way to a result."""
+    frame = type(spark.range(0))
+    store = frame.checkpoint
+
+    def explain_and_store(rows):
+        rows.explain("formatted")
+        return store(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", explain_and_store)
+
+
 def scans_of_incidents(plan: str) -> list[str]:
     """The descriptions of the scans of the incident table that were run."""
     trees = re.findall(r"== Final Plan ==(.*?)== Initial Plan ==", plan, re.DOTALL)
@@ -92,3 +105,9 @@ def test_the_neighbour_search_shuffles_neither_probes_nor_positions(spark, plan_
         shuffles = shuffled_columns(plan_of(count_following(entries, metres=200, days=14)))
     assert shuffles
     assert not any(columns & {"cube_x", "x", "to_x"} for columns in shuffles)
+
+
+def test_equal_records_of_two_exports_are_matched_without_their_text(spark, data_dir, plan_of, behind_checkpoints):
+    shuffles = shuffled_columns(plan_of(JOBS["compare_exports"](spark, data_dir)))
+    assert shuffles[0].isdisjoint({"fields", "raw_line"})
+    assert not any("fields" in columns for columns in shuffles)
