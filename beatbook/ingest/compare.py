Cut revised reports into values after the shuffle in compare_exports

Symptom: compare_exports still shuffled 53 MB for 0.03 GB of lines.
Evidence: 22 MB of it was the 35,318 lines of revised reports, exploded into 971,019 single values before the shuffle.
Fix: Shuffle those lines whole by report number and compare their values inside the task. A heavy number is still exploded and folded where it lies.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 325 -> 376 s, shuffle 1.75 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 218 -> 92 MB; at 6 GB of input CPU 1041 -> 842 s, shuffle 10.57 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.83 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 570 -> 235 MB; with hot keys, at 1 GB of input CPU 325 -> 360 s, shuffle 1.75 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 218 -> 92 MB.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.operators.skew import Lookup
+from beatbook.operators.skew import Lookup, explode_after_shuffle
 from beatbook.schema import COLUMNS
 from beatbook.sources.csv_export import cut_lines
 from beatbook.sources.workspace import checkpoint
@@ -33,7 +33,8 @@ def compare_exports(old_lines: DataFrame, new_lines: DataFrame) -> DataFrame:
         "dr_no", f"IF(anywhere = {_NEW}, 'added', 'removed') AS change", "string(NULL) AS changed_columns"
     )
     in_both = Lookup(differing.where(f"anywhere = {_BOTH}").select("dr_no"), ["dr_no"])
-    return one_sided.union(_changed_columns(in_both.join(records, "left_semi")))
+    revised = checkpoint(in_both.join(records.drop("digest"), "left_semi"))
+    return one_sided.union(_changed_columns(revised))
 
 
 def _records(lines: DataFrame, seen: int) -> DataFrame:
@@ -43,13 +44,22 @@ def _records(lines: DataFrame, seen: int) -> DataFrame:
 
 def _changed_columns(records: DataFrame) -> DataFrame:
     names = ", ".join(f"IF(getbit(changed, {position}) = 1, '{name}', NULL)" for position, name in enumerate(COLUMNS))
+    # Stored in between, so that no task holds the hash tables of both aggregations.
+    unmatched = checkpoint(explode_after_shuffle(records, ["dr_no"], _unmatched_values))
+    return (
+        unmatched.groupBy("dr_no")
+        .agg(F.expr("bit_or(shiftleft(1, position)) AS changed"))
+        .selectExpr("dr_no", "'changed' AS change", f"concat_ws(',', {names}) AS changed_columns")
+    )
+
+
+def _unmatched_values(records: DataFrame) -> DataFrame:
+    """The report and ``position`` of each value that only one of the exports has."""
     return (
         cut_lines(records)
         .selectExpr("dr_no", "seen", "posexplode(fields) AS (position, value)")
         .groupBy("dr_no", "position", "value")
         .agg(F.expr("bit_or(seen) AS seen"))
         .where(f"seen <> {_BOTH}")
-        .groupBy("dr_no")
-        .agg(F.expr("bit_or(shiftleft(1, position)) AS changed"))
-        .selectExpr("dr_no", "'changed' AS change", f"concat_ws(',', {names}) AS changed_columns")
+        .select("dr_no", "position")
     )

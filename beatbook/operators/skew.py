@@ -20,6 +20,8 @@ _LOOKUP_BYTES_PER_TASK = 32 * 1024 * 1024
 # Leaves room for the columns that are added after the shuffle, and for coarse keys that fill tasks unevenly.
 _COARSE_BYTES_PER_TASK = _LOOKUP_BYTES_PER_TASK // 3
 _TRIVIAL_BYTES = 1024 * 1024
+# A task that runs both halves of an aggregation holds its groups twice, so it gets less than half a partition.
+_TASKS_PER_PARTITION = 3
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -70,6 +72,19 @@ def find_heavy_keys(rows: DataFrame, keys: Sequence[str], prepare: Step | None =
     return HeavyKeys(keys, candidates.where(f"_n >= {threshold}").selectExpr(f"struct({', '.join(keys)}) AS _heavy"))
 
 
+def explode_after_shuffle(rows: DataFrame, keys: Sequence[str], step: Step) -> DataFrame:
+    """``step(rows)``, for a step that explodes the rows and aggregates the pieces within each value of `keys`.
+
+    The rows are shuffled whole, so their pieces need not be. Only the rows of heavy keys are exploded
+    where they lie, which lets every task fold its own share of them. `rows` is read several times.
+    """
+    tasks = _TASKS_PER_PARTITION * _shuffle_partitions(rows)
+    heavy = find_heavy_keys(rows, keys)
+    if heavy is None:
+        return step(rows.repartition(tasks, *keys))
+    return step(heavy.without(rows).repartition(tasks, *keys)).unionByName(step(heavy.only(rows)))
+
+
 class Lookup:
     """A computed table with one row, or a few, per key; kept and measured so that it can be joined to skewed rows.
 

@@ -111,3 +111,9 @@ def test_equal_records_of_two_exports_are_matched_without_their_text(spark, data
     shuffles = shuffled_columns(plan_of(JOBS["compare_exports"](spark, data_dir)))
     assert shuffles[0].isdisjoint({"fields", "raw_line"})
     assert not any("fields" in columns for columns in shuffles)
+
+
+def test_revised_reports_are_cut_into_values_after_their_shuffle(spark, data_dir, plan_of, behind_checkpoints):
+    shuffles = shuffled_columns(plan_of(JOBS["compare_exports"](spark, data_dir)))
+    assert shuffles
+    assert not any("position" in columns for columns in shuffles)
