Split the code lists of mo_code_usage after the shuffle

Symptom: mo_code_usage shuffled 58 MB for 0.05 GB of reports, to return 700 rows.
Evidence: Counting distinct reports per code sent 4.6 million pairs of code and report number, repeating each number for every code.
Fix: Shuffle the 1.3 million reports that have a code list by number, then split and count inside the task. A heavy number is still folded where it lies; finding it takes a second scan of the two columns.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 262 -> 263 s, shuffle 0.64 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.28 GB, longest task 13 -> 3 s, peak JVM execution memory of a task 470 -> 134 MB; at 6 GB of input CPU 958 -> 765 s, shuffle 3.82 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 1.69 GB, longest task 22 -> 6 s, peak JVM execution memory of a task 872 -> 235 MB; with hot keys, at 1 GB of input CPU 258 -> 307 s, shuffle 0.64 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.28 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 470 -> 134 MB.

@@ -7,6 +7,7 @@ from beatbook.functions.codes import code_list, code_pieces
 from beatbook.operators.counting import count_all, total_per
 from beatbook.operators.once import coded
 from beatbook.operators.ordered import rank_all
+from beatbook.operators.skew import explode_after_shuffle
 
 
 def incident_mo_codes(incidents: DataFrame) -> DataFrame:
@@ -24,9 +25,9 @@ def mo_code_counts(incidents: DataFrame) -> DataFrame:
 def mo_code_usage(incidents: DataFrame, mo_codes: DataFrame) -> DataFrame:
     """Every code that is used or ``listed``, with its text, its occurrences and the report numbers that have it."""
     usage = (
-        incidents.select("dr_no", F.explode(code_list()).alias("mo_code"))
+        explode_after_shuffle(incidents.where("mocodes IS NOT NULL"), ["dr_no"], _occurrences_per_report)
         .groupBy("mo_code")
-        .agg(F.expr("count(*) AS n_occurrences"), F.expr("count(DISTINCT dr_no) AS n_reports"))
+        .agg(F.expr("sum(count) AS n_occurrences"), F.expr("count(dr_no) AS n_reports"))
     )
     return usage.join(mo_codes.withColumn("listed", F.lit(True)), "mo_code", "full").selectExpr(
         "mo_code",
@@ -38,6 +39,10 @@ def mo_code_usage(incidents: DataFrame, mo_codes: DataFrame) -> DataFrame:
     )
 
 
+def _occurrences_per_report(incidents: DataFrame) -> DataFrame:
+    return incidents.select("dr_no", F.explode(code_list()).alias("mo_code")).groupBy("dr_no", "mo_code").count()
+
+
 def mo_signatures_by_type(incidents: DataFrame, k: int = 5, min_count: int = 5) -> DataFrame:
     """The k codes that point most surely to each crime type, among those seen with it `min_count` times.
 

@@ -117,3 +117,8 @@ def test_revised_reports_are_cut_into_values_after_their_shuffle(spark, data_dir
     shuffles = shuffled_columns(plan_of(JOBS["compare_exports"](spark, data_dir)))
     assert shuffles
     assert not any("position" in columns for columns in shuffles)
+
+
+def test_code_usage_shuffles_a_report_once_and_not_once_per_code(spark, data_dir, plan_of):
+    shuffles = shuffled_columns(plan_of(JOBS["mo_code_usage"](spark, data_dir)))
+    assert {frozenset(columns) for columns in shuffles if "dr_no" in columns} == {frozenset({"dr_no", "mocodes"})}
