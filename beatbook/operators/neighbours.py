Count same-point repeats inside the search of near_repeat_counts

Symptom: near_repeat_counts still shuffled 222 MB for 0.05 GB of reports.
Evidence: 35 MB of it was a window over all points and its merge join, which only counted followers that the neighbour search had already met.
Fix: Let count_following return n_same_point as well. Crowded cells that are counted whole look up their same-point weight by an equality join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1059 -> 925 s, shuffle 6.86 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 9743 -> 7728 s, shuffle 46.91 -> 17.66 GB, spill 23.74 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 45 -> 22 s, peak JVM execution memory of a task 1107 -> 570 MB; with hot keys, at 1 GB of input CPU 970 -> 899 s, shuffle 6.86 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -36,11 +36,13 @@ _DIVISIONS = 4
 def count_following(entries: DataFrame, metres: float, days: int) -> DataFrame:
     """Per entry, ``n_near``: the weight of the entries of its kind that lie within `metres` and 1 to `days` days later.
 
+    ``n_same_point`` is the part of that weight at the entry's very point.
+
     `entries` has one row per ``kind``, integer ``day``, ``lat`` and ``lon``, with its weight ``n``. It is
     read several times. Entries that nothing follows are left out of the result.
     """
-    found = _Search(metres, days).contributions(entries)
-    return functools.reduce(DataFrame.union, found).groupBy(*_SOURCE).agg(F.expr("sum(n) AS n_near"))
+    found = functools.reduce(DataFrame.union, _Search(metres, days).contributions(entries))
+    return found.groupBy(*_SOURCE).agg(F.expr("sum(n) AS n_near"), F.expr("sum(n_same_point) AS n_same_point"))
 
 
 def _sum_of_squares(difference: str) -> str:
@@ -90,6 +92,10 @@ class _Grid:
             probes = probes.withColumn(index, F.expr(f"explode(sequence({start}, {end}))"))
         return probes.drop(*_BLOCK_INDICES)
 
+    def in_own_cube(self, probes: DataFrame) -> DataFrame:
+        """The probes of the cube that their source lies in."""
+        return probes.where(" AND ".join(f"cube_{axis} = {self._cube(axis)}" for axis in _AXES))
+
     def _reach(self) -> dict[str, tuple[str, str]]:
         """SQL for the first and last value of each cell index that a source's reach overlaps."""
         ends = {"period": (f"floor((day + 1) / {self.days})", f"floor(day / {self.days}) + 1")}
@@ -114,8 +120,13 @@ class _Search:
         """The square of the straight line between two points that are `metres` apart along the surface."""
         return f"{(2 * EARTH_RADIUS_METRES * math.sin(self.metres / (2 * EARTH_RADIUS_METRES))) ** 2!r}D"
 
+    @property
+    def follows(self) -> str:
+        """Whether ``to_day`` is one of the days after ``day`` that count."""
+        return f"to_day > day AND to_day <= day + {self.days}"
+
     def contributions(self, entries: DataFrame) -> Iterator[DataFrame]:
-        """Tables of sources with a weight ``n``, which together count each follower of a source once."""
+        """Tables of sources with weights ``n`` and ``n_same_point``, which together count each follower once."""
         grid = _Grid(self.metres, self.days, side=2.0 ** math.ceil(math.log2(4 * self.metres)))
         targets, visits = entries, grid.visits(entries)
         while True:
@@ -129,7 +140,9 @@ class _Search:
 
             targets, probes = checkpoint(crowded.join(targets, "left_semi")), grid.probes(visits)
             in_reach, cut = checkpoint_and_measure(self._boxes_in_reach(probes, targets), "count_if(NOT covered)")
-            yield in_reach.where("covered").select(*_SOURCE, "n")
+            covered = in_reach.where("covered")
+            yield covered.selectExpr(*_SOURCE, "n", "0 AS n_same_point")
+            yield self._at_same_point(grid.in_own_cube(covered), targets)
             if not cut:
                 return
             grid = grid.divided()
@@ -138,15 +151,25 @@ class _Search:
 
     def _one_by_one(self, grid: _Grid, visits: DataFrame, targets: DataFrame) -> DataFrame:
         def followers(entries: DataFrame) -> DataFrame:
-            placed = grid.with_cell(entries).drop("lat", "lon", *_BLOCK_INDICES)
-            return placed.withColumnsRenamed({name: f"to_{name}" for name in ("day", *_AXES)})
+            placed = grid.with_cell(entries).drop(*_BLOCK_INDICES)
+            return placed.withColumnsRenamed({name: f"to_{name}" for name in ("day", "lat", "lon", *_AXES)})
 
         return (
             Lookup(grid.with_block(targets).select(*_SOURCE, "n", *_BLOCK_INDICES), _BLOCK)
             .join_finer(visits, _CELL, grid.probes, followers)
-            .where(f"to_day > day AND to_day <= day + {self.days}")
+            .where(self.follows)
             .where(f"{_sum_of_squares('to_{axis} - {axis}')} <= {self.reach}")
-            .select(*_SOURCE, "n")
+            .selectExpr(*_SOURCE, "n", "IF(to_lat = lat AND to_lon = lon, n, 0) AS n_same_point")
+        )
+
+    def _at_same_point(self, probes: DataFrame, targets: DataFrame) -> DataFrame:
+        """Of the cells that were counted whole, the weight at a source's very point: one entry a day at most."""
+        point = ("kind", "period", "lat", "lon")
+        return (
+            Lookup(probes.select(*point, "day"), point)
+            .join(targets.selectExpr(*point, "day AS to_day", "n AS n_same_point"), "inner")
+            .where(self.follows)
+            .selectExpr(*_SOURCE, "0 AS n", "n_same_point")
         )
 
     def _boxes_in_reach(self, probes: DataFrame, targets: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Near repeats: the same offence again, close by and soon after."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from beatbook.functions.places import is_located
 from beatbook.operators.counting import count_all
@@ -21,12 +20,8 @@ def near_repeat_counts(incidents: DataFrame, metres: float = 200, days: int = 14
     events = checkpoint(usable.selectExpr("dr_no", "crm_cd AS kind", "unix_date(day) AS day", "lat", "lon").distinct())
     place_and_time = ["kind", "day", "lat", "lon"]
     entries = checkpoint(count_all(events, *place_and_time))
-
-    days_after = Window.partitionBy("kind", "lat", "lon").orderBy("day").rangeBetween(1, days)
-    at_same_point = entries.select(*place_and_time, F.sum("n").over(days_after).alias("n_same_point")).dropna()
-    followed = count_following(entries, metres, days).join(at_same_point.hint("merge"), place_and_time, "left")
     return (
-        Lookup(followed, place_and_time)
+        Lookup(count_following(entries, metres, days), place_and_time)
         .join(events)
         .selectExpr(
             "dr_no",

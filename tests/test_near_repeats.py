@@ -36,6 +36,14 @@ def test_followers_count_once_across_the_borders_of_cells_and_blocks(spark, tmp_
     assert_same_rows(near_repeat_counts(spark, str(tmp_path)), run_sql(tmp_path, statements()["near_repeat_counts"]))
 
 
+def test_a_crowd_that_is_counted_whole_still_tells_its_points_apart(spark, tmp_path, any_way):
+    rows = [report(date_occ=f"1/{day}/2021", lat=31.5 + step / 1e5) for day in range(1, 32) for step in range(3)]
+    add_file(tmp_path, "incidents", rows)
+    found = near_repeat_counts(spark, str(tmp_path)).orderBy("day").select("n_near", "n_same_point")
+    days_after = [min(14, 31 - day) for day in range(1, 32)]
+    assert tuples(found) == [(3 * days, days) for days in days_after for _ in range(3)]
+
+
 def test_copies_are_one_event_and_rows_without_code_day_or_point_are_none(spark, tmp_path, any_way):
     later = report(dr_no="2", date_occ="1/15/2021")
     events = [report(), report(), report(dr_no=None), later, later, later | {"dr_no": None}, later | {"lat": 31.5001}]

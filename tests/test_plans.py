@@ -107,6 +107,10 @@ def test_the_neighbour_search_shuffles_neither_probes_nor_positions(spark, plan_
     assert not any(columns & {"cube_x", "x", "to_x"} for columns in shuffles)
 
 
+def test_near_repeats_at_the_same_point_need_no_sort(spark, data_dir, plan_of, behind_checkpoints):
+    assert not re.search(r"\) (Sort|Window)", plan_of(JOBS["near_repeat_counts"](spark, data_dir)))
+
+
 def test_equal_records_of_two_exports_are_matched_without_their_text(spark, data_dir, plan_of, behind_checkpoints):
     shuffles = shuffled_columns(plan_of(JOBS["compare_exports"](spark, data_dir)))
     assert shuffles[0].isdisjoint({"fields", "raw_line"})
